@@ -27,6 +27,7 @@ CORRUPT_RECORD = "_corrupt_record"
 OTHER_FIELDS = "_other_fields"
 MAX_DISCOVERED_FIELDS = 1_000
 
+_OWN_COLUMNS = (*LINEAGE, CORRUPT_RECORD, OTHER_FIELDS, "_uri", "_tail")
 _PARTS_FOLDER = "/file_name="
 
 
@@ -40,27 +41,27 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())
 
 
-def file_name_of(uri: Column) -> Column:
-    """The delivered file's name, given the URI of that file or of one of its parts."""
-
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    in_parts = uri.contains(_PARTS_FOLDER)
-    folder = F.substring_index(F.substring_index(uri, _PARTS_FOLDER, -1), "/", 1)
-    name = F.when(in_parts, folder).otherwise(F.substring_index(uri, "/", -1))
-    # A name in a folder is escaped twice: once as a partition value and once as part of a URI.
-    return F.when(~name.contains("%"), name).when(in_parts, decoded(decoded(name))).otherwise(decoded(name))
-
-
 def with_lineage(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Stamp rows fresh from a file scan with their file, or '' if they have none, and one load time.
+    """Stamp rows fresh from a file scan with their file's name, or '' if they have none, and one load time.
 
     Without ``loaded_at`` the load time is the start of the query, or of the micro-batch.
     """
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    uri, tail, name = F.col("_uri"), F.col("_tail"), F.col("_source_file")
+    is_part = F.octet_length(tail) < F.octet_length(uri)
+    escaped = F.when(is_part, F.substring_index(tail, "/", 1)).otherwise(F.substring_index(uri, "/", -1))
+    # The name of a folder of parts is escaped twice: as a partition value, and again in the URI.
+    plain = F.when(~name.contains("%"), name).when(is_part, decoded(decoded(name))).otherwise(decoded(name))
     load_time = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
-    return rows.withColumns({"_source_file": F.input_file_name(), "_ingest_ts": load_time}).withColumn(
-        "_source_file", file_name_of(F.col("_source_file"))
+    return (
+        rows.withColumn("_uri", F.input_file_name())
+        .withColumn("_tail", F.substring_index(uri, _PARTS_FOLDER, -1))
+        .withColumn("_source_file", escaped)
+        .withColumns({"_source_file": plain, "_ingest_ts": load_time})
+        .drop("_uri", "_tail")
     )
 
 
@@ -141,7 +142,7 @@ def _distinct_names(names: Iterable[str], reserved: Sequence[str] = ()) -> list[
 
     A ``reserved`` name goes only to its exact spelling.
     """
-    taken = {"", *LINEAGE, CORRUPT_RECORD, OTHER_FIELDS, *(name.lower() for name in reserved)}
+    taken = {"", *_OWN_COLUMNS, *(name.lower() for name in reserved)}
     distinct = []
     for position, name in enumerate(names):
         if name not in reserved or name in distinct:
