@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on shared storage, which need not exist yet."""
 
@@ -22,11 +29,8 @@ class Folder:
 
     def children_with(self, file_name: str) -> list[str]:
         """The sorted names of the subfolders that hold a file of this name."""
-        here = self._to_path(self.path)
-        if not self._files.exists(here):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(here) if status.isDirectory())
-        return sorted(name for name in names if self.has(f"{name}/{file_name}"))
+        found = self._files.globStatus(self._to_path(f"{literal_glob(self.path)}/*/{file_name}"))
+        return sorted(status.getPath().getParent().getName() for status in found or [])
 
     def write_text(self, file_name: str, text: str = "") -> None:
         stream = self._files.create(self._to_path(f"{self.path}/{file_name}"))

@@ -7,7 +7,6 @@ a folder of parts named ``file_name=<name>``, as Spark and Hive write it; its ro
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
@@ -21,6 +20,7 @@ from earshot.functions.casts import as_text
 from earshot.functions.json_text import last_index_of, member_texts, object_members, written_members
 from earshot.operators.reshape import stack, with_costly_column
 from earshot.schemas import LINEAGE
+from earshot.sources.folders import literal_glob
 from earshot.sources.tables import quote_name
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -134,7 +134,7 @@ def parse_json_lines(lines: DataFrame, fields: Mapping[str, str], loaded_at: dat
 
 def _literal_paths(uris: Iterable[str]) -> list[str]:
     """Spark lists files as URIs but takes paths as globs."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
+    return [literal_glob(unquote(uri)) for uri in uris]
 
 
 def _distinct_names(names: Iterable[str], reserved: Sequence[str] = ()) -> list[str]:

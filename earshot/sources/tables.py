@@ -14,14 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from earshot.functions.times import is_among
 from earshot.runtime import spread_small_writes, unique_token
 from earshot.schemas import TableSpec
-from earshot.sources.folders import Folder
+from earshot.sources.folders import Folder, WorkFolder, literal_glob
 
 _COMPLETE = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
+_REVISION = "_revision"
 _LOCATION = "earshot.location"
-_REVISION = "earshot.revision"
 _EMPTY_REVISION = "empty"
 
+# A query that has started on one version survives this many replacements, less one, by the same writer.
+_KEPT_VERSIONS = 3
+
 
 def quote_name(name: str) -> str:
     """Any text as an SQL identifier."""
@@ -45,6 +48,9 @@ class Table:
     complete. A session that lacks the entry restores it from the folders, so no metastore is required. A table
     or view of the same name that another tool maintains can be read, but is never written or dropped.
 
+    A writer that replaces the table again and again, as a stream does, removes its own outdated folders. Those
+    of earlier runs are left to the owner's retention policy; `versions` lists them.
+
     Every write leaves a *revision*, a token for the table's contents. A table derived from another adopts its
     source's revision, which tells later jobs whether it is current.
     """
@@ -56,6 +62,7 @@ class Table:
         self.folder = Folder(spark, folder)
         self.file_format = file_format
         self._registered: str | None = None
+        self._written: list[WorkFolder] = []
 
     def versions(self) -> list[str]:
         """The folders of all complete versions, oldest first. Only the last is in use."""
@@ -67,7 +74,7 @@ class Table:
         if not versions:
             return None
         if versions[-1] != self._registered and versions[-1] != self._properties().get(_LOCATION):
-            self._register(versions[-1], self._stored_columns(versions[-1]), unique_token())
+            self._register(versions[-1], self._stored_columns(versions[-1]))
         self._registered = versions[-1]
         return versions[-1]
 
@@ -87,16 +94,30 @@ class Table:
         listed = (row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
         return sorted(date.fromisoformat(value) for value in listed if value[:1].isdigit())
 
+    def file_sizes(self) -> DataFrame:
+        """``files`` and their ``bytes`` for each date. Only the listing is read."""
+        column = self.spec.partition_by
+        files = self.spark.read.load(literal_glob(self._own_location()), "binaryFile")
+        day = F.regexp_extract("path", f"/{column}=([^/]*)/[^/]*$", 1).try_cast("date").alias(column)
+        return files.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
     def latest_date(self) -> date | None:
         """The latest partition with rows, found through the catalog instead of a scan."""
         return next((day for day in reversed(self.partitions()) if not self.read([day]).isEmpty()), None)
 
     def revision(self) -> str | None:
-        self.location()
-        return self._properties().get(_REVISION)
+        """The token of the current contents; None if this library has not made the table."""
+        location = self.location()
+        if location is None:
+            return None
+        version = Folder(self.spark, location)
+        if not version.read_text(_REVISION):
+            # A writer stopped while recording it. A new token makes everything derived count as outdated.
+            version.write_text(_REVISION, unique_token())
+        return version.read_text(_REVISION)
 
     def set_revision(self, revision: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_REVISION}' = {quote_text(revision)})")
+        Folder(self.spark, self._own_location()).write_text(_REVISION, revision)
 
     def declare(self) -> Table:
         """Create the table, empty, unless it exists."""
@@ -106,17 +127,15 @@ class Table:
 
     def clear(self) -> None:
         """Create or replace the table as an empty one with the declared columns."""
-        version = self._next_version()
-        version.write_text(_COMPLETE)
-        self._register(version.path, self.spec.ddl, _EMPTY_REVISION)
+        with self._next_version(self.spec.ddl, _EMPTY_REVISION) as version:
+            version.write_text(_COMPLETE)
 
     def replace(self, rows: DataFrame, revision: str | None = None) -> None:
         """Replace all rows, partitions and columns. ``rows`` may read this table; a failure leaves it as it was."""
-        version = self._next_version()
-        with self._writer(rows) as writer:
+        columns = _ddl(rows, rows.columns)
+        with self._next_version(columns, revision or unique_token()) as version, self._writer(rows) as writer:
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.save(version.path, self.file_format, partitionBy=self.spec.partition_by)
-        self._register(version.path, _ddl(rows, rows.columns), revision or unique_token())
+            writer.save(version.path, self.file_format, "append", self.spec.partition_by)
 
     def append(self, rows: DataFrame, revision: str | None = None) -> None:
         """Add rows. Columns that are new to the table are added to it; those that ``rows`` lack are null."""
@@ -130,7 +149,7 @@ class Table:
 
     def empty_partitions(self, dates: Iterable[date]) -> None:
         """Replace the given dates with no rows."""
-        self._require_own()
+        self._own_location()
         no_rows = f"SELECT {', '.join(['NULL'] * (len(self.read().columns) - 1))} WHERE false"
         for day in set(dates).intersection(self.partitions()):
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.spec.partition_by} = '{day}') {no_rows}")
@@ -145,9 +164,13 @@ class Table:
             raise ValueError(f"{self.name} holds rows of batch jobs, which a stream's commit log would hide")
         return rows.writeStream.format(self.file_format).option("path", self.location())
 
+    def read_stream(self) -> DataFrame:
+        """The rows of a table that `stream_writer` feeds, as a stream of its own."""
+        return self.spark.readStream.load(self._own_location(), self.file_format, self.read().schema)
+
     def align(self, rows: DataFrame) -> DataFrame:
         """Give the table every column of ``rows``, and return ``rows`` with exactly the table's columns."""
-        self._require_own()
+        self._own_location()
         known = {column.lower() for column in self.spark.table(self.name).columns}
         added = [column for column in rows.columns if column.lower() not in known]
         if added:
@@ -187,9 +210,11 @@ class Table:
         location = self.location()
         return location is not None and Folder(self.spark, location).has(_STREAM_LOG)
 
-    def _require_own(self) -> None:
-        if self.location() is None:
+    def _own_location(self) -> str:
+        location = self.location()
+        if location is None:
             raise ValueError(f"{self.name} has not been declared by this warehouse")
+        return location
 
     def _properties(self) -> dict[str, str]:
         if not self.spark.catalog.tableExists(self.name):
@@ -200,12 +225,24 @@ class Table:
         if not self._registered and self.spark.catalog.tableExists(self.name) and _LOCATION not in self._properties():
             raise ValueError(f"{self.name} belongs to another tool and will not be replaced")
 
-    def _next_version(self) -> Folder:
-        """A new folder that sorts after all complete ones. The token keeps it apart from failed attempts."""
+    @contextmanager
+    def _next_version(self, columns: str, revision: str) -> Iterator[Folder]:
+        """A new folder that sorts after all complete ones, and becomes the table if the block completes it."""
         self._refuse_foreign()
         names = self.folder.children_with(_COMPLETE)
         number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        return self.folder.child(f"{number:09d}-{unique_token()}")
+        # The token keeps the folder apart from those of failed attempts.
+        version = WorkFolder(self.folder, f"{number:09d}-{unique_token()}")
+        try:
+            version.write_text(_REVISION, revision)
+            yield version
+        except Exception:
+            version.remove()
+            raise
+        self._register(version.path, columns)
+        self._written.append(version)
+        if len(self._written) > _KEPT_VERSIONS:
+            self._written.pop(0).remove()
 
     def _stored_columns(self, location: str) -> str:
         try:
@@ -216,7 +253,7 @@ class Table:
             return self.spec.ddl
         return _ddl(stored, stored.columns)
 
-    def _register(self, location: str, columns: str, revision: str) -> None:
+    def _register(self, location: str, columns: str) -> None:
         """Point the table's name at a folder. The entry is prepared aside, so it never lacks its partitions."""
         self._refuse_foreign()
         prepared = f"{self.name}_{unique_token()}"
@@ -225,7 +262,7 @@ class Table:
             f"CREATE TABLE {prepared} ({columns}) USING {self.file_format} "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
             f"COMMENT {quote_text(self.spec.comment)} LOCATION {quote_text(location)} "
-            f"TBLPROPERTIES ('{_LOCATION}' = {quote_text(location)}, '{_REVISION}' = {quote_text(revision)})"
+            f"TBLPROPERTIES ('{_LOCATION}' = {quote_text(location)})"
         )
         if self.spec.partition_by:
             self.spark.catalog.recoverPartitions(prepared)
