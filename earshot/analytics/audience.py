@@ -28,7 +28,8 @@ def active_listeners(events: DataFrame, windows: Sequence[int] = (7, 28)) -> Dat
     listening day alone, which turns the sliding distinct counts into plain sums.
     """
     spans = sorted({1, *windows})
-    until_next = F.datediff(F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date")), "event_date")
+    history = Window.partitionBy("user_id").orderBy("event_date")
+    until_next = F.datediff(F.lead("event_date").over(history), "event_date")
     covering = (
         listening_days(events)
         .withColumn("days_as_latest", F.least(until_next, F.lit(spans[-1])))
@@ -102,7 +103,8 @@ def listening_streaks(events: DataFrame) -> DataFrame:
         listening_days(events)
         .withColumn("streak", F.unix_date("event_date") - day_no)
         .groupBy("user_id", "streak")
-        .agg(F.min("event_date").alias("start"), F.max("event_date").alias("end"), F.count("*").cast("int").alias("days"))
+        .agg(F.min("event_date").alias("start"), F.max("event_date").alias("end"))
+        .withColumn("days", F.datediff("end", "start") + 1)
     )
     users = streaks.groupBy("user_id").agg(
         F.sum("days").cast("int").alias("active_days"),

@@ -1,4 +1,4 @@
-"""Episode charts beyond the overall top ten: per country, and as of every date."""
+"""Episode charts beyond the overall top ten: per country, as of every date, and by growth."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.ranking import top_k
-from earshot.transforms.reports import chart_order, chart_totals, trailing_days
+from earshot.transforms.events import is_listen
+from earshot.transforms.reports import chart_order, chart_totals, latest_date, trailing_days
 
 
 def top_episodes_by_country(events: DataFrame, k: int = 10, lookback_days: int = 7) -> DataFrame:
@@ -29,3 +30,23 @@ def daily_episode_chart(events: DataFrame, k: int = 10, lookback_days: int = 7)
     was_in_yesterday = F.datediff("chart_date", F.lag("chart_date").over(appearances)) == 1
     previous_rank = F.when(was_in_yesterday, F.lag("rank_no").over(appearances)).alias("previous_rank_no")
     return charts.select("chart_date", "episode_id", "rank_no", "total_completions", "total_plays", previous_rank)
+
+
+def trending_episodes(events: DataFrame, k: int = 10, period_days: int = 7) -> DataFrame:
+    """The ``k`` episodes that gained most listeners in the last ``period_days`` over the period before.
+
+    People are counted, not plays, so that a scripted account cannot set a trend. Repeated events do not matter.
+    """
+    listens = events.where(is_listen())
+    age = F.col("age")
+    heard = (
+        listens.withColumn("age", F.datediff(latest_date(listens), "event_date"))
+        .where(age < 2 * period_days)
+        .select("episode_id", "user_id", (age < period_days).alias("is_recent"))
+        .distinct()
+    )
+    audiences = heard.groupBy("episode_id").agg(
+        F.count_if("is_recent").alias("listeners"), F.count_if(~F.col("is_recent")).alias("previous_listeners")
+    )
+    gains = audiences.withColumn("gain", F.col("listeners") - F.col("previous_listeners")).where(F.col("gain") > 0)
+    return top_k(gains, k, [F.desc("gain"), F.asc("episode_id")])

@@ -17,7 +17,8 @@ def listen_through_quantiles(
 ) -> DataFrame:
     """Quantiles of each country's rates. Each is one of its own rates, off by at most ``1 / accuracy`` in rank."""
     sketched = F.percentile_approx("listen_through_rate", [percent / 100 for percent in percents], accuracy)
-    countries = listen_through_rates(events).groupBy("country").agg(F.count("*").alias("completions"), sketched.alias("q"))
+    by_country = listen_through_rates(events).groupBy("country")
+    countries = by_country.agg(F.count("*").alias("completions"), sketched.alias("q"))
     quantiles = [F.col("q")[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
     return countries.select("country", "completions", *quantiles)
 

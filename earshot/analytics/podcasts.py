@@ -51,6 +51,27 @@ def release_decay_curve(events: DataFrame) -> DataFrame:
     return weeks.withColumn("cumulative_share", plays.over(of_podcast.orderBy("age_weeks")) / plays.over(of_podcast))
 
 
+def podcast_loyalty(events: DataFrame) -> DataFrame:
+    """Per podcast, the share of its listeners who start a new episode of it on a later day than their first.
+
+    Hearing one episode again, or several in one sitting, does not count as coming back. Repeats do not matter.
+    """
+    first_heard = (
+        events.where(is_listen() & F.col("podcast_id").isNotNull())
+        .groupBy("podcast_id", "user_id", "episode_id")
+        .agg(F.min("event_date").alias("day"))
+    )
+    listeners = first_heard.groupBy("podcast_id", "user_id").agg(
+        F.count("*").alias("episodes"), (F.max("day") > F.min("day")).alias("came_back")
+    )
+    return listeners.groupBy("podcast_id").agg(
+        F.count("*").alias("listeners"),
+        F.count_if("came_back").alias("returning_listeners"),
+        F.avg(F.col("came_back").cast("int")).alias("returning_share"),
+        F.avg("episodes").alias("episodes_per_listener"),
+    )
+
+
 def daily_reach_summaries(events: DataFrame) -> DataFrame:
     """Per podcast and day, the listens and a HyperLogLog sketch of the listeners: at most 8 KB, error about 1%."""
     return (

@@ -46,3 +46,8 @@ def rejected(rows: DataFrame, rules: Rules, on_unknown: OnUnknown = "reject") ->
 def fault_counts(rules: Rules) -> list[Column]:
     """One aggregate per rule: the number of rows that break it."""
     return [F.count_if(breaks(F.expr(condition))).alias(fault) for fault, condition in rules.items()]
+
+
+def fault_names(rules: Rules) -> Column:
+    """The names of the rules that a row breaks, in the rules' order and joined by commas."""
+    return F.concat_ws(",", *[F.when(breaks(F.expr(condition)), fault) for fault, condition in rules.items()])

@@ -24,7 +24,8 @@ _KEYS = (*reversed(EVENT_KEY), "event_date")
 
 def lasts_longer(incoming: Column, stored: Column) -> Column:
     """A copy replaces the stored event only if it brings a greater duration, or the first one."""
-    return incoming["duration"].isNotNull() & (stored["duration"].isNull() | (incoming["duration"] > stored["duration"]))
+    offered, held = incoming["duration"], stored["duration"]
+    return offered.isNotNull() & (held.isNull() | (offered > held))
 
 
 def ranks_first(incoming: Column, stored: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Repairs of the stored events: rebuilding a range of dates, and rescuing rows from the quarantine."""
+"""Repairs of the stored events: rebuilding a range of dates, rescuing quarantined rows and merging small files."""
 
 from __future__ import annotations
 
@@ -64,3 +64,17 @@ def reprocess_quarantine(
     journal.insert(as_inserted(enrich(outcome.where("is_new"), dimensions).select(SILVER_EVENTS.columns), EVENT_KEY))
     quarantine.replace(rejected(with_event_time(repaired, cleaning), cleaning.rules).select("_original.*"))
     return outcome.select(*EVENT_KEY, "duration", "rejected_rows", "is_new")
+
+
+def compact_dates(journal: Journal, small_bytes: int = 8 * 2**20) -> DataFrame:
+    """Rewrite the dates whose several files average under ``small_bytes``; return their file counts before and after.
+
+    The rows stay the same, and so does the table's revision: nothing that is derived from it becomes outdated.
+    """
+    table = journal.table
+    day = table.spec.partition_by
+    is_scattered = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * small_bytes)
+    before = materialize(table.file_sizes().where(is_scattered).select(day, F.col("files").alias("files_before")))
+    if dates := dates_of(before, day):
+        journal.replace_dates(table.read(dates), dates, table.revision())
+    return before.join(table.file_sizes().select(day, F.col("files").alias("files_after")), day)

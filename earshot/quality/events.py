@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.times import HOUR, utc_date
 from earshot.operators.joins import lookup
 from earshot.operators.reshape import stack
-from earshot.operators.validation import breaks, fault_counts, meets_all
+from earshot.operators.validation import breaks, fault_counts, fault_names, meets_all
 from earshot.schemas import EVENT_KEY
-from earshot.transforms.events import STANDARD, Cleaning, is_listen, typed_events, with_event_time
+from earshot.transforms.events import (
+    STANDARD,
+    Cleaning,
+    is_listen,
+    typed_events,
+    with_event_time,
+    with_format_repaired,
+)
 
 
 def quality_by_file(raw: DataFrame, cleaning: Cleaning = STANDARD) -> DataFrame:
@@ -29,6 +36,42 @@ def quality_by_file(raw: DataFrame, cleaning: Cleaning = STANDARD) -> DataFrame:
     )
 
 
+def quarantine_reasons(quarantine: DataFrame, cleaning: Cleaning = STANDARD) -> DataFrame:
+    """Quarantined rows by the combination of rules that they break, and how many of them reprocessing would rescue."""
+    diagnosed = quarantine.withColumn("faults", fault_names(cleaning.rules)).drop("event_ts")
+    return (
+        with_event_time(with_format_repaired(diagnosed), cleaning)
+        .groupBy("faults")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(meets_all(cleaning.rules)).alias("repairable_rows"),
+            F.count_distinct("_source_file").alias("file_count"),
+            F.max("_ingest_ts").alias("last_ingest_ts"),
+        )
+    )
+
+
+def load_volume_anomalies(raw: DataFrame, lookback_days: int = 7, factor: int = 2) -> DataFrame:
+    """The rows loaded on each UTC day beside the mean of the ``lookback_days`` before, to catch lost or doubled loads.
+
+    A day is flagged if its volume is off by more than ``factor`` either way. Days without a load have a row too,
+    from the first load to the last. The first day has nothing to be compared with.
+    """
+    loads = raw.groupBy(utc_date("_ingest_ts").alias("loaded_on")).agg(F.count("*").alias("rows"))
+    # The windows see one row per day.
+    next_load = F.lead("loaded_on").over(Window.orderBy("loaded_on"))
+    days = (
+        loads.withColumn("until", F.coalesce(F.date_sub(next_load, 1), "loaded_on"))
+        .withColumn("load_date", F.explode(F.sequence("loaded_on", "until")))
+        .withColumn("row_count", F.when(F.col("load_date") == F.col("loaded_on"), F.col("rows")).otherwise(0))
+    )
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    before = Window.orderBy("load_date").rowsBetween(-lookback_days, -1)
+    is_anomaly = F.coalesce((rows > usual * factor) | (rows * factor < usual), F.lit(False))
+    compared = days.select("load_date", rows, F.avg(rows).over(before).alias("usual_rows"))
+    return compared.withColumn("is_anomaly", is_anomaly)
+
+
 def quality_by_load_date(
     raw: DataFrame,
     cleaning: Cleaning = STANDARD,
@@ -60,13 +103,14 @@ def layer_reconciliation(
     """
     rows = F.count("*")
     by_time = utc_date("event_ts").alias("event_date")
+    listens = F.count_if(is_listen())
     copies = typed_events(raw, cleaning).groupBy(*EVENT_KEY, "event_date").count()
     counts = stack(
         [
             with_event_time(raw, cleaning).groupBy(by_time).agg(rows.alias("bronze_rows")),
             quarantine.groupBy(by_time).agg(rows.alias("rejected_rows")),
             copies.groupBy("event_date").agg(F.sum(F.col("count") - 1).alias("duplicate_rows")),
-            silver.groupBy("event_date").agg(rows.alias("silver_rows"), F.count_if(is_listen()).alias("silver_listens")),
+            silver.groupBy("event_date").agg(rows.alias("silver_rows"), listens.alias("silver_listens")),
             daily.groupBy("event_date").agg(F.expr("sum(play_count + complete_count) AS gold_listens")),
         ]
     ).fillna(0)
@@ -120,7 +164,7 @@ def implausible_events(events: DataFrame) -> DataFrame:
 
 
 def orphan_references(events: DataFrame, users: DataFrame, episodes: DataFrame) -> DataFrame:
-    """The user and episode ids that events mention but no row of the dimension has, with those events' number and span."""
+    """The user and episode ids that events mention but the dimension lacks, with those events' number and span."""
     mention = F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("episode"), "episode_id").alias("id_kind", "missing_id")
     mentioned = (
         events.select(mention, "event_ts")
@@ -131,5 +175,30 @@ def orphan_references(events: DataFrame, users: DataFrame, episodes: DataFrame)
             F.max("event_ts").alias("last_event_ts"),
         )
     )
+    return mentioned.join(_listed_ids(users, episodes).toDF("id_kind", "missing_id"), ["id_kind", "missing_id"], "anti")
+
+
+def orphan_id_matches(events: DataFrame, users: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The missing ids that differ from a listed one only in case or surrounding spaces, which their source can fix.
+
+    ``spellings`` counts the listed ids that fit. ``suggested_id`` is the plain, lower-case one if it is listed,
+    and otherwise the first as text.
+    """
+
+    def plain(text: str) -> Column:
+        return F.lower(F.trim(text))
+
+    plainest_first = F.struct(F.col("id") != plain("id"), "id")
+    listed = (
+        _listed_ids(users, episodes)
+        .groupBy("id_kind", plain("id").alias("plain_id"))
+        .agg(F.min_by("id", plainest_first).alias("suggested_id"), F.count("*").alias("spellings"))
+    )
+    orphans = orphan_references(events, users, episodes).withColumn("plain_id", plain("missing_id"))
+    matches = lookup(orphans, listed, "id_kind", "plain_id", how="inner")
+    return matches.select("id_kind", "missing_id", "suggested_id", "spellings", "event_count")
+
+
+def _listed_ids(users: DataFrame, episodes: DataFrame) -> DataFrame:
     listed = users.select(F.lit("user"), "user_id").union(episodes.select(F.lit("episode"), "episode_id"))
-    return mentioned.join(listed.toDF("id_kind", "missing_id").distinct(), ["id_kind", "missing_id"], "anti")
+    return listed.toDF("id_kind", "id").distinct()

@@ -58,7 +58,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def untypable_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The raw durations and dates that strict typing fails on and tolerant typing turns into null, with their counts."""
+    """The raw durations and dates that strict typing fails on and tolerant typing makes null, with their counts."""
     failures = stack(
         rows.where(F.col(column).isNotNull() & parse(column).isNull()).select(
             F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("raw_value")

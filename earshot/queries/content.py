@@ -45,6 +45,20 @@ LEFT JOIN charts yesterday ON yesterday.episode_id = today.episode_id AND yester
 """
 
 
+def trending_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten episodes that gained most listeners in the last seven days over the seven before."""
+    return charts.trending_episodes(copies_of(spark, folder))
+
+
+TRENDING_EPISODES_SQL = f"""{WITH_EVENTS_SQL}
+SELECT episode_id, count(DISTINCT user_id) FILTER (age < 7) AS listeners,
+       count(DISTINCT user_id) FILTER (age BETWEEN 7 AND 13) AS previous_listeners,
+       listeners - previous_listeners AS gain, row_number() OVER (ORDER BY gain DESC, episode_id)::INTEGER AS rank_no
+FROM (SELECT *, (SELECT max(event_date) FROM listens) - event_date AS age FROM listens)
+GROUP BY episode_id HAVING gain > 0 QUALIFY rank_no <= 10
+"""
+
+
 def episode_listen_through(spark: SparkSession, folder: str) -> DataFrame:
     """Each episode's listen-through rate, with a capped mean and a median that outliers cannot inflate."""
     return episodes.episode_listen_through(events_of(spark, folder, episodes=True))
@@ -122,6 +136,22 @@ FROM plays WHERE podcast_id IS NOT NULL AND event_date >= release_date GROUP BY
 """
 
 
+def podcast_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each podcast's listeners who come back on a later day for another episode."""
+    return podcasts.podcast_loyalty(copies_of(spark, folder, episodes=True))
+
+
+PODCAST_LOYALTY_SQL = f"""{WITH_EVENTS_SQL}
+SELECT podcast_id, count(*) AS listeners, count(*) FILTER (episodes > on_first_day) AS returning_listeners,
+       returning_listeners / listeners AS returning_share, avg(episodes) AS episodes_per_listener
+FROM (SELECT podcast_id, count(DISTINCT episode_id) AS episodes,
+             count(DISTINCT episode_id) FILTER (event_date = first_day) AS on_first_day
+      FROM (SELECT *, min(event_date) OVER (PARTITION BY podcast_id, user_id) AS first_day FROM listens)
+      WHERE podcast_id IS NOT NULL GROUP BY podcast_id, user_id)
+GROUP BY podcast_id
+"""
+
+
 def approx_podcast_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per podcast and day, and estimate from those the listeners per week, month and overall."""
     summaries = Warehouse.scratch(spark).table(GOLD_PODCAST_DAILY_REACH)

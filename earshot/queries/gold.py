@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.plans import answers
-from earshot.plans.refresh import build_gold, build_wide_events
-from earshot.queries.inputs import copies_of, events_of
+from earshot.plans.journal import DerivedTable
+from earshot.plans.refresh import build_gold
+from earshot.plans.upkeep import CountryListenThroughMart, EpisodeDailyMart, UserEngagementMart
+from earshot.queries.inputs import copies_of, events_of, store_events
 from earshot.queries.silver import WITH_EVENTS_SQL
-from earshot.schemas import GOLD_COUNTRY_LTR, GOLD_EPISODE_DAILY, GOLD_USER_ENGAGEMENT, TableSpec
-from earshot.sources.snapshot import Snapshot
+from earshot.schemas import GOLD_COUNTRY_LTR, GOLD_EPISODE_DAILY
 from earshot.sources.warehouse import Warehouse
 from earshot.transforms import marts, reports
 
@@ -53,16 +54,16 @@ GROUP BY ALL HAVING count(*) >= 3
 """
 
 
-def _mart_of_stored_silver(spark: SparkSession, folder: str, mart: TableSpec) -> DataFrame:
+def _mart_of_stored_silver(spark: SparkSession, folder: str, mart: type[DerivedTable]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    build_wide_events(warehouse, Snapshot(spark, folder).bronze())
-    build_gold(warehouse, [mart])
-    return warehouse.read(mart)
+    store_events(warehouse, folder, mart.reads)
+    build_gold(warehouse, [mart.spec])
+    return warehouse.read(mart.spec)
 
 
 def gold_episode_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Store the silver events and, from them, each episode's daily plays, completions and mean duration."""
-    return _mart_of_stored_silver(spark, folder, GOLD_EPISODE_DAILY)
+    return _mart_of_stored_silver(spark, folder, EpisodeDailyMart)
 
 
 EPISODE_DAILY_SQL = WITH_EVENTS_SQL + EPISODE_DAILY_OF_EVENTS_SQL
@@ -70,7 +71,7 @@ EPISODE_DAILY_SQL = WITH_EVENTS_SQL + EPISODE_DAILY_OF_EVENTS_SQL
 
 def gold_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Store the silver events and, from them, each user's listens, mean duration and estimated episodes."""
-    return _mart_of_stored_silver(spark, folder, GOLD_USER_ENGAGEMENT)
+    return _mart_of_stored_silver(spark, folder, UserEngagementMart)
 
 
 def exact_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +84,7 @@ EXACT_USER_ENGAGEMENT_SQL = WITH_EVENTS_SQL + ENGAGEMENT_OF_EVENTS_SQL
 
 def gold_country_ltr(spark: SparkSession, folder: str) -> DataFrame:
     """Store the silver events and, from them, each country's mean listen-through rate and completions."""
-    return _mart_of_stored_silver(spark, folder, GOLD_COUNTRY_LTR)
+    return _mart_of_stored_silver(spark, folder, CountryListenThroughMart)
 
 
 COUNTRY_LISTEN_THROUGH_SQL = WITH_EVENTS_SQL + COUNTRY_RATES_OF_EVENTS_SQL

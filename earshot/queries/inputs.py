@@ -1,11 +1,23 @@
-"""The silver rows of a snapshot, derived on the fly for analyses that store nothing."""
+"""The silver rows of a snapshot, with no more attributes than a job or analysis needs."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.schemas import SILVER_EVENTS, narrow_events
 from earshot.sources.snapshot import Snapshot
-from earshot.transforms.dimensions import Dimensions, conform_episodes, conform_users, enrich
+from earshot.sources.tables import Table
+from earshot.sources.warehouse import Warehouse
+from earshot.transforms.dimensions import (
+    EPISODE_ATTRIBUTES,
+    USER_ATTRIBUTES,
+    Dimensions,
+    conform_episodes,
+    conform_users,
+    enrich,
+)
 from earshot.transforms.events import clean_events, typed_events
 
 
@@ -18,6 +30,12 @@ def dimensions_of(spark: SparkSession, folder: str, users: bool = False, episode
     )
 
 
+def dimensions_with(spark: SparkSession, folder: str, columns: Collection[str]) -> Dimensions:
+    """The conformed dimensions that supply any of the wide table's ``columns``."""
+    users, episodes = (not set(columns).isdisjoint(side) for side in (USER_ATTRIBUTES, EPISODE_ATTRIBUTES))
+    return dimensions_of(spark, folder, users, episodes)
+
+
 def events_of(spark: SparkSession, folder: str, users: bool = False, episodes: bool = False) -> DataFrame:
     """The valid events, once each, with the attributes that are asked for."""
     return enrich(clean_events(Snapshot(spark, folder).raw_events), dimensions_of(spark, folder, users, episodes))
@@ -26,3 +44,12 @@ def events_of(spark: SparkSession, folder: str, users: bool = False, episodes: b
 def copies_of(spark: SparkSession, folder: str, users: bool = False, episodes: bool = False) -> DataFrame:
     """As `events_of` with the repeats left in, which saves a shuffle where they cannot affect the result."""
     return enrich(typed_events(Snapshot(spark, folder).raw_events), dimensions_of(spark, folder, users, episodes))
+
+
+def store_events(warehouse: Warehouse, folder: str, columns: Collection[str]) -> Table:
+    """Store the silver events by date, with their key and only the given other ``columns``."""
+    spark = warehouse.spark
+    table = warehouse.table(narrow_events(SILVER_EVENTS.name, "One row per valid event, typed", *columns))
+    events = enrich(events_of(spark, folder), dimensions_with(spark, folder, columns))
+    table.replace(events.select(table.spec.columns))
+    return table

@@ -12,16 +12,17 @@ from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS
 from earshot.plans import incremental, refresh
 from earshot.plans.incremental import DIMENSIONS, EPISODE_DIMENSION, USER_DIMENSION, StoredDimension
 from earshot.plans.journal import DerivedTable, Journal
-from earshot.plans.merge import restate_events
+from earshot.plans.merge import merge_events, restate_events
 from earshot.plans.repair import reprocess_quarantine
 from earshot.plans.upkeep import CountryListenThroughMart, EpisodeDailyMart, LastChange, UserEngagementMart
 from earshot.queries import gold
 from earshot.queries.bronze import LANDED_EPISODES_SQL, LANDED_EVENTS_SQL, LANDED_USERS_SQL
-from earshot.queries.inputs import dimensions_of, events_of
+from earshot.queries.inputs import dimensions_of, dimensions_with, events_of, store_events
 from earshot.queries.silver import (
     CLEAN_EVENTS_SQL,
     EPISODES_SQL,
     QUARANTINE_SQL,
+    REPAIRED_FIELDS_SQL,
     TYPED_EVENTS_SQL,
     USERS_SQL,
     WIDE_EVENTS_SQL,
@@ -168,16 +169,10 @@ WITH raw_events AS ({ALL_EVENTS_SQL}), events AS ({CURRENT_WIDE_EVENTS_SQL})
 """
 
 
-def _after_event_logs(spark: SparkSession, folder: str, derived: type[DerivedTable]) -> Warehouse:
-    """A warehouse that started from the history, with one derived table, and then received the event logs."""
-    warehouse, source = _before_delivery(Snapshot(spark, folder), [EVENT_LOGS])
-    incremental.load_new_files(source, warehouse, [derived(warehouse)], [EVENT_LOGS])
-    return warehouse
-
-
 def silver_merge_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered event logs into the stored wide table; return all of it with what happened to each row."""
-    warehouse = _after_event_logs(spark, folder, LastChange)
+    warehouse, source = _before_delivery(Snapshot(spark, folder), [EVENT_LOGS])
+    incremental.load_new_files(source, warehouse, [LastChange(warehouse)], [EVENT_LOGS])
     merged = warehouse.read(SILVER_EVENTS).drop(*LINEAGE)
     labelled = merged.join(warehouse.read(LastChange.spec).select(*EVENT_KEY, CHANGE_TYPE), list(EVENT_KEY), "left")
     return labelled.select(*merged.columns, F.coalesce(CHANGE_TYPE, F.lit("unchanged")).alias(CHANGE_TYPE))
@@ -192,7 +187,13 @@ FROM events LEFT JOIN ({CLEAN_EVENTS_SQL}) stored USING (user_id, episode_id, ev
 
 
 def _merged_mart(spark: SparkSession, folder: str, mart: type[DerivedTable]) -> DataFrame:
-    return _after_event_logs(spark, folder, mart).read(mart.spec).select(mart.spec.columns)
+    """Store the history's events and the mart, merge the delivered event logs into both, and read the mart."""
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
+    steps = [partial(snapshot.deliver, [EVENT_LOGS]), partial(store_events, warehouse, folder, mart.reads)]
+    source, events = concurrently(spark, steps)
+    journal = Journal(events, [mart(warehouse)])
+    merge_events(journal, clean_events(EVENT_LOGS.read_all(spark, source)), dimensions_with(spark, folder, mart.reads))
+    return warehouse.read(mart.spec).select(mart.spec.columns)
 
 
 def episode_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,14 +254,10 @@ def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     return reprocess_quarantine(warehouse, dimensions_of(spark, folder, users=True, episodes=True))
 
 
-RESCUED_EVENTS_SQL = rf"""
+RESCUED_EVENTS_SQL = f"""
 WITH stored AS ({CLEAN_EVENTS_SQL}), quarantine AS ({QUARANTINE_SQL}),
 rescued AS (
-    WITH raw_events AS (
-        SELECT * EXCLUDE (event_ts) REPLACE (
-            lower(regexp_extract(event_type, '^ *([A-Za-z]+) *$', 1)) AS event_type,
-            regexp_replace(timestamp_text, '^ *(\S+)[T ]([0-9:]+)(\.[0-9]+)?Z? *$', '\1T\2') AS timestamp_text)
-        FROM quarantine)
+    WITH raw_events AS (SELECT * EXCLUDE (event_ts) REPLACE ({REPAIRED_FIELDS_SQL}) FROM quarantine)
     {TYPED_EVENTS_SQL})
 SELECT user_id, episode_id, event_type, event_ts, max(rescued.duration) AS duration, count(*) AS rejected_rows,
        count(stored.event_date) = 0 AS is_new

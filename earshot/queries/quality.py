@@ -11,11 +11,14 @@ from earshot.queries.gold import EPISODE_DAILY_OF_EVENTS_SQL
 from earshot.queries.inputs import events_of
 from earshot.queries.silver import (
     IS_VALID_SQL,
+    QUARANTINE_SQL,
+    REPAIRED_FIELDS_SQL,
     TIMED_EVENTS_SQL,
     TYPED_EVENTS_SQL,
     WITH_EVENTS_SQL,
     date_sql,
     integer_sql,
+    time_sql,
 )
 from earshot.sources.feeds import EVENT_FIELDS, EVENT_LOGS
 from earshot.sources.snapshot import Snapshot
@@ -55,6 +58,39 @@ FROM ({TIMED_EVENTS_SQL}) GROUP BY _source_file
 """
 
 
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why rows are quarantined, by combination of broken rules, and how many of them reprocessing would rescue."""
+    return event_reports.quarantine_reasons(quarantined_events(Snapshot(spark, folder).raw_events))
+
+
+QUARANTINE_REASONS_SQL = f"""
+WITH diagnosed AS (
+    SELECT * EXCLUDE (event_ts) REPLACE ({REPAIRED_FIELDS_SQL}),
+           concat_ws(',', if(user_id IS NULL, 'null_user', NULL), if(episode_id IS NULL, 'null_episode', NULL),
+                     if(held.event_type IN ('play', 'pause', 'seek', 'complete'), NULL, 'bad_type'),
+                     if(event_ts IS NULL, 'bad_time', NULL)) AS faults
+    FROM ({QUARANTINE_SQL}) held)
+SELECT faults, count(*) AS row_count, count(*) FILTER {IS_VALID_SQL} AS repairable_rows,
+       count(DISTINCT _source_file) AS file_count, max(_ingest_ts) AS last_ingest_ts
+FROM (SELECT *, {time_sql("timestamp_text")} AS event_ts FROM diagnosed) GROUP BY faults
+"""
+
+
+def load_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's loaded rows beside the mean of the week before, flagged if under half or over twice that."""
+    return event_reports.load_volume_anomalies(Snapshot(spark, folder).raw_events)
+
+
+LOAD_VOLUMES_SQL = """
+WITH loaded AS (SELECT make_timestamp(epoch_us(_ingest_ts))::DATE AS day FROM raw_events),
+calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS load_date FROM loaded)
+SELECT load_date, count(day) AS row_count,
+       avg(row_count) OVER (ORDER BY load_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
+       (row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2) IS TRUE AS is_anomaly
+FROM calendar LEFT JOIN loaded ON day = load_date GROUP BY load_date
+"""
+
+
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per event date, proof that each bronze row is quarantined, a repeat or in silver, and that gold agrees."""
     raw, silver = Snapshot(spark, folder).raw_events, events_of(spark, folder, episodes=True)
@@ -134,6 +170,22 @@ GROUP BY ALL
 """
 
 
+def orphan_id_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The missing ids that are only a padded or differently cased spelling of a listed one."""
+    snapshot = Snapshot(spark, folder)
+    return event_reports.orphan_id_matches(events_of(spark, folder), snapshot.raw_users, snapshot.raw_episodes)
+
+
+MISSPELT_IDS_SQL = f"""
+SELECT id_kind, missing_id, first(id ORDER BY id <> lower(trim(id, ' ')), id) AS suggested_id, count(*) AS spellings,
+       event_count
+FROM ({ORPHAN_IDS_SQL})
+JOIN (SELECT 'user' AS kind, user_id AS id FROM raw_users UNION SELECT 'episode', episode_id FROM raw_episodes)
+    ON kind = id_kind AND lower(trim(id, ' ')) = lower(trim(missing_id, ' '))
+GROUP BY id_kind, missing_id, event_count
+"""
+
+
 def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The users and episodes whose raw rows disagree, so that conforming them has to discard a value."""
     snapshot = Snapshot(spark, folder)

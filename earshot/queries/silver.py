@@ -92,6 +92,11 @@ def quarantine_events(spark: SparkSession, folder: str) -> DataFrame:
 
 QUARANTINE_SQL = f"SELECT * FROM ({TIMED_EVENTS_SQL}) WHERE {IS_VALID_SQL} IS NOT TRUE"
 
+REPAIRED_FIELDS_SQL = r"""
+lower(regexp_extract(event_type, '^ *([A-Za-z]+) *$', 1)) AS event_type,
+regexp_replace(timestamp_text, '^ *(\S+)[T ]([0-9:]+)(\.[0-9]+)?Z? *$', '\1T\2') AS timestamp_text
+"""
+
 
 def quarantine_events_drop_unknown(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine under three-valued logic, which lacks the rows whose only fault is a null type."""

@@ -9,7 +9,7 @@ from earshot.plans.journal import DerivedTable
 from earshot.plans.upkeep import CountryListenThroughMart, EpisodeDailyMart, UserEngagementMart
 from earshot.queries.bronze import LANDED_EVENT_COLUMNS
 from earshot.queries.gold import HEAVY_LISTENING_DAYS_SQL
-from earshot.queries.inputs import dimensions_of
+from earshot.queries.inputs import dimensions_of, dimensions_with
 from earshot.queries.silver import IS_VALID_SQL, TIMED_EVENTS_SQL, WITH_EVENTS_SQL
 from earshot.runtime import scratch_folder
 from earshot.schemas import BRONZE_EVENTS, SILVER_EVENTS
@@ -21,13 +21,10 @@ from earshot.streaming import ingest, marts
 from earshot.streaming.behaviour import HeavyListeningAlerts, ListeningSessions, PlayCompleteMatches
 from earshot.streaming.job import finish
 from earshot.streaming.replay import in_waves, replay
-from earshot.transforms.dimensions import Dimensions
 
 
-def _streamed(
-    spark: SparkSession, folder: str, derived: type[DerivedTable], dimensions: Dimensions | None = None
-) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+def _streamed(spark: SparkSession, folder: str, derived: type[DerivedTable]) -> DataFrame:
+    warehouse, dimensions = Warehouse.scratch(spark), dimensions_with(spark, folder, derived.reads)
     for raw in replay(Snapshot(spark, folder).raw_events):
         finish(marts.keep_derived_table(raw, warehouse, derived(warehouse), dimensions))
     return warehouse.read(derived.spec).select(derived.spec.columns)
@@ -52,17 +49,17 @@ def stream_silver_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_episode_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The daily episode mart, kept current from the event stream."""
-    return _streamed(spark, folder, EpisodeDailyMart, dimensions_of(spark, folder, episodes=True))
+    return _streamed(spark, folder, EpisodeDailyMart)
 
 
 def stream_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """The engagement mart, kept current from the event stream."""
-    return _streamed(spark, folder, UserEngagementMart, dimensions_of(spark, folder, users=True))
+    return _streamed(spark, folder, UserEngagementMart)
 
 
 def stream_country_ltr(spark: SparkSession, folder: str) -> DataFrame:
     """The country mart, kept current from the event stream."""
-    return _streamed(spark, folder, CountryListenThroughMart, dimensions_of(spark, folder, users=True, episodes=True))
+    return _streamed(spark, folder, CountryListenThroughMart)
 
 
 def stream_top_episodes(spark: SparkSession, folder: str) -> DataFrame:

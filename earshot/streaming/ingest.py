@@ -1,4 +1,4 @@
-"""From a folder of event logs to the bronze and silver tables, continuously."""
+"""From a folder of event logs to the warehouse's tables, continuously."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.plans.incremental import DIMENSIONS, stored_dimensions
 from earshot.plans.journal import DerivedTable, Journal
-from earshot.plans.merge import merge_events, ranks_first
+from earshot.plans.merge import merge_events, ranks_first, restate_events
+from earshot.plans.refresh import land
+from earshot.plans.upkeep import gold_marts
 from earshot.schemas import BRONZE_EVENTS, SILVER_EVENTS, SILVER_REJECTED
-from earshot.sources.feeds import EVENT_FIELDS
+from earshot.sources.feeds import EPISODES, EVENT_FIELDS, EVENT_LOGS, USERS
 from earshot.sources.landing import parse_json_lines
 from earshot.sources.warehouse import Warehouse
-from earshot.streaming.job import start, start_per_batch
+from earshot.streaming.job import finish, start, start_per_batch
 from earshot.transforms.dimensions import Dimensions
 from earshot.transforms.events import STANDARD, Cleaning, quarantined_events, typed_events, without_repeats
 
@@ -21,6 +24,33 @@ from earshot.transforms.events import STANDARD, Cleaning, quarantined_events, ty
 _ANY_AGE = "36500d"
 
 
+def follow_source(
+    source_folder: str, warehouse: Warehouse, cleaning: Cleaning = STANDARD, every: str | None = None
+) -> None:
+    """Keep all three layers current from the files that appear in the subfolder ``event_logs``.
+
+    The exports of users and episodes are read once, at the start, and the stored events are restated by them.
+    This blocks until the jobs have caught up or, with an interval in ``every``, until one of them fails.
+    """
+    land(source_folder, warehouse, [USERS, EPISODES])
+    for dimension in DIMENSIONS:
+        dimension.build(warehouse, warehouse.read(dimension.feed.table), cleaning.strict)
+    dimensions, marts = stored_dimensions(warehouse, cleaning.strict), gold_marts(warehouse)
+    restate_events(Journal(warehouse.table(SILVER_EVENTS), marts), dimensions)
+
+    jobs = [land_event_logs(f"{source_folder.rstrip('/')}/{EVENT_LOGS.name}", warehouse, every)]
+    try:
+        if every is None:
+            finish(*jobs)
+        raw = warehouse.table(BRONZE_EVENTS).read_stream()
+        jobs.append(keep_quarantine(raw, warehouse, cleaning, every))
+        jobs.append(keep_silver_events(raw, warehouse, dimensions, marts, cleaning, every))
+        finish(*jobs)
+    finally:
+        for job in jobs:
+            job.stop()
+
+
 def land_event_logs(
     folder: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:

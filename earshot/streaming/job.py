@@ -24,10 +24,11 @@ def start_per_batch(
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until jobs that run to catch up have ended. If one fails, the others are stopped."""
+    """Wait until all jobs have ended. If one fails, the others are stopped."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
