@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from datetime import datetime, timezone
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from earshot.schemas import BRONZE_EPISODES, BRONZE_EVENTS, BRONZE_USERS
+from earshot.transforms.events import clean_events
 
 
 def sql_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -62,5 +68,67 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
     assert_rows(found, rows_of(wanted.select(found.column_names)))
 
 
-def utc(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+def sql_rows(sql: str, folder: str | Path) -> list[tuple]:
+    return rows_of(pa.table(sql_over(folder).sql(sql)))
+
+
+def at(text: str) -> datetime:
+    """A time in the naive UTC form that `frame` takes and `rows_of` gives."""
+    return datetime.fromisoformat(text)
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+LOADED = at("2025-03-10T00:05:00")
+
+
+def _bronze(spark: SparkSession, ddl: str, fields: int, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows may leave out their lineage, or only its load time."""
+    return frame(spark, ddl, [(*row, *("file", LOADED)[len(row) - fields :]) for row in rows])
+
+
+def raw_events(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    """From type, user, episode, time and duration."""
+    return _bronze(spark, BRONZE_EVENTS.ddl, 5, rows)
+
+
+def raw_users(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    """From id, signup date and country."""
+    return _bronze(spark, BRONZE_USERS.ddl, 3, rows)
+
+
+def raw_episodes(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    """From id, podcast, title, release date and length."""
+    return _bronze(spark, BRONZE_EPISODES.ddl, 5, rows)
+
+
+def events(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    """Clean events from raw rows."""
+    return clean_events(raw_events(spark, *rows))
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the block."""
+    former = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
