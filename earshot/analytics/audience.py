@@ -52,9 +52,13 @@ def signup_cohort_retention(events: DataFrame, users: DataFrame) -> DataFrame:
     sizes = users.where(F.col("user_id").isNotNull()).groupBy(cohort_week).agg(F.count("*").alias("cohort_size"))
     week_no = F.floor(F.datediff("event_date", week_start("signup_date")) / 7).cast("int")
     listeners = (
-        events.where(is_listen() & (F.col("event_date") >= F.col("signup_date")))
+        events.where(is_listen())
+        .groupBy("user_id", week_start("event_date"))
+        .agg(F.max("event_date").alias("event_date"))
+        .join(users, "user_id")
+        .where(F.col("event_date") >= F.col("signup_date"))
         .groupBy(cohort_week, week_no.alias("week_no"))
-        .agg(F.count_distinct("user_id").alias("listeners"))
+        .agg(F.count("*").alias("listeners"))
     )
     retention = F.try_divide("listeners", "cohort_size").alias("retention")
     return listeners.join(sizes, "cohort_week").select("cohort_week", "week_no", "cohort_size", "listeners", retention)

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import lookup
 from earshot.operators.ranking import top_k
 from earshot.transforms.events import is_listen
-from earshot.transforms.reports import chart_order, chart_totals, latest_date, trailing_days
+from earshot.transforms.reports import chart_order, chart_totals, latest_date
 
 
-def top_episodes_by_country(events: DataFrame, k: int = 10, lookback_days: int = 7) -> DataFrame:
-    """Each country's ``k`` most completed episodes, over the same trailing days for all countries."""
-    totals = trailing_days(events, lookback_days).groupBy("country", "episode_id", "episode_title").agg(*chart_totals())
-    return top_k(totals, k, chart_order(), per=["country"])
+def top_episodes_by_country(events: DataFrame, episodes: DataFrame, k: int = 10) -> DataFrame:
+    """Each country's ``k`` most completed episodes over all given events, such as those of the `trailing_days`.
+
+    Only the winners are looked up in ``episodes`` for their titles.
+    """
+    totals = events.groupBy("country", "episode_id").agg(*chart_totals())
+    charts = lookup(top_k(totals, k, chart_order(), per=["country"]), episodes, "episode_id")
+    return charts.select("country", "episode_id", "episode_title", "total_completions", "total_plays", "rank_no")
 
 
 def daily_episode_chart(events: DataFrame, k: int = 10, lookback_days: int = 7) -> DataFrame:

@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.plans.analyses import ANALYSES, store_analysis
 from earshot.plans.answers import control_totals, run_report
 from earshot.plans.incremental import incremental_load, stored_dimensions
 from earshot.plans.journal import Journal
-from earshot.plans.refresh import full_refresh
+from earshot.plans.refresh import full_refresh, land_csv, land_json_lines, land_table
 from earshot.plans.repair import backfill_dates, compact_dates, reprocess_quarantine
 from earshot.plans.stages import stage
 from earshot.plans.upkeep import gold_marts
@@ -22,6 +23,7 @@ from earshot.schemas import BRONZE_EVENTS, GOLD_EPISODE_DAILY, SILVER_EVENTS, SI
 from earshot.sources.warehouse import Layers, Warehouse
 from earshot.streaming.ingest import follow_source
 from earshot.transforms.events import Cleaning
+from earshot.transforms.reports import row_counts
 
 _PRINTED_ROWS = 1_000
 
@@ -43,6 +45,18 @@ def _stream(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleanin
     return run_report(warehouse)
 
 
+def _land(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
+    """Store any other files as an all-text bronze table with lineage."""
+    with stage("land"):
+        if options.kind == "csv":
+            table = land_csv(options.path, warehouse, options.table)
+        elif options.kind == "json":
+            table = land_json_lines(options.path, warehouse, options.table)
+        else:
+            table = land_table(warehouse.spark.read.load(options.path, options.kind), warehouse, options.table)
+    return row_counts({table.spec.name: table.read()})
+
+
 def _backfill(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
     """Rebuild a range of event dates from bronze, and the marts with them."""
     with stage("backfill"):
@@ -78,6 +92,12 @@ def _report(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleanin
     return run_report(warehouse)
 
 
+def _analyse(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
+    """Run an analysis, quality report or model, and store its result as the gold table report_<name>."""
+    with stage(options.name):
+        return store_analysis(warehouse, options.name, cleaning).read()
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", help="folder of the tables; by default spark.sql.warehouse.dir")
@@ -90,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="earshot", description="A warehouse for podcast listening data.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
     commands = {}
-    for job in (_refresh, _load, _stream, _backfill, _reprocess, _compact, _reconcile, _report):
+    for job in (_refresh, _load, _stream, _land, _backfill, _reprocess, _compact, _reconcile, _report, _analyse):
         name = job.__name__.lstrip("_")
         commands[name] = subcommands.add_parser(name, parents=[shared], help=job.__doc__, description=job.__doc__)
         commands[name].set_defaults(job=job)
@@ -99,6 +119,12 @@ def _parser() -> argparse.ArgumentParser:
     commands["stream"].add_argument("--every", help="interval such as '10 minutes'; by default catch up and stop")
     commands["backfill"].add_argument("first", type=date.fromisoformat, help="first event date, as yyyy-MM-dd")
     commands["backfill"].add_argument("last", type=date.fromisoformat, help="last event date, included")
+    commands["land"].add_argument("kind", choices=("csv", "json", "parquet", "orc"), help="format of the files")
+    commands["land"].add_argument("path", help="file, folder or glob")
+    commands["land"].add_argument("table", help="name of the bronze table to create or replace")
+    commands["analyse"].add_argument("name", choices=ANALYSES, metavar="name", help="one of the names below")
+    commands["analyse"].epilog = "\n".join(f"{name}: {analysis.purpose}" for name, analysis in ANALYSES.items())
+    commands["analyse"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

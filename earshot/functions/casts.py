@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_INTEGER = r"\s*[+-]?[0-9]+\s*"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = _DATE + r"T\d\d:\d\d:\d\d"
+_INTEGER = r"\s*[+-]?\d+\s*"
 
 
 def _epoch() -> Column:

@@ -1,4 +1,7 @@
-"""Merging incoming rows into stored ones, with a record of what happened to each."""
+"""Merging incoming rows into stored ones, with a record of what happened to each.
+
+Keys must be unique and not null on both sides.
+"""
 
 from __future__ import annotations
 
@@ -14,55 +17,58 @@ Precedence = Callable[[Column, Column], Column]
 """Given the incoming and the stored values as structs: whether the incoming ones replace the stored ones."""
 
 
-def is_changed() -> Column:
-    """True for rows that were inserted or updated."""
-    return F.col(CHANGE_TYPE).isin("inserted", "updated")
+def is_inserted() -> Column:
+    return F.col(CHANGE_TYPE) == "inserted"
+
+
+def is_updated() -> Column:
+    return F.col(CHANGE_TYPE) == "updated"
 
 
-def _values(columns: Sequence[str], keys: Sequence[str]) -> Column:
-    return F.struct(*[column for column in columns if column not in keys])
+def _values(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [column for column in rows.columns if column not in keys]
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of either side, where an incoming row replaces the stored one whole.
+
+    ``change_type`` is inserted, updated or unchanged, or absent for the keys that only the stored side has.
+    """
+    values, old, new = F.struct(*_values(stored, keys)), F.col("old"), F.col("new")
+    paired = stored.select(*keys, values.alias("old")).join(incoming.select(*keys, values.alias("new")), [*keys], "full")
+    label = F.when(old.isNull(), "inserted").when(new.isNull(), "absent").when(old == new, "unchanged")
+    chosen = paired.select(*keys, F.coalesce(new, old).alias("kept"), label.otherwise("updated").alias(CHANGE_TYPE))
+    return chosen.select(*keys, "kept.*", CHANGE_TYPE).select(*stored.columns, CHANGE_TYPE)
 
 
 def remember(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Copy each row's values into the struct ``_previous``, so that later edits can be told by `label_changes`."""
-    return stored.withColumn(PREVIOUS, _values(stored.columns, keys))
+    """Copy each row's values into the struct ``_previous``, so that `changes_among` can tell later edits."""
+    return stored.withColumn(PREVIOUS, F.struct(*_values(stored, keys)))
 
 
-def overlay(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaces: Precedence | None = None
-) -> DataFrame:
-    """One row per key of either side, with ``_previous`` (null for new keys) and the flag ``_offered``.
+def winning_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaces: Precedence) -> DataFrame:
+    """The incoming rows that are new or replace a stored row, whose values they then carry in ``_previous``.
 
-    Keys must be unique and not null on both sides. An incoming row replaces the stored one whole, provided that
-    ``replaces`` agrees.
+    The stored side is first cut down by a semi-join, so it is not shuffled if the incoming one is small.
     """
-    values = _values(stored.columns, keys)
-    paired = stored.select(*keys, values.alias(PREVIOUS)).join(
-        incoming.select(*keys, values.alias("_incoming")), list(keys), "full"
-    )
-    old, new = F.col(PREVIOUS), F.col("_incoming")
-    winner = F.coalesce(new if replaces is None else F.when(replaces(new, old), new), old, new)
-    chosen = paired.select(*keys, winner.alias("_winner"), PREVIOUS, new.isNotNull().alias("_offered"))
-    return chosen.select(*keys, "_winner.*", PREVIOUS, "_offered")
-
-
-def label_changes(rows: DataFrame) -> DataFrame:
-    """Add ``change_type`` (inserted, updated or unchanged), and keep ``_previous`` for updated rows only."""
+    matched = stored.join(incoming, [*keys], "semi")
+    if not _values(stored, keys):
+        return incoming.join(matched, [*keys], "anti")
     previous = F.col(PREVIOUS)
-    current = F.struct(*rows.schema[PREVIOUS].dataType.fieldNames())
-    label = F.when(previous.isNull(), "inserted").when(previous == current, "unchanged").otherwise("updated")
-    return rows.withColumn(CHANGE_TYPE, label).withColumn(PREVIOUS, F.when(F.col(CHANGE_TYPE) == "updated", previous))
+    paired = incoming.join(remember(matched, keys).select(*keys, PREVIOUS), [*keys], "left")
+    return paired.where(previous.isNull() | replaces(F.struct(*_values(incoming, keys)), previous))
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows after an upsert, with ``change_type``. Keys that only the stored side has are 'absent'."""
-    merged = label_changes(overlay(stored, incoming, keys))
-    label = F.when(F.col("_offered"), F.col(CHANGE_TYPE)).otherwise("absent")
-    return merged.select(*stored.columns, label.alias(CHANGE_TYPE))
+def changes_among(rows: DataFrame) -> DataFrame:
+    """The rows that differ from their ``_previous`` values, with ``change_type``: inserted if they have none."""
+    if PREVIOUS not in rows.columns:
+        return rows.withColumn(CHANGE_TYPE, F.lit("inserted"))
+    previous, current = F.col(PREVIOUS), F.struct(*rows.schema[PREVIOUS].dataType.fieldNames())
+    label = F.when(previous.isNull(), "inserted").otherwise("updated")
+    return rows.where(~previous.eqNullSafe(current)).withColumn(CHANGE_TYPE, label)
 
 
 def as_inserted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Label rows that are known to be new as `label_changes` would."""
-    if set(rows.columns).difference(keys):
-        rows = rows.withColumn(PREVIOUS, F.when(F.lit(False), _values(rows.columns, keys)))
-    return rows.withColumn(CHANGE_TYPE, F.lit("inserted"))
+    """Label rows that are known to be new as `changes_among` would."""
+    no_values = F.when(F.lit(False), F.struct(*_values(rows, keys)))
+    return rows.withColumns({PREVIOUS: no_values, CHANGE_TYPE: F.lit("inserted")})

@@ -1,15 +1,16 @@
 """Changing some dates of a table, and the tables derived from it, so that a stopped job can always be finished.
 
-Overwriting partitions of plain files is not atomic, and a merge reads the very rows that it replaces. The new
-rows are therefore staged in full first. They stay until the table and everything derived from it have them,
-and the next job completes whatever it finds staged.
+Overwriting partitions of plain files is not atomic, and a merge reads the very rows that it replaces. The rows to
+be written are therefore staged first. They stay until the table and everything derived from it have them, and
+the next job completes whatever it finds staged.
 """
 
 from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
@@ -19,36 +20,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.times import is_among
-from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS, is_changed
+from earshot.operators.reshape import stack
+from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS, is_updated
 from earshot.runtime import concurrently, unique_token
-from earshot.schemas import TableSpec
+from earshot.schemas import DATED_EVENT_KEY, TableSpec
 from earshot.sources.folders import Folder, WorkFolder
 from earshot.sources.tables import Table
 from earshot.sources.warehouse import Warehouse
 
 _ENTRY = "entry.json"
 _FINISHED = "finished"
+_CHANGED = "changed"
+_KEPT = "kept"
 
 
 def dates_of(rows: DataFrame, column: str = "event_date") -> list[date]:
     """The distinct values of a date column. The calendar bounds how many there can be."""
-    found = rows.select(column).distinct().select(F.col(column).cast("string"))
-    return sorted(date.fromisoformat(day) for (day,) in found.collect())
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
 @dataclass(frozen=True)
 class Change:
-    """A change that ``table`` has just received, as its derived tables see it.
+    """A change that an event table has just received, as its derived tables see it.
 
-    ``changed`` are the inserted and updated rows, with ``change_type`` and the former values in ``_previous``.
-    ``on_dates`` are all rows that the table now holds on the affected ``dates``.
+    ``changed`` are the inserted and updated events, with ``change_type`` and the former values in ``_previous``.
+    They fall on ``dates``. ``events_on`` gives all events that the table now holds on any dates.
     """
 
-    table: Table
     revision: str
     dates: Sequence[date]
     changed: DataFrame
-    on_dates: DataFrame
+    events_on: Callable[[Iterable[date]], DataFrame]
 
 
 class DerivedTable(ABC):
@@ -74,13 +76,25 @@ class DerivedTable(ABC):
 
 @dataclass(frozen=True)
 class _Entry:
-    """What is to be done with the staged rows. Dates are ISO text."""
+    """What is to be done with the staged rows, date by date, to take the table from ``base`` to ``revision``."""
 
     base: str
     revision: str
-    appends: bool
-    dates: list[str]
-    emptied: list[str]
+    rewritten: Sequence[date] = ()
+    appended: Sequence[date] = ()
+    emptied: Sequence[date] = ()
+
+    def save(self, work: Folder) -> None:
+        work.write_text(_ENTRY, json.dumps(asdict(self), default=date.isoformat))
+
+    @classmethod
+    def load(cls, work: Folder) -> _Entry | None:
+        """None if the job stopped while saving the entry, in which case it had not touched the table."""
+        try:
+            base, revision, *date_lists = json.loads(work.read_text(_ENTRY)).values()
+        except json.JSONDecodeError:
+            return None
+        return cls(base, revision, *(list(map(date.fromisoformat, dates)) for dates in date_lists))
 
 
 class Journal:
@@ -90,6 +104,8 @@ class Journal:
     not at the table's revision, for instance because it is new or a job ran without it.
     """
 
+    _rewrites_updates: ClassVar[bool] = True
+
     def __init__(self, table: Table, derived: Sequence[DerivedTable] = ()):
         self.table = table.declare()
         self._derived = derived
@@ -100,84 +116,109 @@ class Journal:
         self._complete_interrupted()
         self._rebuild_stale()
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Store the whole new contents of some dates, labelled by `label_changes`. Unchanged dates are not written."""
-        self._record(rows, appends=False)
-
-    def insert(self, rows: DataFrame) -> None:
-        """Append rows that the table does not hold yet, labelled by `label_changes`, without rewriting any file."""
-        self._record(rows, appends=True)
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The current rows, or only those of ``dates``."""
+        return self.table.read(dates)
+
+    def apply(self, changed: DataFrame) -> None:
+        """Store inserted and updated events, as `changes_among` labels them, and update the derived tables.
+
+        Only the dates with an updated event are rewritten. All others that gain events just get another file.
+        """
+        with self._work_folder() as work:
+            changed = self._stage(changed, work.child(_CHANGED))
+            has_update = dict(changed.groupBy("event_date").agg(F.bool_or(is_updated())).collect())
+            rewritten = sorted(day for day in has_update if has_update[day] and self._rewrites_updates)
+            kept = None
+            if rewritten:
+                others = self.read(rewritten).join(changed.where(is_updated()), [*DATED_EVENT_KEY], "anti")
+                kept = self._stage(others, work.child(_KEPT))
+            if has_update:
+                entry = _Entry(self.table.revision(), unique_token(), rewritten, sorted(has_update.keys() - rewritten))
+                entry.save(work)
+                self._write(entry, kept, changed)
+                self._pass_on(entry, changed)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date], revision: str | None = None) -> None:
         """Make ``rows`` the whole contents of ``dates``. Derived tables are rebuilt, since rows may have vanished."""
-        self._record(rows, appends=False, scope=set(dates), revision=revision)
+        with self._work_folder() as work:
+            kept = self._stage(rows, work.child(_KEPT))
+            filled = dates_of(kept, self.table.spec.partition_by)
+            emptied = sorted(set(dates).difference(filled))
+            entry = _Entry(self.table.revision(), revision or unique_token(), filled, emptied=emptied)
+            entry.save(work)
+            self._write(entry, kept, None)
         self._rebuild_stale()
 
-    def _record(
-        self, rows: DataFrame, appends: bool, scope: set[date] | None = None, revision: str | None = None
-    ) -> None:
+    @contextmanager
+    def _work_folder(self) -> Iterator[Folder]:
+        """A folder for staged rows. It outlives the block only if that fails after saving an entry."""
         work = WorkFolder(self._folder, unique_token())
         try:
-            rows.write.parquet(f"{work.path}/rows")
-            staged = self.table.spark.read.schema(rows.schema).parquet(f"{work.path}/rows")
-            dates = dates_of(staged.where(is_changed()) if scope is None else staged, self.table.spec.partition_by)
+            yield work
         except Exception:
-            work.remove()
+            if not work.has(_ENTRY):
+                work.remove()
             raise
-        emptied = sorted((scope or set()).difference(dates))
-        if dates or emptied or revision:
-            base = self.table.revision()
-            entry = _Entry(base, revision or unique_token(), appends, list(map(str, dates)), list(map(str, emptied)))
-            work.write_text(_ENTRY, json.dumps(asdict(entry)))
-            self._apply(entry, staged, is_retry=False)
-            self._pass_on(entry, staged)
+        work.write_text(_FINISHED)
         work.remove()
 
-    def _apply(self, entry: _Entry, staged: DataFrame, is_retry: bool) -> None:
-        dates = list(map(date.fromisoformat, entry.dates))
-        rows = staged.drop(CHANGE_TYPE, PREVIOUS)
-        if entry.appends:
-            if is_retry:
-                rows = rows.exceptAll(self.table.read(dates).select(rows.columns))
-            self.table.append(rows, entry.revision)
-            return
+    def _stage(self, rows: DataFrame, folder: Folder) -> DataFrame:
+        rows.write.parquet(folder.path)
+        return self.table.spark.read.schema(rows.schema).parquet(folder.path)
+
+    def _write(self, entry: _Entry, kept: DataFrame | None, changed: DataFrame | None, is_retry: bool = False) -> None:
+        table, day = self.table, self.table.spec.partition_by
+        rows = stack(part.drop(CHANGE_TYPE, PREVIOUS) for part in (kept, changed) if part is not None)
         if entry.emptied:
-            self.table.empty_partitions(map(date.fromisoformat, entry.emptied))
-        self.table.overwrite_partitions(rows.where(is_among(self.table.spec.partition_by, dates)), entry.revision)
+            table.empty_partitions(entry.emptied)
+        if entry.rewritten:
+            table.overwrite_partitions(rows.where(is_among(day, entry.rewritten)), entry.base)
+        if entry.appended:
+            added = rows.where(is_among(day, entry.appended))
+            if is_retry:
+                added = added.exceptAll(table.read(entry.appended).select(added.columns))
+            table.append(added, entry.base)
+        table.set_revision(entry.revision)
 
-    def _pass_on(self, entry: _Entry, staged: DataFrame) -> None:
+    def _pass_on(self, entry: _Entry, changed: DataFrame) -> None:
+        change = Change(entry.revision, sorted([*entry.rewritten, *entry.appended]), changed, self.read)
         waiting = [follower for follower in self._derived if follower.table.revision() == entry.base]
-        if not waiting or CHANGE_TYPE not in staged.columns:
-            return
-        dates = list(map(date.fromisoformat, entry.dates))
-        if entry.appends:
-            on_dates = self.table.read(dates)
-        else:
-            on_dates = staged.drop(CHANGE_TYPE, PREVIOUS).where(is_among(self.table.spec.partition_by, dates))
-        change = Change(self.table, entry.revision, dates, staged.where(is_changed()), on_dates)
         concurrently(self.table.spark, [partial(follower.update, change) for follower in waiting])
 
     def _complete_interrupted(self) -> None:
         for name in set(self._folder.children_with(_ENTRY)).difference(self._folder.children_with(_FINISHED)):
             work = self._folder.child(name)
-            entry = _read_entry(work)
-            if entry is not None:
-                staged = self.table.spark.read.parquet(f"{work.path}/rows")
-                self._apply(entry, staged, is_retry=True)
-                self._pass_on(entry, staged)
+            if entry := _Entry.load(work):
+                kept, changed = (self._staged(work, part) for part in (_KEPT, _CHANGED))
+                self._write(entry, kept, changed, is_retry=True)
+                if changed is not None:
+                    self._pass_on(entry, changed)
             work.write_text(_FINISHED)
 
+    def _staged(self, work: Folder, part: str) -> DataFrame | None:
+        return self.table.spark.read.parquet(work.child(part).path) if work.has(part) else None
+
     def _rebuild_stale(self) -> None:
         if not self._derived:
             return
         revision = self.table.revision()
         stale = [follower for follower in self._derived if follower.table.revision() != revision]
-        concurrently(self.table.spark, [partial(follower.rebuild, self.table.read(), revision) for follower in stale])
+        concurrently(self.table.spark, [partial(follower.rebuild, self.read(), revision) for follower in stale])
+
+
+class AppendOnlyJournal(Journal):
+    """The writer of an event table that only its derived tables read. It writes no more than the changed events.
+
+    An event whose duration grew is stored again, beside its earlier row, and reading keeps the longest.
+    """
 
+    _rewrites_updates = False
 
-def _read_entry(work: Folder) -> _Entry | None:
-    """None if the job stopped while writing the entry, in which case it had not touched the table."""
-    try:
-        return _Entry(**json.loads(work.read_text(_ENTRY)))
-    except json.JSONDecodeError:
-        return None
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        rows = self.table.read(dates)
+        if "duration" not in rows.columns:
+            return rows
+        attributes = [column for column in rows.columns if column not in (*DATED_EVENT_KEY, "duration")]
+        longest = rows.groupBy(*DATED_EVENT_KEY).agg(F.max(F.struct("duration", *attributes)).alias("longest"))
+        return longest.select(*DATED_EVENT_KEY, "longest.*")

@@ -7,10 +7,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from earshot.operators.reshape import stack
 from earshot.schemas import TableSpec
 from earshot.sources.tables import Table
 from earshot.sources.warehouse import Warehouse
@@ -75,13 +75,10 @@ class LoadLedger:
         self._table.replace(self._table.read().withColumn("finished", F.lit(True)))
 
     def _entries(self, files: FilesByFeed, loaded_at: datetime, finished: bool) -> DataFrame:
-        one_row = self._table.spark.range(1, numPartitions=1)
-
-        def of_feed(feed: str) -> DataFrame:
-            uris = F.array_remove(F.split(F.lit("\n".join(files[feed])), "\n"), "")
-            return one_row.select(F.lit(feed), F.explode(uris), F.lit(loaded_at), F.lit(finished))
-
-        return stack(of_feed(feed).toDF(*LANDED_FILES.columns) for feed in files)
+        pairs = [{"feed": feed, "uri": uri} for feed, uris in files.items() for uri in uris]
+        listed = pa.Table.from_pylist(pairs, pa.schema({"feed": pa.string(), "uri": pa.string()}))
+        state = {"_ingest_ts": F.lit(loaded_at), "finished": F.lit(finished)}
+        return self._table.spark.createDataFrame(listed).withColumns(state)
 
 
 def _by_feed(entries: list[Row]) -> FilesByFeed:

@@ -6,21 +6,15 @@ the incoming events fall on, and recognises a copy however late it comes. Repeat
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 
-from earshot.operators.upsert import Precedence, as_inserted, is_changed, label_changes, overlay, remember
+from earshot.operators.upsert import PREVIOUS, Precedence, changes_among, is_updated, remember, winning_rows
 from earshot.plans.journal import Journal, dates_of
 from earshot.runtime import cached
-from earshot.schemas import EVENT_KEY
-from earshot.sources.tables import Table
-from earshot.transforms.dimensions import EPISODE_ATTRIBUTES, USER_ATTRIBUTES, Dimensions, enrich
+from earshot.schemas import DATED_EVENT_KEY
+from earshot.transforms.dimensions import Dimensions, enrich
 from earshot.transforms.events import copy_rank
 
-# The time leads because it decides most comparisons of a sort-merge join.
-_KEYS = (*reversed(EVENT_KEY), "event_date")
-
 
 def lasts_longer(incoming: Column, stored: Column) -> Column:
     """A copy replaces the stored event only if it brings a greater duration, or the first one."""
@@ -40,40 +34,27 @@ def merge_events(
     replaces: Precedence = lasts_longer,
     restate: bool = False,
 ) -> None:
-    """Enrich clean events and upsert them. Nothing is deleted.
+    """Upsert clean events, enriching those that are new or replace a stored one. Nothing is deleted.
 
-    With ``restate``, the same pass also gives every stored event the attributes that ``dimensions`` now have.
+    With ``restate``, the same write also gives every stored event the attributes that ``dimensions`` now have.
     """
-    table = journal.table
-    with cached(_stored_columns(incoming, table)) as incoming:
-        dates = dates_of(incoming)
-        stored = table.read(dates)
-        merged = overlay(stored, enrich(incoming, dimensions), _KEYS, replaces).drop("_offered")
+    with cached(_stored_columns(incoming, journal)) as incoming:
+        winners = winning_rows(journal.read(dates_of(incoming)), incoming, DATED_EVENT_KEY, replaces)
+        changed = changes_among(_stored_columns(enrich(winners, dimensions), journal))
         if restate:
-            others = set(_stale_dates(table.read(), dimensions)).difference(dates)
-            merged = enrich(merged.unionByName(remember(table.read(others), _KEYS)), dimensions)
-        journal.rewrite(label_changes(merged))
+            others = _restated(journal, dimensions).join(changed.where(is_updated()), [*DATED_EVENT_KEY], "anti")
+            changed = changed.unionByName(others)
+        journal.apply(changed)
 
 
 def restate_events(journal: Journal, dimensions: Dimensions) -> None:
     """Give every stored event the attributes that ``dimensions`` now have. Only dates with a change are rewritten."""
-    stale = journal.table.read(_stale_dates(journal.table.read(), dimensions))
-    journal.rewrite(label_changes(enrich(remember(stale, _KEYS), dimensions)))
-
-
-def insert_new_events(journal: Journal, incoming: DataFrame, dimensions: Dimensions) -> None:
-    """Enrich and append the clean events whose key is not stored yet. Stored events and their files are not touched."""
-    table = journal.table
-    with cached(_stored_columns(incoming, table)) as incoming:
-        unseen = incoming.join(table.read(dates_of(incoming)), list(_KEYS), "anti")
-        journal.insert(as_inserted(_stored_columns(enrich(unseen, dimensions), table), _KEYS))
+    journal.apply(_restated(journal, dimensions))
 
 
-def _stored_columns(events: DataFrame, table: Table) -> DataFrame:
-    return events.select([column for column in table.spec.columns if column in events.columns])
+def _restated(journal: Journal, dimensions: Dimensions) -> DataFrame:
+    return changes_among(_stored_columns(enrich(remember(journal.read(), DATED_EVENT_KEY), dimensions), journal))
 
 
-def _stale_dates(events: DataFrame, dimensions: Dimensions) -> list[date]:
-    ids = ("user_id", "episode_id", "event_date")
-    attributes = remember(events.select(*ids, *USER_ATTRIBUTES, *EPISODE_ATTRIBUTES), ids)
-    return dates_of(label_changes(enrich(attributes, dimensions)).where(is_changed()))
+def _stored_columns(events: DataFrame, journal: Journal) -> DataFrame:
+    return events.select([column for column in (*journal.table.spec.columns, PREVIOUS) if column in events.columns])

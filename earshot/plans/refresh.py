@@ -24,7 +24,7 @@ from earshot.schemas import (
     TableSpec,
 )
 from earshot.sources.feeds import FEEDS, Feed
-from earshot.sources.landing import as_raw_rows
+from earshot.sources.landing import as_raw_rows, list_files, read_csv, read_json_lines
 from earshot.sources.tables import Table
 from earshot.sources.warehouse import Bronze, Warehouse
 from earshot.transforms.dimensions import conform
@@ -73,10 +73,23 @@ def land(source_folder: str, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS
     return load
 
 
+def land_csv(path: str, warehouse: Warehouse, name: str) -> Table:
+    """Store any headered CSV files as the all-text bronze table ``name``, replacing an earlier one."""
+    return _store_raw(read_csv(warehouse.spark, list_files(warehouse.spark, path)), warehouse, name)
+
+
+def land_json_lines(path: str, warehouse: Warehouse, name: str) -> Table:
+    """Store any JSON Lines files as the bronze table ``name``, with a text column for each top-level key."""
+    return _store_raw(read_json_lines(warehouse.spark, list_files(warehouse.spark, path)), warehouse, name)
+
+
 def land_table(rows: DataFrame, warehouse: Warehouse, name: str) -> Table:
     """Store any typed table as the all-text bronze table ``name``, replacing an earlier one."""
-    raw = as_raw_rows(rows)
-    table = warehouse.table(TableSpec("bronze", name, "A typed source as text, with lineage", dict(raw.dtypes)))
+    return _store_raw(as_raw_rows(rows), warehouse, name)
+
+
+def _store_raw(raw: DataFrame, warehouse: Warehouse, name: str) -> Table:
+    table = warehouse.table(TableSpec("bronze", name, "Rows as delivered, all text, with lineage", dict(raw.dtypes)))
     table.replace(raw)
     return table
 

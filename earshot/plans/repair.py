@@ -12,7 +12,7 @@ from earshot.operators.upsert import as_inserted
 from earshot.operators.validation import rejected
 from earshot.plans.journal import DerivedTable, Journal, dates_of
 from earshot.runtime import cached, materialize
-from earshot.schemas import EVENT_KEY, SILVER_EVENTS, SILVER_REJECTED
+from earshot.schemas import DATED_EVENT_KEY, EVENT_KEY, SILVER_EVENTS, SILVER_REJECTED
 from earshot.sources.warehouse import Warehouse
 from earshot.transforms.dimensions import Dimensions, enrich
 from earshot.transforms.events import (
@@ -61,7 +61,8 @@ def reprocess_quarantine(
         outcome = materialize(rescued.join(known, list(EVENT_KEY), "left").fillna({"is_new": True}))
 
     # The quarantine lets go of a row only after the wide table has it, so a stop in between loses nothing.
-    journal.insert(as_inserted(enrich(outcome.where("is_new"), dimensions).select(SILVER_EVENTS.columns), EVENT_KEY))
+    new_events = enrich(outcome.where("is_new"), dimensions).select(SILVER_EVENTS.columns)
+    journal.apply(as_inserted(new_events, DATED_EVENT_KEY))
     quarantine.replace(rejected(with_event_time(repaired, cleaning), cleaning.rules).select("_original.*"))
     return outcome.select(*EVENT_KEY, "duration", "rejected_rows", "is_new")
 

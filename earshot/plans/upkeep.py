@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.reshape import stack
-from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS, as_inserted
+from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS, as_inserted, is_inserted, is_updated
 from earshot.plans.journal import Change, DerivedTable
 from earshot.schemas import (
-    EVENT_KEY,
+    DATED_EVENT_KEY,
     GOLD_COUNTRY_LTR,
     GOLD_EPISODE_DAILY,
     GOLD_USER_ENGAGEMENT,
@@ -31,7 +31,7 @@ class EpisodeDailyMart(DerivedTable):
         self.table.replace(episode_daily(events), revision)
 
     def update(self, change: Change) -> None:
-        self.table.overwrite_partitions(episode_daily(change.on_dates), change.revision)
+        self.table.overwrite_partitions(episode_daily(change.events_on(change.dates)), change.revision)
 
 
 class CountryListenThroughMart(DerivedTable):
@@ -44,7 +44,7 @@ class CountryListenThroughMart(DerivedTable):
         self.table.replace(country_listen_through(events), revision)
 
     def update(self, change: Change) -> None:
-        superseded = change.changed.where(F.col(CHANGE_TYPE) == "updated").select("event_type", f"{PREVIOUS}.*")
+        superseded = change.changed.where(is_updated()).select("event_type", f"{PREVIOUS}.*")
         weighted = [
             self.table.read().selectExpr("country", "avg_listen_through_rate AS rate", "completions AS weight"),
             listen_through_rates(change.changed).selectExpr("country", "listen_through_rate AS rate", "1 AS weight"),
@@ -67,7 +67,7 @@ class UserEngagementMart(DerivedTable):
     _SUMS = ("listen_events", "_duration_sum", "_duration_count")
 
     def rebuild(self, events: DataFrame, revision: str | None) -> None:
-        self._store(self._increments(as_inserted(events, EVENT_KEY)), revision)
+        self._store(self._increments(as_inserted(events, DATED_EVENT_KEY)), revision)
 
     def update(self, change: Change) -> None:
         increments = self._increments(change.changed)
@@ -87,7 +87,7 @@ class UserEngagementMart(DerivedTable):
     def _increments(changed: DataFrame) -> DataFrame:
         former = F.col(PREVIOUS)["duration"]
         return changed.groupBy("user_id", "country").agg(
-            F.count_if(is_listen() & (F.col(CHANGE_TYPE) == "inserted")).alias("listen_events"),
+            F.count_if(is_listen() & is_inserted()).alias("listen_events"),
             (F.zeroifnull(F.sum("duration")) - F.zeroifnull(F.sum(former))).alias("_duration_sum"),
             (F.count("duration") - F.count(former)).alias("_duration_count"),
             # The sketch would skip an empty id, which is an episode like any other; its hash is counted instead.
@@ -115,7 +115,7 @@ class LastChange(DerivedTable):
     reads = tuple(SILVER_EVENTS.columns)
 
     def rebuild(self, events: DataFrame, revision: str | None) -> None:
-        self.table.replace(as_inserted(events.limit(0), EVENT_KEY), revision)
+        self.table.replace(as_inserted(events.limit(0), DATED_EVENT_KEY), revision)
 
     def update(self, change: Change) -> None:
         self.table.replace(change.changed, change.revision)

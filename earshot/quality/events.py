@@ -11,6 +11,7 @@ from earshot.functions.times import HOUR, utc_date
 from earshot.operators.joins import lookup
 from earshot.operators.reshape import stack
 from earshot.operators.validation import breaks, fault_counts, fault_names, meets_all
+from earshot.runtime import materialize
 from earshot.schemas import EVENT_KEY
 from earshot.transforms.events import (
     STANDARD,
@@ -120,22 +121,25 @@ def layer_reconciliation(
 def duplicate_event_audit(raw: DataFrame, cleaning: Cleaning = STANDARD) -> DataFrame:
     """The valid events that were delivered more than once, and how far their copies disagree.
 
-    A plain count finds the few repeated keys first, so that the distinct counts run on their copies only.
+    Plain aggregates find the few repeated events first, so that the distinct counts run on their copies only.
     """
     copies = typed_events(raw, cleaning)
-    repeated = copies.groupBy(*EVENT_KEY).count().where(F.col("count") > 1).drop("count")
-    return (
+    events = copies.groupBy(*EVENT_KEY).agg(
+        F.count("*").alias("copies"),
+        F.max("duration").alias("kept_duration"),
+        F.min("_ingest_ts").alias("first_ingest_ts"),
+        F.max("_ingest_ts").alias("last_ingest_ts"),
+    )
+    # Stored, their size is known: if it allows a broadcast, the copies are not shuffled a second time.
+    repeated = materialize(events.where(F.col("copies") > 1))
+    durations = F.count_distinct("duration") + F.max(F.isnull("duration").cast("int"))
+    variety = (
         lookup(copies, repeated, *EVENT_KEY, how="semi")
         .groupBy(*EVENT_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("_source_file").alias("file_count"),
-            (F.count_distinct("duration") + F.max(F.isnull("duration").cast("int"))).alias("distinct_durations"),
-            F.max("duration").alias("kept_duration"),
-            F.min("_ingest_ts").alias("first_ingest_ts"),
-            F.max("_ingest_ts").alias("last_ingest_ts"),
-        )
+        .agg(F.count_distinct("_source_file").alias("file_count"), durations.alias("distinct_durations"))
     )
+    figures = ["copies", "file_count", "distinct_durations", "kept_duration", "first_ingest_ts", "last_ingest_ts"]
+    return repeated.join(variety, [*EVENT_KEY]).select(*EVENT_KEY, *figures)
 
 
 def arrival_lateness(raw: DataFrame, cleaning: Cleaning = STANDARD) -> DataFrame:

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.analytics import affinity, charts, episodes, podcasts, traffic
-from earshot.queries.inputs import copies_of, events_of
+from earshot.queries.inputs import copies_of, dimensions_of, episodes_of, events_of
 from earshot.queries.silver import WITH_EVENTS_SQL
 from earshot.schemas import GOLD_PODCAST_DAILY_REACH
 from earshot.sources.snapshot import Snapshot
 from earshot.sources.warehouse import Warehouse
+from earshot.transforms.dimensions import enrich
+from earshot.transforms.events import without_repeats
+from earshot.transforms.reports import trailing_days
 
 
 def top_episodes_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's ten most completed episodes of the past week."""
-    return charts.top_episodes_by_country(events_of(spark, folder, users=True, episodes=True))
+    # Copies of an event share its date, so only those of the last days need to be shuffled.
+    recent = without_repeats(trailing_days(copies_of(spark, folder)))
+    events = enrich(recent, dimensions_of(spark, folder, users=True))
+    return charts.top_episodes_by_country(events, episodes_of(spark, folder))
 
 
 TOP_EPISODES_BY_COUNTRY_SQL = f"""{WITH_EVENTS_SQL}

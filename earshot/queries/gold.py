@@ -8,7 +8,7 @@ from earshot.plans import answers
 from earshot.plans.journal import DerivedTable
 from earshot.plans.refresh import build_gold
 from earshot.plans.upkeep import CountryListenThroughMart, EpisodeDailyMart, UserEngagementMart
-from earshot.queries.inputs import copies_of, events_of, store_events
+from earshot.queries.inputs import copies_of, episodes_of, events_of, store_events, users_of
 from earshot.queries.silver import WITH_EVENTS_SQL
 from earshot.schemas import GOLD_COUNTRY_LTR, GOLD_EPISODE_DAILY
 from earshot.sources.warehouse import Warehouse
@@ -76,7 +76,7 @@ def gold_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """The engagement mart with each user's exact number of episodes."""
-    return marts.user_engagement(events_of(spark, folder, users=True), exact=True)
+    return marts.user_engagement(events_of(spark, folder), exact=True, users=users_of(spark, folder))
 
 
 EXACT_USER_ENGAGEMENT_SQL = WITH_EVENTS_SQL + ENGAGEMENT_OF_EVENTS_SQL
@@ -105,7 +105,8 @@ SELECT user_id, episode_id, event_ts, country, duration, episode_duration_second
 def top_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily episode mart and answer from it: the ten most completed episodes of the past week."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.table(GOLD_EPISODE_DAILY).replace(marts.episode_daily(events_of(spark, folder, episodes=True)))
+    daily = marts.episode_daily(events_of(spark, folder), episodes_of(spark, folder))
+    warehouse.table(GOLD_EPISODE_DAILY).replace(daily)
     return answers.top_episodes(warehouse)
 
 

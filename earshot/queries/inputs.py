@@ -21,13 +21,17 @@ from earshot.transforms.dimensions import (
 from earshot.transforms.events import clean_events, typed_events
 
 
+def users_of(spark: SparkSession, folder: str) -> DataFrame:
+    return conform_users(Snapshot(spark, folder).raw_users)
+
+
+def episodes_of(spark: SparkSession, folder: str) -> DataFrame:
+    return conform_episodes(Snapshot(spark, folder).raw_episodes)
+
+
 def dimensions_of(spark: SparkSession, folder: str, users: bool = False, episodes: bool = False) -> Dimensions:
     """The conformed dimensions that are asked for."""
-    snapshot = Snapshot(spark, folder)
-    return Dimensions(
-        conform_users(snapshot.raw_users) if users else None,
-        conform_episodes(snapshot.raw_episodes) if episodes else None,
-    )
+    return Dimensions(users_of(spark, folder) if users else None, episodes_of(spark, folder) if episodes else None)
 
 
 def dimensions_with(spark: SparkSession, folder: str, columns: Collection[str]) -> Dimensions:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.analytics import audience, countries, sessions, traffic
-from earshot.queries.inputs import copies_of, dimensions_of, events_of
+from earshot.queries.inputs import copies_of, events_of, users_of
 from earshot.queries.silver import USERS_SQL, WITH_EVENTS_SQL
 from earshot.sources.snapshot import Snapshot
 
@@ -26,8 +26,7 @@ GROUP BY day
 
 def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each signup week's users that listens in each later week."""
-    users = dimensions_of(spark, folder, users=True).users
-    return audience.signup_cohort_retention(copies_of(spark, folder, users=True), users)
+    return audience.signup_cohort_retention(copies_of(spark, folder), users_of(spark, folder))
 
 
 COHORT_RETENTION_SQL = f"""{WITH_EVENTS_SQL},

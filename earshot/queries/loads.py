@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,13 +43,16 @@ ALL_EVENTS_SQL = f"FROM main.raw_events UNION ALL BY NAME {DELIVERED_EVENTS_SQL}
 WITH_MERGED_EVENTS_SQL = f"WITH events AS (WITH raw_events AS ({ALL_EVENTS_SQL}) {WIDE_EVENTS_SQL})"
 
 
-def _before_delivery(snapshot: Snapshot, feeds: Sequence[Feed]) -> tuple[Warehouse, str]:
+def _before_delivery(
+    snapshot: Snapshot, feeds: Sequence[Feed], *other_builds: Callable[[Warehouse], None]
+) -> tuple[Warehouse, str]:
     """A scratch warehouse with the history's wide table and dimensions, and a source folder with the feeds' files."""
     warehouse = Warehouse.scratch(snapshot.spark)
     steps = [
         partial(snapshot.deliver, feeds),
         partial(refresh.build_wide_events, warehouse, snapshot.bronze()),
         *[partial(dimension.build, warehouse, snapshot.history(dimension.feed.table)) for dimension in DIMENSIONS],
+        *[partial(build, warehouse) for build in other_builds],
     ]
     return warehouse, concurrently(snapshot.spark, steps)[0]
 
@@ -154,9 +157,8 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     The load finds the marts missing and builds them from the history, before it takes on any file.
     """
     snapshot = Snapshot(spark, folder)
-    warehouse, source = _before_delivery(snapshot, FEEDS)
-    snapshot.restore(warehouse)
-    refresh.build_quarantine(warehouse, snapshot.raw_events)
+    build_quarantine = partial(refresh.build_quarantine, raw_events=snapshot.raw_events)
+    warehouse, source = _before_delivery(snapshot, FEEDS, snapshot.restore, build_quarantine)
     return incremental.incremental_load(source, warehouse)
 
 

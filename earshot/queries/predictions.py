@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.models import churn, completion, forecast, recommender, segments
 from earshot.queries.content import FIRST_STARTS_SQL
-from earshot.queries.inputs import copies_of, dimensions_of, events_of
+from earshot.queries.inputs import copies_of, episodes_of, events_of, users_of
 from earshot.queries.silver import WITH_EVENTS_SQL
 
 
@@ -23,8 +23,7 @@ FROM known GROUP BY user_id, podcast_id
 
 def completion_model(spark: SparkSession, folder: str) -> DataFrame:
     """For each first play of the last two weeks, the predicted chance that it is completed within a day."""
-    episodes = dimensions_of(spark, folder, episodes=True).episodes
-    return completion.predict_completions(copies_of(spark, folder), episodes).predictions
+    return completion.predict_completions(copies_of(spark, folder), episodes_of(spark, folder)).predictions
 
 
 START_OUTCOMES_SQL = f"""{WITH_EVENTS_SQL}
@@ -36,7 +35,7 @@ FROM ({FIRST_STARTS_SQL})
 
 def listener_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """For each listener who was active shortly before the last two weeks, the predicted chance of silence in them."""
-    return churn.predict_churn(copies_of(spark, folder), dimensions_of(spark, folder, users=True).users).predictions
+    return churn.predict_churn(copies_of(spark, folder), users_of(spark, folder)).predictions
 
 
 CHURN_OUTCOMES_SQL = f"""{WITH_EVENTS_SQL}

@@ -8,7 +8,7 @@ from earshot.quality import events as event_reports
 from earshot.quality import profile
 from earshot.queries.bronze import LOG_OBJECTS_SQL
 from earshot.queries.gold import EPISODE_DAILY_OF_EVENTS_SQL
-from earshot.queries.inputs import events_of
+from earshot.queries.inputs import episodes_of, events_of
 from earshot.queries.silver import (
     IS_VALID_SQL,
     QUARANTINE_SQL,
@@ -93,8 +93,9 @@ FROM calendar LEFT JOIN loaded ON day = load_date GROUP BY load_date
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per event date, proof that each bronze row is quarantined, a repeat or in silver, and that gold agrees."""
-    raw, silver = Snapshot(spark, folder).raw_events, events_of(spark, folder, episodes=True)
-    return event_reports.layer_reconciliation(raw, quarantined_events(raw), silver, episode_daily(silver))
+    raw, silver = Snapshot(spark, folder).raw_events, events_of(spark, folder)
+    daily = episode_daily(silver, episodes_of(spark, folder))
+    return event_reports.layer_reconciliation(raw, quarantined_events(raw), silver, daily)
 
 
 LAYER_RECONCILIATION_SQL = f"""{WITH_EVENTS_SQL},

@@ -9,7 +9,7 @@ from earshot.plans.journal import DerivedTable
 from earshot.plans.upkeep import CountryListenThroughMart, EpisodeDailyMart, UserEngagementMart
 from earshot.queries.bronze import LANDED_EVENT_COLUMNS
 from earshot.queries.gold import HEAVY_LISTENING_DAYS_SQL
-from earshot.queries.inputs import dimensions_of, dimensions_with
+from earshot.queries.inputs import dimensions_of, dimensions_with, episodes_of
 from earshot.queries.silver import IS_VALID_SQL, TIMED_EVENTS_SQL, WITH_EVENTS_SQL
 from earshot.runtime import scratch_folder
 from earshot.schemas import BRONZE_EVENTS, SILVER_EVENTS
@@ -64,7 +64,7 @@ def stream_country_ltr(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_top_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The live top ten, whose window moves with the latest event."""
-    warehouse, episodes = Warehouse.scratch(spark), dimensions_of(spark, folder, episodes=True).episodes
+    warehouse, episodes = Warehouse.scratch(spark), episodes_of(spark, folder)
     for raw in replay(Snapshot(spark, folder).raw_events):
         finish(marts.keep_top_episodes(raw, warehouse, episodes))
     return warehouse.read(marts.LIVE_CHART)

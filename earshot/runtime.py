@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# The session of each write that is inside `spread_small_writes`. Its last write to leave restores the setting.
+_spreading: list[SparkSession] = []
+_spreading_lock = threading.Lock()
+
 
 def unique_token() -> str:
     """A short random word that is safe in folder and table names."""
@@ -63,15 +69,19 @@ def spread_small_writes(spark: SparkSession) -> Iterator[None]:
 
     Opening the files costs far more than the bytes suggest. An application's own choice of the setting stands.
     """
-    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, "1k")
+    with _spreading_lock:
+        is_ours = spark in _spreading or spark.conf.get(_MIN_PARTITION_SIZE, None) is None
+        if is_ours:
+            _spreading.append(spark)
+            spark.conf.set(_MIN_PARTITION_SIZE, "1k")
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        if is_ours:
+            with _spreading_lock:
+                _spreading.remove(spark)
+                if spark not in _spreading:
+                    spark.conf.unset(_MIN_PARTITION_SIZE)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 EVENT_TYPES = ("play", "pause", "seek", "complete")
 EVENT_KEY = ("user_id", "episode_id", "event_type", "event_ts")
+# For joins and groupings of stored events. The time leads because it decides most comparisons of a sort.
+DATED_EVENT_KEY = ("event_ts", "user_id", "episode_id", "event_type", "event_date")
 LINEAGE = ("_source_file", "_ingest_ts")
 
 
@@ -20,6 +23,10 @@ class TableSpec:
     types: Mapping[str, str]
     partition_by: str | None = None
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w+", self.name, re.ASCII):
+            raise ValueError(f"A table name may hold only letters, digits and underscores, not {self.name!r}")
+
     @property
     def columns(self) -> list[str]:
         return list(self.types)

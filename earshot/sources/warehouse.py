@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.reshape import stack
-from earshot.runtime import scratch_folder, unique_token
+from earshot.runtime import concurrently, scratch_folder, unique_token
 from earshot.schemas import BRONZE_EPISODES, BRONZE_EVENTS, BRONZE_USERS, CORE_TABLES, TableSpec
 from earshot.sources.tables import Table, quote_name, quote_text
 
@@ -76,11 +76,8 @@ class Warehouse:
 
     def declare(self, specs: Iterable[TableSpec] = CORE_TABLES, replace: bool = False) -> None:
         """Create the missing layers and tables. With ``replace``, existing tables are declared anew and empty."""
-        for table in map(self.table, specs):
-            if replace:
-                table.clear()
-            else:
-                table.declare()
+        tables = map(self.table, specs)
+        concurrently(self.spark, [table.clear if replace else table.declare for table in tables])
 
     def describe(self, specs: Iterable[TableSpec] = CORE_TABLES) -> DataFrame:
         """One row per column that the catalog reports for the tables, with its type and whether it partitions."""

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.analytics.audience import listening_days
 from earshot.analytics.sessions import (
     SESSION_GAP_SECONDS,
     join_pieces,
@@ -15,7 +16,8 @@ from earshot.analytics.sessions import (
     session_pieces,
 )
 from earshot.functions.times import DAY, is_among, utc_date, with_neighbours
-from earshot.operators.upsert import CHANGE_TYPE
+from earshot.operators.joins import lookup
+from earshot.operators.upsert import is_inserted
 from earshot.plans.journal import Change, DerivedTable, Journal
 from earshot.schemas import TableSpec
 from earshot.transforms.reports import heavy_listening_days
@@ -36,7 +38,9 @@ class HeavyListeningAlerts(DerivedTable):
 
     def update(self, change: Change) -> None:
         raised = self.table.read().where(is_among("event_date", change.dates))
-        self._raise_missing(change.on_dates, raised, change.revision)
+        user_days = listening_days(change.changed)
+        affected = lookup(change.events_on(change.dates), user_days, *user_days.columns, how="semi")
+        self._raise_missing(affected, raised, change.revision)
 
     def _raise_missing(self, events: DataFrame, raised: DataFrame, revision: str | None) -> None:
         due = heavy_listening_days(events).select(self.spec.columns)
@@ -72,7 +76,7 @@ class ListeningSessions(DerivedTable):
 
     def update(self, change: Change) -> None:
         nearby = with_neighbours(change.dates, before=1, after=1) | {date.max}
-        pieces = session_pieces(change.changed.where(F.col(CHANGE_TYPE) == "inserted"))
+        pieces = session_pieces(change.changed.where(is_inserted()))
         sessions = join_pieces(pieces.unionByName(self.table.read(nearby).select(pieces.columns)))
         Journal(self.table).replace_dates(self._filed(sessions), nearby, change.revision)
 
@@ -105,7 +109,7 @@ class PlayCompleteMatches(DerivedTable):
         self.table.replace(self._dated_matches(events), revision)
 
     def update(self, change: Change) -> None:
-        matches = self._dated_matches(change.table.read(with_neighbours(change.dates, before=1, after=1)))
+        matches = self._dated_matches(change.events_on(with_neighbours(change.dates, before=1, after=1)))
         affected = is_among("event_date", with_neighbours(change.dates, before=0, after=1))
         self.table.overwrite_partitions(matches.where(affected), change.revision)
 

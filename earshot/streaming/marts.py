@@ -8,10 +8,12 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.plans.journal import DerivedTable, Journal
-from earshot.plans.merge import insert_new_events, merge_events
+from earshot.operators.reshape import stack
+from earshot.plans.journal import AppendOnlyJournal, DerivedTable
+from earshot.plans.merge import merge_events
 from earshot.quality.events import quality_by_load_date
 from earshot.schemas import TableSpec, narrow_events
 from earshot.sources.warehouse import Warehouse
@@ -62,16 +64,15 @@ def keep_derived_table(
 ) -> StreamingQuery:
     """Update one derived table after each batch of a stream of raw events.
 
-    To recognise repeats, the job keeps its own table of events with just the columns that ``derived`` reads. If
-    the duration is not among them, a repeat can change nothing, and that table is only ever appended to.
+    To recognise repeats, the job keeps its own table of events with just the columns that ``derived`` reads. That
+    table is only ever appended to, so a batch writes no more to it than its own events, however late they are.
     """
     name = derived.spec.name
     seen = narrow_events(f"events_of_{name}", f"The events that {name} has counted", *derived.reads)
-    journal = Journal(warehouse.table(seen), [derived])
-    store = merge_events if "duration" in derived.reads else insert_new_events
+    journal = AppendOnlyJournal(warehouse.table(seen), [derived])
 
     def update(batch: DataFrame) -> None:
-        store(journal, without_repeats(batch), dimensions or Dimensions())
+        merge_events(journal, without_repeats(batch), dimensions or Dimensions())
 
     return start_per_batch(typed_events(raw, cleaning), update, warehouse, name, every)
 
@@ -87,13 +88,20 @@ def keep_top_episodes(
 ) -> StreamingQuery:
     """Replace the stored chart after each batch of a stream of raw events.
 
-    The window only ever moves forward, so events before it are forgotten for good and the job remembers no more
-    than the events of the window's dates.
+    The job remembers only the events inside the window. A batch appends its unseen ones, unless it moves the
+    window: then the table is written anew without the dates that have left, which can never count again.
     """
     window, chart = warehouse.table(CHART_WINDOW).declare(), warehouse.table(LIVE_CHART).declare()
 
     def update(batch: DataFrame) -> None:
-        window.replace(trailing_days(window.read().unionByName(batch), lookback_days).distinct())
+        held = window.read()
+        dates = stack([held.selectExpr("event_date AS held_date", "event_date"), batch.select("event_date")])
+        latest_held, latest = dates.agg(F.max("held_date"), F.max("event_date")).first()
+        if latest == latest_held:
+            arrived = trailing_days(batch, lookback_days, latest).distinct()
+            window.append(arrived.join(held.join(arrived, held.columns, "semi"), held.columns, "anti"))
+        else:
+            window.replace(trailing_days(held.unionByName(batch), lookback_days, latest).distinct())
         leaders = enrich(top_episodes_of_events(window.read(), k), Dimensions(episodes=episodes))
         chart.replace(leaders.select(LIVE_CHART.columns))
 

@@ -12,7 +12,7 @@ from earshot.functions.casts import parse_int, parse_time
 from earshot.functions.times import utc_date
 from earshot.operators.reshape import with_costly_column
 from earshot.operators.validation import OnUnknown, Rules, accepted, rejected
-from earshot.schemas import EVENT_KEY, EVENT_TYPES, LINEAGE, SILVER_EVENTS, SILVER_REJECTED
+from earshot.schemas import DATED_EVENT_KEY, EVENT_KEY, EVENT_TYPES, LINEAGE, SILVER_EVENTS, SILVER_REJECTED
 from earshot.transforms.dimensions import Dimensions, enrich
 
 # Nothing is trimmed and case matters. Empty ids, unknown ids and bad durations are no faults.
@@ -86,9 +86,9 @@ def without_repeats(copies: DataFrame, *figures: Column) -> DataFrame:
     """One row per user, episode, type and time: the best copy by `copy_rank`, with any ``figures`` over all copies.
 
     The duration has an aggregate of its own. When nothing downstream reads the lineage, Catalyst drops the
-    ranking and a plain hash aggregate remains. The time leads the keys because it decides most comparisons.
+    ranking and a plain hash aggregate remains.
     """
-    events = copies.groupBy("event_ts", "user_id", "episode_id", "event_type", "event_date").agg(
+    events = copies.groupBy(*DATED_EVENT_KEY).agg(
         F.max("duration").alias("duration"), F.min(copy_rank(F.struct("duration", *LINEAGE))).alias("best"), *figures
     )
     lineage = [f"best.{column}" for column in LINEAGE]

@@ -5,29 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.schemas import GOLD_EPISODE_DAILY, GOLD_USER_ENGAGEMENT
+from earshot.transforms.dimensions import Dimensions, enrich
 from earshot.transforms.events import is_complete, is_listen, is_play
 
 
-def episode_daily(events: DataFrame) -> DataFrame:
-    """Plays and completions per episode and day. The mean duration covers all event types."""
-    return events.groupBy("episode_id", "episode_title", "event_date").agg(
+def episode_daily(events: DataFrame, episodes: DataFrame | None = None) -> DataFrame:
+    """Plays and completions per episode and day. The mean duration covers all event types.
+
+    For events without attributes, pass the conformed ``episodes``: only the finished rows are then joined to them.
+    """
+    title = ["episode_title"] if episodes is None else []
+    daily = events.groupBy("episode_id", *title, "event_date").agg(
         F.count_if(is_play()).alias("play_count"),
         F.count_if(is_complete()).alias("complete_count"),
         F.avg("duration").alias("avg_duration_seconds"),
     )
+    return enrich(daily, Dimensions(episodes=episodes)).select(GOLD_EPISODE_DAILY.columns)
 
 
-def user_engagement(events: DataFrame, exact: bool = False) -> DataFrame:
+def user_engagement(events: DataFrame, exact: bool = False, users: DataFrame | None = None) -> DataFrame:
     """Listens per user, with the mean duration and number of episodes over all event types.
 
     The number of episodes is an estimate with a standard error of 5%, unless ``exact`` pays for a second shuffle.
+    For events without attributes, pass the conformed ``users``: only the finished rows are then joined to them.
     """
+    country = ["country"] if users is None else []
     episodes = F.count_distinct("episode_id") if exact else F.approx_count_distinct("episode_id", rsd=0.05)
-    return events.groupBy("user_id", "country").agg(
+    totals = events.groupBy("user_id", *country).agg(
         F.count_if(is_listen()).alias("listen_events"),
         F.avg("duration").alias("avg_session_duration_seconds"),
         episodes.alias("distinct_episodes"),
     )
+    return enrich(totals, Dimensions(users=users)).select(GOLD_USER_ENGAGEMENT.columns)
 
 
 def measurable_completions(events: DataFrame) -> DataFrame:

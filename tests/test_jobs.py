@@ -11,11 +11,13 @@ from earshot import Cleaning, StageFailed, Warehouse, full_refresh, incremental_
 from earshot.cli import main
 from earshot.plans.incremental import stored_dimensions
 from earshot.plans.journal import Journal
+from earshot.plans.merge import merge_events
 from earshot.plans.repair import backfill_dates, compact_dates, reprocess_quarantine
 from earshot.plans.upkeep import CountryListenThroughMart, EpisodeDailyMart, gold_marts
-from earshot.schemas import CLEAN_EVENTS, GOLD_EPISODE_DAILY, SILVER_EVENTS, SILVER_REJECTED
+from earshot.schemas import CLEAN_EVENTS, GOLD_EPISODE_DAILY, LINEAGE, SILVER_EVENTS, SILVER_REJECTED
 from earshot.sources.tables import Table
 from earshot.transforms.dimensions import Dimensions
+from earshot.transforms.reports import totals_by_date
 from tests.delivery import FIRST, SECOND, contents, files_on, log, reopened
 from tests.support import assert_rows, at, events, raw_events, rows_of, write_files
 
@@ -94,9 +96,10 @@ def lose_a_date(table):
     [
         ("append", "bronze_events"),
         ("overwrite_partitions", "silver_events", lose_a_date),
+        ("append", "silver_events"),
         ("replace", "gold_country_ltr"),
     ],
-    ids=lambda stop: stop[1],
+    ids=lambda stop: "-".join(stop[:2]),
 )
 def test_a_stopped_load_resumes_without_loss_or_doubling(warehouse, tmp_path, after_both, monkeypatch, stop):
     full_refresh(write_files(tmp_path, FIRST), warehouse)
@@ -113,7 +116,10 @@ def test_reprocessing_inserts_only_new_events_and_keeps_the_rest_in_quarantine(w
     dimensions, marts = stored_dimensions(warehouse), gold_marts(warehouse)
     assert_rows(
         reprocess_quarantine(warehouse, dimensions, marts),
-        [("u1", "e2", "play", at("2025-03-02T11:00"), 5, 1, True), ("u1", "e1", "play", at("2025-03-01T10:00"), 99, 1, False)],
+        [
+            ("u1", "e2", "play", at("2025-03-02T11:00"), 5, 1, True),
+            ("u1", "e1", "play", at("2025-03-01T10:00"), 99, 1, False),
+        ],
     )
     tables = contents(warehouse)
     plays = warehouse.read(SILVER_EVENTS).where("event_type = 'play'")
@@ -129,6 +135,19 @@ def plays(*times):
     return [("play", "u", "e", f"2025-03-{time}", "1") for time in times]
 
 
+def test_a_merge_rewrites_only_the_dates_with_an_updated_event(spark, warehouse):
+    table = warehouse.table(CLEAN_EVENTS)
+    table.replace(events(spark, *plays("01T10:00:00", "02T10:00:00", "03T10:00:00", "03T11:00:00")).drop(*LINEAGE))
+    repeated, extended, corrected = (files_on(table, f"2025-03-0{day}") for day in "123")
+    incoming = [*plays("01T10:00:00", "02T11:00:00", "03T12:00:00"), ("play", "u", "e", "2025-03-03T10:00:00", "2")]
+    merge_events(Journal(table), events(spark, *incoming), Dimensions())
+    totals = [(date(2025, 3, 1), 1, 1), (date(2025, 3, 2), 2, 2), (date(2025, 3, 3), 3, 4)]
+    assert_rows(totals_by_date(table.read()), totals)
+    assert files_on(table, "2025-03-01") == repeated
+    assert files_on(table, "2025-03-02") > extended
+    assert files_on(table, "2025-03-03").isdisjoint(corrected)
+
+
 def test_a_backfill_replaces_exactly_its_range(spark, warehouse):
     table = warehouse.table(CLEAN_EVENTS)
     table.replace(events(spark, *plays("01T10:00:00", "02T10:00:00", "03T10:00:00")).select(CLEAN_EVENTS.columns))
@@ -175,3 +194,5 @@ def test_the_command_line_runs_jobs_on_named_layers(warehouse, tmp_path, capsys)
     assert [row[0] for row in output_of("reconcile")] == ["2025-03-02"]
     assert ["silver_events", "4", "160"] in output_of("backfill", "2025-03-02", "2025-03-02")
     assert Path(warehouse.root, warehouse.layers.gold, GOLD_EPISODE_DAILY.name).is_dir()
+    assert ["1.json", "9", "2", "1", "2", "2", "4"] in [row[:7] for row in output_of("analyse", "quality_by_file")]
+    assert output_of("land", "csv", str(tmp_path / "users.csv"), "members") == [["members", "2"]]

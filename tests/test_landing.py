@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.errors import AnalysisException
 
-from earshot.plans.refresh import land, land_table
+from earshot.plans.refresh import land, land_csv, land_json_lines, land_table
 from earshot.quality.profile import json_field_census
 from earshot.sources.archive import unpack
 from earshot.sources.feeds import EVENT_LOGS, USERS
@@ -128,6 +128,16 @@ def test_landing_a_typed_table_again_replaces_it(spark, warehouse):
     assert_rows(table.read().drop("_source_file", "_ingest_ts"), [("3",)])
 
 
+def test_any_csv_or_json_files_land_under_a_chosen_name(warehouse, tmp_path):
+    write_files(tmp_path, {"ratings.csv": "stars,by\n05,u1\n", "ads/1.json": '{"slot": 1.50}\n{"brand": "x"}\n'})
+    ratings = land_csv(str(tmp_path / "ratings.csv"), warehouse, "ratings").read()
+    assert_rows(ratings.select("stars", "by", "_source_file"), [("05", "u1", "ratings.csv")])
+    ads = land_json_lines(str(tmp_path / "ads"), warehouse, "ads").read()
+    assert_rows(ads.select("slot", "brand"), [("1.50", None), (None, "x")])
+    with pytest.raises(ValueError, match="table name"):
+        land_csv(str(tmp_path / "ratings.csv"), warehouse, "../ratings")
+
+
 def test_a_missing_input_fails_before_anything_is_written(warehouse, tmp_path):
     source = write_files(tmp_path, {"users.csv": "user_id\nu1\n"})
     with pytest.raises(AnalysisException, match="event_logs"):

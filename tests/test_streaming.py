@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -77,6 +78,22 @@ def test_a_batch_that_fails_after_its_writes_is_not_counted_twice(spark, warehou
     assert_rows(warehouse.read(SILVER_EVENTS).select("duration", "_source_file"), [(40, "file"), (60, "a")])
 
 
+def test_a_mart_follows_growing_durations_without_rewriting_its_events(spark, warehouse, arrive):
+    dimensions = conform(raw_users(spark, ("u", None, "DE")), raw_episodes(spark, ("e", "p", "E", None, "100")))
+    mart, files = CountryListenThroughMart(warehouse), set()
+    for duration, expected in ((None, []), ("20", [("DE", 0.2, 1)]), ("50", [("DE", 0.5, 1)])):
+        raw = arrive(event("complete", "03T10:00:00", "e", duration))
+        finish(keep_derived_table(raw, warehouse, mart, dimensions))
+        assert_rows(mart.table.read(), expected)
+        earlier, files = files, set(Path(warehouse.root, warehouse.layers.silver).rglob("*.parquet"))
+        assert files > earlier
+
+    # A lost mart is rebuilt from those events, and a shorter copy changes nothing.
+    mart.table.clear()
+    finish(keep_derived_table(arrive(event("complete", "03T10:00:00", "e", "30")), warehouse, mart, dimensions))
+    assert_rows(mart.table.read(), [("DE", 0.5, 1)])
+
+
 def test_late_events_join_sessions_across_midnight_and_extend_endless_ones(spark, warehouse, arrive):
     marathon = [(at("2025-03-10") + timedelta(minutes=30 * step)).isoformat()[8:] for step in range(150)]
     waves = [
@@ -118,3 +135,6 @@ def test_the_live_chart_forgets_dates_that_leave_its_window(spark, warehouse, ar
     raw = arrive(event("pause", "10T10:00:00", "new"), *[event("complete", "03T00:00:00", "late")] * 2)
     finish(keep_top_episodes(raw, warehouse, episodes))
     assert_rows(warehouse.read(LIVE_CHART), [("late", None, 1, 0, 1), ("new", None, 0, 0, 2)])
+    raw = arrive(*[event("complete", time, "late") for time in ("02T23:59:59", "03T00:00:00", "04T00:00:00")] * 2)
+    finish(keep_top_episodes(raw, warehouse, episodes))
+    assert_rows(warehouse.read(LIVE_CHART), [("late", None, 2, 0, 1), ("new", None, 0, 0, 2)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from earshot import Warehouse
 from earshot.queries.bronze import declared_tables
-from earshot.runtime import scratch_folder
+from earshot.runtime import scratch_folder, spread_small_writes
 from earshot.schemas import CORE_TABLES, TableSpec
 from tests.support import assert_rows, frame
 
@@ -101,3 +102,13 @@ def test_another_tools_table_is_read_but_never_replaced(spark, warehouse):
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
+
+
+def test_overlapping_writes_leave_the_sessions_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(spread_small_writes(spark))
+        second.enter_context(spread_small_writes(spark))
+        first.close()
+        assert spark.conf.getAll != before
+    assert spark.conf.getAll == before
