@@ -15,11 +15,10 @@ from earshot.plans.answers import control_totals, run_report
 from earshot.plans.incremental import incremental_load, stored_dimensions
 from earshot.plans.journal import Journal
 from earshot.plans.refresh import full_refresh, land_csv, land_json_lines, land_table
-from earshot.plans.repair import backfill_dates, compact_dates, reprocess_quarantine
+from earshot.plans.repair import backfill, compact_dates, reprocess_quarantine, unbalanced_dates
 from earshot.plans.stages import stage
 from earshot.plans.upkeep import gold_marts
-from earshot.quality.events import layer_reconciliation
-from earshot.schemas import BRONZE_EVENTS, GOLD_EPISODE_DAILY, SILVER_EVENTS, SILVER_REJECTED
+from earshot.schemas import SILVER_EVENTS
 from earshot.sources.warehouse import Layers, Warehouse
 from earshot.streaming.ingest import follow_source
 from earshot.transforms.events import Cleaning
@@ -60,9 +59,7 @@ def _land(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning)
 def _backfill(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
     """Rebuild a range of event dates from bronze, and the marts with them."""
     with stage("backfill"):
-        journal = Journal(warehouse.table(SILVER_EVENTS), gold_marts(warehouse))
-        raw, dimensions = warehouse.read(BRONZE_EVENTS), stored_dimensions(warehouse, cleaning.strict)
-        backfill_dates(journal, raw, dimensions, options.first, options.last, cleaning)
+        backfill(warehouse, options.first, options.last, cleaning)
     return control_totals(warehouse)
 
 
@@ -82,9 +79,7 @@ def _compact(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleani
 
 def _reconcile(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
     """List the event dates on which the stored layers do not add up."""
-    layers = map(warehouse.read, (BRONZE_EVENTS, SILVER_REJECTED, SILVER_EVENTS, GOLD_EPISODE_DAILY))
-    is_off = "bronze_rows != rejected_rows + duplicate_rows + silver_rows OR silver_listens != gold_listens"
-    return layer_reconciliation(*layers, cleaning).where(is_off).orderBy("event_date")
+    return unbalanced_dates(warehouse, cleaning).orderBy("event_date")
 
 
 def _report(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Operators over each key's rows in time order. Long histories are cut by time so that no task sorts one whole."""
+"""Operators over each key's rows in order. Long histories are cut up, so that no task sorts one whole."""
 
 from __future__ import annotations
 
@@ -7,26 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import HOUR, seconds_between, slot_of
+from earshot.functions.times import seconds_between
+from earshot.operators.reshape import stack
+from earshot.runtime import materialize
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = (), slot_seconds: int = HOUR
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = ()) -> DataFrame:
     """Add the struct ``previous``: ``time`` and ``ties`` of the key's preceding row in that order, or null.
 
-    Rows first look back within their own slot of time. Then only the first and last row of each slot meet, per
-    key, to link the slots, while the others pass through spread by slot.
+    No two rows may agree in all these columns. The rows are cut into sorted ranges of similar size, however they
+    crowd on one key or moment, and each range gets a copy of the last row before it to look back on.
     """
-    position = F.struct(time, *ties)
-    slot = slot_of(time, slot_seconds)
-    within_slot = Window.partitionBy(*keys, "_slot").orderBy(time, *ties)
-    linked = rows.withColumn("_slot", slot).withColumns(
-        {"previous": F.lag(position).over(within_slot), "_next": F.lead(time).over(within_slot)}
-    )
-    is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
-    across_slots = Window.partitionBy(*keys, F.when(is_inner, slot)).orderBy(time, *ties)
-    return linked.select(*rows.columns, F.coalesce("previous", F.lag(position).over(across_slots)).alias("previous"))
+    order = [*keys, time, *ties]
+    # The bounds are sampled, so the ranges are stored to keep them the same for both of their readers.
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ends = ranged.groupBy("_range").agg(F.max(F.struct(*order)).alias("last"))
+    next_range = F.lead("_range").over(Window.orderBy("_range"))
+    copies = ends.select("last.*", next_range.alias("_range"), F.lit(True).alias("_is_copy"))
+    previous = F.lag(F.struct(time, *ties)).over(Window.partitionBy(*keys, "_range").orderBy(time, *ties))
+    linked = stack([ranged, copies]).withColumn("previous", previous)
+    return linked.where(F.isnull("_is_copy")).select(*rows.columns, "previous")
 
 
 def merge_intervals(

@@ -20,6 +20,7 @@ from earshot.schemas import (
     SILVER_EPISODES,
     SILVER_EVENTS,
     SILVER_REJECTED,
+    SILVER_RESCUED,
     SILVER_USERS,
     TableSpec,
 )
@@ -95,7 +96,10 @@ def _store_raw(raw: DataFrame, warehouse: Warehouse, name: str) -> Table:
 
 
 def build_quarantine(warehouse: Warehouse, raw_events: DataFrame, cleaning: Cleaning = STANDARD) -> None:
+    """Replace the quarantine. Rows that had been rescued from it return, so their record is cleared."""
     warehouse.table(SILVER_REJECTED).replace(quarantined_events(raw_events, cleaning))
+    if warehouse.table(SILVER_RESCUED).versions():
+        warehouse.table(SILVER_RESCUED).clear()
 
 
 def build_wide_events(warehouse: Warehouse, bronze: Bronze, cleaning: Cleaning = STANDARD) -> None:

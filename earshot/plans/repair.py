@@ -1,4 +1,4 @@
-"""Repairs of the stored events: rebuilding a range of dates, rescuing quarantined rows and merging small files."""
+"""Finding and rebuilding unsound dates of the stored events, rescuing quarantined rows, and merging small files."""
 
 from __future__ import annotations
 
@@ -8,11 +8,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import lookup
+from earshot.operators.reshape import stack
 from earshot.operators.upsert import as_inserted
-from earshot.operators.validation import rejected
+from earshot.operators.validation import accepted, rejected
+from earshot.plans.incremental import stored_dimensions
 from earshot.plans.journal import DerivedTable, Journal, dates_of
+from earshot.plans.upkeep import gold_marts
+from earshot.quality.events import layer_reconciliation
 from earshot.runtime import cached, materialize
-from earshot.schemas import DATED_EVENT_KEY, EVENT_KEY, SILVER_EVENTS, SILVER_REJECTED
+from earshot.schemas import (
+    BRONZE_EVENTS,
+    DATED_EVENT_KEY,
+    EVENT_KEY,
+    GOLD_EPISODE_DAILY,
+    SILVER_EVENTS,
+    SILVER_REJECTED,
+    SILVER_RESCUED,
+)
 from earshot.sources.warehouse import Warehouse
 from earshot.transforms.dimensions import Dimensions, enrich
 from earshot.transforms.events import (
@@ -40,30 +53,57 @@ def backfill_dates(
     journal.replace_dates(rebuilt, map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1)))
 
 
+def backfill(warehouse: Warehouse, first: date, last: date, cleaning: Cleaning = STANDARD) -> None:
+    """Rebuild a range of the wide table's dates from bronze and the rescued events, and the marts with them."""
+    journal = Journal(warehouse.table(SILVER_EVENTS), gold_marts(warehouse))
+    raw = _with_repairs(warehouse, _rescued_rows(warehouse).where("is_new"))
+    backfill_dates(journal, raw, stored_dimensions(warehouse, cleaning.strict), first, last, cleaning)
+
+
+def unbalanced_dates(warehouse: Warehouse, cleaning: Cleaning = STANDARD) -> DataFrame:
+    """The `layer_reconciliation` of the dates that do not add up, and so need a backfill.
+
+    A rescued row counts as if it had been rejected, and then delivered again in its repaired form.
+    """
+    rescued = _rescued_rows(warehouse).drop("is_new")
+    ever_rejected = warehouse.read(SILVER_REJECTED).exceptAll(rescued).unionByName(rescued)
+    silver, daily = warehouse.read(SILVER_EVENTS), warehouse.read(GOLD_EPISODE_DAILY)
+    balance = layer_reconciliation(_with_repairs(warehouse, rescued), ever_rejected, silver, daily, cleaning)
+    is_off = "bronze_rows != rejected_rows + duplicate_rows + silver_rows OR silver_listens != gold_listens"
+    return balance.where(is_off)
+
+
 def reprocess_quarantine(
     warehouse: Warehouse, dimensions: Dimensions, derived: Sequence[DerivedTable] = (), cleaning: Cleaning = STANDARD
 ) -> DataFrame:
-    """Move quarantined events whose type or time is only badly formatted into the wide table.
+    """Rescue quarantined events whose type or time is only badly formatted into the wide table.
 
-    Only keys that the wide table lacks are inserted. Rows that are still invalid stay in the quarantine as they
-    are. Returns one row per repaired event, with ``rejected_rows`` behind it and whether it ``is_new``.
+    Only keys that the wide table lacks are inserted. The rows behind them move to ``silver_events_rescued``, or
+    are copied there if a stream feeds the quarantine. Rows that are still invalid stay as they are. Returns one
+    row per repaired event, with the ``rejected_rows`` behind it and whether it ``is_new``.
     """
     journal = Journal(warehouse.table(SILVER_EVENTS), derived)
     quarantine = warehouse.table(SILVER_REJECTED)
     held = quarantine.read()
-    repaired = with_format_repaired(held.withColumn("_original", F.struct(*held.columns)).drop("event_ts"))
+    originals = held.withColumn("_original", F.struct(*held.columns)).drop("event_ts")
+    repaired = with_event_time(with_format_repaired(originals), cleaning)
 
     copies = F.count("*").alias("rejected_rows")
-    with cached(without_repeats(typed_events(repaired, cleaning), copies)) as rescued:
-        stored = journal.table.read(dates_of(rescued)).select(*EVENT_KEY)
+    with cached(without_repeats(typed_events(with_format_repaired(originals), cleaning), copies)) as rescued:
+        stored = journal.read(dates_of(rescued)).select(*EVENT_KEY)
         # The semi-join lets the few rescued events filter the many stored ones, instead of shuffling those.
         known = stored.join(rescued, list(EVENT_KEY), "semi").withColumn("is_new", F.lit(False))
         outcome = materialize(rescued.join(known, list(EVENT_KEY), "left").fillna({"is_new": True}))
 
-    # The quarantine lets go of a row only after the wide table has it, so a stop in between loses nothing.
+    # The quarantine lets go of a row only after both other tables have it, so a stop in between loses nothing.
+    taken = lookup(accepted(repaired, cleaning.rules), outcome.select(*EVENT_KEY, "is_new"), *EVENT_KEY)
+    recorded = _rescued_rows(warehouse).select(F.struct(*held.columns).alias("_original")).distinct()
+    unrecorded = lookup(taken, recorded, "_original", how="anti")
+    warehouse.table(SILVER_RESCUED).append(unrecorded.select("_original.*", "is_new"))
     new_events = enrich(outcome.where("is_new"), dimensions).select(SILVER_EVENTS.columns)
     journal.apply(as_inserted(new_events, DATED_EVENT_KEY))
-    quarantine.replace(rejected(with_event_time(repaired, cleaning), cleaning.rules).select("_original.*"))
+    if not quarantine.is_fed_by_stream():
+        quarantine.replace(rejected(repaired, cleaning.rules).select("_original.*"))
     return outcome.select(*EVENT_KEY, "duration", "rejected_rows", "is_new")
 
 
@@ -79,3 +119,12 @@ def compact_dates(journal: Journal, small_bytes: int = 8 * 2**20) -> DataFrame:
     if dates := dates_of(before, day):
         journal.replace_dates(table.read(dates), dates, table.revision())
     return before.join(table.file_sizes().select(day, F.col("files").alias("files_after")), day)
+
+
+def _rescued_rows(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(SILVER_RESCUED).declare().read()
+
+
+def _with_repairs(warehouse: Warehouse, rescued: DataFrame) -> DataFrame:
+    """The bronze events, followed by the repaired form of the ``rescued`` rows."""
+    return stack([warehouse.read(BRONZE_EVENTS), with_format_repaired(rescued)]).select(BRONZE_EVENTS.columns)

@@ -167,6 +167,13 @@ SILVER_EPISODES = TableSpec(
     },
 )
 
+SILVER_RESCUED = TableSpec(
+    "silver",
+    "silver_events_rescued",
+    "The quarantined rows that reprocessing could repair, unedited, and whether their event was new",
+    {**SILVER_REJECTED.types, "is_new": "boolean"},
+)
+
 GOLD_PODCAST_DAILY_REACH = TableSpec(
     "gold",
     "gold_podcast_daily_reach",

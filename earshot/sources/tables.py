@@ -80,7 +80,7 @@ class Table:
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows, or only the partitions of ``dates``, with the declared columns first and in their order."""
-        if self._is_fed_by_stream():
+        if self.is_fed_by_stream():
             self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         declared = [column for column in self.spec.columns if column in rows.columns]
@@ -160,10 +160,14 @@ class Table:
         Readers then see only the files in that log, so the stream must be the table's only writer from the start.
         """
         rows = self.declare().align(stream)
-        if not self._is_fed_by_stream() and not self.read().isEmpty():
+        if not self.is_fed_by_stream() and not self.read().isEmpty():
             raise ValueError(f"{self.name} holds rows of batch jobs, which a stream's commit log would hide")
         return rows.writeStream.format(self.file_format).option("path", self.location())
 
+    def is_fed_by_stream(self) -> bool:
+        location = self.location()
+        return location is not None and Folder(self.spark, location).has(_STREAM_LOG)
+
     def read_stream(self) -> DataFrame:
         """The rows of a table that `stream_writer` feeds, as a stream of its own."""
         return self.spark.readStream.load(self._own_location(), self.file_format, self.read().schema)
@@ -182,7 +186,7 @@ class Table:
 
     def _insert(self, rows: DataFrame, revision: str | None, overwrite: bool) -> None:
         """Write in place. An adopted revision is recorded only on success; otherwise the old one ends up front."""
-        if self._is_fed_by_stream():
+        if self.is_fed_by_stream():
             raise ValueError(f"{self.name} is fed by a stream, whose commit log would hide rows of batch jobs")
         rows = self.align(rows)
         if revision is None:
@@ -206,10 +210,6 @@ class Table:
             with spread_small_writes(rows.sparkSession):
                 yield rows.hint("rebalance", self.spec.partition_by).write
 
-    def _is_fed_by_stream(self) -> bool:
-        location = self.location()
-        return location is not None and Folder(self.spark, location).has(_STREAM_LOG)
-
     def _own_location(self) -> str:
         location = self.location()
         if location is None:

@@ -181,13 +181,28 @@ def test_compaction_keeps_rows_and_revision_even_if_it_is_stopped(spark, warehou
     assert (rows_of(table.read()), table.revision()) == before
 
 
-def test_the_command_line_runs_jobs_on_named_layers(warehouse, tmp_path, capsys):
-    def output_of(*arguments):
+@pytest.fixture
+def output_of(warehouse, capsys):
+    """A function that runs a command on the warehouse and returns the cells of the rows that it prints."""
+
+    def run(*arguments):
         layers = [f"--{layer}={database}" for layer, database in warehouse.layers._asdict().items()]
         main([*arguments, "--warehouse", warehouse.root, *layers])
         lines = capsys.readouterr().out.replace(" ", "").splitlines()
         return [line.strip("|").split("|") for line in lines if line.startswith("|")][1:]
 
+    return run
+
+
+@pytest.mark.parametrize("build", ["refresh", "stream"])
+def test_rescued_events_balance_and_survive_a_backfill(output_of, tmp_path, build):
+    output_of(build, write_files(tmp_path, FIRST))
+    assert ["true", "1", "1"] in output_of("reprocess")
+    assert output_of("reconcile") == []
+    assert ["silver_events", "5", "165"] in output_of("backfill", "2025-03-01", "2025-03-02")
+
+
+def test_the_command_line_runs_jobs_on_named_layers(warehouse, tmp_path, output_of):
     assert ["top_episodes", "e2", "2", "0", "NULL"] in output_of("load", write_files(tmp_path, FIRST))
     assert output_of("reconcile") == []
     lose_a_date(warehouse.table(SILVER_EVENTS))

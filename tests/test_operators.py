@@ -51,14 +51,17 @@ def test_positions_run_on_across_partitions(spark):
     assert_rows(numbered, [(number, place) for place, number in enumerate(sorted(numbers, reverse=True), 1)])
 
 
-def test_previous_rows_are_found_across_slots(spark):
+@pytest.mark.parametrize("ranges", ["1", "40"])
+def test_previous_rows_are_found_across_ranges(spark, ranges):
     random = Random(2)
     drawn = {(random.choice("aaab"), random.randrange(-40, 40) ** 3, random.choice("xy")) for _ in range(200)}
     rows = sorted((key, START + timedelta(seconds=second), tie) for key, second, tie in drawn)
     expected = [
         (*row, *(before[1:] if before[0] == row[0] else (None, None))) for before, row in pairwise([(None,), *rows])
     ]
-    linked = with_previous(frame(spark, "key string, time timestamp, tie string", rows), ["key"], "time", ["tie"])
+    layout = {"spark.sql.shuffle.partitions": ranges, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, layout):
+        linked = with_previous(frame(spark, "key string, time timestamp, tie string", rows), ["key"], "time", ["tie"])
     assert_rows(linked.select("key", "time", "tie", "previous.*"), expected)
 
 
