@@ -35,7 +35,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     ``change_type`` is inserted, updated or unchanged, or absent for the keys that only the stored side has.
     """
     values, old, new = F.struct(*_values(stored, keys)), F.col("old"), F.col("new")
-    paired = stored.select(*keys, values.alias("old")).join(incoming.select(*keys, values.alias("new")), [*keys], "full")
+    offered = incoming.select(*keys, values.alias("new"))
+    paired = stored.select(*keys, values.alias("old")).join(offered, [*keys], "full")
     label = F.when(old.isNull(), "inserted").when(new.isNull(), "absent").when(old == new, "unchanged")
     chosen = paired.select(*keys, F.coalesce(new, old).alias("kept"), label.otherwise("updated").alias(CHANGE_TYPE))
     return chosen.select(*keys, "kept.*", CHANGE_TYPE).select(*stored.columns, CHANGE_TYPE)

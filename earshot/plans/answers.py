@@ -42,8 +42,8 @@ def super_listeners(warehouse: Warehouse, min_episodes: int = 3) -> DataFrame:
 
 def run_report(warehouse: Warehouse) -> DataFrame:
     """The row counts of the eight core tables and the three answers."""
-    counts = reports.row_counts({spec.name: warehouse.read(spec) for spec in CORE_TABLES})
-    return reports.run_report(counts, top_episodes(warehouse), country_ranking(warehouse), super_listeners(warehouse))
+    tables = {spec.name: warehouse.read(spec) for spec in CORE_TABLES}
+    return reports.run_report(tables, top_episodes(warehouse), country_ranking(warehouse), super_listeners(warehouse))
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

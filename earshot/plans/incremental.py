@@ -115,7 +115,7 @@ def _run_load(load: Load, warehouse: Warehouse, journal: Journal, cleaning: Clea
         with stage("silver and gold"):
             dimensions = Dimensions(warehouse.read(SILVER_USERS), warehouse.read(SILVER_EPISODES))
             updates = [
-                partial(append, SILVER_REJECTED, quarantined_events(raw, cleaning)),
+                partial(append, SILVER_REJECTED, quarantined_events(raw, cleaning).hint("rebalance")),
                 partial(merge_events, journal, clean_events(raw, cleaning), dimensions, restate=bool(exported)),
             ]
             concurrently(spark, updates)

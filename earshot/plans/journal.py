@@ -56,10 +56,11 @@ class Change:
 class DerivedTable(ABC):
     """A table that is a function of an event table and can follow it change by change.
 
-    ``reads`` lists the columns of the wide events that it needs besides their key and date.
+    It needs the events' key and date and the columns in ``reads``; if ``event_types`` is set, of those types only.
     """
 
     spec: ClassVar[TableSpec]
+    event_types: ClassVar[tuple[str, ...] | None] = None
     reads: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, warehouse: Warehouse):
@@ -110,7 +111,7 @@ class Journal:
         self.table = table.declare()
         self._derived = derived
         # Entries belong to one version of the table, so a full replacement makes them void.
-        self._folder = table.folder.child(f"journal/{table.location().rpartition('/')[2]}")
+        self._folder = table.folder.child(f"journal/{table.own_location().rpartition('/')[2]}")
         for follower in derived:
             Journal(follower.table)
         self._complete_interrupted()
@@ -168,14 +169,19 @@ class Journal:
         return self.table.spark.read.schema(rows.schema).parquet(folder.path)
 
     def _write(self, entry: _Entry, kept: DataFrame | None, changed: DataFrame | None, is_retry: bool = False) -> None:
-        table, day = self.table, self.table.spec.partition_by
-        rows = stack(part.drop(CHANGE_TYPE, PREVIOUS) for part in (kept, changed) if part is not None)
+        """Carry out an entry. The table keeps its revision until all of it is written."""
+        table = self.table
+
+        def rows_on(dates: Sequence[date], *parts: DataFrame | None) -> DataFrame:
+            rows = stack(part.drop(CHANGE_TYPE, PREVIOUS) for part in parts if part is not None)
+            return rows.where(is_among(table.spec.partition_by, dates))
+
         if entry.emptied:
             table.empty_partitions(entry.emptied)
         if entry.rewritten:
-            table.overwrite_partitions(rows.where(is_among(day, entry.rewritten)), entry.base)
+            table.overwrite_partitions(rows_on(entry.rewritten, kept, changed), entry.base)
         if entry.appended:
-            added = rows.where(is_among(day, entry.appended))
+            added = rows_on(entry.appended, changed)
             if is_retry:
                 added = added.exceptAll(table.read(entry.appended).select(added.columns))
             table.append(added, entry.base)

@@ -97,7 +97,8 @@ def _store_raw(raw: DataFrame, warehouse: Warehouse, name: str) -> Table:
 
 def build_quarantine(warehouse: Warehouse, raw_events: DataFrame, cleaning: Cleaning = STANDARD) -> None:
     """Replace the quarantine. Rows that had been rescued from it return, so their record is cleared."""
-    warehouse.table(SILVER_REJECTED).replace(quarantined_events(raw_events, cleaning))
+    # Each task of the scan rejects only a few rows, which should not make a file of their own.
+    warehouse.table(SILVER_REJECTED).replace(quarantined_events(raw_events, cleaning).hint("rebalance"))
     if warehouse.table(SILVER_RESCUED).versions():
         warehouse.table(SILVER_RESCUED).clear()
 

@@ -38,6 +38,7 @@ class CountryListenThroughMart(DerivedTable):
     """Adds the rates of new and corrected completions to the stored means, and takes the superseded rates out."""
 
     spec = GOLD_COUNTRY_LTR
+    event_types = ("complete",)
     reads = ("duration", "country", "episode_duration_seconds")
 
     def rebuild(self, events: DataFrame, revision: str | None) -> None:

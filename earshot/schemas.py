@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 EVENT_TYPES = ("play", "pause", "seek", "complete")
+LISTEN_TYPES = ("play", "complete")
 EVENT_KEY = ("user_id", "episode_id", "event_type", "event_ts")
 # For joins and groupings of stored events. The time leads because it decides most comparisons of a sort.
 DATED_EVENT_KEY = ("event_ts", "user_id", "episode_id", "event_type", "event_date")

@@ -21,6 +21,11 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The path in a form that the catalog and the file writers take to mean the same folder."""
+        path = self._to_path(self.path)
+        return self.path if path.isAbsolute() else self._files.makeQualified(path).toString()
+
     def child(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 

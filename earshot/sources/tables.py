@@ -78,6 +78,13 @@ class Table:
         self._registered = versions[-1]
         return versions[-1]
 
+    def own_location(self) -> str:
+        """As `location`, for operations that must not touch a table made by anyone else."""
+        location = self.location()
+        if location is None:
+            raise ValueError(f"{self.name} has not been declared in {self.folder.path}")
+        return location
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows, or only the partitions of ``dates``, with the declared columns first and in their order."""
         if self.is_fed_by_stream():
@@ -97,7 +104,7 @@ class Table:
     def file_sizes(self) -> DataFrame:
         """``files`` and their ``bytes`` for each date. Only the listing is read."""
         column = self.spec.partition_by
-        files = self.spark.read.load(literal_glob(self._own_location()), "binaryFile")
+        files = self.spark.read.load(literal_glob(self.own_location()), "binaryFile")
         day = F.regexp_extract("path", f"/{column}=([^/]*)/[^/]*$", 1).try_cast("date").alias(column)
         return files.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
@@ -117,7 +124,7 @@ class Table:
         return version.read_text(_REVISION)
 
     def set_revision(self, revision: str) -> None:
-        Folder(self.spark, self._own_location()).write_text(_REVISION, revision)
+        Folder(self.spark, self.own_location()).write_text(_REVISION, revision)
 
     def declare(self) -> Table:
         """Create the table, empty, unless it exists."""
@@ -149,7 +156,7 @@ class Table:
 
     def empty_partitions(self, dates: Iterable[date]) -> None:
         """Replace the given dates with no rows."""
-        self._own_location()
+        self.own_location()
         no_rows = f"SELECT {', '.join(['NULL'] * (len(self.read().columns) - 1))} WHERE false"
         for day in set(dates).intersection(self.partitions()):
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.spec.partition_by} = '{day}') {no_rows}")
@@ -170,11 +177,11 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that `stream_writer` feeds, as a stream of its own."""
-        return self.spark.readStream.load(self._own_location(), self.file_format, self.read().schema)
+        return self.spark.readStream.load(self.own_location(), self.file_format, self.read().schema)
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Give the table every column of ``rows``, and return ``rows`` with exactly the table's columns."""
-        self._own_location()
+        self.own_location()
         known = {column.lower() for column in self.spark.table(self.name).columns}
         added = [column for column in rows.columns if column.lower() not in known]
         if added:
@@ -210,12 +217,6 @@ class Table:
             with spread_small_writes(rows.sparkSession):
                 yield rows.hint("rebalance", self.spec.partition_by).write
 
-    def _own_location(self) -> str:
-        location = self.location()
-        if location is None:
-            raise ValueError(f"{self.name} has not been declared by this warehouse")
-        return location
-
     def _properties(self) -> dict[str, str]:
         if not self.spark.catalog.tableExists(self.name):
             return {}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from earshot.operators.reshape import stack
 from earshot.runtime import concurrently, scratch_folder, unique_token
 from earshot.schemas import BRONZE_EPISODES, BRONZE_EVENTS, BRONZE_USERS, CORE_TABLES, TableSpec
+from earshot.sources.folders import Folder
 from earshot.sources.tables import Table, quote_name, quote_text
 
 
@@ -41,7 +42,7 @@ class Warehouse:
         self, spark: SparkSession, root: str | None = None, layers: Layers | None = None, file_format: str = "parquet"
     ):
         self.spark = spark
-        self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        self.root = Folder(spark, root or spark.conf.get("spark.sql.warehouse.dir")).absolute_path()
         self.layers = layers or Layers()
         self.file_format = file_format
         self._databases: set[str] = set()

@@ -19,7 +19,7 @@ from earshot.functions.times import DAY, is_among, utc_date, with_neighbours
 from earshot.operators.joins import lookup
 from earshot.operators.upsert import is_inserted
 from earshot.plans.journal import Change, DerivedTable, Journal
-from earshot.schemas import TableSpec
+from earshot.schemas import LISTEN_TYPES, TableSpec
 from earshot.transforms.reports import heavy_listening_days
 
 
@@ -32,6 +32,7 @@ class HeavyListeningAlerts(DerivedTable):
         "One alert for each day on which a user listened to three or more episodes",
         {"user_id": "string", "event_date": "date"},
     )
+    event_types = LISTEN_TYPES
 
     def rebuild(self, events: DataFrame, revision: str | None) -> None:
         self._raise_missing(events, self.table.read(), revision)
@@ -104,6 +105,7 @@ class PlayCompleteMatches(DerivedTable):
         },
         partition_by="event_date",
     )
+    event_types = LISTEN_TYPES
 
     def rebuild(self, events: DataFrame, revision: str | None) -> None:
         self.table.replace(self._dated_matches(events), revision)

@@ -64,7 +64,7 @@ def keep_derived_table(
 ) -> StreamingQuery:
     """Update one derived table after each batch of a stream of raw events.
 
-    To recognise repeats, the job keeps its own table of events with just the columns that ``derived`` reads. That
+    To recognise repeats, the job keeps its own table of just the events and columns that ``derived`` needs. That
     table is only ever appended to, so a batch writes no more to it than its own events, however late they are.
     """
     name = derived.spec.name
@@ -74,7 +74,10 @@ def keep_derived_table(
     def update(batch: DataFrame) -> None:
         merge_events(journal, without_repeats(batch), dimensions or Dimensions())
 
-    return start_per_batch(typed_events(raw, cleaning), update, warehouse, name, every)
+    events = typed_events(raw, cleaning)
+    if derived.event_types is not None:
+        events = events.where(F.col("event_type").isin(*derived.event_types))
+    return start_per_batch(events, update, warehouse, name, every)
 
 
 def keep_top_episodes(

@@ -12,7 +12,15 @@ from earshot.functions.casts import parse_int, parse_time
 from earshot.functions.times import utc_date
 from earshot.operators.reshape import with_costly_column
 from earshot.operators.validation import OnUnknown, Rules, accepted, rejected
-from earshot.schemas import DATED_EVENT_KEY, EVENT_KEY, EVENT_TYPES, LINEAGE, SILVER_EVENTS, SILVER_REJECTED
+from earshot.schemas import (
+    DATED_EVENT_KEY,
+    EVENT_KEY,
+    EVENT_TYPES,
+    LINEAGE,
+    LISTEN_TYPES,
+    SILVER_EVENTS,
+    SILVER_REJECTED,
+)
 from earshot.transforms.dimensions import Dimensions, enrich
 
 # Nothing is trimmed and case matters. Empty ids, unknown ids and bad durations are no faults.
@@ -52,7 +60,7 @@ def is_complete() -> Column:
 
 def is_listen() -> Column:
     """A listen is a play or a complete; pauses and seeks are not."""
-    return F.col("event_type").isin("play", "complete")
+    return F.col("event_type").isin(*LISTEN_TYPES)
 
 
 def with_event_time(raw: DataFrame, cleaning: Cleaning = STANDARD) -> DataFrame:

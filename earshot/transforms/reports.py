@@ -92,14 +92,23 @@ def totals_by_date(events: DataFrame) -> DataFrame:
     return events.groupBy("event_date").agg(*totals)
 
 
-def run_report(counts: DataFrame, chart: DataFrame, ranking: DataFrame, super_count: DataFrame) -> DataFrame:
-    """The row counts and the three answers as one table of ``section``, ``item`` and figures."""
+def run_report(
+    tables: Mapping[str, DataFrame], chart: DataFrame, ranking: DataFrame, super_count: DataFrame
+) -> DataFrame:
+    """The row counts and the three answers as one table of ``section``, ``item`` and figures, in reading order."""
+    counts = row_counts(tables).withColumn("rank_no", F.array_position(F.lit(list(tables)), F.col("table_name")))
     sections = {
-        "rows": counts.selectExpr("table_name AS item", "row_count AS amount"),
-        "top_episodes": chart.selectExpr("episode_id AS item", "total_completions AS amount", "total_plays AS plays"),
+        "rows": counts.selectExpr("table_name AS item", "row_count AS amount", "rank_no"),
+        "top_episodes": chart.selectExpr(
+            "episode_id AS item", "total_completions AS amount", "total_plays AS plays", "rank_no"
+        ),
         "country_ranking": ranking.selectExpr(
-            "country AS item", "total_completed_episodes AS amount", "avg_ltr_percentage AS percentage"
+            "country AS item", "total_completed_episodes AS amount", "avg_ltr_percentage AS percentage", "rank_no"
         ),
         "super_listeners": super_count.selectExpr("'all' AS item", "super_users_count AS amount"),
     }
-    return stack(rows.select(F.lit(section).alias("section"), "*") for section, rows in sections.items())
+    lines = stack(
+        rows.select(F.lit(number).alias("section_no"), F.lit(section).alias("section"), "*")
+        for number, (section, rows) in enumerate(sections.items())
+    )
+    return lines.orderBy("section_no", "rank_no", "item").drop("section_no", "rank_no")

@@ -99,7 +99,8 @@ class _Maker:
             return "" if value is None else '"' + value.replace('"', '\\"') + '"'
 
         lines, columns = [], spec.columns[:-2]
-        for name, header, some in (("x.csv", columns, records[::2]), ("y.csv", ["note", *columns[::-1]], records[1::2])):
+        files = (("x.csv", columns, records[::2]), ("y.csv", ["note", *columns[::-1]], records[1::2]))
+        for name, header, some in files:
             texts = [" ", ",".join(header)] if some else []
             for record in some:
                 fields = [quoted(dict(zip(columns, record)).get(column, "n/a")) for column in header]

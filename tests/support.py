@@ -9,6 +9,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -72,6 +73,16 @@ def sql_rows(sql: str, folder: str | Path) -> list[tuple]:
     return rows_of(pa.table(sql_over(folder).sql(sql)))
 
 
+def exact_page_rank(weights: Mapping[tuple, int]) -> dict:
+    """Each vertex's share of the walk over the weighted edges, by solving its linear system."""
+    vertices = sorted({vertex for edge in weights for vertex in edge})
+    steps = np.array([[weights.get((a, b), 0) for b in vertices] for a in vertices], dtype=float)
+    steps[steps.sum(axis=1) == 0] = 1
+    steps /= steps.sum(axis=1, keepdims=True)
+    jumps = np.full(len(vertices), 0.15 / len(vertices))
+    return dict(zip(vertices, np.linalg.solve(np.eye(len(vertices)) - 0.85 * steps.T, jumps)))
+
+
 def at(text: str) -> datetime:
     """A time in the naive UTC form that `frame` takes and `rows_of` gives."""
     return datetime.fromisoformat(text)

@@ -1,4 +1,4 @@
-"""Sketches against the exact figures."""
+"""Sketches and iterations against the exact figures."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from earshot.queries import content, gold, listeners, loads, streams
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_rows, exact_page_rank, rows_of, sql_rows
 
 
 def assert_estimates(found, exact, share):
@@ -36,11 +36,17 @@ def test_listeners_per_podcast_and_period(spark, sample):
     assert_estimates(content.approx_podcast_reach(spark, sample), exact, 0.05)
 
 
-def test_quantiles_are_rates_of_nearly_the_right_rank(spark, data):
-    rates = defaultdict(list)
-    for row in sql_rows(gold.EVENT_LISTEN_THROUGH_SQL, data / "sf0.01"):
+def test_flow_ranks_are_within_one_percent_of_the_exact_walk(spark, sample):
+    moves = {(first, second): count for first, second, count, *_ in sql_rows(content.NEXT_EPISODE_FLOWS_SQL, sample)}
+    assert dict(rows_of(content.episode_flow_rank(spark, sample))) == pytest.approx(exact_page_rank(moves), rel=0.01)
+
+
+@pytest.mark.parametrize("snapshot", ["odd", "generated"])
+def test_quantiles_are_rates_of_nearly_the_right_rank(spark, data, sample, snapshot):
+    folder, rates = sample if snapshot == "odd" else str(data / "sf0.01"), defaultdict(list)
+    for row in sql_rows(gold.EVENT_LISTEN_THROUGH_SQL, folder):
         rates[row[3]].append(row[-1])
-    found = rows_of(listeners.approx_ltr_quantiles(spark, str(data / "sf0.01")))
+    found = rows_of(listeners.approx_ltr_quantiles(spark, folder))
     assert {row[0]: row[1] for row in found} == {country: len(own) for country, own in rates.items()}
     for country, count, *quantiles in found:
         for share, value in zip((0.1, 0.5, 0.9), quantiles):

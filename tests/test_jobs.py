@@ -67,7 +67,7 @@ def test_a_failed_refresh_stops_before_gold_and_a_rerun_replaces_everything(ware
     assert failure.value.stage == "silver"
     assert warehouse.read(SILVER_REJECTED).count() == 6
     assert warehouse.read(SILVER_EVENTS).isEmpty() and warehouse.read(GOLD_EPISODE_DAILY).isEmpty()
-    assert_rows(full_refresh(write_files(tmp_path / "sound", FIRST), reopened(warehouse)), FIRST_REPORT)
+    assert full_refresh(write_files(tmp_path / "sound", FIRST), reopened(warehouse)).collect() == FIRST_REPORT
 
 
 def test_an_incremental_load_equals_a_full_refresh_and_touches_little(warehouse, tmp_path, after_both, monkeypatch):

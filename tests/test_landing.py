@@ -83,7 +83,8 @@ def test_json_values_keep_their_text(spark, tmp_path):
 
 
 def test_a_line_that_is_not_one_object_is_kept_whole(spark, tmp_path):
-    broken = ['{"v": 1', '{"v": 1} tail', '{"v": 1}{"v": 2}', '{"v": 1},{"v": 2}', '[{"v": 1}]', "{'v': 1}", "null", "7"]
+    broken = ['{"v": 1', '{"v": 1} tail', '{"v": 1}{"v": 2}', '{"v": 1},{"v": 2}', "{'v': 1}"]
+    broken += ['[{"v": 1}]', "null", "7"]
     folder = write_files(tmp_path, {"a.json": "\n".join(broken)})
     rows = read_json_lines(spark, list_files(spark, folder), {"v": "v"})
     assert_rows(rows.select("v", "_corrupt_record"), [(None, line) for line in broken])
@@ -106,7 +107,8 @@ def test_field_census_counts_the_last_of_a_repeated_key(spark):
 
 def test_a_large_archived_file_is_restored_in_parts_with_its_header(spark, tmp_path):
     texts = ["", "id,name", *(f"{number},n{number}" for number in range(9))]
-    lines = frame(spark, "file_name string, line_no bigint, line_text string", [("a/b=c.csv", *n) for n in enumerate(texts)])
+    numbered = [("a/b=c.csv", number, text) for number, text in enumerate(texts)]
+    lines = frame(spark, "file_name string, line_no bigint, line_text string", numbered)
     unpack(lines, str(tmp_path), has_header=True, lines_per_part=4)
     files = list_files(spark, str(tmp_path))
     assert len(files) == 3

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -59,7 +60,8 @@ def test_the_forecast_beats_repeating_the_previous_week(spark, folder):
     assert forecasts.min() >= 0 and np.abs(forecasts - actual).mean() < np.abs(previous - actual).mean()
 
 
-def test_recommendations_are_unheard_and_beat_the_most_popular(spark, folder):
+def checked_recommendations(spark, folder):
+    """Check that each user gets five unheard podcasts in order; return the hits of the model and of popularity."""
     heard, tried, proposed = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, podcast, in_training in sql_rows(predictions.PODCASTS_HEARD_SQL, folder):
         (heard if in_training else tried)[user].add(podcast)
@@ -70,9 +72,32 @@ def test_recommendations_are_unheard_and_beat_the_most_popular(spark, folder):
         proposed[user].append((-score, podcast))
 
     baseline = {user: [podcast for podcast in popular if podcast not in own][:5] for user, own in heard.items()}
-    assert all(len(proposed[user]) == len(baseline[user]) and proposed[user] == sorted(proposed[user]) for user in heard)
+    for user in heard:
+        assert len(proposed[user]) == len(baseline[user]) and proposed[user] == sorted(proposed[user])
     hits = sum(any(podcast in tried[user] for _, podcast in proposed[user]) for user in heard)
-    assert hits > sum(not tried[user].isdisjoint(baseline[user]) for user in heard)
+    return hits, sum(not tried[user].isdisjoint(baseline[user]) for user in heard)
+
+
+def test_recommendations_are_unheard_and_beat_the_most_popular(spark, folder):
+    hits, baseline_hits = checked_recommendations(spark, folder)
+    assert hits > baseline_hits
+
+
+def test_recommendations_cover_odd_ids_and_a_user_who_has_heard_everything(spark, sample):
+    checked_recommendations(spark, sample)
+
+
+def test_odd_rows_get_their_true_outcomes_and_usable_predictions(spark, sample):
+    starts = [start[:4] for start in sql_rows(predictions.START_OUTCOMES_SQL, sample) if start[4]]
+    cases = [
+        (predictions.completion_model, starts, 1),
+        (predictions.listener_churn_model, sql_rows(predictions.CHURN_OUTCOMES_SQL, sample), 1),
+        (predictions.podcast_plays_forecast, sql_rows(predictions.WEEKLY_PLAYS_SQL, sample), sys.float_info.max),
+    ]
+    for query, outcomes, highest in cases:
+        found = query(spark, sample)
+        assert_rows(found.drop(found.columns[-1]), outcomes)
+        assert outcomes and all(0 <= row[-1] <= highest for row in rows_of(found))
 
 
 def lloyd(points, centres):
@@ -82,9 +107,11 @@ def lloyd(points, centres):
     return ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
 
 
-def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, data):
-    found = predictions.listener_segments(spark, str(data / "sf0.01"))
-    assert_rows(found.drop("segment"), sql_rows(predictions.LISTENER_HABITS_SQL, data / "sf0.01"))
+@pytest.mark.parametrize("snapshot", ["odd", "generated"])
+def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, data, sample, snapshot):
+    folder = sample if snapshot == "odd" else str(data / "sf0.01")
+    found = predictions.listener_segments(spark, folder)
+    assert_rows(found.drop("segment"), sql_rows(predictions.LISTENER_HABITS_SQL, folder))
     listens, episodes, shares, segments = np.array([row[1:] for row in rows_of(found)]).T
     points = np.column_stack([np.log1p(listens), np.log1p(episodes), shares])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -8,7 +8,6 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from earshot.operators.overlap import similar_sets
 from earshot.operators.ranking import top_k, with_position
 from earshot.operators.sequences import merge_intervals, with_previous
 from earshot.operators.upsert import upsert
-from tests.support import assert_rows, at, frame, settings
+from tests.support import assert_rows, at, exact_page_rank, frame, settings
 
 START = at("2025-03-09T00:00:00")
 
@@ -101,19 +100,12 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 
 def test_page_rank_is_within_one_percent_of_the_exact_walk(spark):
-    random, size = Random(5), 40
+    random = Random(5)
     weights = defaultdict(int, {(38, 39): 1, (39, 38): 1, (5, 38): 1})
     for _ in range(120):
         weights[random.randrange(30), random.choice((0, random.randrange(38)))] += random.randint(1, 9)
-    vertices = sorted({vertex for edge in weights for vertex in edge})
-    steps = np.array([[weights.get((a, b), 0) for b in vertices] for a in vertices], dtype=float)
-    steps[steps.sum(axis=1) == 0] = 1
-    steps /= steps.sum(axis=1, keepdims=True)
-    exact = np.linalg.solve(np.eye(len(vertices)) - 0.85 * steps.T, np.full(len(vertices), 0.15 / len(vertices)))
-
     edges = frame(spark, "a int, b int, weight bigint", [(*edge, weight) for edge, weight in weights.items()])
     scores = dict(page_rank(edges).collect())
-    assert sorted(scores) == vertices and len(vertices) <= size
-    assert [scores[vertex] for vertex in vertices] == pytest.approx(exact, rel=0.01)
+    assert scores == pytest.approx(exact_page_rank(weights), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)
     assert page_rank(edges.limit(0)).isEmpty()

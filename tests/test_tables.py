@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
@@ -83,6 +84,14 @@ def test_a_session_without_the_catalog_entry_finds_rows_and_revision(spark, ware
     assert found.revision() == "second"
 
 
+def test_a_warehouse_may_lie_at_a_relative_path(spark, warehouse, tmp_path):
+    table = Warehouse(spark, os.path.relpath(tmp_path / "my tables"), warehouse.layers).table(SPEC)
+    table.replace(numbers(spark, (MONDAY, 1)))
+    table.append(numbers(spark, (TUESDAY, 2)))
+    assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2)])
+    assert len(list((tmp_path / "my tables").rglob("*.parquet"))) == 2
+
+
 def test_a_writer_removes_only_its_own_outdated_versions(spark, warehouse):
     warehouse.table(SPEC).clear()
     (earlier,) = warehouse.table(SPEC).versions()

@@ -18,7 +18,9 @@ NOON, DAY = "2025-03-03T12:00:00", date(2025, 3, 3)
 
 
 def wide(spark, *rows):
-    users = raw_users(spark, ("u1", "2025-01-01", "UK"), ("u1", "2025-01-01", "US"), ("u2", None, "NA"), (None, None, "X"))
+    users = raw_users(
+        spark, ("u1", "2025-01-01", "UK"), ("u1", "2025-01-01", "US"), ("u2", None, "NA"), (None, None, "X")
+    )
     episodes = raw_episodes(spark, ("e1", "p1", "One", "2025-02-01", "100"), ("e2", "p1", "Two", "?", "400"))
     return wide_events(raw_events(spark, *rows), conform(users, episodes))
 
@@ -66,7 +68,9 @@ def test_one_copy_supplies_duration_and_lineage(spark, copies, survivor):
 
 
 def test_a_dimension_row_survives_whole_with_nulls_last(spark):
-    users = raw_users(spark, ("u", "bad", "AA"), ("u", "2025-02-01", "DE"), ("u", "2025-01-01", None), (None, None, "B"))
+    users = raw_users(
+        spark, ("u", "bad", "AA"), ("u", "2025-02-01", "DE"), ("u", "2025-01-01", None), (None, None, "B")
+    )
     assert_rows(conform_users(users), [("u", date(2025, 1, 1), None), (None, None, "B")])
     episodes = raw_episodes(spark, ("e", None, "A", None, "1"), ("e", "p", "b", None, "10"), ("e", "p", "b", None, "9"))
     assert_rows(conform_episodes(episodes), [("e", "p", "b", None, 9)])
@@ -100,7 +104,8 @@ def test_the_chart_covers_eight_dates_and_breaks_ties_by_id(spark):
 
 
 def test_countries_rank_by_the_rounded_rate_with_null_last(spark):
-    mart = frame(spark, GOLD_COUNTRY_LTR.ddl, [(None, 1.50004, 1), ("b", 1.50001, 2), ("a", 1.5, 3), ("c", -0.03125, 4)])
+    rates = [(None, 1.50004, 1), ("b", 1.50001, 2), ("a", 1.5, 3), ("c", -0.03125, 4)]
+    mart = frame(spark, GOLD_COUNTRY_LTR.ddl, rates)
     expected = [("a", 150.0, 3, 1), ("b", 150.0, 2, 2), (None, 150.0, 1, 3), ("c", -3.13, 4, 4)]
     assert_rows(reports.country_ranking(mart), expected)
 
