@@ -196,6 +196,7 @@ class Journal:
         for name in set(self._folder.children_with(_ENTRY)).difference(self._folder.children_with(_FINISHED)):
             work = self._folder.child(name)
             if entry := _Entry.load(work):
+                self.table.recover()
                 kept, changed = (self._staged(work, part) for part in (_KEPT, _CHANGED))
                 self._write(entry, kept, changed, is_retry=True)
                 if changed is not None:

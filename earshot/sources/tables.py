@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -17,10 +18,12 @@ from earshot.schemas import TableSpec
 from earshot.sources.folders import Folder, WorkFolder, literal_glob
 
 _COMPLETE = "_SUCCESS"
+_UNCOMMITTED = "_temporary"
 _STREAM_LOG = "_spark_metadata"
 _REVISION = "_revision"
 _LOCATION = "earshot.location"
 _EMPTY_REVISION = "empty"
+_COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 # A query that has started on one version survives this many replacements, less one, by the same writer.
 _KEPT_VERSIONS = 3
@@ -161,6 +164,15 @@ class Table:
         for day in set(dates).intersection(self.partitions()):
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.spec.partition_by} = '{day}') {no_rows}")
 
+    def recover(self) -> None:
+        """Make the table safe to write again after a writer was killed.
+
+        The new catalog entry lists any dates that the writer had committed but not yet reported. It also has a
+        new attempt number, without which Hadoop would publish that writer's finished tasks with the next write.
+        """
+        location, stored = self.own_location(), self.spark.table(self.name)
+        self._register(location, _ddl(stored, stored.columns))
+
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once, through the commit log of Spark's file sink.
 
@@ -195,6 +207,8 @@ class Table:
         """Write in place. An adopted revision is recorded only on success; otherwise the old one ends up front."""
         if self.is_fed_by_stream():
             raise ValueError(f"{self.name} is fed by a stream, whose commit log would hide rows of batch jobs")
+        if Folder(self.spark, self.own_location()).has(_UNCOMMITTED):
+            self.recover()
         rows = self.align(rows)
         if revision is None:
             self.set_revision(unique_token())
@@ -261,7 +275,7 @@ class Table:
         partitioning = f"PARTITIONED BY ({self.spec.partition_by})" if self.spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {prepared} ({columns}) USING {self.file_format} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
+            f"OPTIONS (partitionOverwriteMode 'dynamic', '{_COMMIT_ATTEMPT}' '{secrets.randbits(31)}') {partitioning} "
             f"COMMENT {quote_text(self.spec.comment)} LOCATION {quote_text(location)} "
             f"TBLPROPERTIES ('{_LOCATION}' = {quote_text(location)})"
         )

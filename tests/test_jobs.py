@@ -148,6 +148,18 @@ def test_a_merge_rewrites_only_the_dates_with_an_updated_event(spark, warehouse)
     assert files_on(table, "2025-03-03").isdisjoint(corrected)
 
 
+def test_a_merge_that_stopped_before_the_catalog_knew_a_new_date_is_not_doubled(spark, warehouse, monkeypatch):
+    def forget_the_date(table):
+        spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (event_date = '2025-03-02')")
+
+    table, incoming = warehouse.table(CLEAN_EVENTS), events(spark, *plays("02T10:00:00"))
+    fail_once(monkeypatch, "append", CLEAN_EVENTS.name, forget_the_date)
+    with pytest.raises(OSError, match="stopped"):
+        merge_events(Journal(table), incoming, Dimensions())
+    merge_events(Journal(table), incoming, Dimensions())
+    assert table.read().count() == 1
+
+
 def test_a_backfill_replaces_exactly_its_range(spark, warehouse):
     table = warehouse.table(CLEAN_EVENTS)
     table.replace(events(spark, *plays("01T10:00:00", "02T10:00:00", "03T10:00:00")).select(CLEAN_EVENTS.columns))

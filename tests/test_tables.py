@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
@@ -74,6 +76,29 @@ def test_writes_in_place_touch_only_their_dates(spark, warehouse):
     assert table.latest_date() == MONDAY
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, warehouse, tmp_path):
+    table = warehouse.table(SPEC).declare()
+    pending = Path(table.location(), "_temporary")
+    stalls = "if(id = 0, 1, length(reflect('java.lang.Thread', 'sleep', 60000L)))"
+    rows = spark.range(2, numPartitions=2).select(F.lit(MONDAY).alias("event_date"), F.expr(stalls).alias("n"))
+
+    def append_until_cancelled():
+        spark.sparkContext.setJobGroup("doomed", "", interruptOnCancel=True)
+        rows.select("n", "event_date").write.insertInto(table.name)
+
+    # A cancelled job cleans up, which a killed process cannot. So the finished task's files are put back.
+    with ThreadPoolExecutor(1) as pool:
+        appending = pool.submit(append_until_cancelled)
+        while not (finished := list(pending.glob("*/task_*"))):
+            assert not wait([appending], timeout=0.1).done
+        shutil.copytree(finished[0], tmp_path / "task")
+        spark.sparkContext.cancelJobGroup("doomed")
+    shutil.copytree(tmp_path / "task", finished[0])
+
+    table.append(numbers(spark, (MONDAY, 1), (MONDAY, 2)))
+    assert_rows(table.read(), [(MONDAY, 1), (MONDAY, 2)])
+
+
 def test_a_session_without_the_catalog_entry_finds_rows_and_revision(spark, warehouse):
     table = warehouse.table(SPEC)
     table.replace(numbers(spark, (MONDAY, 1)))
