@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-_MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-# The session of each write that is inside `spread_small_writes`. Its last write to leave restores the setting.
-_spreading: list[SparkSession] = []
-_spreading_lock = threading.Lock()
+# The session and setting of each block that is inside `_by_default`. The last of them to leave unsets it.
+_defaults_in_use: list[tuple[SparkSession, str]] = []
+_defaults_lock = threading.Lock()
 
 
 def unique_token() -> str:
@@ -55,33 +54,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Blocks lost with an executor are recomputed."""
-    rows.persist()
+    """Keep ``rows`` for several actions, in no more partitions than their size needs. Lost blocks are recomputed."""
+    with _by_default(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-@contextmanager
-def spread_small_writes(spark: SparkSession) -> Iterator[None]:
+def spread_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep adaptive execution from giving a small write with many output folders to a single task.
 
-    Opening the files costs far more than the bytes suggest. An application's own choice of the setting stands.
+    Opening the files costs far more than the bytes suggest.
     """
-    with _spreading_lock:
-        is_ours = spark in _spreading or spark.conf.get(_MIN_PARTITION_SIZE, None) is None
-        if is_ours:
-            _spreading.append(spark)
-            spark.conf.set(_MIN_PARTITION_SIZE, "1k")
-    try:
-        yield
-    finally:
-        if is_ours:
-            with _spreading_lock:
-                _spreading.remove(spark)
-                if spark not in _spreading:
-                    spark.conf.unset(_MIN_PARTITION_SIZE)
+    return _by_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -92,3 +79,22 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+@contextmanager
+def _by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the block, unless the application has chosen one. Blocks may overlap."""
+    use = (spark, setting)
+    with _defaults_lock:
+        is_ours = use in _defaults_in_use or spark.conf.get(setting, None) is None
+        if is_ours:
+            _defaults_in_use.append(use)
+            spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _defaults_lock:
+                _defaults_in_use.remove(use)
+                if use not in _defaults_in_use:
+                    spark.conf.unset(setting)

@@ -6,6 +6,7 @@ import secrets
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -260,10 +261,12 @@ class Table:
             self._written.pop(0).remove()
 
     def _stored_columns(self, location: str) -> str:
+        """The columns of the folder's files, or the declared ones if it has no committed file."""
+        load = partial(self.spark.read.load, literal_glob(location), self.file_format)
         try:
-            stored = self.spark.read.load(location, self.file_format, mergeSchema=True)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            stored = load(mergeSchema=True)
+        except AnalysisException:
+            if load(self.spec.ddl).inputFiles():
                 raise
             return self.spec.ddl
         return _ddl(stored, stored.columns)

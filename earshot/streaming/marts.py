@@ -118,4 +118,5 @@ def keep_quality_monitor(
     """Replace the stored monitor after each batch. The running counts, one row per day, are Spark's own state."""
     monitor = warehouse.table(QUALITY_MONITOR).declare()
     writer = quality_by_load_date(raw, cleaning).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(lambda days, _: monitor.replace(days)), warehouse, QUALITY_MONITOR.name, every)
+    in_one_file = writer.foreachBatch(lambda days, _: monitor.replace(days.repartition(1)))
+    return start(in_one_file, warehouse, QUALITY_MONITOR.name, every)

@@ -63,7 +63,7 @@ def files_on(table: Table, day: str) -> set[str]:
 
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same storage as a new process without a metastore finds it."""
-    for database in warehouse.layers:
+    for database in filter(warehouse.spark.catalog.databaseExists, warehouse.layers):
         for table in warehouse.spark.catalog.listTables(database):
             warehouse.spark.sql(f"DROP TABLE {database}.{table.name}")
     return Warehouse(warehouse.spark, warehouse.root, warehouse.layers, warehouse.file_format)

@@ -59,6 +59,13 @@ def test_a_file_is_landed_once_however_old_it_looks(warehouse, tmp_path):
     )
 
 
+def test_a_stream_that_ended_before_its_first_batch_can_be_started_again(warehouse, tmp_path):
+    finish(land_event_logs(str(tmp_path), warehouse))
+    warehouse = reopened(warehouse)
+    finish(land_event_logs(write_files(tmp_path, {"a.json": '{"user_id": "a"}\n'}), warehouse))
+    assert_rows(warehouse.read(BRONZE_EVENTS).select("user_id"), [("a",)])
+
+
 def test_a_batch_that_fails_after_its_writes_is_not_counted_twice(spark, warehouse, arrive, monkeypatch):
     dimensions = conform(raw_users(spark, ("u", None, "DE")), raw_episodes(spark, ("e", "p", "E", None, "100")))
     mart, update = CountryListenThroughMart(warehouse), CountryListenThroughMart.update
