@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from earshot.runtime import unique_token
 from earshot.schemas import TableSpec
 from earshot.sources.tables import Table
 from earshot.sources.warehouse import Warehouse
@@ -22,6 +24,8 @@ LANDED_FILES = TableSpec(
     {"feed": "string", "uri": "string", "_ingest_ts": "timestamp", "finished": "boolean"},
 )
 
+_REFRESHING = "refreshing"
+
 FilesByFeed = Mapping[str, Sequence[str]]
 
 
@@ -30,7 +34,7 @@ class Load:
     """Files that are loaded together. All their rows carry ``loaded_at``, also when the load is resumed."""
 
     files: FilesByFeed
-    loaded_at: datetime
+    loaded_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     is_resumed: bool = False
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -47,15 +51,20 @@ class LoadLedger:
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table(LANDED_FILES).declare()
 
-    def start_over(self, load: Load) -> None:
-        """Forget all files but those of a full refresh."""
-        self._table.replace(self._entries(load.files, load.loaded_at, finished=True))
+    @contextmanager
+    def starting_over(self, load: Load) -> Iterator[None]:
+        """Forget all files but those of a full refresh. Until the block has succeeded, no other load may follow."""
+        self._table.replace(self._entries(load.files, load.loaded_at, finished=True), _REFRESHING)
+        yield
+        self._table.set_revision(unique_token())
 
     def pending(self, listed: FilesByFeed) -> Iterator[Load]:
         """First an interrupted load, if any, then one of the ``listed`` files that are new, if any.
 
         A load is recorded before it is handed out, and counts as finished when the loop over it continues.
         """
+        if self._table.revision() == _REFRESHING:
+            raise RuntimeError("A full refresh has not finished; run it again before loading more files")
         micros = F.unix_micros("_ingest_ts").alias("micros")
         unfinished = self._table.read().where(~F.col("finished")).select("feed", "uri", micros).collect()
         if unfinished:

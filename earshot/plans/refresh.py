@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +38,14 @@ def full_refresh(source_folder: str, warehouse: Warehouse, cleaning: Cleaning =
     The first failure raises `StageFailed` and leaves each table either replaced or as it was. Run it again to
     finish; no cleanup is needed.
     """
-    with stage("declare"):
+    with stage("prepare"):
+        load = Load(list_delivery(warehouse.spark, source_folder, FEEDS))
         warehouse.declare()
-    with stage("bronze"):
-        load = land(source_folder, warehouse)
-        LoadLedger(warehouse).start_over(load)
-        warehouse.declare([SILVER_USERS, SILVER_EPISODES], replace=True)
-    refresh_from_bronze(warehouse, cleaning=cleaning)
+    with LoadLedger(warehouse).starting_over(load):
+        with stage("bronze"):
+            _replace_bronze(load, warehouse, FEEDS)
+            warehouse.declare([SILVER_USERS, SILVER_EPISODES], replace=True)
+        refresh_from_bronze(warehouse, cleaning=cleaning)
     return run_report(warehouse)
 
 
@@ -62,16 +62,16 @@ def list_delivery(spark: SparkSession, source_folder: str, feeds: Sequence[Feed]
     return {feed.name: files for feed, files in zip(feeds, listings)}
 
 
-def land(source_folder: str, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> Load:
+def land(source_folder: str, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
     """Replace the feeds' bronze tables. If an input is missing, this fails before any table is written."""
-    spark = warehouse.spark
-    load = Load(list_delivery(spark, source_folder, feeds), datetime.now(timezone.utc))
+    _replace_bronze(Load(list_delivery(warehouse.spark, source_folder, feeds)), warehouse, feeds)
 
-    def land_feed(feed: Feed, table: Table) -> None:
-        table.replace(feed.read(spark, load.files[feed.name], load.loaded_at))
 
-    concurrently(spark, [partial(land_feed, feed, warehouse.table(feed.table)) for feed in feeds])
-    return load
+def _replace_bronze(load: Load, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
+    def land_feed(feed: Feed) -> None:
+        warehouse.table(feed.table).replace(feed.read(warehouse.spark, load.files[feed.name], load.loaded_at))
+
+    concurrently(warehouse.spark, [partial(land_feed, feed) for feed in feeds])
 
 
 def land_csv(path: str, warehouse: Warehouse, name: str) -> Table:

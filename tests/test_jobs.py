@@ -67,6 +67,8 @@ def test_a_failed_refresh_stops_before_gold_and_a_rerun_replaces_everything(ware
     assert failure.value.stage == "silver"
     assert warehouse.read(SILVER_REJECTED).count() == 6
     assert warehouse.read(SILVER_EVENTS).isEmpty() and warehouse.read(GOLD_EPISODE_DAILY).isEmpty()
+    with pytest.raises(RuntimeError, match="refresh has not finished"):
+        incremental_load(str(tmp_path / "spoilt"), warehouse)
     assert full_refresh(write_files(tmp_path / "sound", FIRST), reopened(warehouse)).collect() == FIRST_REPORT
 
 
