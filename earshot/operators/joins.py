@@ -14,6 +14,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
     no later step relies on, which rules out a dimension that was just grouped by the key, or facts that are
     about to be. The hash of the key, as an additional join key, gives the join a layout of its own.
     """
-    key_hash = F.hash(*keys)
-    facts, dimension = facts.withColumn("_key_hash", key_hash), dimension.withColumn("_key_hash", key_hash)
-    return facts.join(dimension, [*keys, "_key_hash"], how).drop("_key_hash")
+    # Equal values of different types hash differently, so both sides are hashed in the type that holds either.
+    common = facts.select(*keys).union(dimension.select(*keys)).schema
+    key_hash = F.hash(*[F.col(key).cast(field.dataType) for key, field in zip(keys, common)])
+    name, taken = "_key_hash", {column.lower() for column in (*facts.columns, *dimension.columns)}
+    while name in taken:
+        name += "_"
+    return facts.withColumn(name, key_hash).join(dimension.withColumn(name, key_hash), [*keys, name], how).drop(name)
