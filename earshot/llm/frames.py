@@ -47,6 +47,11 @@ def text_column() -> Column:
     return F.col("text").cast("string")
 
 
+def row_key() -> Column:
+    """What tells a document from all others but its exact repeats, even where ids are null or shared. Never null."""
+    return F.struct(F.col("doc_id"), F.xxhash64(text_column()).alias("text_hash"))
+
+
 def _batches(columns: Sequence[pa.Array], batch_bytes: int) -> Iterator[list[pa.Array]]:
     """Runs of whole rows with about ``batch_bytes`` in the first column."""
     sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy()
@@ -55,13 +60,8 @@ def _batches(columns: Sequence[pa.Array], batch_bytes: int) -> Iterator[list[pa.
         yield [column[start:end] for column in columns]
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, computing it once."""
-    name = f"_{unique_token()}"
-    return _unpack(rows.withColumn(name, struct), name)
-
-
 def _unpack(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a struct column with its fields."""
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
@@ -79,8 +79,8 @@ def annotate(
         return pa.concat_arrays(parts)
 
     # Without this mark Spark would call the function a second time for a filter on its results.
-    function = F.arrow_udf(run, layout.schema).asNondeterministic()
-    return with_fields(rows, function(text_column(), *further))
+    function, name = F.arrow_udf(run, layout.schema).asNondeterministic(), f"_{unique_token()}"
+    return _unpack(rows.withColumn(name, function(text_column(), *further)), name)
 
 
 def scan(rows: DataFrame, compute: BatchFunction, ddl: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

@@ -9,10 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm import toxicity
 from earshot.llm.decontamination import find_contamination
+from earshot.llm.identifiers import DETECTORS
+from earshot.llm.language import identify_languages, train_language_model
 from earshot.llm.main_text import extract_main_text
 from earshot.llm.mixing import cyclic_weights, mix_sources
+from earshot.llm.near_duplicates import group_near_duplicates
+from earshot.llm.privacy import find_personal_data
+from earshot.llm.quality import score_quality, train_quality_model
 from earshot.llm.repeats import remove_repeats
+from earshot.runtime import materialize
 
 # The standard mix: these weights for the sources in turn, and half as many words again as the corpus has.
 MIX_WEIGHTS = (3, 1, 2)
@@ -27,6 +34,59 @@ def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
 
+def is_held_out() -> Column:
+    """A fixed quarter of the documents, which no supervised model learns from, so that they can measure it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predicted language of each document, learned from those that are not held out."""
+    documents = read_table(spark, sf_dir, "documents")
+    identified = identify_languages(documents, train_language_model(documents.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, as ``predicted`` by the default threshold and as ``flagged`` by its language's."""
+    documents = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    model = toxicity.train_toxicity_model(documents, labels)
+    scored = materialize(toxicity.score_toxicity(documents, model).select("doc_id", "lang", "score"))
+    flagged = toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored, labels))
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return flagged.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "flagged")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, learned from the heuristics' weak labels alone, and whether it is kept."""
+    documents = read_table(spark, sf_dir, "documents")
+    return score_quality(documents, train_quality_model(documents)).select("doc_id", "score", "kept")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The identifiers in each document by kind, and all spans with those of the terms that disclose them."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    kinds = [detector.kind for detector in DETECTORS]
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *[_count(of_kinds(kind)).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked where their two-word shingles are at least 80% alike."""
+    return group_near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=2)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's size and target."""
     documents = read_table(spark, sf_dir, "documents")
