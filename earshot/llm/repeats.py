@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.arrays import binary_column, bounds_of, merge_spans, opens_run, ranges, record_lists
 from earshot.llm.frames import Layout, text_column
+from earshot.llm.parcels import PARCELS, as_records, shard_of, unwrap, wrap
 from earshot.llm.prefix_free import Parse, Parser, distinct_rows
 from earshot.llm.texts import Texts, hash_spans
 
@@ -30,26 +31,14 @@ CROWDED_DOCUMENTS = 10_000
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _LAST_ID = 2**63 - 1
 _FULL_COUNT = 255
+# The sender of the marks that a block addresses to itself, and that a shard only passes on.
+_SETTLED = -1
 
 _SIGHTING = np.dtype([("trigger", "<u4"), ("documents", "u1")])
 # The suffixes from ``start`` on are repeats wherever those from ``like`` on are; all of them if the two are equal.
 _MARK = np.dtype([("start", "<u4"), ("like", "<u4"), ("suffixes", "<u2")])
 
 
-def _records(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
-    records = np.empty(len(fields[0]), dtype)
-    for name, values in zip(dtype.names, fields, strict=True):
-        records[name] = values
-    return records
-
-
-def _open_parcels(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all parcels in the order of their senders, and the sender of each."""
-    parcels = parcels.sort_by("sender")
-    payloads = Texts.of(parcels["records"])
-    return payloads.data.view(dtype), np.repeat(parcels["sender"].to_numpy(), payloads.lengths // dtype.itemsize)
-
-
 class _Block:
     """A block's documents, in an order that does not depend on how its rows arrived."""
 
@@ -62,27 +51,19 @@ class _Block:
 
 
 class _Steps:
-    """What blocks and shards do in turn. A parcel is a row with all records from one sender to one receiver."""
+    """What blocks and shards do in turn."""
 
     def __init__(self, parser: Parser, shards: int, crowded_documents: int):
         self.parser, self.shards, self.crowded_documents = parser, shards, crowded_documents
-        self.parcels = Layout("receiver bigint, sender bigint, settled boolean, records binary")
+        self.parcels = Layout(PARCELS)
         self.results = Layout(
             "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
         )
         header = [("rank", "<i8"), ("start", "<u4"), ("suffixes", "<u2"), ("phrase_bytes", "<u2")]
         self.phrase = np.dtype([*header, ("context", "u1", parser.context_bytes)])
 
-    def _send(self, records: np.ndarray, receivers: np.ndarray, sender: int, settled: bool = False) -> pa.Table:
-        by_receiver = np.argsort(receivers, kind="stable")
-        firsts = np.flatnonzero(opens_run(receivers[by_receiver]))
-        payloads = binary_column(records.take(by_receiver), np.append(firsts, len(records)))
-        labels = [np.full(len(firsts), label) for label in (sender, settled)]
-        return self.parcels.table([receivers[by_receiver[firsts]], *labels, payloads])
-
-    def _shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        """By the upper half of the hash, so that shards ascend with the hashes."""
-        return (hashes >> np.uint64(32)).astype(np.int64) * self.shards >> 32
+    def _send(self, records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
+        return self.parcels.table(wrap(records, receivers, sender))
 
     def list_triggers(self, rows: pa.Table) -> pa.Table:
         block = _Block(rows)
@@ -90,10 +71,10 @@ class _Steps:
         triggers, trigger_of = np.unique(self.parser.trigger_hashes(block.texts, parse), return_inverse=True)
         uses = np.sort(trigger_of * len(rows) + parse.row)
         documents = np.minimum(np.bincount(uses[opens_run(uses)] // len(rows)), _FULL_COUNT)
-        return self._send(_records(_SIGHTING, triggers, documents), self._shard_of(triggers), block.number)
+        return self._send(as_records(_SIGHTING, triggers, documents), shard_of(triggers, self.shards), block.number)
 
     def judge_triggers(self, parcels: pa.Table) -> pa.Table:
-        sightings, blocks = _open_parcels(parcels, _SIGHTING)
+        sightings, blocks = unwrap(parcels, _SIGHTING)
         trigger_of = np.unique(sightings["trigger"], return_inverse=True)[1]
         counts = np.where(sightings["documents"] == _FULL_COUNT, np.inf, sightings["documents"])
         documents = np.bincount(trigger_of, counts)[trigger_of]
@@ -104,7 +85,7 @@ class _Steps:
         block = _Block(rows)
         parse = self.parser.parse(block.texts)
         keys = self.parser.trigger_hashes(block.texts, parse)
-        verdicts = _open_parcels(parcels, np.dtype("u1"))[0][np.unique(keys, return_inverse=True)[1]]
+        verdicts = unwrap(parcels, np.dtype("u1"))[0][np.unique(keys, return_inverse=True)[1]]
         shared = np.flatnonzero(verdicts != _UNIQUE)
         _, firsts, phrase_marks = self._settle_copies(block, parse.take(shared))
         shared = shared[firsts]
@@ -118,9 +99,9 @@ class _Steps:
 
         parse, marks = parse.take(firsts), np.concatenate([phrase_marks, suffix_marks])
         sizes = parse.trigger + self.parser.trigger_bytes - parse.start
-        phrases = _records(self.phrase, block.ranks[parse.row], parse.start, parse.suffixes, sizes, contexts[firsts])
-        to_shards = self._send(phrases, self._shard_of(keys[firsts]), block.number)
-        return pa.concat_tables([to_shards, self._send(marks, np.full(len(marks), block.number), block.number, True)])
+        phrases = as_records(self.phrase, block.ranks[parse.row], parse.start, parse.suffixes, sizes, contexts[firsts])
+        to_shards = self._send(phrases, shard_of(keys[firsts], self.shards), block.number)
+        return pa.concat_tables([to_shards, self._send(marks, np.full(len(marks), block.number), _SETTLED)])
 
     def _settle_copies(self, block: _Block, parse: Parse) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The phrases' contexts, the first phrase with each, and the marks that settle the others within the block."""
@@ -128,10 +109,11 @@ class _Steps:
         numbers, firsts = distinct_rows(contexts)
         original, ranks = firsts[numbers], block.ranks[parse.row]
         like = np.where(ranks > ranks[original], parse.start, parse.start[original])
-        return contexts, firsts, np.delete(_records(_MARK, parse.start, like, parse.suffixes), firsts)
+        return contexts, firsts, np.delete(as_records(_MARK, parse.start, like, parse.suffixes), firsts)
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
-        phrases, blocks = _open_parcels(parcels.filter(pc.invert(parcels["settled"])), self.phrase)
+        is_settled = pc.equal(parcels["sender"], _SETTLED)
+        phrases, blocks = unwrap(parcels.filter(pc.invert(is_settled)), self.phrase)
         suffixes, sizes = phrases["suffixes"].astype(np.int64), phrases["phrase_bytes"].astype(np.int64)
         order, opens = self.parser.suffix_order(np.ascontiguousarray(phrases["context"]), sizes, suffixes)
         phrase_of = np.repeat(np.arange(len(phrases)), suffixes)
@@ -142,12 +124,12 @@ class _Steps:
         first, ends = merge_spans(phrase_of[repeats], repeats, repeats + 1)
         phrase = phrase_of[repeats[first]]
         starts = phrases["start"][phrase] + repeats[first] - bounds_of(suffixes)[phrase]
-        marks = _records(_MARK, starts, starts, ends - repeats[first])
+        marks = as_records(_MARK, starts, starts, ends - repeats[first])
         found = self._send(marks, blocks[phrase], parcels["receiver"][0].as_py())
-        return pa.concat_tables([found, parcels.filter(parcels["settled"]).cast(found.schema)])
+        return pa.concat_tables([found, parcels.filter(is_settled).cast(found.schema)])
 
     def cut(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        block, marks = _Block(rows), _open_parcels(parcels, _MARK)[0]
+        block, marks = _Block(rows), unwrap(parcels, _MARK)[0]
         texts, is_sure = block.texts, marks["start"] == marks["like"]
         is_repeat = np.zeros(len(texts.data), bool)
         is_repeat[ranges(marks["start"][is_sure], marks["suffixes"][is_sure])] = True
