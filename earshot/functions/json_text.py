@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the enclosed line"
 
-# Values nested deeper than this keep the compact rendering of from_json.
-_MAX_DEPTH = 64
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_OPENING = rf'[\[{{](?:{_STRING}|[^\[\]{{}}"]++'
-_NESTED = "|".join([_OPENING] * _MAX_DEPTH) + r")*+[\]}]" * _MAX_DEPTH
-_MEMBER = rf'\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+({_STRING}|[^\[{{}}",\s]++|{_NESTED}))'
+# Everything through the next bracket or comma that is not inside a string.
+_TOKEN = rf'(?:{_STRING}|[^\[\]{{}},"]++)*+[\[\]{{}},]'
+_KEY = rf"\A{_STRING}\s*+:\s*+"
 _RE_RENDERED_VALUE = r'"\s*+:\s*+(?:[\[{]|-0|-?[0-9]++[.eE])'
 
 
@@ -37,12 +35,30 @@ def object_members(line: Column) -> Column:
 
 
 def written_members(line: Column) -> Column:
-    """The ``"key": value`` texts of a valid object, as written."""
-    return F.regexp_extract_all(line, F.lit(_MEMBER), 1)
+    """The ``"key": value`` texts of a valid object, as written, however deeply their values are nested."""
+
+    def scan(depth: Column, position: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), position.alias("position"), cuts.alias("cuts"))
+
+    def advance(before: Column, token: Column) -> Column:
+        """Note where the object's own braces and commas are."""
+        opens, closes = (token.endswith(square) | token.endswith(curly) for square, curly in ("[{", "]}"))
+        inside, position = before["depth"] + opens.cast("int"), before["position"] + F.length(token)
+        cuts = F.when(inside == 1, F.concat(before["cuts"], F.array(position))).otherwise(before["cuts"])
+        return scan(inside - closes.cast("int"), position, cuts)
+
+    def between_cuts(end: Column) -> Column:
+        def member(cut: Column, index: Column) -> Column:
+            return F.btrim(F.substring(line, cut + 1, F.get(end["cuts"], index + 1) - cut - 1), F.lit(" \t\r\n"))
+
+        return F.filter(F.transform(end["cuts"], member), lambda text: text != "")
+
+    start = scan(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(F.regexp_extract_all(line, F.lit(rf"\G{_TOKEN}"), 0), start, advance, between_cuts)
 
 
 def _written_values(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(_MEMBER), 2)
+    return F.transform(written_members(line), lambda member: F.regexp_replace(member, _KEY, ""))
 
 
 def member_texts(line: Column, members: Column) -> Column:
@@ -59,7 +75,7 @@ def member_types(line: Column, members: Column) -> Column:
     """Each member's JSON type: string, number, boolean, object, array or the word null."""
 
     def type_of(parsed: Column, written: Column) -> Column:
-        first = F.substring(F.coalesce(written, parsed), 1, 1)
+        first = F.substring(written, 1, 1)
         return (
             F.when(parsed.isNull(), "null")
             .when(first == '"', "string")
