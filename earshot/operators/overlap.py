@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import lookup
+from earshot.operators.ranking import with_position
 from earshot.runtime import materialize
 
 _PAIR = ("set_a", "set_b", "size_a", "size_b")
-_NO_CUT = 2**63 - 1
 
 
 def similar_sets(
@@ -22,11 +22,12 @@ def similar_sets(
     ``memberships`` has two columns, set and member, and no row twice. It is read several times, so it should be
     stored. The result has ``set_a < set_b``, ``size_a``, ``size_b`` and ``shared``.
 
-    A member of very many sets would pair them all. Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) avoids
-    that: a set that needs n common members can hold back up to n - 1 of its own, because any true partner
-    still shares one of the rest. Each set holds back its busiest members, among those in more than
-    ``busy_degree`` sets. The rest propose partners of a compatible size, and the members held back are then
-    looked up for the candidates that can still qualify. ``busy_degree`` affects the cost, never the result.
+    A member of very many sets would pair them all. Prefix filtering (Xiao, Wang, Lin and Yu, 2008) avoids that: a
+    set that needs n common members can hold back up to n - 1 of its own, because any true partner still shares one
+    of the rest. As the smaller set of a pair it needs almost twice as many, and so holds back more. Members in over
+    ``busy_degree`` sets are held back, busiest first. The rest propose partners of a compatible size, and the
+    members held back are then looked up for the candidates that can still qualify. ``busy_degree`` affects the
+    cost, never the result.
     """
     over, under = min_jaccard.numerator, min_jaccard.denominator
 
@@ -36,36 +37,40 @@ def similar_sets(
     def qualifies(shared: Column) -> Column:
         return suffices(shared, F.col("size_a") + F.col("size_b") - shared)
 
+    # Until the last step, set a is the smaller of a pair.
     entries = _with_sizes_and_degrees(memberships, min_shared)
     busy = entries.where(F.col("degree") > busy_degree)
-    compatible = qualifies(F.least("size_a", "size_b"))
+    compatible = qualifies(F.col("size_a"))
     if busy.isEmpty():
-        return _count_proposals(entries, compatible, busy_degree).where(qualifies(F.col("shared")))
-
-    # One row per set and distinct degree: n memberships have fewer than sqrt(2n) distinct degrees.
-    busiest_first = Window.partitionBy("set").orderBy(F.desc("degree"))
-    cuts = (
-        busy.groupBy("set", "size", "degree")
-        .count()
-        .withColumn("held", F.sum("count").over(busiest_first))
-        .where(~suffices(F.col("held"), F.col("size")))
-        .groupBy("set")
-        .agg(F.min("degree").alias("cut"), F.max("held").alias("held"))
+        return _by_name(_count_proposals(entries, entries, compatible, busy_degree).where(qualifies(F.col("shared"))))
+
+    # All sets hold back in one order of members, up to a cut in it.
+    rank = F.struct((-F.col("degree")).alias("rarity"), "member")
+    numbered = with_position(busy, [F.col("set"), F.desc("degree"), F.col("member")])
+    numbered = lookup(numbered, numbered.groupBy("set").agg(F.min("position").alias("first")), "set")
+    held, size = F.col("position") - F.col("first") + 1, F.col("size")
+    cut = F.struct(rank.alias("rank"), held.alias("held"))
+    cuts = numbered.groupBy("set").agg(
+        F.max(F.when(~suffices(held, 2 * size - held), cut)).alias("as_smaller"),
+        F.max(F.when(~suffices(held, size), cut)).alias("as_larger"),
     )
-    entries = materialize(lookup(entries, cuts, "set").fillna({"cut": _NO_CUT, "held": 0}))
-    proposing = F.col("degree") < F.col("cut")
-    proposals = _count_proposals(entries.where(proposing), compatible, busy_degree)
-
-    # Every common member that was not counted is held back by the set with the lower cut.
-    def of_lower_cut(if_a: str, if_b: str) -> Column:
-        return F.when(F.col("cut_a") <= F.col("cut_b"), F.col(if_a)).otherwise(F.col(if_b))
-
-    candidates = materialize(proposals.where(qualifies(F.col("shared") + of_lower_cut("held_a", "held_b"))))
-    probes = candidates.withColumn("set", of_lower_cut("set_a", "set_b"))
-    probes = lookup(probes, entries.where(~proposing).select("set", "member"), "set", how="inner")
-    found = lookup(probes.withColumn("set", of_lower_cut("set_b", "set_a")), busy, "set", "member", how="semi")
+    with_cuts = materialize(lookup(entries, cuts, "set"))
+    is_held = F.coalesce(rank <= F.col("cut.rank"), F.lit(False))
+    roles = [with_cuts.select(*entries.columns, F.col(role).alias("cut")) for role in ("as_smaller", "as_larger")]
+    proposals = _count_proposals(*(role.where(~is_held) for role in roles), compatible, busy_degree)
+
+    # Every common member that was not counted is held back by the set with the later cut.
+    def of_later_cut(if_a: str, if_b: str) -> Column:
+        is_a = F.isnull("cut_b") | (F.col("cut_a.rank") >= F.col("cut_b.rank"))
+        return F.when(is_a, F.col(if_a)).otherwise(F.col(if_b))
+
+    ends = {"set": of_later_cut("set_a", "set_b"), "partner": of_later_cut("set_b", "set_a")}
+    proposals = proposals.withColumns({**ends, "cut": of_later_cut("cut_a", "cut_b")})
+    candidates = materialize(proposals.where(qualifies(F.col("shared") + F.zeroifnull("cut.held"))))
+    probes = lookup(candidates, busy, "set", how="inner").where(is_held).withColumn("set", F.col("partner"))
+    found = lookup(probes, busy, "set", "member", how="semi")
     counts = candidates.select(*_PAIR, "shared").unionByName(found.select(*_PAIR, F.lit(1).alias("shared")))
-    return counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")).where(qualifies(F.col("shared")))
+    return _by_name(counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")).where(qualifies(F.col("shared"))))
 
 
 def _with_sizes_and_degrees(memberships: DataFrame, min_size: int) -> DataFrame:
@@ -76,21 +81,29 @@ def _with_sizes_and_degrees(memberships: DataFrame, min_size: int) -> DataFrame:
     return materialize(lookup(lookup(entries, sizes, "set", how="inner"), degrees, "member", how="inner"))
 
 
-def _count_proposals(entries: DataFrame, compatible: Column, block_size: int) -> DataFrame:
+def _count_proposals(smaller: DataFrame, larger: DataFrame, compatible: Column, block_size: int) -> DataFrame:
     """Count the common members of compatible sets. A member's sets are matched block by block, across tasks."""
     blocks = F.ceil(F.col("degree") / block_size)
     own_block = F.pmod(F.xxhash64("set"), blocks)
     any_block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
-    of_set = [column for column in entries.columns if column not in ("member", "degree")]
+    of_set = [column for column in smaller.columns if column not in ("member", "degree")]
 
-    def side(own: str, other: str) -> DataFrame:
+    def side(entries: DataFrame, own: str, other: str) -> DataFrame:
         renamed = [F.col(column).alias(f"{column}_{own}") for column in of_set]
         return entries.select("member", own_block.alias(f"block_{own}"), any_block.alias(f"block_{other}"), *renamed)
 
+    in_order = F.expr("size_a < size_b OR size_a = size_b AND set_a < set_b")
     return (
-        side("a", "b")
-        .join(side("b", "a"), ["member", "block_a", "block_b"])
-        .where((F.col("set_a") < F.col("set_b")) & compatible)
+        side(smaller, "a", "b")
+        .join(side(larger, "b", "a"), ["member", "block_a", "block_b"])
+        .where(in_order & compatible)
         .groupBy(*[f"{column}_{end}" for column in of_set for end in "ab"])
         .agg(F.count("*").alias("shared"))
     )
+
+
+def _by_name(pairs: DataFrame) -> DataFrame:
+    """Let the set with the lower name come first."""
+    ends = [F.struct(F.col(f"set_{end}").alias("set"), F.col(f"size_{end}").alias("size")) for end in "ab"]
+    a, b = F.least(*ends), F.greatest(*ends)
+    return pairs.select(a["set"], b["set"], a["size"], b["size"], "shared").toDF(*_PAIR, "shared")

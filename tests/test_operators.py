@@ -11,6 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.operators import overlap
 from earshot.operators.graph import connected_components, page_rank
 from earshot.operators.joins import lookup
 from earshot.operators.overlap import similar_sets
@@ -28,6 +29,12 @@ def test_lookup_keeps_unmatched_facts_and_never_matches_null(spark):
     assert_rows(lookup(facts, dimension, "id"), [("a", 1, "A"), ("a", 2, "A"), ("b", 3, None), (None, 4, None)])
 
 
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "smallint"), ("int", "double")])
+def test_lookup_matches_equal_keys_of_different_types(spark, types):
+    facts, dimension = (frame(spark, f"id {kind}", [(1,), (2,), (3,)]) for kind in types)
+    assert_rows(lookup(facts, dimension, "id", how="semi"), [(1,), (2,), (3,)])
+
+
 def test_upsert_replaces_rows_whole_and_labels_them(spark):
     stored = frame(spark, "id int, a string, b int", [(1, "x", None), (2, "x", 2), (3, "x", 3)])
     incoming = frame(spark, "id int, a string, b int", [(1, "x", None), (2, None, None), (4, None, None)])
@@ -92,6 +99,21 @@ def test_similar_sets_miss_no_pair_whoever_is_held_back(spark, busy_degree):
     assert_rows(pairs.select("set_a", "set_b", "size_a", "size_b", "shared"), expected)
 
 
+def test_a_few_members_of_every_set_propose_no_pairs(spark, monkeypatch):
+    proposals, count_proposals = [], overlap._count_proposals
+
+    def recording(*arguments):
+        proposals.append(count_proposals(*arguments))
+        return proposals[-1]
+
+    monkeypatch.setattr(overlap, "_count_proposals", recording)
+    # Each set has the five members that all have, and half of its forty others in common with the next.
+    rows = [(name, member) for name in range(500) for member in (*range(-5, 0), *range(20 * name, 20 * name + 40))]
+    pairs = similar_sets(frame(spark, "name int, member int", rows), 5, Fraction(1, 10))
+    assert_rows(pairs, [(name, name + 1, 45, 45, 25) for name in range(499)])
+    assert proposals[0].count() == 499
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(4).sample(range(100, 300), 120)
     edges = [*pairwise(chain), *((leaf, 50) for leaf in range(10, 40)), (7, 7), (2, 1), (1, 2)]
