@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.analytics.audience import listening_days
@@ -39,17 +39,15 @@ def predict_churn(events: DataFrame, users: DataFrame, horizon_days: int = 14, r
         .join(users.select("user_id", "signup_date"), "user_id", "left")
     )
 
-    def log_days(number: Column) -> Column:
-        """Days beyond the longest window, or unknown, count as that window."""
-        return F.log1p(F.greatest(F.least(number, F.lit(_ACTIVITY_WINDOWS[-1])), F.lit(0)))
-
     counts = ["idle_days", "listener_days", *(f"active_{window}d" for window in _ACTIVITY_WINDOWS)]
-    features = {f"log_{name}": log_days(F.col(name)) for name in counts}
-    features["log_member_days"] = log_days(F.datediff(as_of, "signup_date"))
+    features = {f"log_{name}": F.log1p(name) for name in counts}
+    # Without a signup date before the day in question, membership counts from the first listen.
+    member_days = F.datediff(as_of, "signup_date")
+    features["log_member_days"] = F.log1p(F.when(member_days >= 0, member_days).otherwise(F.col("listener_days")))
     features["idle_share"] = F.col("idle_days") / recent_days
     examples = materialize(situations.withColumns(features).select("shift", *_OUTCOME, *features))
 
     probability = fit_probability(examples.where(F.col("shift") > 0), list(features), "churned")
     scored = examples.where(F.col("shift") == 0).withColumn("probability", probability)
     areas = roc_areas(scored, "churned", F.col("probability"), F.col("idle_share"))
-    return Backtest(scored.select(*_OUTCOME, "probability"), "ROC area", *areas).reported("Churn model")
+    return Backtest(scored.select(*_OUTCOME, "probability"), "ROC area", *areas)

@@ -21,7 +21,7 @@ def predict_completions(events: DataFrame, episodes: DataFrame, holdout_days: in
     """Score every first play of the last ``holdout_days`` with the ``probability`` that it is ``completed``.
 
     The model weighs the track records of the user, the episode and the podcast, and the episode's length. The
-    baseline is the user's own share of completed starts.
+    baseline is the user's share of completed starts up to the cut-off, or everyone's for a user without any.
     """
     last_seen = cut_off(events, holdout_days)
     attributes = episodes.select("episode_id", "podcast_id", "episode_duration_seconds")
@@ -41,13 +41,14 @@ def predict_completions(events: DataFrame, episodes: DataFrame, holdout_days: in
         hits = F.zeroifnull(f"{key}_hits") - (is_settled & F.col("completed")).cast("int")
         features[f"{key}_log_odds"] = F.ln((hits + prior * overall) / (others - hits + prior * (1 - overall)))
     length = F.col("episode_duration_seconds")
-    plausible_length = F.least(F.greatest(length, F.lit(60)), F.lit(4 * HOUR))
-    features["log_length"] = F.when(length > 0, F.ln(plausible_length / (HOUR / 2))).otherwise(0.0)
+    features["log_length"] = F.when(length > 0, F.ln(length / (HOUR / 2))).otherwise(0.0)
     features["length_unknown"] = F.when(length > 0, 0.0).otherwise(1.0)
-    own_share = F.coalesce(F.try_divide("user_id_hits", "user_id_starts"), F.lit(overall)).alias("own_share")
-    examples = materialize(examples.withColumns(features).select(*_START, *features, own_share))
+    examples = materialize(examples.withColumns(features).select(*_START, *features))
 
     probability = fit_probability(examples.where(is_settled), list(features), "completed")
     scored = examples.where(utc_date("start_ts") > last_seen).withColumn("probability", probability)
-    areas = roc_areas(scored, "completed", F.col("probability"), F.col("own_share"))
-    return Backtest(scored.select(*_START, "probability"), "ROC area", *areas).reported("Completion model")
+    past, share = starts.where(utc_date("start_ts") <= last_seen), F.avg(F.col("completed").cast("int"))
+    compared = lookup(scored, past.groupBy("user_id").agg(share.alias("own_share")), "user_id")
+    baseline = F.coalesce("own_share", F.lit(past.agg(share).first()[0]))
+    areas = roc_areas(compared, "completed", F.col("probability"), baseline)
+    return Backtest(scored.select(*_START, "probability"), "ROC area", *areas)

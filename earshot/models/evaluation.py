@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from earshot.operators.ranking import with_position
 
 
 @dataclass(frozen=True)
@@ -20,11 +19,6 @@ class Backtest:
     model: float | None
     baseline: float | None
 
-    def reported(self, name: str) -> Backtest:
-        """Log the two figures side by side."""
-        log.info("%s: held-out %s %s, baseline %s", name, self.metric, self.model, self.baseline)
-        return self
-
 
 def cut_off(events: DataFrame, holdout_days: int) -> Column:
     """The last date that training may see, as a literal: the latest ``event_date`` minus ``holdout_days``."""
@@ -33,22 +27,19 @@ def cut_off(events: DataFrame, holdout_days: int) -> Column:
 
 
 def roc_areas(rows: DataFrame, label: str, *scores: Column) -> list[float | None]:
-    """The area under the ROC curve of each score, all in one pass.
+    """The exact area under the ROC curve of each score, from the rank sum of the positive rows.
 
-    Scores lie between 0 and 1 and are compared to four decimals, which bounds the histogram that is collected.
+    Tied rows share the mean of their ranks. All scores are ranked in one distributed sort.
     """
-    histogram = (
-        rows.select(label, F.posexplode(F.array(*[F.round(score, 4) for score in scores])).alias("which", "score"))
+    # The hash of the row spreads a score that very many rows have over several tasks.
+    scored = rows.select(label, F.xxhash64("*").alias("tie"), F.posexplode(F.array(*scores)).alias("which", "score"))
+    ties = (
+        with_position(scored, [F.col("which"), F.col("score"), F.col("tie")])
         .groupBy("which", "score")
-        .agg(F.count_if(label), F.count_if(~F.col(label)))
+        .agg(F.count_if(label).alias("hits"), F.min("position").alias("first"), F.max("position").alias("last"))
     )
-    bins = sorted(histogram.collect())
-
-    def area(which: int) -> float | None:
-        positives = negatives = pairs_won = 0
-        for _, _, hits, misses in (row for row in bins if row.which == which):
-            pairs_won += hits * (negatives + misses / 2)
-            positives, negatives = positives + hits, negatives + misses
-        return pairs_won / (positives * negatives) if positives and negatives else None
-
-    return [area(which) for which in range(len(scores))]
+    before, positives = F.min("first") - 1, F.sum("hits").cast("double")
+    rank_sum = F.sum(F.col("hits") * ((F.col("first") + F.col("last")) / 2)) - positives * before
+    area = F.try_divide(rank_sum - positives * (positives + 1) / 2, positives * (F.max("last") - before - positives))
+    areas = dict(ties.groupBy("which").agg(area).collect())
+    return [areas.get(which) for which in range(len(scores))]

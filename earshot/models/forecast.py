@@ -14,7 +14,6 @@ from earshot.transforms.events import is_play
 # A decay of 0 repeats the previous week, so the baseline is itself one of the candidates.
 _DECAYS = (0.0, 0.3, 0.5, 0.6, 0.7, 0.8, 0.9)
 _TUNING_WEEKS = (1, 2, 3)
-_MEMORY_WEEKS = 52
 
 
 def forecast_podcast_plays(events: DataFrame) -> Backtest:
@@ -35,16 +34,15 @@ def forecast_podcast_plays(events: DataFrame) -> Backtest:
     trials = _smoothed(weekly, _TUNING_WEEKS, _DECAYS).groupBy("decay").agg(errors[0].alias("error")).collect()
     _, decay = min(((trial.error, trial.decay) for trial in trials), default=(None, 0.0))
     forecasts = materialize(_smoothed(weekly, [0], [decay]).drop("target", "decay"))
-    return Backtest(forecasts, "mean absolute error", *forecasts.agg(*errors).first()).reported("Plays forecast")
+    return Backtest(forecasts, "mean absolute error", *forecasts.agg(*errors).first())
 
 
 def _smoothed(weekly: DataFrame, targets: Sequence[int], decays: Sequence[float]) -> DataFrame:
     """For each target week and decay, the forecast of every podcast that had been played before that week."""
     decay, plays = F.col("decay"), F.col("plays")
     age = F.col("week") - F.col("target")
-    is_remembered = age.between(1, _MEMORY_WEEKS)
-    weighted_plays = F.sum(F.when(is_remembered, plays * F.pow(decay, age - 1)))
-    total_weight = (1 - F.pow(decay, F.max(F.when(is_remembered, age)))) / (1 - decay)
+    weighted_plays = F.sum(F.when(age > 0, plays * F.pow(decay, age - 1)))
+    total_weight = (1 - F.pow(decay, F.max(age))) / (1 - decay)
     return (
         weekly.withColumn("target", F.explode(F.lit(list(targets))))
         .where(age >= 0)

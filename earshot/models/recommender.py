@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
-
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,73 +10,57 @@ from earshot.models.evaluation import Backtest, cut_off
 from earshot.operators.joins import lookup
 from earshot.operators.ranking import top_k, with_position
 from earshot.operators.reshape import stack
-from earshot.operators.sequences import with_previous
-from earshot.runtime import concurrently, materialize
+from earshot.runtime import materialize
 from earshot.transforms.events import is_listen
 
-# The score of the most popular podcast for a user whom no rule leads to it; the n-th gets an n-th of this.
-_POPULARITY_SCORE = 0.001
+_PAIR = ("user_id", "podcast_id")
 
 
-def recommend_podcasts(events: DataFrame, k: int = 5, holdout_days: int = 14, min_confidence: float = 0.02) -> Backtest:
+def recommend_podcasts(events: DataFrame, k: int = 5, holdout_days: int = 14, factors: int = 32) -> Backtest:
     """Recommend ``k`` unheard podcasts to everyone who listened before the last ``holdout_days``.
 
-    The model is a set of rules "listeners of A switch to B", each with its share of all switches to or from A.
-    A rule needs a share of ``min_confidence``, so the model stays sparse even around a hit that everyone hears.
-    A podcast's score is the chance of reaching it by one rule from the user's own mix of podcasts, plus a small
-    term for its popularity. The hit rate is the share of users who later tried something new and were
-    recommended it; the baseline recommends the most popular unheard podcasts.
+    The model is a matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008). It learns from every
+    pair of user and podcast, with a confidence that grows with the days listened. The hit rate is the share of users
+    who later tried something new and were recommended it; the baseline recommends the most popular unheard podcasts.
     """
     listens = events.where(is_listen() & F.col("podcast_id").isNotNull())
-    listens = materialize(listens.select("user_id", "podcast_id", "event_ts", "event_date").distinct())
-    is_training = F.col("event_date") <= cut_off(listens, holdout_days)
-    pairs = listens.groupBy("user_id", "podcast_id").agg(F.count_if(is_training).alias("listens"))
-    rules = _switch_rules(listens.where(is_training), min_confidence)
-    pairs, rules = concurrently(events.sparkSession, [partial(materialize, pairs), partial(materialize, rules)])
+    days = materialize(listens.select(*_PAIR, "event_date").distinct())
+    is_training = F.col("event_date") <= cut_off(days, holdout_days)
+    pairs = materialize(days.groupBy(*_PAIR).agg(F.count_if(is_training).alias("days")))
+    heard, tried_later = pairs.where(F.col("days") > 0), pairs.where(F.col("days") == 0)
 
-    heard, tried_later = pairs.where(F.col("listens") > 0), pairs.where(F.col("listens") == 0)
     audiences = heard.groupBy("podcast_id").count()
-    popularity = with_position(audiences, [F.desc("count"), F.asc("podcast_id")]).drop("count")
-    candidates = materialize(_scored_candidates(heard, rules, popularity, k))
-
-    recommended = top_k(candidates, k, [F.desc("score"), F.asc("podcast_id")], per=["user_id"])
-    most_popular = top_k(candidates, k, [F.asc("position")], per=["user_id"])
-    hit_rates = _hit_rates(lookup(tried_later, popularity, "podcast_id", how="semi"), recommended, most_popular)
-    predictions = recommended.select("user_id", "rank_no", "podcast_id", "score")
-    return Backtest(predictions, "hit rate", *hit_rates).reported("Podcast recommendations")
-
-
-def _switch_rules(listens: DataFrame, min_confidence: float) -> DataFrame:
-    """``podcast_id``, ``target`` and ``confidence``. A user counts once per pair, so scripts cannot outvote people."""
-    steps = with_previous(listens, ["user_id"], "event_ts", ties=["podcast_id"])
-    before, after = F.col("previous.podcast_id"), F.col("podcast_id")
-    both_ways = F.stack(F.lit(2), before, after, after, before).alias("podcast_id", "target")
-    switches = steps.where(before != after).select("user_id", both_ways).distinct()
-    support = switches.groupBy("podcast_id", "target").agg(F.count("*").alias("support"))
-    totals = switches.groupBy("podcast_id").agg(F.count("*").alias("total"))
-    rules = lookup(support, totals, "podcast_id").selectExpr("podcast_id", "target", "support / total AS confidence")
-    return rules.where(F.col("confidence") >= min_confidence)
-
-
-def _scored_candidates(heard: DataFrame, rules: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """Every unheard podcast that can be among a user's best ``k``, with its ``score`` and popularity ``position``.
-
-    These are the targets of rules and, for a user who has heard n podcasts, the n + k most popular ones.
-    """
-    users = heard.groupBy("user_id").agg(F.count("*").alias("podcasts"), F.sum("listens").alias("all_listens"))
-    by_rule = lookup(lookup(heard, users, "user_id"), rules, "podcast_id", how="inner").selectExpr(
-        "user_id", "target AS podcast_id", "confidence * listens / all_listens AS chance"
-    )
-    positions = users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("podcasts") + k)).alias("position"))
-    by_popularity = lookup(positions, popularity, "position", how="inner").drop("position")
-    unheard = (
-        stack([by_rule, by_popularity, heard])
-        .groupBy("user_id", "podcast_id")
-        .agg(F.zeroifnull(F.sum("chance")).alias("chance"), F.count("listens").alias("times_heard"))
-        .where(F.col("times_heard") == 0)
-    )
-    score = F.col("chance") + _POPULARITY_SCORE / F.col("position")
-    return lookup(unheard, popularity, "podcast_id").select("user_id", "podcast_id", "position", score.alias("score"))
+    podcasts = materialize(with_position(audiences, [F.desc("count"), F.asc("podcast_id")]).drop("count"))
+    # The best n + k podcasts of a user who has heard n include the best k of the others.
+    users = heard.groupBy("user_id").agg((F.count("*") + k).alias("needed"))
+    users = materialize(with_position(users, [F.col("user_id")], "user_no"))
+
+    def best_unheard(candidates: DataFrame) -> DataFrame:
+        unheard = lookup(lookup(candidates, podcasts, "position", how="inner"), heard, *_PAIR, how="anti")
+        return top_k(unheard, k, [F.desc("score"), F.asc("podcast_id")], per=["user_id"])
+
+    positions = users.select("user_id", F.explode(F.sequence(F.lit(1), "needed")).alias("position"))
+    most_popular = best_unheard(positions.withColumn("score", 1 / F.col("position")))
+    ratings = lookup(lookup(heard, users, "user_id"), podcasts, "podcast_id")
+    recommended = most_popular if users.isEmpty() else materialize(best_unheard(_factorised(ratings, users, factors)))
+    hit_rates = _hit_rates(lookup(tried_later, podcasts, "podcast_id", how="semi"), recommended, most_popular)
+    return Backtest(recommended.select("user_id", "rank_no", "podcast_id", "score"), "hit rate", *hit_rates)
+
+
+def _factorised(ratings: DataFrame, users: DataFrame, factors: int) -> DataFrame:
+    """The ``position`` and ``score`` of at least the ``needed`` best podcasts of each user."""
+    blocks = ratings.sparkSession.sparkContext.defaultParallelism
+    examples = ratings.selectExpr("user_no", "position", "log1p(days) AS rating")
+    # Floating-point sums depend on the order of the rows, so that order is fixed.
+    examples = examples.repartition(blocks, "user_no").sortWithinPartitions("user_no", "position")
+    als = ALS(rank=factors, implicitPrefs=True, alpha=10, regParam=0.1, userCol="user_no", itemCol="position", seed=0)
+    model = als.setNumBlocks(blocks).fit(examples)
+
+    # Lists come in a few lengths, so that an account that has heard everything does not lengthen everyone's.
+    length = F.pow(4, F.ceil(F.log2("needed") / 2)).cast("int")
+    lengths = [row[0] for row in users.select(length).distinct().collect()]
+    lists = stack(model.recommendForUserSubset(users.where(length == size), size) for size in lengths)
+    return lookup(lists, users, "user_no").select("user_id", F.inline("recommendations").alias("position", "score"))
 
 
 def _hit_rates(tried: DataFrame, by_model: DataFrame, by_baseline: DataFrame) -> tuple[float | None, float | None]:

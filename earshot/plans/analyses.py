@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.analytics import affinity, audience, charts, countries, episodes, podcasts, sessions, traffic
 from earshot.models import churn, completion, forecast, recommender, segments
@@ -20,6 +22,8 @@ from earshot.sources.warehouse import Warehouse
 from earshot.transforms.events import STANDARD, Cleaning
 from earshot.transforms.reports import heavy_listening_days, trailing_days
 
+log = logging.getLogger(__name__)
+
 
 class Analysis:
     """A function of DataFrames, with the names of the `_Inputs` that it takes."""
@@ -29,10 +33,9 @@ class Analysis:
         self._compute = compute
         self._inputs = inputs
 
-    def run(self, warehouse: Warehouse, cleaning: Cleaning = STANDARD) -> DataFrame:
+    def run(self, warehouse: Warehouse, cleaning: Cleaning = STANDARD) -> DataFrame | Backtest:
         available = _Inputs(warehouse, cleaning)
-        result = self._compute(*(getattr(available, name) for name in self._inputs))
-        return result.predictions if isinstance(result, Backtest) else result
+        return self._compute(*(getattr(available, name) for name in self._inputs))
 
 
 @dataclass(frozen=True)
@@ -127,10 +130,29 @@ ANALYSES = {
 }
 
 
+def quality_table(name: str) -> TableSpec:
+    """The one-row gold table that says how well a model did on its held-out days."""
+    columns = {"metric": "string", "model": "double", "baseline": "double"}
+    return TableSpec("gold", f"report_{name}_quality", f"The held-out figure of {name} and of its baseline", columns)
+
+
+def report_quality(warehouse: Warehouse, name: str, backtest: Backtest) -> DataFrame:
+    """Store a model's figure beside its baseline's in the `quality_table`, log both, and return the predictions."""
+    spec, figures = quality_table(name), (backtest.metric, backtest.model, backtest.baseline)
+    row = [F.lit(value).cast(kind).alias(column) for value, (column, kind) in zip(figures, spec.types.items())]
+    warehouse.table(spec).replace(warehouse.spark.range(1, numPartitions=1).select(row))
+    log.info("%s: held-out %s %s, baseline %s", name, *figures)
+    return backtest.predictions
+
+
 def store_analysis(warehouse: Warehouse, name: str, cleaning: Cleaning = STANDARD) -> Table:
-    """Run one of the `ANALYSES` and replace the gold table ``report_<name>`` with its result."""
+    """Run one of the `ANALYSES` and replace the gold table ``report_<name>`` with its result.
+
+    A predictive model also replaces its `quality_table`.
+    """
     analysis = ANALYSES[name]
-    rows = analysis.run(warehouse, cleaning)
+    result = analysis.run(warehouse, cleaning)
+    rows = report_quality(warehouse, name, result) if isinstance(result, Backtest) else result
     table = warehouse.table(TableSpec("gold", f"report_{name}", analysis.purpose, dict(rows.dtypes)))
     table.replace(rows)
     return table

@@ -1,18 +1,25 @@
-"""Training the models on a snapshot. Each predictive one logs its held-out quality beside its baseline's."""
+"""Training the models on a snapshot.
+
+Each predictive one returns its predictions, and stores its held-out figure beside its baseline's as the gold table
+``report_<name>_quality`` of the given ``warehouse``, by default a scratch one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.models import churn, completion, forecast, recommender, segments
+from earshot.plans.analyses import report_quality
 from earshot.queries.content import FIRST_STARTS_SQL
 from earshot.queries.inputs import copies_of, episodes_of, events_of, users_of
 from earshot.queries.silver import WITH_EVENTS_SQL
+from earshot.sources.warehouse import Warehouse
 
 
-def podcast_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def podcast_recommendations(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Five unheard podcasts for each listener, learned from all but the last two weeks."""
-    return recommender.recommend_podcasts(copies_of(spark, folder, episodes=True)).predictions
+    backtest = recommender.recommend_podcasts(copies_of(spark, folder, episodes=True))
+    return report_quality(warehouse or Warehouse.scratch(spark), "podcast_recommendations", backtest)
 
 
 PODCASTS_HEARD_SQL = f"""{WITH_EVENTS_SQL}, known AS (FROM listens WHERE podcast_id IS NOT NULL)
@@ -21,9 +28,10 @@ FROM known GROUP BY user_id, podcast_id
 """
 
 
-def completion_model(spark: SparkSession, folder: str) -> DataFrame:
+def completion_model(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """For each first play of the last two weeks, the predicted chance that it is completed within a day."""
-    return completion.predict_completions(copies_of(spark, folder), episodes_of(spark, folder)).predictions
+    backtest = completion.predict_completions(copies_of(spark, folder), episodes_of(spark, folder))
+    return report_quality(warehouse or Warehouse.scratch(spark), "completion_model", backtest)
 
 
 START_OUTCOMES_SQL = f"""{WITH_EVENTS_SQL}
@@ -33,9 +41,10 @@ FROM ({FIRST_STARTS_SQL})
 """
 
 
-def listener_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+def listener_churn_model(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """For each listener who was active shortly before the last two weeks, the predicted chance of silence in them."""
-    return churn.predict_churn(copies_of(spark, folder), users_of(spark, folder)).predictions
+    backtest = churn.predict_churn(copies_of(spark, folder), users_of(spark, folder))
+    return report_quality(warehouse or Warehouse.scratch(spark), "listener_churn_model", backtest)
 
 
 CHURN_OUTCOMES_SQL = f"""{WITH_EVENTS_SQL}
@@ -57,9 +66,10 @@ FROM listens GROUP BY user_id
 """
 
 
-def podcast_plays_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def podcast_plays_forecast(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each podcast's plays in the last week, forecast from the weeks before and set beside the true number."""
-    return forecast.forecast_podcast_plays(events_of(spark, folder, episodes=True)).predictions
+    backtest = forecast.forecast_podcast_plays(events_of(spark, folder, episodes=True))
+    return report_quality(warehouse or Warehouse.scratch(spark), "podcast_plays_forecast", backtest)
 
 
 WEEKLY_PLAYS_SQL = f"""{WITH_EVENTS_SQL}

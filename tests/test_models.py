@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from earshot.models import churn, completion, forecast, recommender
 from earshot.models.evaluation import cut_off, roc_areas
+from earshot.plans.analyses import quality_table
 from earshot.queries import content, predictions
 from earshot.queries.inputs import dimensions_of, events_of
 from earshot.runtime import materialize
@@ -29,45 +30,57 @@ def roc_area(outcomes, scores):
     return (ranks[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
+def assert_reported(warehouse, name, metric, model, baseline):
+    assert_rows(warehouse.read(quality_table(name)), [(metric, float(model), float(baseline))])
+
+
 def test_roc_areas_count_ties_as_halves(spark):
     rows = frame(spark, "hit boolean, score double", [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)])
     assert roc_areas(rows, "hit", F.col("score"), 1 - F.col("score")) == [0.875, 0.125]
+    assert roc_areas(rows, "hit", F.col("score") / 1e9) == [0.875]
     assert roc_areas(rows.where("hit"), "hit", F.col("score")) == [None]
 
 
-def test_completions_are_predicted_better_than_by_the_users_own_share(spark, folder):
+def test_completions_are_predicted_better_than_by_the_users_own_share(spark, folder, warehouse):
     starts = sql_rows(predictions.START_OUTCOMES_SQL, folder)
     past = pd.DataFrame([(start[0], start[3]) for start in starts if not start[4]], columns=["user", "completed"])
     shares = defaultdict(past.completed.mean, past.groupby("user").completed.mean().to_dict())
-    found = rows_of(predictions.completion_model(spark, folder))
+    found = rows_of(predictions.completion_model(spark, folder, warehouse))
     assert sorted(row[:4] for row in found) == sorted(start[:4] for start in starts if start[4])
     users, _, _, outcomes, probabilities = zip(*found)
     assert 0 <= min(probabilities) and max(probabilities) <= 1
-    assert roc_area(outcomes, probabilities) > roc_area(outcomes, [shares[user] for user in users])
+    model, baseline = roc_area(outcomes, probabilities), roc_area(outcomes, [shares[user] for user in users])
+    assert model > baseline
+    assert_reported(warehouse, "completion_model", "ROC area", model, baseline)
 
 
-def test_churn_is_predicted_better_than_by_idle_days(spark, folder):
-    found = predictions.listener_churn_model(spark, folder)
+def test_churn_is_predicted_better_than_by_idle_days(spark, folder, warehouse):
+    found = predictions.listener_churn_model(spark, folder, warehouse)
     assert_rows(found.drop("probability"), sql_rows(predictions.CHURN_OUTCOMES_SQL, folder))
     _, idle_days, outcomes, probabilities = zip(*rows_of(found))
-    assert roc_area(outcomes, probabilities) > roc_area(outcomes, idle_days)
+    model, baseline = roc_area(outcomes, probabilities), roc_area(outcomes, idle_days)
+    assert model > baseline
+    assert_reported(warehouse, "listener_churn_model", "ROC area", model, baseline)
 
 
-def test_the_forecast_beats_repeating_the_previous_week(spark, folder):
-    found = predictions.podcast_plays_forecast(spark, folder)
+def test_the_forecast_beats_repeating_the_previous_week(spark, folder, warehouse):
+    found = predictions.podcast_plays_forecast(spark, folder, warehouse)
     assert_rows(found.drop("forecast_plays"), sql_rows(predictions.WEEKLY_PLAYS_SQL, folder))
     previous, actual, forecasts = np.array([row[1:] for row in rows_of(found)]).T
-    assert forecasts.min() >= 0 and np.abs(forecasts - actual).mean() < np.abs(previous - actual).mean()
+    model, baseline = np.abs(forecasts - actual).mean(), np.abs(previous - actual).mean()
+    assert forecasts.min() >= 0 and model < baseline
+    assert_reported(warehouse, "podcast_plays_forecast", "mean absolute error", model, baseline)
 
 
-def checked_recommendations(spark, folder):
+def checked_recommendations(spark, folder, warehouse):
     """Check that each user gets five unheard podcasts in order; return the hits of the model and of popularity."""
     heard, tried, proposed = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, podcast, in_training in sql_rows(predictions.PODCASTS_HEARD_SQL, folder):
         (heard if in_training else tried)[user].add(podcast)
     audiences = Counter(podcast for podcasts in heard.values() for podcast in podcasts)
     popular = sorted(audiences, key=lambda podcast: (-audiences[podcast], podcast))
-    for user, rank_no, podcast, score in sorted(rows_of(predictions.podcast_recommendations(spark, folder))):
+    found = predictions.podcast_recommendations(spark, folder, warehouse)
+    for user, rank_no, podcast, score in sorted(rows_of(found)):
         assert rank_no == len(proposed[user]) + 1 and podcast in audiences and podcast not in heard[user]
         proposed[user].append((-score, podcast))
 
@@ -75,16 +88,19 @@ def checked_recommendations(spark, folder):
     for user in heard:
         assert len(proposed[user]) == len(baseline[user]) and proposed[user] == sorted(proposed[user])
     hits = sum(any(podcast in tried[user] for _, podcast in proposed[user]) for user in heard)
-    return hits, sum(not tried[user].isdisjoint(baseline[user]) for user in heard)
+    baseline_hits = sum(not tried[user].isdisjoint(baseline[user]) for user in heard)
+    tested = sum(not tried[user].isdisjoint(audiences) for user in heard)
+    assert_reported(warehouse, "podcast_recommendations", "hit rate", hits / tested, baseline_hits / tested)
+    return hits, baseline_hits
 
 
-def test_recommendations_are_unheard_and_beat_the_most_popular(spark, folder):
-    hits, baseline_hits = checked_recommendations(spark, folder)
+def test_recommendations_are_unheard_and_beat_the_most_popular(spark, folder, warehouse):
+    hits, baseline_hits = checked_recommendations(spark, folder, warehouse)
     assert hits > baseline_hits
 
 
-def test_recommendations_cover_odd_ids_and_a_user_who_has_heard_everything(spark, sample):
-    checked_recommendations(spark, sample)
+def test_recommendations_cover_odd_ids_and_a_user_who_has_heard_everything(spark, sample, warehouse):
+    checked_recommendations(spark, sample, warehouse)
 
 
 def test_odd_rows_get_their_true_outcomes_and_usable_predictions(spark, sample):
