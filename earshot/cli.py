@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from earshot.plans.analyses import ANALYSES, store_analysis
 from earshot.plans.answers import control_totals, run_report
+from earshot.plans.erasure import erase_users, leftover_folders
 from earshot.plans.incremental import incremental_load, stored_dimensions
 from earshot.plans.journal import Journal
 from earshot.plans.refresh import full_refresh, land_csv, land_json_lines, land_table
@@ -19,6 +20,7 @@ from earshot.plans.repair import backfill, compact_dates, reprocess_quarantine,
 from earshot.plans.stages import stage
 from earshot.plans.upkeep import gold_marts
 from earshot.schemas import SILVER_EVENTS
+from earshot.sources.landing import list_files, read_csv
 from earshot.sources.warehouse import Layers, Warehouse
 from earshot.streaming.ingest import follow_source
 from earshot.transforms.events import Cleaning
@@ -33,12 +35,12 @@ def _refresh(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleani
 
 
 def _load(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
-    """Add the files of a source folder that have not been loaded yet."""
+    """Add the files of a source folder that are new or have changed since they were loaded."""
     return incremental_load(options.source, warehouse, cleaning)
 
 
 def _stream(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
-    """Keep all tables current from the files that appear in a source folder's event_logs/."""
+    """Keep all tables current from the files that appear among a source folder's event logs."""
     with stage("stream"):
         follow_source(options.source, warehouse, cleaning, options.every)
     return run_report(warehouse)
@@ -71,6 +73,14 @@ def _reprocess(options: argparse.Namespace, warehouse: Warehouse, cleaning: Clea
     return rescued.groupBy("is_new").agg(F.count("*").alias("events"), F.sum("rejected_rows").alias("rejected_rows"))
 
 
+def _erase(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
+    """Delete the listed users from every table, and restate the marts without them."""
+    figures = erase_users(warehouse, read_csv(warehouse.spark, list_files(warehouse.spark, options.users)))
+    for folder in leftover_folders(warehouse):
+        logging.getLogger(__name__).warning("Delete %s to complete the erasure; an earlier run made it", folder)
+    return figures
+
+
 def _compact(options: argparse.Namespace, warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
     """Rewrite the dates of the wide table that appends have left in many small files."""
     with stage("compact"):
@@ -105,7 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="earshot", description="A warehouse for podcast listening data.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
     commands = {}
-    for job in (_refresh, _load, _stream, _land, _backfill, _reprocess, _compact, _reconcile, _report, _analyse):
+    jobs = (_refresh, _load, _stream, _land, _backfill, _reprocess, _erase, _compact, _reconcile, _report, _analyse)
+    for job in jobs:
         name = job.__name__.lstrip("_")
         commands[name] = subcommands.add_parser(name, parents=[shared], help=job.__doc__, description=job.__doc__)
         commands[name].set_defaults(job=job)
@@ -114,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     commands["stream"].add_argument("--every", help="interval such as '10 minutes'; by default catch up and stop")
     commands["backfill"].add_argument("first", type=date.fromisoformat, help="first event date, as yyyy-MM-dd")
     commands["backfill"].add_argument("last", type=date.fromisoformat, help="last event date, included")
+    commands["erase"].add_argument("users", help="CSV file or folder with a column user_id")
     commands["land"].add_argument("kind", choices=("csv", "json", "parquet", "orc"), help="format of the files")
     commands["land"].add_argument("path", help="file, folder or glob")
     commands["land"].add_argument("table", help="name of the bronze table to create or replace")

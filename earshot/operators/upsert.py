@@ -33,13 +33,15 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     """One row per key of either side, where an incoming row replaces the stored one whole.
 
     ``change_type`` is inserted, updated or unchanged, or absent for the keys that only the stored side has.
+    Columns that only the stored side has are carried along and not compared.
     """
-    values, old, new = F.struct(*_values(stored, keys)), F.col("old"), F.col("new")
+    values, old, new = F.struct(*_values(incoming, keys)), F.col("old"), F.col("new")
+    carried = [*keys, *_values(stored, incoming.columns)]
     offered = incoming.select(*keys, values.alias("new"))
-    paired = stored.select(*keys, values.alias("old")).join(offered, [*keys], "full")
+    paired = stored.select(*carried, values.alias("old")).join(offered, [*keys], "full")
     label = F.when(old.isNull(), "inserted").when(new.isNull(), "absent").when(old == new, "unchanged")
-    chosen = paired.select(*keys, F.coalesce(new, old).alias("kept"), label.otherwise("updated").alias(CHANGE_TYPE))
-    return chosen.select(*keys, "kept.*", CHANGE_TYPE).select(*stored.columns, CHANGE_TYPE)
+    chosen = paired.select(*carried, F.coalesce(new, old).alias("kept"), label.otherwise("updated").alias(CHANGE_TYPE))
+    return chosen.select(*carried, "kept.*", CHANGE_TYPE).select(*stored.columns, CHANGE_TYPE)
 
 
 def remember(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,26 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.upsert import CHANGE_TYPE, upsert
+from earshot.operators.upsert import CHANGE_TYPE, Precedence, is_inserted, is_updated, upsert
 from earshot.plans.answers import run_report
 from earshot.plans.journal import DerivedTable, Journal
-from earshot.plans.loads import Load, LoadLedger
-from earshot.plans.merge import merge_events
+from earshot.plans.loads import FilesByFeed, Load, LoadLedger
+from earshot.plans.merge import lasts_longer, merge_events
 from earshot.plans.refresh import list_delivery
 from earshot.plans.stages import stage
 from earshot.plans.upkeep import gold_marts
-from earshot.runtime import cached, concurrently
+from earshot.runtime import cached, concurrently, materialize
 from earshot.schemas import SILVER_EPISODES, SILVER_EVENTS, SILVER_REJECTED, SILVER_USERS, TableSpec
 from earshot.sources.feeds import EPISODES, EVENT_LOGS, FEEDS, USERS, Feed
 from earshot.sources.warehouse import Warehouse
 from earshot.transforms.dimensions import Dimensions, conform_episodes, conform_users
 from earshot.transforms.events import STANDARD, Cleaning, clean_events, quarantined_events
 
+_CHANGED_AT = "_changed_at"
+
 
 @dataclass(frozen=True)
 class StoredDimension:
@@ -37,15 +40,31 @@ class StoredDimension:
         """Replace the stored dimension with the conformed raw rows."""
         warehouse.table(self.spec).replace(self._with_ids(raw, strict))
 
-    def upsert(self, warehouse: Warehouse, export: DataFrame, strict: bool = False) -> DataFrame:
+    def upsert(
+        self, warehouse: Warehouse, export: DataFrame, loaded_at: datetime | None = None, strict: bool = False
+    ) -> DataFrame:
         """Apply the raw rows of an export: each id's row replaces the stored one whole, and nothing is deleted.
 
-        Returns the dimension afterwards, with ``change_type``: inserted, updated, unchanged or absent.
+        Returns the stored dimension afterwards, with ``change_type``: inserted, updated, unchanged or absent. The
+        table also keeps the time of the load that last changed each row, which a repeated upsert leaves alone.
         """
-        table = warehouse.table(self.spec).declare()
-        merged = upsert(table.read(), self._with_ids(export, strict), self.spec.columns[:1])
-        table.replace(merged.drop(CHANGE_TYPE))
-        return merged
+        table, key = warehouse.table(self.spec).declare(), self.spec.columns[0]
+        stored = table.read()
+        if _CHANGED_AT not in stored.columns:
+            stored = stored.withColumn(_CHANGED_AT, F.lit(None).cast("timestamp"))
+        merged = upsert(stored.drop(CHANGE_TYPE), self._with_ids(export, strict), [key])
+        now = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
+        changed_at = F.when(is_inserted() | is_updated(), now).otherwise(F.col(_CHANGED_AT))
+        table.replace(merged.withColumn(_CHANGED_AT, changed_at))
+        return table.read().drop(_CHANGED_AT)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        return warehouse.read(self.spec).select(self.spec.columns)
+
+    def changed_ids(self, warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
+        """The ids that the `upsert` of one load inserted or updated, stored so that Spark knows how few they are."""
+        changed = warehouse.read(self.spec).where(F.col(_CHANGED_AT) == loaded_at)
+        return materialize(changed.select(self.spec.columns[0]))
 
     def _with_ids(self, raw: DataFrame, strict: bool) -> DataFrame:
         return self.conform(raw, strict).where(F.col(self.spec.columns[0]).isNotNull())
@@ -63,7 +82,7 @@ def stored_dimensions(warehouse: Warehouse, strict: bool = False) -> Dimensions:
         table = warehouse.table(dimension.spec).declare()
         if table.read().isEmpty():
             dimension.build(warehouse, warehouse.table(dimension.feed.table).declare().read(), strict)
-        return table.read()
+        return dimension.read(warehouse)
 
     return Dimensions(*concurrently(warehouse.spark, [partial(current, dimension) for dimension in DIMENSIONS]))
 
@@ -71,7 +90,8 @@ def stored_dimensions(warehouse: Warehouse, strict: bool = False) -> Dimensions:
 def incremental_load(source_folder: str, warehouse: Warehouse, cleaning: Cleaning = STANDARD) -> DataFrame:
     """Bring the warehouse's three layers up to date with the new files of ``source_folder``; return the report.
 
-    Files that were loaded before are skipped. After a failure, run it again: nothing is lost or doubled.
+    A file that was loaded before is skipped, unless it has been delivered again with other contents. After a
+    failure, run it again: nothing is lost or doubled.
     """
     with stage("declare"):
         warehouse.declare()
@@ -86,36 +106,59 @@ def load_new_files(
     feeds: Sequence[Feed] = FEEDS,
     cleaning: Cleaning = STANDARD,
 ) -> None:
-    """Append the feeds' new files to bronze, merge them into silver, and update the ``derived`` tables."""
+    """Append the feeds' new and changed files to bronze, merge them into silver, and update ``derived`` tables."""
     with stage("prepare"):
         listed = list_delivery(warehouse.spark, source_folder, feeds)
-        journal = Journal(warehouse.table(SILVER_EVENTS), derived)
+        loader = Loader(warehouse, derived, cleaning)
+    loader.load(source_folder, listed)
+
+
+class Loader:
+    """Takes files through all three layers. ``replaces`` says when a further copy of an event takes its place."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        derived: Sequence[DerivedTable],
+        cleaning: Cleaning = STANDARD,
+        replaces: Precedence = lasts_longer,
+    ):
+        self._warehouse, self._cleaning, self._replaces = warehouse, cleaning, replaces
+        self._journal = Journal(warehouse.table(SILVER_EVENTS), derived)
         # The dimensions must start from the history alone, before an export joins it in bronze.
         stored_dimensions(warehouse, cleaning.strict)
-    for load in LoadLedger(warehouse).pending(listed):
-        _run_load(load, warehouse, journal, cleaning)
-
-
-def _run_load(load: Load, warehouse: Warehouse, journal: Journal, cleaning: Cleaning) -> None:
-    spark = warehouse.spark
-    exported = [dimension for dimension in DIMENSIONS if dimension.feed.name in load.files]
-
-    def append(spec: TableSpec, rows: DataFrame) -> None:
-        load.append(warehouse.table(spec).declare(), rows)
-
-    def take_export(dimension: StoredDimension) -> None:
-        export = dimension.feed.read(spark, load.files[dimension.feed.name], load.loaded_at)
-        append(dimension.feed.table, export)
-        dimension.upsert(warehouse, export, cleaning.strict)
-
-    with cached(EVENT_LOGS.read(spark, load.files.get(EVENT_LOGS.name, []), load.loaded_at)) as raw:
-        with stage("bronze and dimensions"):
-            landings = [partial(take_export, dimension) for dimension in exported]
-            concurrently(spark, [partial(append, EVENT_LOGS.table, raw), *landings])
-        with stage("silver and gold"):
-            dimensions = Dimensions(warehouse.read(SILVER_USERS), warehouse.read(SILVER_EPISODES))
-            updates = [
-                partial(append, SILVER_REJECTED, quarantined_events(raw, cleaning).hint("rebalance")),
-                partial(merge_events, journal, clean_events(raw, cleaning), dimensions, restate=bool(exported)),
-            ]
-            concurrently(spark, updates)
+        self.ledger = LoadLedger(warehouse)
+
+    def load(self, source_folder: str, listed: FilesByFeed) -> None:
+        """Finish any interrupted load, then load those of the ``listed`` files that are new or changed."""
+        for load in self.ledger.pending(source_folder, listed):
+            self._run(load)
+
+    def _run(self, load: Load) -> None:
+        warehouse, spark, cleaning = self._warehouse, self._warehouse.spark, self._cleaning
+        exported = [dimension for dimension in DIMENSIONS if dimension.feed.name in load.files]
+
+        def rows_of(feed: Feed) -> DataFrame:
+            return feed.read(spark, load.source_folder, load.files.get(feed.name, []), load.loaded_at)
+
+        def append(spec: TableSpec, rows: DataFrame) -> None:
+            load.append(warehouse.table(spec).declare(), rows)
+
+        def take_export(dimension: StoredDimension) -> DataFrame:
+            export = rows_of(dimension.feed)
+            append(dimension.feed.table, export)
+            dimension.upsert(warehouse, export, load.loaded_at, cleaning.strict)
+            return dimension.changed_ids(warehouse, load.loaded_at)
+
+        with cached(rows_of(EVENT_LOGS)) as raw:
+            with stage("bronze and dimensions"):
+                landings = [partial(take_export, dimension) for dimension in exported]
+                _, *changed_ids = concurrently(spark, [partial(append, EVENT_LOGS.table, raw), *landings])
+            with stage("silver and gold"):
+                dimensions = Dimensions(*(dimension.read(warehouse) for dimension in DIMENSIONS))
+                events = clean_events(raw, cleaning)
+                updates = [
+                    partial(append, SILVER_REJECTED, quarantined_events(raw, cleaning).hint("rebalance")),
+                    partial(merge_events, self._journal, events, dimensions, self._replaces, changed_ids),
+                ]
+                concurrently(spark, updates)

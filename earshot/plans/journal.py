@@ -151,6 +151,11 @@ class Journal:
             self._write(entry, kept, None)
         self._rebuild_stale()
 
+    def work_folders(self) -> list[str]:
+        """The folders of staged rows that stopped jobs have left behind, for any version of the table."""
+        root = self.table.folder.child("journal")
+        return [f"{version.path}/{name}" for version in map(root.child, root.children()) for name in version.children()]
+
     @contextmanager
     def _work_folder(self) -> Iterator[Folder]:
         """A folder for staged rows. It outlives the block only if that fails after saving an entry."""

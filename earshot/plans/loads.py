@@ -1,27 +1,36 @@
-"""Remembering which files have been loaded, so that each is loaded exactly once."""
+"""Remembering which files have been loaded, so that each version of a file is loaded exactly once."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.runtime import unique_token
+from earshot.operators.reshape import stack
+from earshot.runtime import materialize, unique_token
 from earshot.schemas import TableSpec
+from earshot.sources.landing import file_digests, file_stamps
 from earshot.sources.tables import Table
 from earshot.sources.warehouse import Warehouse
 
 LANDED_FILES = TableSpec(
     "bronze",
     "landed_files",
-    "Every delivered file that a load has taken on, and whether that load has finished",
-    {"feed": "string", "uri": "string", "_ingest_ts": "timestamp", "finished": "boolean"},
+    "The latest version of every delivered file that a load has taken on, and whether that load has finished",
+    {
+        "feed": "string",
+        "uri": "string",
+        "length": "bigint",
+        "modified": "timestamp",
+        "digest": "string",
+        "source_folder": "string",
+        "_ingest_ts": "timestamp",
+        "finished": "boolean",
+    },
 )
 
 _REFRESHING = "refreshing"
@@ -33,6 +42,7 @@ FilesByFeed = Mapping[str, Sequence[str]]
 class Load:
     """Files that are loaded together. All their rows carry ``loaded_at``, also when the load is resumed."""
 
+    source_folder: str
     files: FilesByFeed
     loaded_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     is_resumed: bool = False
@@ -46,52 +56,79 @@ class Load:
 
 
 class LoadLedger:
-    """The list of landed files. Only file names are collected, which Spark's own file listing holds anyway."""
+    """The list of landed files. Only file names are collected, which Spark's own file listing holds anyway.
+
+    A file whose size and time are as recorded is not opened. Any other is loaded unless its lines are as recorded.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table(LANDED_FILES).declare()
+        self._spark = warehouse.spark
+
+    def close(self) -> None:
+        """Let no load follow until `reopen`, because a full refresh is under way."""
+        self._table.set_revision(_REFRESHING)
+
+    def start_over(self, load: Load) -> None:
+        """Forget all files but those of the full refresh."""
+        self._table.replace(self._entries(load, self._stamps(load.files), finished=True), _REFRESHING)
 
-    @contextmanager
-    def starting_over(self, load: Load) -> Iterator[None]:
-        """Forget all files but those of a full refresh. Until the block has succeeded, no other load may follow."""
-        self._table.replace(self._entries(load.files, load.loaded_at, finished=True), _REFRESHING)
-        yield
+    def reopen(self) -> None:
         self._table.set_revision(unique_token())
 
-    def pending(self, listed: FilesByFeed) -> Iterator[Load]:
-        """First an interrupted load, if any, then one of the ``listed`` files that are new, if any.
+    def known(self, listed: FilesByFeed) -> FilesByFeed:
+        """Those of the files of which some version has been loaded."""
+        return _by_feed(self._stamps(listed).join(self._table.read(), "uri", "semi"))
+
+    def pending(self, source_folder: str, listed: FilesByFeed) -> Iterator[Load]:
+        """First an interrupted load, if any, then one of the ``listed`` files that are new or changed, if any.
 
         A load is recorded before it is handed out, and counts as finished when the loop over it continues.
         """
         if self._table.revision() == _REFRESHING:
             raise RuntimeError("A full refresh has not finished; run it again before loading more files")
-        micros = F.unix_micros("_ingest_ts").alias("micros")
-        unfinished = self._table.read().where(~F.col("finished")).select("feed", "uri", micros).collect()
-        if unfinished:
-            started = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=unfinished[0].micros)
-            yield Load(_by_feed(unfinished), started, is_resumed=True)
+        if interrupted := self._unfinished():
+            # Its files may have been delivered again since, and it will read them as they are now.
+            self._record(self._entries(interrupted, self._stamps(interrupted.files), finished=False))
+            yield replace(interrupted, is_resumed=True)
             self._finish()
 
-        now = datetime.now(timezone.utc)
-        fresh = self._entries(listed, now, finished=False).join(self._table.read(), ["feed", "uri"], "anti")
-        new_files = fresh.select("feed", "uri").collect()
-        if new_files:
-            self._table.replace(self._table.read().unionByName(fresh).hint("rebalance"))
-            yield Load(_by_feed(new_files), now)
-            self._finish()
+        stored = self._table.read()
+        touched = materialize(self._stamps(listed).join(stored, ["uri", "length", "modified"], "anti"))
+        if files := _by_feed(touched):
+            entries = self._entries(Load(source_folder, files), touched, finished=False)
+            same = stored.select("uri", "length", "digest", F.col("_ingest_ts").alias("earlier"))
+            state = {"_ingest_ts": F.coalesce("earlier", "_ingest_ts"), "finished": F.isnotnull("earlier")}
+            self._record(entries.join(same, ["uri", "length", "digest"], "left").withColumns(state).drop("earlier"))
+            if load := self._unfinished():
+                yield load
+                self._finish()
+
+    def _unfinished(self) -> Load | None:
+        entries = self._table.read().where(~F.col("finished"))
+        if (entry := entries.select("source_folder", F.unix_micros("_ingest_ts").alias("micros")).first()) is None:
+            return None
+        started = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=entry.micros)
+        return Load(entry.source_folder, _by_feed(entries), started)
+
+    def _record(self, entries: DataFrame) -> None:
+        self._table.replace(self._table.read().join(entries, "uri", "anti").unionByName(entries).hint("rebalance"))
 
     def _finish(self) -> None:
         self._table.replace(self._table.read().withColumn("finished", F.lit(True)))
 
-    def _entries(self, files: FilesByFeed, loaded_at: datetime, finished: bool) -> DataFrame:
-        pairs = [{"feed": feed, "uri": uri} for feed, uris in files.items() for uri in uris]
-        listed = pa.Table.from_pylist(pairs, pa.schema({"feed": pa.string(), "uri": pa.string()}))
-        state = {"_ingest_ts": F.lit(loaded_at), "finished": F.lit(finished)}
-        return self._table.spark.createDataFrame(listed).withColumns(state)
+    def _stamps(self, files: FilesByFeed) -> DataFrame:
+        return stack(file_stamps(self._spark, uris).withColumn("feed", F.lit(feed)) for feed, uris in files.items())
+
+    def _entries(self, load: Load, stamps: DataFrame, finished: bool) -> DataFrame:
+        digests = file_digests(self._spark, [uri for uris in load.files.values() for uri in uris])
+        state = {"source_folder": load.source_folder, "_ingest_ts": load.loaded_at, "finished": finished}
+        entries = stamps.join(digests, "uri", "left").withColumns({name: F.lit(value) for name, value in state.items()})
+        return entries.select(LANDED_FILES.columns)
 
 
-def _by_feed(entries: list[Row]) -> FilesByFeed:
+def _by_feed(entries: DataFrame) -> FilesByFeed:
     files = defaultdict(list)
-    for entry in sorted(entries):
-        files[entry.feed].append(entry.uri)
+    for feed, uri in sorted(entries.select("feed", "uri").collect()):
+        files[feed].append(uri)
     return dict(files)

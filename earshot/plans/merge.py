@@ -6,8 +6,12 @@ the incoming events fall on, and recognises a copy however late it comes. Repeat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from earshot.operators.joins import lookup
 from earshot.operators.upsert import PREVIOUS, Precedence, changes_among, is_updated, remember, winning_rows
 from earshot.plans.journal import Journal, dates_of
 from earshot.runtime import cached
@@ -32,28 +36,39 @@ def merge_events(
     incoming: DataFrame,
     dimensions: Dimensions,
     replaces: Precedence = lasts_longer,
-    restate: bool = False,
+    changed_ids: Sequence[DataFrame] = (),
 ) -> None:
     """Upsert clean events, enriching those that are new or replace a stored one. Nothing is deleted.
 
-    With ``restate``, the same write also gives every stored event the attributes that ``dimensions`` now have.
+    The same write restates the stored events of any ``changed_ids``, as `restate_events` does.
     """
     with cached(_stored_columns(incoming, journal)) as incoming:
         winners = winning_rows(journal.read(dates_of(incoming)), incoming, DATED_EVENT_KEY, replaces)
         changed = changes_among(_stored_columns(enrich(winners, dimensions), journal))
-        if restate:
-            others = _restated(journal, dimensions).join(changed.where(is_updated()), [*DATED_EVENT_KEY], "anti")
-            changed = changed.unionByName(others)
+        if (restated := _restated(journal, dimensions, changed_ids)) is not None:
+            changed = changed.unionByName(restated.join(changed.where(is_updated()), [*DATED_EVENT_KEY], "anti"))
         journal.apply(changed)
 
 
-def restate_events(journal: Journal, dimensions: Dimensions) -> None:
-    """Give every stored event the attributes that ``dimensions`` now have. Only dates with a change are rewritten."""
-    journal.apply(_restated(journal, dimensions))
-
+def restate_events(journal: Journal, dimensions: Dimensions, changed_ids: Sequence[DataFrame]) -> None:
+    """Give the stored events of some users or episodes the attributes that ``dimensions`` now have.
 
-def _restated(journal: Journal, dimensions: Dimensions) -> DataFrame:
-    return changes_among(_stored_columns(enrich(remember(journal.read(), DATED_EVENT_KEY), dimensions), journal))
+    Each of ``changed_ids`` is one column of distinct ids, named as in the events. Without any id nothing is read.
+    Otherwise only their events are joined to the dimensions, and only the dates with a change are rewritten.
+    """
+    if (restated := _restated(journal, dimensions, changed_ids)) is not None:
+        journal.apply(restated)
+
+
+def _restated(journal: Journal, dimensions: Dimensions, changed_ids: Sequence[DataFrame]) -> DataFrame | None:
+    marked = {f"_changed_{ids.columns[0]}": ids for ids in changed_ids if not ids.isEmpty()}
+    if not marked:
+        return None
+    events = journal.read()
+    for mark, ids in marked.items():
+        events = lookup(events, ids.withColumn(mark, F.lit(True)), *ids.columns)
+    affected = events.where(F.coalesce(*marked)).drop(*marked)
+    return changes_among(_stored_columns(enrich(remember(affected, DATED_EVENT_KEY), dimensions), journal))
 
 
 def _stored_columns(events: DataFrame, journal: Journal) -> DataFrame:

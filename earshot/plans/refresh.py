@@ -24,7 +24,7 @@ from earshot.schemas import (
     TableSpec,
 )
 from earshot.sources.feeds import FEEDS, Feed
-from earshot.sources.landing import as_raw_rows, list_files, read_csv, read_json_lines
+from earshot.sources.landing import Lineage, as_raw_rows, list_files, read_csv, read_json_lines
 from earshot.sources.tables import Table
 from earshot.sources.warehouse import Bronze, Warehouse
 from earshot.transforms.dimensions import conform
@@ -39,13 +39,16 @@ def full_refresh(source_folder: str, warehouse: Warehouse, cleaning: Cleaning =
     finish; no cleanup is needed.
     """
     with stage("prepare"):
-        load = Load(list_delivery(warehouse.spark, source_folder, FEEDS))
+        load = Load(source_folder, list_delivery(warehouse.spark, source_folder, FEEDS))
         warehouse.declare()
-    with LoadLedger(warehouse).starting_over(load):
-        with stage("bronze"):
-            _replace_bronze(load, warehouse, FEEDS)
-            warehouse.declare([SILVER_USERS, SILVER_EPISODES], replace=True)
-        refresh_from_bronze(warehouse, cleaning=cleaning)
+        ledger = LoadLedger(warehouse)
+        ledger.close()
+    with stage("bronze"):
+        steps = [partial(ledger.start_over, load), partial(_replace_bronze, load, warehouse, FEEDS)]
+        concurrently(warehouse.spark, steps)
+        warehouse.declare([SILVER_USERS, SILVER_EPISODES], replace=True)
+    refresh_from_bronze(warehouse, cleaning=cleaning)
+    ledger.reopen()
     return run_report(warehouse)
 
 
@@ -64,24 +67,27 @@ def list_delivery(spark: SparkSession, source_folder: str, feeds: Sequence[Feed]
 
 def land(source_folder: str, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
     """Replace the feeds' bronze tables. If an input is missing, this fails before any table is written."""
-    _replace_bronze(Load(list_delivery(warehouse.spark, source_folder, feeds)), warehouse, feeds)
+    _replace_bronze(Load(source_folder, list_delivery(warehouse.spark, source_folder, feeds)), warehouse, feeds)
 
 
 def _replace_bronze(load: Load, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
     def land_feed(feed: Feed) -> None:
-        warehouse.table(feed.table).replace(feed.read(warehouse.spark, load.files[feed.name], load.loaded_at))
+        rows = feed.read(warehouse.spark, load.source_folder, load.files[feed.name], load.loaded_at)
+        warehouse.table(feed.table).replace(rows)
 
     concurrently(warehouse.spark, [partial(land_feed, feed) for feed in feeds])
 
 
 def land_csv(path: str, warehouse: Warehouse, name: str) -> Table:
     """Store any headered CSV files as the all-text bronze table ``name``, replacing an earlier one."""
-    return _store_raw(read_csv(warehouse.spark, list_files(warehouse.spark, path)), warehouse, name)
+    files, lineage = list_files(warehouse.spark, path), Lineage.below(warehouse.spark, path)
+    return _store_raw(read_csv(warehouse.spark, files, lineage=lineage), warehouse, name)
 
 
 def land_json_lines(path: str, warehouse: Warehouse, name: str) -> Table:
     """Store any JSON Lines files as the bronze table ``name``, with a text column for each top-level key."""
-    return _store_raw(read_json_lines(warehouse.spark, list_files(warehouse.spark, path)), warehouse, name)
+    files, lineage = list_files(warehouse.spark, path), Lineage.below(warehouse.spark, path)
+    return _store_raw(read_json_lines(warehouse.spark, files, lineage=lineage), warehouse, name)
 
 
 def land_table(rows: DataFrame, warehouse: Warehouse, name: str) -> Table:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earshot.operators.reshape import stack
 from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS, as_inserted, is_inserted, is_updated
 from earshot.plans.journal import Change, DerivedTable
+from earshot.runtime import materialize
 from earshot.schemas import (
     DATED_EVENT_KEY,
     GOLD_COUNTRY_LTR,
@@ -71,18 +72,19 @@ class UserEngagementMart(DerivedTable):
         self._store(self._increments(as_inserted(events, DATED_EVENT_KEY)), revision)
 
     def update(self, change: Change) -> None:
-        increments = self._increments(change.changed)
+        # Stored, their size is known: if it allows a broadcast, the other users' rows are copied without a shuffle.
+        increments = materialize(self._increments(change.changed))
         # A mart that is merely declared lacks the three columns.
-        stored = stack([increments.limit(0), self.table.read()])
+        stored = stack([increments.limit(0), self.table.read()]).select(increments.columns)
+        touched, others = (stored.join(increments.select("user_id"), "user_id", how) for how in ("semi", "anti"))
 
         def summed(column: str) -> Column:
-            return (F.zeroifnull(f"old.{column}") + F.zeroifnull(f"new.{column}")).alias(column)
+            return (F.zeroifnull(f"old.{column}") + F.col(f"new.{column}")).alias(column)
 
-        episodes = F.coalesce(F.hll_union("old._episodes", "new._episodes"), "old._episodes", "new._episodes")
-        country = F.when(F.isnull("new._episodes"), F.col("old.country")).otherwise(F.col("new.country"))
-        both = stored.alias("old").join(increments.alias("new"), "user_id", "full")
-        totals = both.select("user_id", country.alias("country"), *map(summed, self._SUMS), episodes.alias("_episodes"))
-        self._store(totals, change.revision)
+        episodes = F.coalesce(F.hll_union("old._episodes", "new._episodes"), "new._episodes").alias("_episodes")
+        both = increments.alias("new").join(touched.alias("old"), "user_id", "left")
+        totals = both.select("user_id", "new.country", *map(summed, self._SUMS), episodes)
+        self._store(others.unionByName(totals), change.revision)
 
     @staticmethod
     def _increments(changed: DataFrame) -> DataFrame:

@@ -105,17 +105,20 @@ def layer_reconciliation(
     rows = F.count("*")
     by_time = utc_date("event_ts").alias("event_date")
     listens = F.count_if(is_listen())
-    copies = typed_events(raw, cleaning).groupBy(*EVENT_KEY, "event_date").count()
+    # One pass over bronze gives both of its figures: a date's invalid rows form one group without a key.
+    event = F.when(meets_all(cleaning.rules), F.struct(*EVENT_KEY)).alias("event")
+    copies = with_event_time(raw, cleaning).groupBy(by_time, event).count()
+    repeats = F.sum(F.when(F.isnotnull("event"), F.col("count") - 1)).alias("duplicate_rows")
     counts = stack(
         [
-            with_event_time(raw, cleaning).groupBy(by_time).agg(rows.alias("bronze_rows")),
+            copies.groupBy("event_date").agg(F.sum("count").alias("bronze_rows"), repeats),
             quarantine.groupBy(by_time).agg(rows.alias("rejected_rows")),
-            copies.groupBy("event_date").agg(F.sum(F.col("count") - 1).alias("duplicate_rows")),
             silver.groupBy("event_date").agg(rows.alias("silver_rows"), listens.alias("silver_listens")),
             daily.groupBy("event_date").agg(F.expr("sum(play_count + complete_count) AS gold_listens")),
         ]
     ).fillna(0)
-    return counts.groupBy("event_date").agg(*[F.sum(figure).alias(figure) for figure in counts.columns[1:]])
+    figures = ("bronze_rows", "rejected_rows", "duplicate_rows", "silver_rows", "silver_listens", "gold_listens")
+    return counts.groupBy("event_date").agg(*[F.sum(figure).alias(figure) for figure in figures])
 
 
 def duplicate_event_audit(raw: DataFrame, cleaning: Cleaning = STANDARD) -> DataFrame:

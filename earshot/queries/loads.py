@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS
-from earshot.plans import incremental, refresh
+from earshot.plans import erasure, incremental, refresh
 from earshot.plans.incremental import DIMENSIONS, EPISODE_DIMENSION, USER_DIMENSION, StoredDimension
 from earshot.plans.journal import DerivedTable, Journal
 from earshot.plans.merge import merge_events, restate_events
@@ -26,6 +27,7 @@ from earshot.queries.silver import (
     TYPED_EVENTS_SQL,
     USERS_SQL,
     WIDE_EVENTS_SQL,
+    WITH_EVENTS_SQL,
     wide_events_sql,
 )
 from earshot.runtime import concurrently
@@ -57,7 +59,18 @@ def _before_delivery(
     return warehouse, concurrently(snapshot.spark, steps)[0]
 
 
-def _run_report_sql(user_rows: str, episode_rows: str) -> str:
+CONTROL_TOTALS_OF_EVENTS_SQL = f"""
+SELECT table_name, row_count, coalesce(total, 0)::BIGINT AS control_total FROM (
+    SELECT 'silver_events' AS table_name, count(*) AS row_count, sum(duration) AS total FROM events
+    UNION ALL SELECT 'silver_events_rejected', count(*), count(event_ts) FROM ({QUARANTINE_SQL})
+    UNION ALL SELECT 'gold_episode_daily', count(*), sum(play_count + complete_count)
+              FROM ({gold.EPISODE_DAILY_OF_EVENTS_SQL})
+    UNION ALL SELECT 'gold_user_engagement', count(*), sum(listen_events) FROM ({gold.ENGAGEMENT_OF_EVENTS_SQL})
+    UNION ALL SELECT 'gold_country_ltr', count(*), sum(completions) FROM ({gold.COUNTRY_RATES_OF_EVENTS_SQL}))
+"""
+
+
+def run_report_sql(user_rows: str, episode_rows: str) -> str:
     tables = {
         "bronze_users": user_rows,
         "bronze_episodes": episode_rows,
@@ -88,7 +101,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 FULL_REFRESH_REPORT_SQL = f"""
 WITH raw_events AS ({DELIVERED_EVENTS_SQL}), raw_users AS ({LANDED_USERS_SQL}), raw_episodes AS ({LANDED_EPISODES_SQL}),
 events AS ({WIDE_EVENTS_SQL})
-{_run_report_sql("FROM raw_users", "FROM raw_episodes")}
+{run_report_sql("FROM raw_users", "FROM raw_episodes")}
 """
 
 
@@ -167,7 +180,7 @@ _ALL_EPISODE_ROWS_SQL = f"FROM raw_episodes UNION ALL BY NAME {LANDED_EPISODES_S
 
 INCREMENTAL_LOAD_REPORT_SQL = f"""
 WITH raw_events AS ({ALL_EVENTS_SQL}), events AS ({CURRENT_WIDE_EVENTS_SQL})
-{_run_report_sql(_ALL_USER_ROWS_SQL, _ALL_EPISODE_ROWS_SQL)}
+{run_report_sql(_ALL_USER_ROWS_SQL, _ALL_EPISODE_ROWS_SQL)}
 """
 
 
@@ -225,16 +238,18 @@ MERGED_COUNTRY_LISTEN_THROUGH_SQL = WITH_MERGED_EVENTS_SQL + gold.COUNTRY_RATES_
 def silver_reenrich(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the delivered exports and restate the stored events; return those that changed, and on which side."""
     warehouse, source = _before_delivery(Snapshot(spark, folder), [USERS, EPISODES])
+    loaded_at = datetime.now(timezone.utc)
 
-    def upserted(dimension: StoredDimension) -> DataFrame:
-        dimension.upsert(warehouse, dimension.feed.read_all(spark, source))
-        return warehouse.read(dimension.spec)
+    def take_export(dimension: StoredDimension) -> DataFrame:
+        dimension.upsert(warehouse, dimension.feed.read_all(spark, source), loaded_at)
+        return dimension.changed_ids(warehouse, loaded_at)
 
     def differs(attributes: Sequence[str]) -> Column:
         return F.struct(*attributes) != F.struct(*[f"{PREVIOUS}.{attribute}" for attribute in attributes])
 
-    current = Dimensions(*concurrently(spark, [partial(upserted, dimension) for dimension in DIMENSIONS]))
-    restate_events(Journal(warehouse.table(SILVER_EVENTS), [LastChange(warehouse)]), current)
+    changed_ids = concurrently(spark, [partial(take_export, dimension) for dimension in DIMENSIONS])
+    current = Dimensions(*(dimension.read(warehouse) for dimension in DIMENSIONS))
+    restate_events(Journal(warehouse.table(SILVER_EVENTS), [LastChange(warehouse)]), current, changed_ids)
     sides = {"user_changed": differs(USER_ATTRIBUTES), "episode_changed": differs(EPISODE_ATTRIBUTES)}
     return warehouse.read(LastChange.spec).withColumns(sides).drop(*LINEAGE, CHANGE_TYPE, PREVIOUS)
 
@@ -265,3 +280,33 @@ SELECT user_id, episode_id, event_type, event_ts, max(rescued.duration) AS durat
        count(stored.event_date) = 0 AS is_new
 FROM rescued LEFT JOIN stored USING (user_id, episode_id, event_type, event_ts) GROUP BY ALL
 """
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse from the history, erase the users whom the delivered export lacks, and return the figures."""
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
+    steps = [
+        partial(snapshot.deliver, [USERS]),
+        partial(snapshot.restore, warehouse),
+        partial(refresh.refresh_from_bronze, warehouse, snapshot.bronze()),
+    ]
+    export = USERS.read_all(spark, concurrently(spark, steps)[0])
+    return erasure.erase_users(warehouse, erasure.users_missing_from(export, warehouse))
+
+
+_TABLE_FIGURES_SQL = f"""{WITH_EVENTS_SQL} {CONTROL_TOTALS_OF_EVENTS_SQL}
+UNION ALL SELECT 'bronze_users', count(*), NULL FROM raw_users
+UNION ALL SELECT 'bronze_episodes', count(*), NULL FROM raw_episodes
+UNION ALL SELECT 'bronze_events', count(*), NULL FROM raw_events
+"""
+
+ERASURE_FIGURES_SQL = f"""
+WITH erased AS (FROM ({UPSERTED_USERS_SQL}) WHERE change_type = 'absent'),
+remaining AS (
+    WITH raw_users AS (FROM main.raw_users ANTI JOIN erased USING (user_id)),
+         raw_events AS (FROM main.raw_events ANTI JOIN erased USING (user_id))
+    FROM ({_TABLE_FIGURES_SQL}))
+SELECT table_name, whole.row_count AS rows_before, remaining.row_count AS rows_after,
+       whole.control_total AS total_before, remaining.control_total AS total_after
+FROM ({_TABLE_FIGURES_SQL}) whole JOIN remaining USING (table_name)
+"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.plans.refresh import build_quarantine
 from earshot.quality import events as event_reports
 from earshot.quality import profile
 from earshot.queries.bronze import LOG_OBJECTS_SQL
 from earshot.queries.gold import EPISODE_DAILY_OF_EVENTS_SQL
-from earshot.queries.inputs import episodes_of, events_of
+from earshot.queries.inputs import episodes_of, events_of, store_events
 from earshot.queries.silver import (
     IS_VALID_SQL,
     QUARANTINE_SQL,
@@ -20,8 +23,11 @@ from earshot.queries.silver import (
     integer_sql,
     time_sql,
 )
+from earshot.runtime import concurrently
+from earshot.schemas import GOLD_EPISODE_DAILY, SILVER_REJECTED
 from earshot.sources.feeds import EVENT_FIELDS, EVENT_LOGS
 from earshot.sources.snapshot import Snapshot
+from earshot.sources.warehouse import Warehouse
 from earshot.transforms.events import quarantined_events
 from earshot.transforms.marts import episode_daily
 
@@ -92,10 +98,12 @@ FROM calendar LEFT JOIN loaded ON day = load_date GROUP BY load_date
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per event date, proof that each bronze row is quarantined, a repeat or in silver, and that gold agrees."""
-    raw, silver = Snapshot(spark, folder).raw_events, events_of(spark, folder)
-    daily = episode_daily(silver, episodes_of(spark, folder))
-    return event_reports.layer_reconciliation(raw, quarantined_events(raw), silver, daily)
+    """Store the layers; per date, show that each bronze row is quarantined, a repeat or in silver, and gold agrees."""
+    raw, warehouse = Snapshot(spark, folder).raw_events, Warehouse.scratch(spark)
+    builds = [partial(store_events, warehouse, folder, ["duration"]), partial(build_quarantine, warehouse, raw)]
+    silver, daily = concurrently(spark, builds)[0].read(), warehouse.table(GOLD_EPISODE_DAILY)
+    daily.replace(episode_daily(silver, episodes_of(spark, folder)))
+    return event_reports.layer_reconciliation(raw, warehouse.read(SILVER_REJECTED), silver, daily.read())
 
 
 LAYER_RECONCILIATION_SQL = f"""{WITH_EVENTS_SQL},

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import lookup
+from earshot.operators.ranking import with_position
+from earshot.operators.reshape import stack
+from earshot.plans.answers import control_totals, run_report
 from earshot.plans.journal import DerivedTable
+from earshot.plans.refresh import full_refresh
 from earshot.plans.upkeep import CountryListenThroughMart, EpisodeDailyMart, UserEngagementMart
 from earshot.queries.bronze import LANDED_EVENT_COLUMNS
 from earshot.queries.gold import HEAVY_LISTENING_DAYS_SQL
 from earshot.queries.inputs import dimensions_of, dimensions_with, episodes_of
+from earshot.queries.loads import CONTROL_TOTALS_OF_EVENTS_SQL, FULL_REFRESH_REPORT_SQL
 from earshot.queries.silver import IS_VALID_SQL, TIMED_EVENTS_SQL, WITH_EVENTS_SQL
-from earshot.runtime import scratch_folder
+from earshot.runtime import materialize, scratch_folder
 from earshot.schemas import BRONZE_EVENTS, SILVER_EVENTS
 from earshot.sources.archive import unpack
-from earshot.sources.feeds import EVENT_LOGS
+from earshot.sources.feeds import EPISODES, EVENT_LOGS, USERS
 from earshot.sources.snapshot import Snapshot
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming import ingest, marts
@@ -30,6 +36,27 @@ def _streamed(spark: SparkSession, folder: str, derived: type[DerivedTable]) ->
     return warehouse.read(derived.spec).select(derived.spec.columns)
 
 
+def stream_full_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a warehouse from the exports and the first event logs, and stream the others into it as they appear.
+
+    Returns the run's report, and the control totals as its section ``totals``.
+    """
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
+    source, lines = snapshot.deliver([USERS, EPISODES]), snapshot.archive(EVENT_LOGS)
+    files = with_position(lines.select("file_name").distinct(), [F.col("file_name")])
+    waves = materialize(files.select("file_name", F.expr(f"3 * (position - 1) DIV {files.count() or 1} AS wave")))
+    for wave, job in enumerate([full_refresh, ingest.follow_source, ingest.follow_source]):
+        unpack(lookup(lines, waves, "file_name").where(F.col("wave") == wave), f"{source}/{EVENT_LOGS.name}")
+        job(source, warehouse)
+    totals = control_totals(warehouse).selectExpr("'totals' AS section", "table_name AS item", "control_total amount")
+    return stack([run_report(warehouse), totals])
+
+
+STREAMED_REPORT_SQL = f"""{FULL_REFRESH_REPORT_SQL}
+UNION ALL SELECT 'totals', table_name, control_total, NULL, NULL FROM ({CONTROL_TOTALS_OF_EVENTS_SQL})
+"""
+
+
 def stream_land_events(spark: SparkSession, folder: str) -> DataFrame:
     """Land the delivered event logs as they appear in a folder, each exactly once; return the bronze table."""
     warehouse, inbox = Warehouse.scratch(spark), scratch_folder(spark, "inbox")

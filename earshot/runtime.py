@@ -26,6 +26,11 @@ def unique_token() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run beside the application, so that they can reach its local folders."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet, inside the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -34,7 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="earshot-"))
         shared = context.getCheckpointDir()

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.schemas import BRONZE_EPISODES, BRONZE_EVENTS, BRONZE_USERS, LINEAGE, TableSpec
-from earshot.sources.landing import list_files, read_csv, read_json_lines
+from earshot.sources.landing import Lineage, list_files, read_csv, read_json_lines
 
 # The keys of an event log line, and the bronze column that each lands in.
 EVENT_FIELDS = {
@@ -33,17 +33,24 @@ class Feed:
     table: TableSpec
     json_fields: Mapping[str, str] | None = None
 
+    def glob(self, source_folder: str) -> str:
+        return f"{source_folder.rstrip('/')}/{self.name}*"
+
     def files(self, spark: SparkSession, source_folder: str) -> list[str]:
         """The feed's files. It is an error if the source folder has no entry for the feed at all."""
-        return list_files(spark, f"{source_folder.rstrip('/')}/{self.name}*")
+        return list_files(spark, self.glob(source_folder))
 
-    def read(self, spark: SparkSession, files: Sequence[str], loaded_at: datetime | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, source_folder: str, files: Sequence[str], loaded_at: datetime | None = None
+    ) -> DataFrame:
+        """The rows of some of the feed's files, with their paths below the feed's own folder, or else the source."""
+        lineage = Lineage.below(spark, source_folder, self.name, loaded_at)
         if self.json_fields is not None:
-            return read_json_lines(spark, files, self.json_fields, loaded_at)
-        return read_csv(spark, files, [column for column in self.table.columns if column not in LINEAGE], loaded_at)
+            return read_json_lines(spark, files, self.json_fields, lineage)
+        return read_csv(spark, files, [column for column in self.table.columns if column not in LINEAGE], lineage)
 
     def read_all(self, spark: SparkSession, source_folder: str) -> DataFrame:
-        return self.read(spark, self.files(spark, source_folder))
+        return self.read(spark, source_folder, self.files(spark, source_folder))
 
 
 USERS = Feed("users", BRONZE_USERS)

@@ -26,12 +26,21 @@ class Folder:
         path = self._to_path(self.path)
         return self.path if path.isAbsolute() else self._files.makeQualified(path).toString()
 
+    def path_from_root(self) -> str:
+        """The absolute path without scheme and host."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().getPath()
+
     def child(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(f"{self.path}/{name}"))
 
+    def children(self) -> list[str]:
+        """The sorted names of the subfolders."""
+        found = self._files.globStatus(self._to_path(f"{literal_glob(self.path)}/*"))
+        return sorted(status.getPath().getName() for status in found or [] if status.isDirectory())
+
     def children_with(self, file_name: str) -> list[str]:
         """The sorted names of the subfolders that hold a file of this name."""
         found = self._files.globStatus(self._to_path(f"{literal_glob(self.path)}/*/{file_name}"))

@@ -1,14 +1,17 @@
 """Reading delivered files as unedited, all-text rows with lineage.
 
-``_source_file`` is the name of the file that a row came in. A file too large for one writer may be delivered as
-a folder of parts named ``file_name=<name>``, as Spark and Hive write it; its rows carry that name.
+``_source_file`` is the path of the file that a row came in, relative to the folder of its delivery. A file too large
+for one writer may be delivered as a folder of parts named ``file_name=<name>``, as Spark and Hive write it; its
+rows carry that name.
 """
 
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -20,15 +23,39 @@ from earshot.functions.casts import as_text
 from earshot.functions.json_text import last_index_of, member_texts, object_members, written_members
 from earshot.operators.reshape import stack, with_costly_column
 from earshot.schemas import LINEAGE
-from earshot.sources.folders import literal_glob
+from earshot.sources.folders import Folder, literal_glob
 from earshot.sources.tables import quote_name
 
 CORRUPT_RECORD = "_corrupt_record"
 OTHER_FIELDS = "_other_fields"
-MAX_DISCOVERED_FIELDS = 1_000
 
 _OWN_COLUMNS = (*LINEAGE, CORRUPT_RECORD, OTHER_FIELDS, "_uri", "_tail")
 _PARTS_FOLDER = "/file_name="
+_ALL_FOLDERS = ".*/(?=file_name=)|.*/"
+
+
+@dataclass(frozen=True)
+class Lineage:
+    """How landed rows are stamped: with what is left of their file's URI after the pattern ``base``, and a time.
+
+    Without ``loaded_at`` the load time is the start of the query, or of the micro-batch.
+    """
+
+    base: str = _ALL_FOLDERS
+    loaded_at: datetime | None = None
+
+    @classmethod
+    def below(cls, spark: SparkSession, path: str, subfolder: str = "", loaded_at: datetime | None = None) -> Lineage:
+        """Paths relative to a folder, or to its ``subfolder`` for the files in there. A lone file keeps its name.
+
+        Of a glob, the folders ahead of the first wildcard count.
+        """
+        fixed = re.sub(r"[^/]*[*?\[{].*", "", Folder(spark, path).path_from_root())
+        depth = len([name for name in fixed.split("/") if name])
+        return cls(f"[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{depth}}}/(?:{re.escape(subfolder)}/)?|{_ALL_FOLDERS}", loaded_at)
+
+
+BY_NAME = Lineage()
 
 
 def has_content(line: Column) -> Column:
@@ -41,26 +68,36 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())
 
 
-def with_lineage(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Stamp rows fresh from a file scan with their file's name, or '' if they have none, and one load time.
+def file_stamps(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """``uri``, ``length`` and time ``modified`` of each file that is not empty. Only the listing is read."""
+    listing = spark.read.format("binaryFile").load(_literal_paths(files))
+    return listing.select(F.input_file_name().alias("uri"), "length", F.col("modificationTime").alias("modified"))
 
-    Without ``loaded_at`` the load time is the start of the query, or of the micro-batch.
-    """
+
+def file_digests(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """A ``digest`` of the lines of each ``uri``. It is a sum, so that tasks can share a file, and ignores order."""
+    lines = _read_lines(spark, files).withColumn("uri", F.input_file_name())
+    return lines.groupBy("uri").agg(F.sum(F.xxhash64("value").cast("decimal(28)")).cast("string").alias("digest"))
+
+
+def with_lineage(rows: DataFrame, lineage: Lineage = BY_NAME) -> DataFrame:
+    """Stamp rows fresh from a file scan with their file's path, or '' if they have none, and one load time."""
 
     def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
-    uri, tail, name = F.col("_uri"), F.col("_tail"), F.col("_source_file")
-    is_part = F.octet_length(tail) < F.octet_length(uri)
-    escaped = F.when(is_part, F.substring_index(tail, "/", 1)).otherwise(F.substring_index(uri, "/", -1))
+    path, tail = F.col("_uri"), F.col("_tail")
+    is_part = F.octet_length(tail) < F.octet_length(path)
     # The name of a folder of parts is escaped twice: as a partition value, and again in the URI.
-    plain = F.when(~name.contains("%"), name).when(is_part, decoded(decoded(name))).otherwise(decoded(name))
-    load_time = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
+    name = decoded(F.substring_index(F.substring_index(tail, "/part=", 1), "/part-", 1))
+    of_parts = [F.substring_index(path, _PARTS_FOLDER, 1), name]
+    source_file = F.substr(F.when(is_part, F.concat_ws("/", *of_parts)).otherwise(path), F.lit(2))
+    load_time = F.current_timestamp() if lineage.loaded_at is None else F.lit(lineage.loaded_at)
     return (
-        rows.withColumn("_uri", F.input_file_name())
-        .withColumn("_tail", F.substring_index(uri, _PARTS_FOLDER, -1))
-        .withColumn("_source_file", escaped)
-        .withColumns({"_source_file": plain, "_ingest_ts": load_time})
+        rows.withColumn("_uri", F.regexp_replace(F.input_file_name(), f"^(?:{lineage.base})", "/"))
+        .withColumn("_uri", decoded(path))
+        .withColumn("_tail", F.substring_index(path, _PARTS_FOLDER, -1))
+        .withColumns({"_source_file": source_file, "_ingest_ts": load_time})
         .drop("_uri", "_tail")
     )
 
@@ -69,47 +106,45 @@ def as_raw_rows(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame
     """Turn every column of any table into text and add lineage. Null stays null."""
     named = rows.toDF(*_distinct_names(rows.columns))
     texts = [as_text(F.col(quote_name(field.name)), field.dataType).alias(field.name) for field in named.schema]
-    return with_lineage(named.select(texts), loaded_at)
+    return with_lineage(named.select(texts), Lineage(loaded_at=loaded_at))
 
 
 def read_csv(
-    spark: SparkSession, files: Sequence[str], expected: Sequence[str] = (), loaded_at: datetime | None = None
+    spark: SparkSession, files: Sequence[str], expected: Sequence[str] = (), lineage: Lineage = BY_NAME
 ) -> DataFrame:
     """One row per data line of headered CSV files, with the ``expected`` columns and all others that a header names.
 
     Spark applies a single header to all files of a scan, so files are grouped by their header line and each
     layout gets its own scan. Blank lines are skipped, empty and missing fields are null, surplus ones dropped.
     """
-    loaded_at = loaded_at or datetime.now(timezone.utc)
+    lineage = replace(lineage, loaded_at=lineage.loaded_at or datetime.now(timezone.utc))
     nothing = spark.range(0).select([F.lit(None).cast("string").alias(column) for column in expected])
-    scans = [with_lineage(nothing, loaded_at)]
-    for header, same_layout in _files_by_header(spark, files).items():
+    scans = [with_lineage(nothing, lineage)]
+    for (header, is_first_line), same_layout in _files_by_header(spark, files).items():
         names = _distinct_names(next(csv.reader([header.rstrip("\r")], escapechar="\\")), reserved=expected)
         rows = spark.read.csv(
             _literal_paths(same_layout),
             T.StructType([T.StructField(name, T.StringType()) for name in names]),
-            header=True,
+            header=is_first_line,
             lineSep=None if header.endswith("\r") else "\n",
         )
-        scans.append(with_lineage(rows, loaded_at))
+        rows = with_lineage(rows, lineage)
+        scans.append(rows if is_first_line else _without_header(rows, names, header.rstrip("\r")))
     return stack(scans)
 
 
 def read_json_lines(
-    spark: SparkSession,
-    files: Sequence[str],
-    fields: Mapping[str, str] | None = None,
-    loaded_at: datetime | None = None,
+    spark: SparkSession, files: Sequence[str], fields: Mapping[str, str] | None = None, lineage: Lineage = BY_NAME
 ) -> DataFrame:
     """One row per line of JSON Lines files, as `parse_json_lines` gives it.
 
     Without ``fields``, an extra pass finds the top-level keys and each gets a column.
     """
-    lines = spark.read.text(_literal_paths(files), lineSep="\n")
-    return parse_json_lines(lines, _discover_fields(lines) if fields is None else fields, loaded_at)
+    lines = _read_lines(spark, files)
+    return parse_json_lines(lines, _discover_fields(lines) if fields is None else fields, lineage)
 
 
-def parse_json_lines(lines: DataFrame, fields: Mapping[str, str], loaded_at: datetime | None = None) -> DataFrame:
+def parse_json_lines(lines: DataFrame, fields: Mapping[str, str], lineage: Lineage = BY_NAME) -> DataFrame:
     """Parse a batch or stream of text lines, skipping blank ones. ``fields`` maps top-level keys to column names.
 
     Values keep their text, and of a repeated key the last counts. All other members stay together in
@@ -117,7 +152,7 @@ def parse_json_lines(lines: DataFrame, fields: Mapping[str, str], loaded_at: dat
     Spark's JSON file reader would instead spread an array over several rows and drop a line's tail silently.
     """
     line, members, keys = F.col("value"), F.col("_members"), F.col("_keys")
-    stamped = with_lineage(lines.where(has_content(line)), loaded_at)
+    stamped = with_lineage(lines.where(has_content(line)), lineage)
     parsed = with_costly_column(stamped, "_members", object_members(line)).withColumns(
         {"_keys": F.map_keys(members), "_texts": member_texts(line, members)}
     )
@@ -132,6 +167,10 @@ def parse_json_lines(lines: DataFrame, fields: Mapping[str, str], loaded_at: dat
     )
 
 
+def _read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    return spark.read.text(_literal_paths(files), lineSep="\n")
+
+
 def _literal_paths(uris: Iterable[str]) -> list[str]:
     """Spark lists files as URIs but takes paths as globs."""
     return [literal_glob(unquote(uri)) for uri in uris]
@@ -153,24 +192,29 @@ def _distinct_names(names: Iterable[str], reserved: Sequence[str] = ()) -> list[
     return distinct
 
 
-def _files_by_header(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
-    """Group files by their first line with content. One row per file is collected."""
+def _files_by_header(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str, bool], list[str]]:
+    """Group files by their first line with content and whether it opens the file. One row per file is collected."""
     if not files:
         return {}
-    opening_lines = (
-        spark.read.text(_literal_paths(files), lineSep="\n")
-        .where((F.col("_metadata.file_block_start") == 0) & has_content(F.col("value")))
-        .select(F.input_file_name().alias("uri"), "value", F.monotonically_increasing_id().alias("position"))
-    )
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = _read_lines(spark, files).select(F.input_file_name().alias("uri"), "value", place)
+    first = F.min(F.when(has_content(F.col("value")), F.struct("place", "value")))
+    headers = lines.groupBy("uri").agg(first["value"], first["place"] == F.min("place")).toDF("uri", "header", "opens")
     layouts = defaultdict(list)
-    for uri, header in sorted(opening_lines.groupBy("uri").agg(F.min_by("value", "position")).collect()):
-        layouts[header].append(uri)
+    for uri, header, is_first_line in sorted(headers.dropna().collect()):
+        layouts[header, is_first_line].append(uri)
     return layouts
 
 
+def _without_header(rows: DataFrame, names: Sequence[str], header: str) -> DataFrame:
+    """Drop one row per file that reads as the header. Spark itself looks for a header in the first split only."""
+    columns = list(map(quote_name, names))
+    is_alike = F.struct(*columns) == F.from_csv(F.lit(header), ", ".join(f"{column} string" for column in columns))
+    alike = rows.withColumn("_uri", F.input_file_name()).where(is_alike)
+    return rows.where(~is_alike).union(alike.exceptAll(alike.distinct()).drop("_uri"))
+
+
 def _discover_fields(lines: DataFrame) -> dict[str, str]:
     found = lines.select(F.explode(F.map_keys(object_members(F.col("value"))))).distinct()
-    keys = sorted(row[0] for row in found.take(MAX_DISCOVERED_FIELDS + 1))
-    if len(keys) > MAX_DISCOVERED_FIELDS:
-        raise ValueError(f"The files have over {MAX_DISCOVERED_FIELDS} different keys; name the fields to extract")
+    keys = sorted(row[0] for row in found.collect())
     return dict(zip(keys, _distinct_names(keys)))

@@ -1,4 +1,4 @@
-"""Catalog tables over plain columnar files, with a full replacement that readers never see half done."""
+"""Catalog tables over plain columnar files, with a full replacement that never mixes old and new rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -23,6 +24,7 @@ _UNCOMMITTED = "_temporary"
 _STREAM_LOG = "_spark_metadata"
 _REVISION = "_revision"
 _LOCATION = "earshot.location"
+_SHAPE = "earshot.shape"
 _EMPTY_REVISION = "empty"
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
@@ -45,6 +47,18 @@ def _ddl(rows: DataFrame, columns: Iterable[str]) -> str:
     return ", ".join(f"{quote_name(column)} {types[column]}" for column in columns)
 
 
+def stored_spec(spark: SparkSession, layer: str, folder: Folder, file_format: str) -> TableSpec | None:
+    """What the files of a table's latest version say about it, or None if it has no files."""
+    if not (versions := folder.children_with(_COMPLETE)):
+        return None
+    latest = folder.child(versions[-1])
+    if not spark.read.load(literal_glob(latest.path), file_format, "unread int").inputFiles():
+        return None
+    partition_by = next((name.partition("=")[0] for name in latest.children() if "=" in name), None)
+    types = dict(spark.read.load(literal_glob(latest.path), file_format).dtypes)
+    return TableSpec(layer, folder.path.rpartition("/")[2], "", types, partition_by)
+
+
 class Table:
     """One table of the warehouse. It supports one writer at a time.
 
@@ -52,6 +66,9 @@ class Table:
     complete. A session that lacks the entry restores it from the folders, so no metastore is required. A table
     or view of the same name that another tool maintains can be read, but is never written or dropped.
 
+    The entry of a table without partitions moves in one step while its columns stay the same. Spark's catalog has
+    no such step for the others: their name is missing between two renames, and a reader may have to try again.
+
     A writer that replaces the table again and again, as a stream does, removes its own outdated folders. Those
     of earlier runs are left to the owner's retention policy; `versions` lists them.
 
@@ -72,6 +89,11 @@ class Table:
         """The folders of all complete versions, oldest first. Only the last is in use."""
         return [f"{self.folder.path}/{name}" for name in self.folder.children_with(_COMPLETE)]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of all versions but the one in use, including any that a killed writer left unfinished."""
+        numbered = (f"{self.folder.path}/{name}" for name in self.folder.children() if name[0].isdigit())
+        return sorted(set(numbered) - {self.location()})
+
     def location(self) -> str | None:
         """The folder in use, with the catalog entry brought in line; None if this library has not made the table."""
         versions = self.versions()
@@ -165,6 +187,11 @@ class Table:
         for day in set(dates).intersection(self.partitions()):
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.spec.partition_by} = '{day}') {no_rows}")
 
+    def remove_own_outdated_versions(self) -> None:
+        """Remove at once the folders that this writer made and has replaced, even if a query still reads one."""
+        while len(self._written) > 1:
+            self._written.pop(0).remove()
+
     def recover(self) -> None:
         """Make the table safe to write again after a writer was killed.
 
@@ -188,10 +215,6 @@ class Table:
         location = self.location()
         return location is not None and Folder(self.spark, location).has(_STREAM_LOG)
 
-    def read_stream(self) -> DataFrame:
-        """The rows of a table that `stream_writer` feeds, as a stream of its own."""
-        return self.spark.readStream.load(self.own_location(), self.file_format, self.read().schema)
-
     def align(self, rows: DataFrame) -> DataFrame:
         """Give the table every column of ``rows``, and return ``rows`` with exactly the table's columns."""
         self.own_location()
@@ -272,18 +295,46 @@ class Table:
         return _ddl(stored, stored.columns)
 
     def _register(self, location: str, columns: str) -> None:
-        """Point the table's name at a folder. The entry is prepared aside, so it never lacks its partitions."""
+        """Point the table's name at a folder, with a new attempt number for the writes to it."""
         self._refuse_foreign()
-        prepared = f"{self.name}_{unique_token()}"
-        partitioning = f"PARTITIONED BY ({self.spec.partition_by})" if self.spec.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {prepared} ({columns}) USING {self.file_format} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic', '{_COMMIT_ATTEMPT}' '{secrets.randbits(31)}') {partitioning} "
-            f"COMMENT {quote_text(self.spec.comment)} LOCATION {quote_text(location)} "
-            f"TBLPROPERTIES ('{_LOCATION}' = {quote_text(location)})"
-        )
-        if self.spec.partition_by:
-            self.spark.catalog.recoverPartitions(prepared)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"ALTER TABLE {prepared} RENAME TO {self.name}")
+        attempt, marker = f"'{_COMMIT_ATTEMPT}' = '{secrets.randbits(31)}'", f"'{_LOCATION}' = {quote_text(location)}"
+        if self._can_move_in_place(columns):
+            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({attempt})")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote_text(location)}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({marker})")
+        else:
+            # The entry is prepared aside, so it never lacks its partitions.
+            prepared = f"{self.name}_{unique_token()}"
+            partitioning = f"PARTITIONED BY ({self.spec.partition_by})" if self.spec.partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {prepared} ({columns}) USING {self.file_format} "
+                f"OPTIONS (partitionOverwriteMode 'dynamic', {attempt}) {partitioning} "
+                f"COMMENT {quote_text(self.spec.comment)} LOCATION {quote_text(location)} "
+                f"TBLPROPERTIES ({marker}, '{_SHAPE}' = '{self._shape(columns)}')"
+            )
+            if self.spec.partition_by:
+                self.spark.catalog.recoverPartitions(prepared)
+            self._take_name(prepared)
         self._registered = location
+
+    def _shape(self, columns: str) -> str:
+        """A checksum of what a catalog entry says besides its folder."""
+        return sha256(repr([columns, self.spec.partition_by, self.spec.comment, self.file_format]).encode()).hexdigest()
+
+    def _can_move_in_place(self, columns: str) -> bool:
+        return self.spec.partition_by is None and self._properties().get(_SHAPE) == self._shape(columns)
+
+    def _take_name(self, prepared: str) -> None:
+        """Give a prepared entry the table's name. If that fails, the former entry gets it back."""
+        retired = f"{prepared}_retired" if self.spark.catalog.tableExists(self.name) else None
+        if retired:
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {retired}")
+        try:
+            self.spark.sql(f"ALTER TABLE {prepared} RENAME TO {self.name}")
+        except Exception:
+            if retired:
+                self.spark.sql(f"ALTER TABLE {retired} RENAME TO {self.name}")
+            self.spark.sql(f"DROP TABLE {prepared}")
+            raise
+        if retired:
+            self.spark.sql(f"DROP TABLE {retired}")

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.reshape import stack
-from earshot.runtime import concurrently, scratch_folder, unique_token
+from earshot.runtime import concurrently, is_single_machine, scratch_folder, unique_token
 from earshot.schemas import BRONZE_EPISODES, BRONZE_EVENTS, BRONZE_USERS, CORE_TABLES, TableSpec
 from earshot.sources.folders import Folder
-from earshot.sources.tables import Table, quote_name, quote_text
+from earshot.sources.tables import Table, quote_name, quote_text, stored_spec
 
 
 class Layers(NamedTuple):
@@ -41,8 +41,11 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str | None = None, layers: Layers | None = None, file_format: str = "parquet"
     ):
+        default_root = spark.conf.get("spark.sql.warehouse.dir")
+        if root is None and default_root.startswith("file:") and not is_single_machine(spark):
+            raise ValueError(f"{default_root} may be local to one machine; name a folder that every executor can reach")
         self.spark = spark
-        self.root = Folder(spark, root or spark.conf.get("spark.sql.warehouse.dir")).absolute_path()
+        self.root = Folder(spark, root or default_root).absolute_path()
         self.layers = layers or Layers()
         self.file_format = file_format
         self._databases: set[str] = set()
@@ -69,6 +72,17 @@ class Warehouse:
                 self._tables[database, spec.name] = table
             return table
 
+    def stored_tables(self) -> Iterator[Table]:
+        """Every table in the three layers' folders, including those that only other jobs declare."""
+        for layer, database in self.layers._asdict().items():
+            folder = Folder(self.spark, f"{self.root}/{database}")
+            for name in folder.children():
+                table = self._tables.get((database, name))
+                if table is None and (spec := stored_spec(self.spark, layer, folder.child(name), self.file_format)):
+                    table = self.table(spec)
+                if table is not None and table.spec.layer == layer and table.location() is not None:
+                    yield table
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 

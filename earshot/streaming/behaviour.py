@@ -31,6 +31,7 @@ class HeavyListeningAlerts(DerivedTable):
         "gold_heavy_listening_alerts",
         "One alert for each day on which a user listened to three or more episodes",
         {"user_id": "string", "event_date": "date"},
+        partition_by="event_date",
     )
     event_types = LISTEN_TYPES
 
@@ -38,7 +39,7 @@ class HeavyListeningAlerts(DerivedTable):
         self._raise_missing(events, self.table.read(), revision)
 
     def update(self, change: Change) -> None:
-        raised = self.table.read().where(is_among("event_date", change.dates))
+        raised = self.table.read(change.dates)
         user_days = listening_days(change.changed)
         affected = lookup(change.events_on(change.dates), user_days, *user_days.columns, how="semi")
         self._raise_missing(affected, raised, change.revision)

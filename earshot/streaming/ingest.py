@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from earshot.plans.incremental import DIMENSIONS, stored_dimensions
+from earshot.plans.incremental import Loader
 from earshot.plans.journal import DerivedTable, Journal
-from earshot.plans.merge import merge_events, ranks_first, restate_events
-from earshot.plans.refresh import land
+from earshot.plans.merge import merge_events, ranks_first
+from earshot.plans.refresh import list_delivery
+from earshot.plans.stages import stage
 from earshot.plans.upkeep import gold_marts
 from earshot.schemas import BRONZE_EVENTS, SILVER_EVENTS, SILVER_REJECTED
-from earshot.sources.feeds import EPISODES, EVENT_FIELDS, EVENT_LOGS, USERS
-from earshot.sources.landing import parse_json_lines
+from earshot.sources.feeds import EVENT_FIELDS, EVENT_LOGS, FEEDS
+from earshot.sources.landing import Lineage, parse_json_lines
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.job import finish, start, start_per_batch
 from earshot.transforms.dimensions import Dimensions
@@ -22,46 +24,51 @@ from earshot.transforms.events import STANDARD, Cleaning, quarantined_events, ty
 
 # By default Spark skips a file that is a week older than the newest one that it has seen.
 _ANY_AGE = "36500d"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def follow_source(
-    source_folder: str, warehouse: Warehouse, cleaning: Cleaning = STANDARD, every: str | None = None
+    source_folder: str,
+    warehouse: Warehouse,
+    cleaning: Cleaning = STANDARD,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Keep all three layers current from the files that appear in the subfolder ``event_logs``.
+    """Keep all eight tables current from the event logs that appear in a source folder.
 
-    The exports of users and episodes are read once, at the start, and the stored events are restated by them.
-    This blocks until the jobs have caught up or, with an interval in ``every``, until one of them fails.
+    The stream is one of files, and each batch of them is a load. It shares the list of landed files with the batch
+    jobs, so it continues where a refresh or a load ended, or starts on empty storage. Exports of users and episodes,
+    and logs that were delivered again under a known name, are taken at each start. This blocks until the job has
+    caught up or, with an interval in ``every``, until it fails.
     """
-    land(source_folder, warehouse, [USERS, EPISODES])
-    for dimension in DIMENSIONS:
-        dimension.build(warehouse, warehouse.read(dimension.feed.table), cleaning.strict)
-    dimensions, marts = stored_dimensions(warehouse, cleaning.strict), gold_marts(warehouse)
-    restate_events(Journal(warehouse.table(SILVER_EVENTS), marts), dimensions)
-
-    jobs = [land_event_logs(f"{source_folder.rstrip('/')}/{EVENT_LOGS.name}", warehouse, every)]
-    try:
-        if every is None:
-            finish(*jobs)
-        raw = warehouse.table(BRONZE_EVENTS).read_stream()
-        jobs.append(keep_quarantine(raw, warehouse, cleaning, every))
-        jobs.append(keep_silver_events(raw, warehouse, dimensions, marts, cleaning, every))
-        finish(*jobs)
-    finally:
-        for job in jobs:
-            job.stop()
+    with stage("prepare"):
+        listed = dict(list_delivery(warehouse.spark, source_folder, FEEDS))
+        warehouse.declare()
+        loader = Loader(warehouse, gold_marts(warehouse), cleaning, ranks_first)
+    known_logs = loader.ledger.known({EVENT_LOGS.name: listed.pop(EVENT_LOGS.name)})
+    loader.load(source_folder, {**listed, **known_logs})
+
+    def load(batch: DataFrame) -> None:
+        loader.load(source_folder, {EVENT_LOGS.name: [uri for (uri,) in batch.collect()]})
+
+    files = _new_files(warehouse, files_per_batch).load(EVENT_LOGS.glob(source_folder), "binaryFile", _FILE_COLUMNS)
+    finish(start_per_batch(files.select(F.input_file_name()), load, warehouse, EVENT_LOGS.name, every))
 
 
 def land_event_logs(
     folder: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append each JSON Lines file that appears in ``folder`` to ``bronze_events``, exactly once."""
-    reader = warehouse.spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True, lineSep="\n")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    landed = parse_json_lines(reader.text(folder), EVENT_FIELDS)
+    lines = _new_files(warehouse, files_per_batch).text(folder, lineSep="\n")
+    landed = parse_json_lines(lines, EVENT_FIELDS, Lineage.below(warehouse.spark, folder))
     return start(warehouse.table(BRONZE_EVENTS).stream_writer(landed), warehouse, BRONZE_EVENTS.name, every)
 
 
+def _new_files(warehouse: Warehouse, files_per_batch: int | None) -> DataStreamReader:
+    reader = warehouse.spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def keep_quarantine(
     raw: DataFrame, warehouse: Warehouse, cleaning: Cleaning = STANDARD, every: str | None = None
 ) -> StreamingQuery:

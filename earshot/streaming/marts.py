@@ -5,25 +5,34 @@ To keep the wide table and several marts in one job, pass them as ``derived`` to
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.operators.reshape import stack
-from earshot.plans.journal import AppendOnlyJournal, DerivedTable
-from earshot.plans.merge import merge_events
+from earshot.functions.times import is_among, with_neighbours
+from earshot.operators.ranking import top_k
+from earshot.operators.upsert import winning_rows
+from earshot.plans.journal import AppendOnlyJournal, DerivedTable, dates_of
+from earshot.plans.merge import lasts_longer, merge_events
 from earshot.quality.events import quality_by_load_date
-from earshot.schemas import TableSpec, narrow_events
+from earshot.schemas import DATED_EVENT_KEY, TableSpec, narrow_events
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.job import start, start_per_batch
 from earshot.transforms.dimensions import Dimensions, enrich
 from earshot.transforms.events import STANDARD, Cleaning, typed_events, without_repeats
-from earshot.transforms.reports import top_episodes_of_events, trailing_days
+from earshot.transforms.reports import chart_order, chart_totals
 
-CHART_WINDOW = replace(
-    narrow_events("silver_chart_window", "The events inside the window of the live chart"), partition_by=None
+CHART_WINDOW = narrow_events("silver_chart_window", "The events inside the window of the live chart")
+
+CHART_DAYS = TableSpec(
+    "gold",
+    "gold_chart_days",
+    "Completions and plays for each episode and day inside the window of the live chart",
+    {"episode_id": "string", "event_date": "date", "total_completions": "bigint", "total_plays": "bigint"},
+    partition_by="event_date",
 )
 
 LIVE_CHART = TableSpec(
@@ -91,23 +100,34 @@ def keep_top_episodes(
 ) -> StreamingQuery:
     """Replace the stored chart after each batch of a stream of raw events.
 
-    The job remembers only the events inside the window. A batch appends its unseen ones, unless it moves the
-    window: then the table is written anew without the dates that have left, which can never count again.
+    The job remembers the events inside the window and their counts per episode, both by date. A batch appends its
+    unseen events and counts only their dates again; the chart is ranked from the counts. Dates that leave the
+    window can never count again and are emptied. Every step is safe to repeat.
     """
-    window, chart = warehouse.table(CHART_WINDOW).declare(), warehouse.table(LIVE_CHART).declare()
+    window, counts, chart = (warehouse.table(spec).declare() for spec in (CHART_WINDOW, CHART_DAYS, LIVE_CHART))
 
-    def update(batch: DataFrame) -> None:
-        held = window.read()
-        dates = stack([held.selectExpr("event_date AS held_date", "event_date"), batch.select("event_date")])
-        latest_held, latest = dates.agg(F.max("held_date"), F.max("event_date")).first()
-        if latest == latest_held:
-            arrived = trailing_days(batch, lookback_days, latest).distinct()
-            window.append(arrived.join(held.join(arrived, held.columns, "semi"), held.columns, "anti"))
-        else:
-            window.replace(trailing_days(held.unionByName(batch), lookback_days, latest).distinct())
-        leaders = enrich(top_episodes_of_events(window.read(), k), Dimensions(episodes=episodes))
-        chart.replace(leaders.select(LIVE_CHART.columns))
+    def dates_up_to_latest(dates: Iterable[date | None]) -> set[date]:
+        return with_neighbours(sorted(filter(None, dates))[-1:], before=lookback_days, after=0)
 
+    def update(batch: DataFrame) -> None:
+        held, offered = dates_up_to_latest([window.latest_date()]), dates_of(batch)
+        current = dates_up_to_latest([*held, *offered])
+        for table in (counts, window):
+            if held and held.isdisjoint(current):
+                table.clear()
+            elif expired := held - current:
+                table.empty_partitions(expired)
+
+        touched = current.intersection(offered)
+        arrived = batch.where(is_among("event_date", touched)).distinct()
+        window.append(winning_rows(window.read(touched), arrived, DATED_EVENT_KEY, lasts_longer))
+        counts.overwrite_partitions(window.read(touched).groupBy("episode_id", "event_date").agg(*chart_totals()))
+        sums = [F.sum(figure).alias(figure) for figure in ("total_completions", "total_plays")]
+        leaders = top_k(counts.read(current).groupBy("episode_id").agg(*sums), k, chart_order())
+        chart.replace(enrich(leaders, Dimensions(episodes=episodes)).select(LIVE_CHART.columns))
+
+    # An earlier run may have been killed between storing a new date and telling the catalog.
+    window.recover()
     events = typed_events(raw, cleaning).select(CHART_WINDOW.columns)
     return start_per_batch(events, update, warehouse, LIVE_CHART.name, every)
 

@@ -47,11 +47,6 @@ def top_episodes(daily: DataFrame, k: int = 10, lookback_days: int = 7, latest:
     return top_k(totals, k, chart_order())
 
 
-def top_episodes_of_events(events: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most completed episode ids over all given events."""
-    return top_k(events.groupBy("episode_id").agg(*chart_totals()), k, chart_order())
-
-
 def country_ranking(country_mart: DataFrame) -> DataFrame:
     """All countries of the listen-through mart, ranked by their rate as a percentage with two decimals."""
     percentages = country_mart.where(F.col("completions") > 0).select(

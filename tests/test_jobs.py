@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from earshot import Cleaning, StageFailed, Warehouse, full_refresh, incremental_load
 from earshot.cli import main
-from earshot.plans.incremental import stored_dimensions
+from earshot.plans.analyses import store_analysis
+from earshot.plans.erasure import erase_users, leftover_folders, users_missing_from
+from earshot.plans.incremental import load_new_files, stored_dimensions
 from earshot.plans.journal import Journal
 from earshot.plans.merge import merge_events
 from earshot.plans.repair import backfill_dates, compact_dates, reprocess_quarantine
@@ -19,7 +22,7 @@ from earshot.sources.tables import Table
 from earshot.transforms.dimensions import Dimensions
 from earshot.transforms.reports import totals_by_date
 from tests.delivery import FIRST, SECOND, contents, files_on, log, reopened
-from tests.support import assert_rows, at, events, raw_events, rows_of, write_files
+from tests.support import assert_rows, at, events, raw_events, raw_users, rows_of, write_files
 
 FIRST_REPORT = [
     ("rows", "bronze_users", 2, None, None),
@@ -97,6 +100,7 @@ def lose_a_date(table):
     "stop",
     [
         ("append", "bronze_events"),
+        ("replace", "silver_users"),
         ("overwrite_partitions", "silver_events", lose_a_date),
         ("append", "silver_events"),
         ("replace", "gold_country_ltr"),
@@ -105,6 +109,7 @@ def lose_a_date(table):
 )
 def test_a_stopped_load_resumes_without_loss_or_doubling(warehouse, tmp_path, after_both, monkeypatch, stop):
     full_refresh(write_files(tmp_path, FIRST), warehouse)
+    stored_dimensions(warehouse)
     fail_once(monkeypatch, *stop)
     with pytest.raises(StageFailed):
         incremental_load(write_files(tmp_path, SECOND), warehouse)
@@ -113,6 +118,54 @@ def test_a_stopped_load_resumes_without_loss_or_doubling(warehouse, tmp_path, af
     assert contents(warehouse) == after_both
 
 
+def test_a_file_that_is_delivered_again_is_loaded_once_per_version(warehouse, tmp_path):
+    full_refresh(write_files(tmp_path, FIRST), warehouse)
+    # The export keeps its length, and the episodes are written again unchanged.
+    again = FIRST | {"users.csv": FIRST["users.csv"].replace("UK", "IE")}
+    again["event_logs/1.json"] = log(("play", "u1", "e2", "09T10:00:00", 7))
+    for _ in range(2):
+        incremental_load(write_files(tmp_path, again), warehouse)
+        assert [rows.count() for rows in warehouse.bronze()] == [10, 4, 2]
+        own_events = warehouse.read(SILVER_EVENTS).where("user_id = 'u1'")
+        assert_rows(own_events.select("duration", "country"), [(10, "IE"), (50, "IE"), (7, "IE")])
+
+
+def test_an_export_that_changes_nobody_reads_no_stored_date(warehouse, tmp_path, monkeypatch):
+    full_refresh(write_files(tmp_path, FIRST), warehouse)
+    dates_read, read = [], Journal.read
+    monkeypatch.setattr(Journal, "read", lambda journal, dates=None: dates_read.append(dates) or read(journal, dates))
+    load_new_files(write_files(tmp_path, {"users_2.csv": FIRST["users.csv"]}), warehouse, [])
+    assert dates_read == [[]] and warehouse.bronze().users.count() == 4
+
+
+def test_a_stopped_erasure_is_finished_and_leaves_no_copy(spark, warehouse, tmp_path, monkeypatch):
+    def without_u1(text):
+        return "".join(line for line in text.splitlines(keepends=True) if "u1" not in line)
+
+    def erase():
+        return erase_users(warehouse, users_missing_from(raw_users(spark, ("u2", None, None)), warehouse))
+
+    expected = Warehouse.scratch(spark)
+    full_refresh(write_files(tmp_path / "rest", {name: without_u1(text) for name, text in FIRST.items()}), expected)
+    full_refresh(write_files(tmp_path / "all", FIRST), warehouse)
+    store_analysis(Warehouse(spark, warehouse.root, warehouse.layers), "listening_streaks")
+    fail_once(monkeypatch, "replace", "bronze_events")
+    with pytest.raises(StageFailed):
+        erase()
+    assert ("gold_episode_daily", 4, 2, 4, 2) in rows_of(erase())
+    assert contents(warehouse) == contents(expected)
+
+    # Only the report's first version, which another run made, is left for the owner to delete.
+    (leftover,) = leftover_folders(warehouse)
+    files = Path(warehouse.root).rglob("*.parquet")
+    holding = {str(path.parent) for path in files if "u1" in pq.ParquetFile(path).read().to_pydict().get("user_id", [])}
+    assert holding == {leftover} and "report_listening_streaks" in leftover
+
+    revisions = [table.revision() for table in warehouse.stored_tables()]
+    erase_users(warehouse, raw_users(spark, ("u1", None, None), (None, None, None)))
+    assert [table.revision() for table in warehouse.stored_tables()] == revisions
+
+
 def test_reprocessing_inserts_only_new_events_and_keeps_the_rest_in_quarantine(warehouse, tmp_path):
     full_refresh(write_files(tmp_path, FIRST), warehouse)
     dimensions, marts = stored_dimensions(warehouse), gold_marts(warehouse)
@@ -225,3 +278,4 @@ def test_the_command_line_runs_jobs_on_named_layers(warehouse, tmp_path, output_
     assert Path(warehouse.root, warehouse.layers.gold, GOLD_EPISODE_DAILY.name).is_dir()
     assert ["1.json", "9", "2", "1", "2", "2", "4"] in [row[:7] for row in output_of("analyse", "quality_by_file")]
     assert output_of("land", "csv", str(tmp_path / "users.csv"), "members") == [["members", "2"]]
+    assert ["silver_events", "4", "1", "160", "100"] in output_of("erase", str(tmp_path / "users.csv"))

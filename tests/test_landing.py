@@ -13,7 +13,7 @@ from earshot.quality.profile import json_field_census
 from earshot.sources.archive import unpack
 from earshot.sources.feeds import EVENT_LOGS, USERS
 from earshot.sources.landing import as_raw_rows, list_files, read_csv, read_json_lines
-from tests.support import assert_rows, at, frame, rows_of, write_files
+from tests.support import assert_rows, at, frame, rows_of, settings, write_files
 
 
 def test_csv_fields_bind_by_each_files_own_header(spark, tmp_path):
@@ -48,6 +48,27 @@ def test_csv_text_is_kept_as_it_is(spark, tmp_path):
     assert_rows(read_csv(spark, list_files(spark, folder)).select("id", "name"), lines.values())
 
 
+@pytest.mark.parametrize("split_bytes", ["700", "1024", "128m"])
+def test_a_csv_gives_the_same_rows_at_any_split_size(spark, tmp_path, split_bytes):
+    rows = "".join(f"{number},n\n" for number in range(300))
+    files = {"a.csv": " \n" * 1500 + "id,name\n1,Ann\nid,name\n2,Bob\n", "b.csv": f"id,name\n{rows}id,name\n"}
+    expected = [("1", "Ann"), ("2", "Bob"), *[("id", "name")] * 2, *((str(number), "n") for number in range(300))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_rows(read_csv(spark, list_files(spark, write_files(tmp_path, files))).select("id", "name"), expected)
+
+
+def test_lineage_is_the_path_below_the_feeds_folder(spark, tmp_path):
+    paths = {
+        "users.csv": "users.csv",
+        "users/d1/part-0.csv": "d1/part-0.csv",
+        "users/d 2/users/é%20.csv": "d 2/users/é%20.csv",
+        "users/d3/file_name=a%3Db.csv/part=0/part-1.txt": "d3/a=b.csv",
+        "users_old/part-0.csv": "users_old/part-0.csv",
+    }
+    source = write_files(tmp_path / "users" / "my source", dict.fromkeys(paths, "user_id\nu1\n"))
+    assert_rows(USERS.read_all(spark, source).select("_source_file"), [(path,) for path in paths.values()])
+
+
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": 'id,name\n1,"open\n2,Bob\n'})
     rows = rows_of(read_csv(spark, list_files(spark, folder)).select("id", "name"))
@@ -82,6 +103,22 @@ def test_json_values_keep_their_text(spark, tmp_path):
     assert_rows(rows.select("value", "_corrupt_record"), [(value, None) for value in values.values()])
 
 
+@pytest.mark.parametrize("depth", [1, 65, 500])
+def test_deep_nesting_alters_no_member(spark, tmp_path, depth):
+    nested = "[ " * depth + '"],\\"{", 1.0' + "]" * depth
+    line = f'{{"deep": {nested}, "v": 1.50, "w" : {{"a": 1}}, "name": "é😀" }}'
+    rows = read_json_lines(spark, list_files(spark, write_files(tmp_path, {"a.json": line})), {"v": "v", "w": "w"})
+    assert_rows(rows.select("v", "w", "_other_fields"), [("1.50", '{"a": 1}', f'{{"deep": {nested},"name": "é😀"}}')])
+    census = json_field_census(frame(spark, "file_name string, line_text string", [("a", line)]), [])
+    types = {"deep": "array", "v": "number", "w": "object", "name": "string"}
+    assert_rows(census.select("field_name", "json_type"), types.items())
+
+
+def test_any_number_of_keys_is_discovered(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.json": json.dumps({f"k{number}": number for number in range(1001)})})
+    assert_rows(read_json_lines(spark, list_files(spark, folder)).select("k0", "k1000"), [("0", "1000")])
+
+
 def test_a_line_that_is_not_one_object_is_kept_whole(spark, tmp_path):
     broken = ['{"v": 1', '{"v": 1} tail', '{"v": 1}{"v": 2}', '{"v": 1},{"v": 2}', "{'v': 1}"]
     broken += ['[{"v": 1}]', "null", "7"]

@@ -8,13 +8,18 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.analytics.podcasts import podcast_loyalty
+from earshot.analytics.countries import country_listen_through_as_of, user_country_history
+from earshot.analytics.podcasts import podcast_loyalty, release_decay_curve
+from earshot.operators.upsert import as_inserted
 from earshot.plans import answers
-from earshot.queries import gold
-from earshot.schemas import CLEAN_EVENTS, GOLD_EPISODE_DAILY
-from earshot.transforms.dimensions import conform
+from earshot.plans.journal import Change
+from earshot.plans.upkeep import UserEngagementMart
+from earshot.queries import gold, quality
+from earshot.schemas import CLEAN_EVENTS, DATED_EVENT_KEY, GOLD_EPISODE_DAILY
+from earshot.streaming.behaviour import HeavyListeningAlerts
+from earshot.transforms.dimensions import Dimensions, conform
 from earshot.transforms.events import clean_events, wide_events
-from tests.support import frame, settings
+from tests.support import events, frame, raw_users, settings
 
 # Spark's size limits, shrunk so that some thousand rows behave as billions would.
 AS_IF_LARGE = {
@@ -74,6 +79,47 @@ def test_a_hot_key_is_also_split_ahead_of_an_aggregate(spark, skewed, dimensions
     assert plan.count("SortMergeJoin(skew=true)") == 1
 
 
+def test_the_release_curve_splits_a_hot_episode(spark, skewed, dimensions, final_plan):
+    episodes = dimensions.episodes.withColumn("release_date", F.lit("1969-12-01").cast("date"))
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(release_decay_curve(wide_events(skewed, Dimensions(episodes=episodes))))
+    assert plan.count("SortMergeJoin(skew=true)") == 1
+
+
+@pytest.fixture
+def busy_day(skewed):
+    """Made-up completions, of which one user has a third on one date."""
+    user = F.when(F.col("duration") % 3 == 2, "u0").otherwise(F.concat(F.lit("u"), "duration"))
+    return clean_events(skewed.withColumns({"event_type": F.lit("complete"), "user_id": user}))
+
+
+def test_the_country_at_the_time_splits_a_hot_user(spark, busy_day, final_plan):
+    history = user_country_history(raw_users(spark, *[(f"u{number}", None, "DE") for number in range(100)]))
+    with settings(spark, AS_IF_LARGE):
+        rates = country_listen_through_as_of(busy_day.withColumn("episode_duration_seconds", F.lit(60)), history)
+        assert final_plan(rates).count("SortMergeJoin(skew=true)") == 1
+
+
+def test_the_alerts_split_a_hot_user(spark, warehouse, busy_day, final_plan, monkeypatch):
+    alerts, plans = HeavyListeningAlerts(warehouse), []
+    monkeypatch.setattr(alerts.table.declare(), "append", lambda rows, _: plans.append(final_plan(rows)))
+    with settings(spark, AS_IF_LARGE):
+        alerts.update(Change("next", [date(1970, 1, 1)], busy_day, lambda _: busy_day))
+    assert plans[0].count("SortMergeJoin(skew=true)") == 1
+
+
+def test_one_event_does_not_shuffle_the_engagement_mart(spark, warehouse, skewed, final_plan, monkeypatch):
+    mart, plans = UserEngagementMart(warehouse), []
+    mart.rebuild(clean_events(skewed).withColumn("country", F.lit("DE")), "first")
+    monkeypatch.setattr(mart.table, "replace", lambda rows, _: plans.append(final_plan(rows)))
+    event = events(spark, ("play", "u1", "e1", "2025-03-01T10:00:00", "5")).withColumn("country", F.lit("DE"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        mart.update(Change("next", [], as_inserted(event, DATED_EVENT_KEY), lambda _: event))
+    untouched_rows = plans[0].partition("FileScan")[0]
+    assert "LeftAnti" in untouched_rows and "Exchange" not in untouched_rows
+    assert re.search("BroadcastHashJoin .* LeftSemi", plans[0])
+
+
 def test_a_hot_date_is_written_by_several_tasks(spark, warehouse, skewed):
     table = warehouse.table(CLEAN_EVENTS)
     with settings(spark, AS_IF_LARGE):
@@ -97,3 +143,9 @@ def test_the_chart_reads_its_eight_dates_and_sorts_nothing_in_full(spark, wareho
     plan = final_plan(answers.top_episodes(warehouse))
     assert re.search(r"PartitionFilters: \[.*event_date#\d+ >= 2025-03-13", plan)
     assert "TakeOrderedAndProject(limit=10" in plan
+
+
+def test_the_reconciliation_scans_each_stored_layer_once(spark, sample, final_plan):
+    plan = final_plan(quality.layer_reconciliation(spark, sample))
+    tables = re.findall(r"FileScan parquet (?:\S*\.)?(\w*)\[", plan)
+    assert sorted(tables) == ["", "gold_episode_daily", "silver_events", "silver_events_rejected"]

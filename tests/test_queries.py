@@ -80,6 +80,8 @@ JOBS = {
     loads.country_ltr_merge: loads.MERGED_COUNTRY_LISTEN_THROUGH_SQL,
     loads.silver_reenrich: loads.RESTATED_EVENTS_SQL,
     loads.quarantine_reprocess: loads.RESCUED_EVENTS_SQL,
+    loads.erase_users: loads.ERASURE_FIGURES_SQL,
+    streams.stream_full_pipeline: streams.STREAMED_REPORT_SQL,
     streams.stream_land_events: bronze.LANDED_EVENTS_SQL,
     streams.stream_silver_events: silver.WIDE_EVENTS_SQL,
     streams.stream_episode_daily: gold.EPISODE_DAILY_SQL,

@@ -16,9 +16,9 @@ from earshot.schemas import BRONZE_EVENTS, SILVER_EVENTS
 from earshot.streaming.behaviour import HeavyListeningAlerts, ListeningSessions, PlayCompleteMatches
 from earshot.streaming.ingest import follow_source, keep_silver_events, land_event_logs
 from earshot.streaming.job import finish
-from earshot.streaming.marts import LIVE_CHART, keep_derived_table, keep_top_episodes
+from earshot.streaming.marts import CHART_DAYS, CHART_WINDOW, LIVE_CHART, keep_derived_table, keep_top_episodes
 from earshot.transforms.dimensions import conform, conform_episodes
-from tests.delivery import FIRST, LATER_LOGS, contents, reopened
+from tests.delivery import FIRST, LATER_LOGS, contents, files_on, reopened
 from tests.support import assert_rows, at, events, raw_episodes, raw_events, raw_users, write_files
 
 
@@ -37,8 +37,9 @@ def event(kind, time, episode="e", duration=None, *lineage):
     return (kind, "u", episode, f"2025-03-{time}", duration, *lineage)
 
 
-def test_following_a_source_across_a_restart_equals_a_full_refresh(spark, warehouse, tmp_path):
-    follow_source(write_files(tmp_path, FIRST), warehouse)
+@pytest.mark.parametrize("first_job", [follow_source, full_refresh])
+def test_following_a_source_across_a_restart_equals_a_full_refresh(spark, warehouse, tmp_path, first_job):
+    first_job(write_files(tmp_path, FIRST), warehouse)
     warehouse = reopened(warehouse)
     follow_source(write_files(tmp_path, LATER_LOGS | {"users_2.csv": "user_id,country\nu3,FR\n"}), warehouse)
     refreshed = Warehouse.scratch(spark)
@@ -145,3 +146,13 @@ def test_the_live_chart_forgets_dates_that_leave_its_window(spark, warehouse, ar
     raw = arrive(*[event("complete", time, "late") for time in ("02T23:59:59", "03T00:00:00", "04T00:00:00")] * 2)
     finish(keep_top_episodes(raw, warehouse, episodes))
     assert_rows(warehouse.read(LIVE_CHART), [("late", None, 2, 0, 1), ("new", None, 0, 0, 2)])
+
+
+def test_one_event_moves_the_live_chart_without_rewriting_another_date(spark, warehouse, arrive):
+    episodes, tables = conform_episodes(raw_episodes(spark)), list(map(warehouse.table, (CHART_WINDOW, CHART_DAYS)))
+    finish(keep_top_episodes(arrive(*[event("complete", f"0{day}T10:00:00") for day in "128"]), warehouse, episodes))
+    before = [files_on(table, f"2025-03-0{day}") for table in tables for day in "28"]
+    finish(keep_top_episodes(arrive(event("play", "09T10:00:00")), warehouse, episodes))
+    assert all(before) and [files_on(table, f"2025-03-0{day}") for table in tables for day in "28"] == before
+    assert_rows(warehouse.read(LIVE_CHART), [("e", None, 2, 1, 1)])
+    assert [table.read().count() for table in tables] == [3, 3]

@@ -6,6 +6,7 @@ import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from earshot import Warehouse
 from earshot.queries.bronze import declared_tables
 from earshot.runtime import scratch_folder, spread_small_writes
-from earshot.schemas import CORE_TABLES, TableSpec
+from earshot.schemas import TableSpec
 from tests.support import assert_rows, frame
 
 SPEC = TableSpec("gold", "numbers", "It's a comment", {"event_date": "date", "n": "int"}, partition_by="event_date")
@@ -28,10 +29,24 @@ def numbers(spark, *rows):
 
 
 def test_the_catalog_reports_the_declared_tables(spark, sample):
+    lineage, raw_event = "_source_file _ingest_ts:timestamp", "event_type user_id episode_id timestamp_text duration"
+    tables = {
+        "bronze_users": f"user_id signup_date country {lineage}",
+        "bronze_episodes": f"episode_id podcast_id title release_date duration_seconds {lineage}",
+        "bronze_events": f"{raw_event} {lineage}",
+        "silver_events": "user_id episode_id podcast_id event_type event_ts:timestamp event_date:date duration:int "
+        f"country signup_date:date episode_title release_date:date episode_duration_seconds:int {lineage}",
+        "silver_events_rejected": f"{raw_event} event_ts:timestamp {lineage}",
+        "gold_episode_daily": "episode_id episode_title event_date:date play_count:bigint complete_count:bigint "
+        "avg_duration_seconds:double",
+        "gold_user_engagement": "user_id country listen_events:bigint avg_session_duration_seconds:double "
+        "distinct_episodes:bigint",
+        "gold_country_ltr": "country avg_listen_through_rate:double completions:bigint",
+    }
     expected = [
-        (spec.layer, spec.name, column, data_type, column == spec.partition_by)
-        for spec in CORE_TABLES
-        for column, data_type in spec.types.items()
+        (name.partition("_")[0], name, column, data_type or "string", column == "event_date")
+        for name, columns in tables.items()
+        for column, _, data_type in (entry.partition(":") for entry in columns.split())
     ]
     assert_rows(declared_tables(spark, sample), expected)
 
@@ -65,6 +80,39 @@ def test_a_failed_replacement_leaves_the_table_and_no_files(spark, warehouse):
     assert [str(path) for path in Path(table.folder.path).iterdir()] == table.versions()
 
 
+def test_a_reader_beside_the_writer_always_finds_a_whole_unpartitioned_table(spark, warehouse):
+    table = warehouse.table(replace(SPEC, partition_by=None))
+    table.replace(numbers(spark, (MONDAY, 0), (TUESDAY, 0)))
+
+    def write():
+        for number in range(1, 6):
+            table.replace(numbers(spark, (MONDAY, number), (TUESDAY, number)))
+
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(write)
+        while not writing.done():
+            assert spark.catalog.tableExists(table.name)
+        writing.result()
+    assert_rows(spark.table(table.name), [(MONDAY, 5), (TUESDAY, 5)])
+
+
+def test_a_failed_rename_leaves_the_former_table_under_its_name(spark, warehouse, monkeypatch):
+    table, run = warehouse.table(SPEC), spark.sql
+    table.replace(numbers(spark, (MONDAY, 1)))
+
+    def fail_at_the_rename(statement):
+        if statement.endswith(f"RENAME TO {table.name}"):
+            monkeypatch.undo()
+            raise OSError("no catalog")
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", fail_at_the_rename)
+    with pytest.raises(OSError, match="no catalog"):
+        table.replace(numbers(spark, (TUESDAY, 2)))
+    assert_rows(spark.table(table.name).select("n"), [(1,)])
+    assert [entry.name for entry in spark.catalog.listTables(warehouse.layers.gold)] == [SPEC.name]
+
+
 def test_writes_in_place_touch_only_their_dates(spark, warehouse):
     table = warehouse.table(SPEC)
     table.replace(numbers(spark, (MONDAY, 1), (TUESDAY, 2)))
