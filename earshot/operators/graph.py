@@ -1,4 +1,7 @@
-"""Iterative graph algorithms over edge tables. Each pass is written to shared storage, which cuts the lineage."""
+"""Iterative graph algorithms over edge tables.
+
+Each pass is written to shared storage, which cuts the lineage, and is removed once the next has been stored.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import lookup
 from earshot.operators.reshape import stack
-from earshot.runtime import materialize
+from earshot.runtime import materialize, release
 
 _STEPS_PER_PASS = 4
 
@@ -42,7 +45,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         if not vertices or movement <= tolerance / (2 + tolerance):
             return state.select("vertex", F.try_divide(visits, F.lit(all_visits)).alias("score"))
         # In the limit exactly one visit per vertex ends in a jump. Restoring that balance speeds up convergence.
-        state = state.withColumn("visits", visits * (vertices / jumping))
+        former, state = state, state.withColumn("visits", visits * (vertices / jumping))
         jumps = state.select("vertex", "outgoing", F.lit(1.0).alias("visits"))
         for step in range(1, _STEPS_PER_PASS + 1):
             arrivals = [jumps, _follow_edges(edges, state, damping)]
@@ -51,6 +54,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
             else:
                 arrivals.append(state.select("vertex", visits.alias("before")))
                 state = materialize(stack(arrivals).groupBy("vertex").agg(*totals, F.sum("before").alias("before")))
+        release(former)
 
 
 def _follow_edges(edges: DataFrame, state: DataFrame, damping: float) -> DataFrame:
@@ -74,18 +78,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialize(both_ways.groupBy(F.col("a").alias("vertex")).agg(F.min(lowest)["v"].alias("root")))
         merges.append(merged)
         moved = lookup(lookup(remaining, merged.toDF("a", "root_a"), "a"), merged.toDF("b", "root_b"), "b")
+        former = remaining
         remaining = materialize(
             moved.where(F.col("root_a") != F.col("root_b"))
             .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
             .distinct()
         )
+        release(former)
         if remaining.isEmpty():
             break
 
-    roots = merges.pop()
-    for merged in reversed(merges):
+    roots = merges[-1]
+    for merged in reversed(merges[:-1]):
         followed = lookup(merged, roots.toDF("root", "final_root"), "root")
         roots = followed.select("vertex", F.coalesce("final_root", "root").alias("root"))
     roots = materialize(roots)
+    release(remaining, *merges)
     names = roots.groupBy("root").agg(F.min("vertex").alias("component"))
     return lookup(roots, names, "root").select("vertex", "component")

@@ -10,12 +10,17 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.sources.folders import Folder, WorkFolder
+
 T = TypeVar("T")
 
+_stored_in: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
+
 # The session and setting of each block that is inside `_by_default`. The last of them to leave unsets it.
 _defaults_in_use: list[tuple[SparkSession, str]] = []
 _defaults_lock = threading.Lock()
@@ -52,9 +57,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage, outlives any executor, and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    shared, _, name = scratch_folder(spark, "rows").rpartition("/")
+    folder = WorkFolder(Folder(spark, shared), name)
+    rows.write.parquet(folder.path, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _stored_in[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files behind results of `materialize`. Nothing that was derived from them may run afterwards."""
+    for rows in stored:
+        _stored_in.pop(rows).remove()
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -118,7 +119,10 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(4).sample(range(100, 300), 120)
     edges = [*pairwise(chain), *((leaf, 50) for leaf in range(10, 40)), (7, 7), (2, 1), (1, 2)]
     expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys([*range(10, 40), 50], 10) | {7: 7, 1: 1, 2: 1}
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert_rows(connected_components(frame(spark, "a int, b int", edges)), expected.items())
+    assert len(set(shared.iterdir()) - before) == 1
 
 
 def test_page_rank_is_within_one_percent_of_the_exact_walk(spark):
