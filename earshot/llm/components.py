@@ -14,7 +14,7 @@ from earshot.runtime import materialize
 LINKS_PER_TASK = 1_000_000
 
 
-def _stars(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
+def stars(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
     """Each vertex of these links and the lowest one that they connect it to, by hooking and pointer jumping."""
     vertices, ends = np.unique([a, b], return_inverse=True)
     parents, ends = np.arange(len(vertices)), ends.reshape(2, -1)
@@ -36,8 +36,8 @@ def components(links: DataFrame) -> DataFrame:
     parts = links.count() // LINKS_PER_TASK + 1
 
     def reduce_part(part: pa.Table) -> pa.Table:
-        return layout.table(_stars(part["a"].to_numpy(), part["b"].to_numpy()))
+        return layout.table(stars(part["a"].to_numpy(), part["b"].to_numpy()))
 
     dealt = links.withColumn("part", F.pmod(F.xxhash64("a", "b"), F.lit(parts)))
-    stars = dealt.groupBy("part").applyInArrow(reduce_part, layout.schema)
-    return materialize(connected_components(stars) if parts > 1 else stars)
+    reduced = dealt.groupBy("part").applyInArrow(reduce_part, layout.schema)
+    return materialize(connected_components(reduced) if parts > 1 else reduced)

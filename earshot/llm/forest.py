@@ -80,41 +80,50 @@ class Forest:
         pairs = scan(trees, adjacent, "a bigint, b bigint, depth bigint")
         return pairs.groupBy("a", "b").agg(F.sum("depth").alias("weight"))
 
-    def regions(self, leaves: DataFrame, pairs_per_leaf: int) -> DataFrame:
-        """Give each leaf the widest ``region`` around it whose pairs across components stay within the budget.
+    def descend(self, roots: DataFrame, pairs_per_leaf: int) -> DataFrame:
+        """Give the leaves of `mixed_regions` at the root a ``region`` that is the deeper, the more crowded theirs is.
 
-        Also adds the ``largest`` ``component`` there. Both are null if even the whole label is too crowded.
+        A further digit at least halves the pairs that are less than half alike, so one is taken for each doubling
+        beyond the budget.
         """
-        prefixes = [F.substring("label", 1, 2 * (1 + depth)) for depth in range(self.min_depth, self.max_depth + 1)]
-        nested = leaves.select("label", "component", F.explode(F.array(*prefixes)).alias("region"))
-        members = F.col("count").cast("double")
-        census = nested.groupBy("region", "component").count().groupBy("region")
-        affordable = census.agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            (F.sum(members) - F.sum(members * members) / F.sum(members) <= 2.0 * pairs_per_leaf).alias("fits"),
-        ).where("fits")
-        # A prefix sorts ahead of its extensions.
-        options = lookup(nested, affordable, "region", how="inner")
-        widest = options.groupBy("label").agg(F.min(F.struct("region", "largest")).alias("widest"))
-        return lookup(leaves, widest.select("label", "widest.*"), "label")
+        doublings = F.ceil(F.log2(F.greatest(F.col("pairs_per_leaf") / pairs_per_leaf, F.lit(1.0))))
+        depth = F.least(self.min_depth + doublings, F.lit(self.max_depth)).cast("int")
+        return roots.withColumn("region", F.substring("label", 1, 2 * (1 + depth)))
 
     def crossing_pairs(self, regions: DataFrame, min_percent: int) -> DataFrame:
-        """Nodes ``a < b`` of one region but different components that may be ``min_percent`` alike.
+        """Nodes ``a < b`` of one of the `mixed_regions` but different components that may be ``min_percent`` alike.
 
         Only leaves outside the region's largest component look for partners, so a group of copies is never paired
         within itself. A pair comes from the first tree in which it shares a root region.
         """
         ours = regions.where("component != largest").select("region", F.struct("*").alias("x"))
         x, y = F.col("x"), F.col("y")
-        common, bits = F.least(x["shareable"], y["shareable"]), 64 * self._parity_words
+        common, bits = F.least(x["n_shingles"], y["n_shingles"]), 64 * self._parity_words
         flips = sum(F.bit_count(x["parities"][n].bitwiseXOR(y["parities"][n])) for n in range(self._parity_words))
         # Half of the digits that differ do so in their lowest bit (Li and König, 2010). Six deviations are allowed.
         flip_rate = (1 - min_percent / 100) / 2
         is_plausible = (
             ((y["component"] == y["largest"]) | (x["component"] < y["component"]))
-            & (100 * common >= min_percent * (x["n_shingles"] + y["n_shingles"] - common))
+            & (100 * common >= min_percent * F.greatest(x["n_shingles"], y["n_shingles"]))
             & (F.lit(flips) <= bits * flip_rate + 6 * math.sqrt(bits * flip_rate * (1 - flip_rate)))
             & ~F.arrays_overlap(x["earlier"], y["earlier"])
         )
         pairs = ours.join(regions.select("region", F.struct("*").alias("y")), "region").where(is_plausible)
         return pairs.select(F.least(x["node"], y["node"]).alias("a"), F.greatest(x["node"], y["node"]).alias("b"))
+
+
+def mixed_regions(leaves: DataFrame, prefix: str) -> DataFrame:
+    """The leaves whose region, by the column ``prefix``, has more than one ``component``.
+
+    Adds its ``largest`` component, its number of ``leaves``, and its pairs across components as ``pairs_per_leaf``.
+    """
+    members = F.col("count").cast("double")
+    census = leaves.groupBy(prefix, "component").count().groupBy(prefix)
+    regions = census.agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.sum("count").alias("leaves"),
+        ((F.sum(members) - F.sum(members * members) / F.sum(members)) / 2).alias("pairs_per_leaf"),
+        F.count("*").alias("components"),
+    )
+    mixed = regions.where("components > 1").drop("components")
+    return lookup(leaves.drop(*mixed.columns[1:]), mixed, prefix, how="inner")

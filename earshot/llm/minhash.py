@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import pairwise
 from typing import NamedTuple
@@ -9,9 +10,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from earshot.llm.arrays import bounds_of, distinct_each, ranges, scramble
+from earshot.llm.arrays import bounds_of, distinct_each, owners_of, ranges, scramble
 from earshot.llm.texts import NOT_SPACE, Texts
 
+_COLUMNS_AT_ONCE = 2048
+
+
+def are_alike(common: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, min_percent: int) -> np.ndarray:
+    """Whether the Jaccard index reaches ``min_percent``, in exact integers."""
+    return 100 * common >= min_percent * (sizes_a + sizes_b - common)
+
 
 class ShingleSets(NamedTuple):
     """Set i is ``hashes[bounds[i]:bounds[i + 1]]``."""
@@ -55,3 +63,21 @@ class ShingleSets(NamedTuple):
         """The size of each set's intersection with its counterpart."""
         pairs = zip(self.each(), others.each(), strict=True)
         return np.array([len(np.intersect1d(own, other, assume_unique=True)) for own, other in pairs])
+
+    def overlap_table(self, others: ShingleSets) -> np.ndarray:
+        """The size of each set's intersection with each of the others, as a product of incidence matrices."""
+        shared = np.intersect1d(self.hashes, others.hashes)
+        table = np.zeros((len(self.sizes), len(others.sizes)), np.int64)
+        for ours, theirs in zip(self._incidence(shared), others._incidence(shared)):
+            table += (ours @ theirs.T).astype(np.int64)
+        return table
+
+    def _incidence(self, shingles: np.ndarray) -> Iterator[np.ndarray]:
+        """Which set has which of the sorted shingles, a few columns at a time."""
+        columns = np.searchsorted(shingles, self.hashes)
+        present = np.searchsorted(shingles, self.hashes, "right") > columns
+        rows, (pages, columns) = owners_of(self.bounds)[present], np.divmod(columns[present], _COLUMNS_AT_ONCE)
+        for page in range(-(-len(shingles) // _COLUMNS_AT_ONCE)):
+            matrix = np.zeros((len(self.sizes), _COLUMNS_AT_ONCE), np.float32)
+            matrix[rows[pages == page], columns[pages == page]] = 1
+            yield matrix

@@ -1,25 +1,24 @@
 """Grouping near duplicates with an LSH forest. Every link is confirmed on the two whole shingle sets.
 
 Documents with equal sets become one *node*. Each node is first compared with its closest neighbours in the trees,
-which joins most of a group at a cost that is linear in its size. Then the search ascends: every root region that
-still holds several components compares across them, at the least depth that a budget of pairs allows. A crowded
-region starts deep, and comes back with a larger budget until it has been searched whole. No candidate is dropped.
+which joins most of a group at a cost that is linear in its size. Then every root region that still holds several
+components compares across them: a sparse one as a whole, and a crowded one at a greater depth and by its further
+neighbours. What a crowded region has left after that is searched exactly, in blocks. No candidate is dropped.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.components import components
-from earshot.llm.forest import Forest
+from earshot.llm.crowds import link_crowds
+from earshot.llm.forest import Forest, mixed_regions
 from earshot.llm.frames import annotate, broadcast_if_small, row_key, scan, text_column
-from earshot.llm.minhash import ShingleSets
+from earshot.llm.minhash import ShingleSets, are_alike
 from earshot.operators.joins import lookup
 from earshot.operators.ranking import top_k
 from earshot.runtime import materialize
@@ -28,7 +27,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 _CLOSEST_NEIGHBOURS = 3
-_BUDGET_FACTOR = 32
+_PAIRS_PER_LEAF = 8
 
 
 @dataclass(frozen=True)
@@ -79,27 +78,23 @@ class _Search:
         closest = top_k(offers, _CLOSEST_NEIGHBOURS, [F.desc("weight"), F.xxhash64("a", "b")], per=["node"])
         groups = components(self._confirmed(closest, texts)).toDF("node", "component")
 
-        leaves = self.forest.leaves(nodes.drop("key")).withColumn("shareable", F.col("n_shingles"))
-        for ascent in count(1):
-            leaves = materialize(_in_mixed_roots(leaves, groups))
-            if leaves.isEmpty():
-                return groups
-            if ascent == 2:
-                leaves = materialize(self._with_shareable_counts(leaves, texts))
-            regions = materialize(self.forest.regions(leaves, _BUDGET_FACTOR**ascent))
-            candidates = self.forest.crossing_pairs(regions, self.min_percent)
-            if ascent == 1:
-                candidates = candidates.union(_across_components(neighbours, groups))
-            groups = components(groups.union(self._confirmed(candidates, texts))).toDF("node", "component")
-            leaves = regions.where("region IS DISTINCT FROM root").drop("region", "largest", "component")
-            if leaves.isEmpty():
-                return groups
+        roots = _in_mixed_roots(self.forest.leaves(nodes.drop("key")), groups)
+        leaves = materialize(self.forest.descend(roots, _PAIRS_PER_LEAF))
+        is_sparse = F.col("pairs_per_leaf") <= _PAIRS_PER_LEAF
+        pairs = self.forest.crossing_pairs(mixed_regions(leaves, "region").where(is_sparse), self.min_percent)
+        links = self._confirmed(pairs.union(_across_components(neighbours, groups)), texts)
+        groups = components(groups.union(links)).toDF("node", "component")
+
+        crowded = materialize(_in_mixed_roots(leaves.where(~is_sparse).select("root", "node", "n_shingles"), groups))
+        if crowded.isEmpty():
+            return groups
+        links = link_crowds(crowded, texts, self.shingle_words, self.min_percent)
+        return components(groups.union(links)).toDF("node", "component")
 
     def _confirmed(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         def confirm(texts_a: pa.Array, texts_b: pa.Array, a: pa.Array, b: pa.Array) -> list[pa.Array]:
             sets_a, sets_b = (ShingleSets.of(column, self.shingle_words) for column in (texts_a, texts_b))
-            common = sets_a.overlaps(sets_b)
-            is_link = 100 * common >= self.min_percent * (sets_a.sizes + sets_b.sizes - common)
+            is_link = are_alike(sets_a.overlaps(sets_b), sets_a.sizes, sets_b.sizes, self.min_percent)
             return [a.filter(is_link), b.filter(is_link)]
 
         pairs = candidates.select("a", "b").distinct()
@@ -107,23 +102,6 @@ class _Search:
             pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), end, how="inner")
         return scan(pairs.select("text_a", "text_b", "a", "b"), confirm, "a bigint, b bigint")
 
-    def _with_shareable_counts(self, leaves: DataFrame, texts: DataFrame) -> DataFrame:
-        """Bound each node's overlaps by its shingles that another of these nodes has; drop those that cannot link.
-
-        Texts that merely share a template crowd a region without being duplicates. This rules them out exactly.
-        """
-
-        def list_shingles(column: pa.Array, ids: pa.Array) -> list[np.ndarray]:
-            sets = ShingleSets.of(column, self.shingle_words)
-            return [sets.hashes.view(np.int64), np.repeat(ids.to_numpy(), sets.sizes)]
-
-        crowd = lookup(texts, leaves.select("node").distinct(), "node", how="semi").select("text", "node")
-        shingles = scan(crowd, list_shingles, "shingle bigint, node bigint").groupBy("shingle")
-        private = shingles.agg(F.min("node").alias("node"), F.count("*").alias("nodes")).where("nodes = 1")
-        bounded = lookup(leaves, private.groupBy("node").count(), "node")
-        bounded = bounded.withColumn("shareable", F.col("n_shingles") - F.zeroifnull("count")).drop("count")
-        return bounded.where(100 * F.col("shareable") >= self.min_percent * F.col("n_shingles"))
-
 
 def _with_component(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
     return lookup(rows, groups.toDF(node, name), node).withColumn(name, F.coalesce(name, node))
@@ -131,9 +109,7 @@ def _with_component(rows: DataFrame, groups: DataFrame, node: str, name: str) ->
 
 def _in_mixed_roots(leaves: DataFrame, groups: DataFrame) -> DataFrame:
     """The leaves, with their ``component``, of the root regions that have more than one."""
-    placed = _with_component(leaves, broadcast_if_small(groups), "node", "component")
-    roots = placed.groupBy("root").agg((F.min("component") < F.max("component")).alias("is_mixed"))
-    return lookup(placed, roots.where("is_mixed"), "root", how="semi")
+    return mixed_regions(_with_component(leaves, broadcast_if_small(groups), "node", "component"), "root")
 
 
 def _across_components(pairs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from earshot.llm import components, near_duplicates, queries
+from earshot.llm import components, crowds, near_duplicates, queries
 from earshot.llm.forest import Forest
 from earshot.llm.minhash import ShingleSets
 from earshot.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -62,7 +62,8 @@ def test_signatures_agree_as_often_as_the_sets_do_and_independently():
     assert Forest.for_similarity(0.8) == Forest()
 
 
-def test_pairs_at_the_threshold_chains_and_a_hub_with_loose_spokes(spark):
+def test_pairs_at_the_threshold_chains_and_a_hub_with_loose_spokes(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "PACK_TEXTS", 100)
     texts = []
     for pair in range(60):
         tokens = [f"{pair}w{n}" for n in range(102)]
@@ -70,6 +71,9 @@ def test_pairs_at_the_threshold_chains_and_a_hub_with_loose_spokes(spark):
     chain, hub = words("chain", 500), words("hub", 120)
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 400, 10)]
     texts += [*(edited(hub, 5 + spoke % 4, spoke) for spoke in range(400)), " ".join(hub)]
+    # These draw their edits from one small stock, so they have no shingles of their own and few are duplicates.
+    form, rng = words("form", 120), random.Random(0)
+    texts += [" ".join(word + "!" * (n % 2 and rng.random() < 0.2) for n, word in enumerate(form)) for _ in range(400)]
     rows = list(enumerate(texts))
     expected = brute_force(rows, 2)
     assert [row[2] for row in expected[:4]] == [0, 0, 2, 3]
