@@ -36,12 +36,6 @@ def surges_and_dives(blocks: Sequence[int], surge: int) -> Iterator[tuple[int, i
         start += len(heights)
 
 
-def _within_content(lines: list[Line]) -> list[Line]:
-    """Where a page declares its content, look there alone, and let no gap in the layout pass for its end."""
-    content = [line for line in lines if line.in_content and line.text]
-    return content if any(not line.is_link for line in content) else lines
-
-
 def _without_link_lists(lines: Sequence[Line]) -> Iterator[str]:
     """The texts of a stretch. A lone link between paragraphs belongs to it; leading links and lists do not."""
     runs = groupby((line for line in lines if line.text), lambda line: line.is_link)
@@ -52,11 +46,17 @@ def _without_link_lists(lines: Sequence[Line]) -> Iterator[str]:
 
 
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    """The lines between each surge and its dive. On a page that never reaches ``surge``, the highest rise counts."""
-    lines = _within_content(strip_markup(page))
-    blocks = line_blocks([0 if line.is_link else len(line.text) for line in lines], window)
-    stretches = surges_and_dives(blocks, min(surge, max(blocks, default=0)))
-    return "\n".join(text for start, dive in stretches for text in _without_link_lists(lines[start:dive]))
+    """The lines between each surge and its dive. On a page that never reaches ``surge``, the highest rise counts.
+
+    Where the page declares an article or main element with text, a stretch outside it is left out.
+    """
+    lines = strip_markup(page, gap=window)
+    lengths = [0 if line.is_link else len(line.text) for line in lines]
+    blocks = line_blocks(lengths, window)
+    declared = [block for block, line, length in zip(blocks, lines, lengths) if line.in_content and length]
+    stretches = surges_and_dives(blocks, min(surge, max(declared or blocks, default=0)))
+    kept = (lines[start:dive] for start, dive in stretches if lines[dive - 1].in_content or not declared)
+    return "\n".join(text for stretch in kept for text in _without_link_lists(stretch))
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> DataFrame:

@@ -74,7 +74,8 @@ def _decode(text: str) -> str:
 class _Page:
     """The lines so far, the pieces of the current one, and the open elements."""
 
-    def __init__(self) -> None:
+    def __init__(self, gap: int):
+        self._gap = gap
         self.lines: list[Line] = []
         self._pieces: list[str] = []
         self._linked = 0
@@ -96,11 +97,17 @@ class _Page:
         is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
         if is_block:
             self.end_line()
-        if tag in _CONTAINERS:
-            self.lines.append(Line(in_content=self._open[-1].in_content))
+        was_content = self._open[-1].in_content
         if closing:
             self._close(tag)
-            return
+        else:
+            self._start(tag, attributes, is_block)
+        if was_content != self._open[-1].in_content:
+            self.lines += [Line()] * self._gap
+        elif tag in _CONTAINERS and not was_content:
+            self.lines.append(Line())
+
+    def _start(self, tag: str, attributes: str, is_block: bool) -> None:
         if is_block and tag != "br":
             self._close("p")
         if tag in _CLOSED_BY_A_SIBLING and self._open[-1].tag == tag:
@@ -128,13 +135,14 @@ class _Page:
                 break
 
 
-def strip_markup(page: str) -> list[Line]:
+def strip_markup(page: str, gap: int) -> list[Line]:
     """The page's lines, with references decoded and white space collapsed, however its source is laid out.
 
-    Each tag of a layout container leaves a blank line. Scripts, styles, hidden elements and whatever the page
-    itself marks as a menu, advert, form, comment or the like leave no text.
+    Each tag of a layout container leaves a blank line. An article or main element has none inside it, and ``gap``
+    of them on either side. Scripts, styles, hidden elements and whatever the page itself marks as a menu, advert,
+    form, comment or the like leave no text.
     """
-    stripped, position = _Page(), 0
+    stripped, position = _Page(gap), 0
     for found in _MARKUP.finditer(page):
         stripped.add_text(page[position : found.start()])
         position = found.end()

@@ -100,7 +100,7 @@ def train_quality_model(
     """Fit the label model to the votes on all documents, and the scorer to its labels on a sample of them.
 
     The sample has at most ``max_documents`` distinct texts and ``max_bytes``. Of the votes, only the count of each
-    combination reaches the driver: at most 3 to the power of the number of labellers.
+    combination is collected: at most 3 to the power of the number of labellers.
     """
 
     def tally(column: pa.Array) -> list:

@@ -41,7 +41,7 @@ def edited(tokens, edits, seed):
 
 @pytest.fixture
 def comparisons(monkeypatch):
-    """The number of pairs that each round confirms on their whole sets."""
+    """The number of pairs that each step confirms on their whole sets."""
     counts, confirm = [], near_duplicates._Search._confirmed
 
     def counting(search, candidates, texts):
