@@ -2,7 +2,7 @@
 
 Documents are dealt into blocks, and the suffix array is cut into as many shards by the trigger that closes each
 suffix's phrase. Equal strings have the same first trigger, so they meet in one shard. Blocks and shards have a
-fixed expected size, and their number grows with the corpus. They exchange packed records in two round trips:
+fixed expected size, and their number grows with the corpus. They exchange packed records in two steps:
 
 1. Each block lists its triggers, and the shards answer which of them more than one document has. Phrases that end
    in any other trigger cannot start a repeat and stay where they are.
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import binary_column, bounds_of, merge_spans, opens_run, ranges, record_lists
-from earshot.llm.frames import Layout, text_column
+from earshot.llm.frames import Layout, broadcast_if_small, text_column
 from earshot.llm.parcels import PARCELS, as_records, shard_of, unwrap, wrap
 from earshot.llm.prefix_free import Parse, Parser, distinct_rows
 from earshot.llm.texts import Texts, hash_spans
+from earshot.operators.joins import lookup
+from earshot.runtime import materialize
 
 MIN_BYTES = 50
 BLOCK_BYTES = 2 << 20
@@ -147,6 +149,22 @@ class _Steps:
         return self.results.table([block.doc_ids, texts.lengths, removed, kept])
 
 
+def _deal(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows partitioned by a new column ``block``, and the number of blocks.
+
+    Copies of a text share a block, which then sends their phrases once. A group of copies that would take over a
+    quarter of a block is cut into slices of that size.
+    """
+    rows = rows.withColumn("content", F.xxhash64("text"))
+    groups = materialize(rows.groupBy("content").agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8).alias("bytes")))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(partitions, (groups.agg(F.sum("bytes")).first()[0] or 0) // block_bytes + 1)
+    sliced = groups.select("content", F.ceil(F.col("bytes") * 4 / block_bytes).alias("slices")).where("slices > 1")
+    block = F.pmod(F.xxhash64("content", F.pmod(F.xxhash64("doc_id"), "slices")), F.lit(blocks)).alias("block")
+    dealt = lookup(rows, broadcast_if_small(sliced), "content").select("doc_id", "text", block)
+    return dealt.repartition("block"), blocks
+
+
 def remove_repeats(
     documents: DataFrame,
     min_bytes: int = MIN_BYTES,
@@ -166,14 +184,11 @@ def remove_repeats(
     if not 8 <= min_bytes <= 1024:
         raise ValueError("min_bytes must lie between 8 and 1024")
     rows = documents.select(F.col("doc_id").cast("bigint"), text_column().cast("binary").alias("text"))
-    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(partitions, size // block_bytes + 1)
-    steps = _Steps(Parser(min_bytes), count, crowded_documents)
+    dealt, blocks = _deal(rows, block_bytes)
+    steps = _Steps(Parser(min_bytes), blocks, crowded_documents)
     parcels = steps.parcels.schema
 
-    # All three readers of the blocks share this one shuffle of the texts.
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition("block")
+    # All three readers of the blocks share one shuffle of the texts.
     sightings = dealt.groupBy("block").applyInArrow(lambda block: steps.list_triggers(block), parcels)
     verdicts = sightings.groupBy("receiver").applyInArrow(lambda shard: steps.judge_triggers(shard), parcels)
     informed = dealt.groupBy("block").cogroup(verdicts.groupBy("receiver"))
