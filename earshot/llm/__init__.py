@@ -4,9 +4,9 @@ Each takes a DataFrame with a ``text`` column, and ``doc_id`` where documents mu
 says otherwise, it returns every input row with its own columns added, which replace input columns of the same name.
 """
 
-from pyspark import cloudpickle
+import sys
 
-import earshot
+from pyspark import cloudpickle
 
 # Tasks carry the code that they run, so executors need NumPy and PyArrow but no copy of this package.
-cloudpickle.register_pickle_by_value(earshot)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,6 +9,7 @@ neighbours. What a crowded region has left after that is searched exactly, in bl
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +31,19 @@ _CLOSEST_NEIGHBOURS = 3
 _PAIRS_PER_LEAF = 8
 
 
+def _sign(shingle_words: int, forest: Forest, column: pa.Array) -> list:
+    sets = ShingleSets.of(column, shingle_words)
+    return [sets.sizes, sets.digests(), *forest.sign(sets)]
+
+
+def _confirm(
+    shingle_words: int, min_percent: int, texts_a: pa.Array, texts_b: pa.Array, a: pa.Array, b: pa.Array
+) -> list[pa.Array]:
+    sets_a, sets_b = (ShingleSets.of(column, shingle_words) for column in (texts_a, texts_b))
+    is_link = are_alike(sets_a.overlaps(sets_b), sets_a.sizes, sets_b.sizes, min_percent)
+    return [a.filter(is_link), b.filter(is_link)]
+
+
 @dataclass(frozen=True)
 class _Search:
     shingle_words: int
@@ -47,7 +61,7 @@ class _Search:
         """Each row's ``key`` and ``n_shingles``, and the key of the ``first`` row of its group."""
         layout = "n_shingles bigint, digest binary, signature binary, parities array<bigint>"
         texts = documents.select(text_column().alias("text"), row_key().alias("key"))
-        rows = materialize(annotate(texts, self._sign, layout).drop("text"))
+        rows = materialize(annotate(texts, partial(_sign, self.shingle_words, self.forest), layout).drop("text"))
 
         first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
         alike = [F.first(name).alias(name) for name in ("n_shingles", "signature", "parities")]
@@ -61,10 +75,6 @@ class _Search:
         of_rows = lookup(rows, of_sets.select("digest", F.coalesce("first", "key").alias("first")), "digest")
         return of_rows.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
-    def _sign(self, column: pa.Array) -> list:
-        sets = ShingleSets.of(column, self.shingle_words)
-        return [sets.sizes, sets.digests(), *self.forest.sign(sets)]
-
     def _link(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
         neighbours = materialize(self.forest.neighbours(nodes))
@@ -92,14 +102,10 @@ class _Search:
         return components(groups.union(links)).toDF("node", "component")
 
     def _confirmed(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-        def confirm(texts_a: pa.Array, texts_b: pa.Array, a: pa.Array, b: pa.Array) -> list[pa.Array]:
-            sets_a, sets_b = (ShingleSets.of(column, self.shingle_words) for column in (texts_a, texts_b))
-            is_link = are_alike(sets_a.overlaps(sets_b), sets_a.sizes, sets_b.sizes, self.min_percent)
-            return [a.filter(is_link), b.filter(is_link)]
-
         pairs = candidates.select("a", "b").distinct()
         for end in "ab":
             pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), end, how="inner")
+        confirm = partial(_confirm, self.shingle_words, self.min_percent)
         return scan(pairs.select("text_a", "text_b", "a", "b"), confirm, "a bigint, b bigint")
 
 
