@@ -7,9 +7,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.frames import attach, text_column
+from earshot.llm.frames import attach, broadcast_if_small, text_column
+from earshot.operators.joins import lookup
 from earshot.operators.ranking import with_position
-from earshot.runtime import materialize
+from earshot.runtime import materialize, release
+
+_FIGURES = ("source_size", "target", "rate")
 
 Weighting = Callable[[DataFrame], DataFrame]
 """Given one row per ``source`` with its ``source_size``, adds a ``weight`` of 0 or more."""
@@ -43,10 +46,27 @@ def source_targets(documents: DataFrame, weighting: Weighting, volume: float, ma
     The sources share ``volume`` times all words by weight. A target stops at ``max_rate`` times its source's
     words, and the excess is shared among the others, again by weight, until none is above its limit.
     """
+    return _targets(_sizes(documents), weighting, volume, max_rate)
+
+
+def _lot() -> Column:
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), text_column()))
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    size = word_count(text_column()).alias("size")
+    return documents.select(F.col("source").cast("string"), _lot().alias("lot"), size)
+
+
+def _copies(lot: Column, seed: int, draw: Column) -> Column:
+    uniform, whole = F.shiftrightunsigned(F.xxhash64(lot, F.lit(seed), draw), 11) / 2**53, F.floor("rate")
+    return (whole + (uniform < F.col("rate") - whole).cast("int")).cast("int")
+
+
+def _targets(sizes: DataFrame, weighting: Weighting, volume: float, max_rate: float) -> DataFrame:
     if volume < 0 or max_rate <= 0:
         raise ValueError("volume must not be negative and max_rate must be positive")
-    by_source = documents.groupBy(F.col("source").cast("string").alias("source"))
-    sources = weighting(materialize(by_source.agg(F.sum(word_count(text_column())).alias("source_size"))))
+    sources = weighting(materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
     size, weight = F.col("source_size"), F.col("weight")
     limit = size * float(max_rate)
 
@@ -70,12 +90,16 @@ def mix_sources(
     volume: float = 1.0,
     max_rate: float = 2.0,
     seed: int = 0,
+    draws: int = 16,
     keep_unused: bool = False,
 ) -> DataFrame:
     """Each document floor(rate) times, and once more with the probability of the rate's fraction.
 
     Rates are those of `source_targets`. The draw is a hash of ``doc_id`` and ``seed``, so reruns and retried tasks
-    agree. Adds the document's ``size`` in words, its source's ``source_size``, ``target`` and ``rate``, and
+    agree. A few long documents can throw a small source far off, so each source tries ``draws`` such hashes and uses
+    the one that comes nearest to its target; with 1, all documents are drawn independently.
+
+    Adds the document's ``size`` in words, its source's ``source_size``, ``target``, ``rate`` and ``draw``, and
     ``copy_no`` from 1. With ``keep_unused``, a document that is not taken stays once, with a null ``copy_no``.
 
     Null is a source of its own, and a source without words has rate 0. A null or empty text has size 0 and is
@@ -84,12 +108,16 @@ def mix_sources(
     """
     source = F.col("source").cast("string")
     key = F.coalesce(F.concat(F.lit("="), source), F.lit("null"))
-    targets = source_targets(documents, weighting, volume, max_rate)
-    rated = attach(documents, key, targets, key, {name: F.col(name) for name in ("source_size", "target", "rate")})
-
-    lot = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), text_column()))
-    whole = F.floor("rate")
-    copies = (whole + (F.shiftrightunsigned(lot, 11) / 2**53 < F.col("rate") - whole).cast("int")).cast("int")
+    sizes = materialize(_sizes(documents))
+    targets = materialize(_targets(sizes, weighting, volume, max_rate).withColumn("source", key))
+    taken = [F.sum(F.col("size") * _copies(F.col("lot"), seed, F.lit(draw))) for draw in range(draws)]
+    misses = [F.struct(F.abs(words - F.col("target")), F.lit(draw).alias("draw")) for draw, words in enumerate(taken)]
+    by_source = lookup(sizes.withColumn("source", key), broadcast_if_small(targets), "source")
+    plans = by_source.groupBy("source", *_FIGURES).agg(F.array_min(F.array(*misses))["draw"].alias("draw"))
+    rated = attach(documents, key, plans, F.col("source"), {name: F.col(name) for name in (*_FIGURES, "draw")})
+    release(sizes, targets)
+
+    copies = _copies(_lot(), seed, F.col("draw"))
     numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
     sized = rated.withColumn("size", word_count(text_column()))
     return sized.withColumn("copy_no", F.explode_outer(numbers) if keep_unused else F.explode(numbers))

@@ -36,6 +36,16 @@ def test_documents_come_the_whole_rate_and_by_chance_once_more(spark):
     assert not mix_sources(corpus, weighting, max_rate=4, seed=1).exceptAll(mixed).isEmpty()
 
 
+def test_several_draws_bring_small_sources_nearer_to_their_targets(spark):
+    corpus = documents(spark, [(n, "w " * (n * n % 97), "en", str(n % 30)) for n in range(600)])
+
+    def worst_miss(draws):
+        taken = mix_sources(corpus, cyclic_weights([1]), 1.5, draws=draws).groupBy("source", "target").sum("size")
+        return max(abs(words / target - 1) for _, target, words in taken.collect())
+
+    assert worst_miss(16) < 0.05 < worst_miss(1)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
 def test_odd_rows_with_and_without_a_broadcast(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
