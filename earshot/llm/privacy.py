@@ -38,14 +38,14 @@ class Policy:
     """What is protected, and how much a term may disclose.
 
     From ``generalise_at`` a term gives way to its entry in ``broader_terms``, or else to its class (number, name or
-    term), and from ``remove_at`` it goes without trace. It must occur with the entity in ``min_documents``: once
-    or twice is chance, which every rare word has.
+    term), and from ``remove_at`` it goes without trace. It must occur with the entity in ``min_documents``: the
+    document itself is no evidence, since every rare word has that much.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     generalise_at: float = 0.9
     remove_at: float = 0.99
-    min_documents: int = 3
+    min_documents: int = 2
     window_words: int = 25
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 

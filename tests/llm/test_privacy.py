@@ -93,6 +93,7 @@ def test_an_entity_of_every_document_is_masked_but_nothing_discloses_it(spark):
 
 def test_the_report_keeps_every_plain_match(spark, data):
     report = {row.doc_id: row for row in queries.personal_data(spark, data / "sf0.01").collect()}
+    assert any("removed" in row.spans for row in report.values())
     for doc_id, text in table_rows(data / "sf0.01", "documents", "doc_id", "text"):
         row, spans = report.pop(doc_id), plain_search(text)
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
