@@ -221,6 +221,7 @@ class Table:
         known = {column.lower() for column in self.spark.table(self.name).columns}
         added = [column for column in rows.columns if column.lower() not in known]
         if added:
+            self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES IF EXISTS ('{_SHAPE}')")
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(rows, added)})")
         given = {column.lower(): F.col(quote_name(column)) for column in rows.columns}
         stored = self.spark.table(self.name).dtypes

@@ -126,6 +126,8 @@ def test_on_generated_data(spark, data, query):
         content.podcast_communities,
         loads.full_refresh,
         loads.country_ltr_merge,
+        loads.erase_users,
+        streams.stream_full_pipeline,
         streams.stream_top_episodes,
     ],
 )

@@ -69,6 +69,13 @@ def test_a_replacement_leaves_no_old_row_date_or_column(spark, warehouse, file_f
     assert table.partitions() == [TUESDAY]
 
 
+def test_a_replacement_also_drops_a_column_that_an_append_added(spark, warehouse):
+    table = warehouse.table(replace(SPEC, partition_by=None)).declare()
+    table.append(numbers(spark, (MONDAY, 1)).withColumn("note", F.lit("x")))
+    table.replace(numbers(spark, (TUESDAY, 2)))
+    assert_rows(table.read(), [(TUESDAY, 2)])
+
+
 def test_a_failed_replacement_leaves_the_table_and_no_files(spark, warehouse):
     table = warehouse.table(SPEC)
     table.replace(numbers(spark, (MONDAY, 1)))
