@@ -16,7 +16,7 @@ from earshot.transforms.events import is_listen
 _PAIR = ("user_id", "podcast_id")
 
 
-def recommend_podcasts(events: DataFrame, k: int = 5, holdout_days: int = 14, factors: int = 32) -> Backtest:
+def recommend_podcasts(events: DataFrame, k: int = 5, holdout_days: int = 14, factors: int = 64) -> Backtest:
     """Recommend ``k`` unheard podcasts to everyone who listened before the last ``holdout_days``.
 
     The model is a matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008). It learns from every
@@ -53,7 +53,7 @@ def _factorised(ratings: DataFrame, users: DataFrame, factors: int) -> DataFrame
     examples = ratings.selectExpr("user_no", "position", "log1p(days) AS rating")
     # Floating-point sums depend on the order of the rows, so that order is fixed.
     examples = examples.repartition(blocks, "user_no").sortWithinPartitions("user_no", "position")
-    als = ALS(rank=factors, implicitPrefs=True, alpha=10, regParam=0.1, userCol="user_no", itemCol="position", seed=0)
+    als = ALS(rank=factors, implicitPrefs=True, alpha=10, regParam=1.0, userCol="user_no", itemCol="position", seed=0)
     model = als.setNumBlocks(blocks).fit(examples)
 
     # Lists come in a few lengths, so that an account that has heard everything does not lengthen everyone's.
