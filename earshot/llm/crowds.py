@@ -24,7 +24,7 @@ from earshot.operators.joins import lookup
 from earshot.runtime import materialize
 
 PACK_BYTES = 1 << 20
-PACK_TEXTS = 1024
+PACK_TEXTS = 256
 
 _SHINGLES_PER_SHARD = 1 << 20
 _SEVERAL = -1
@@ -46,7 +46,7 @@ def link_crowds(leaves: DataFrame, texts: DataFrame, shingle_words: int, min_per
     packed = materialize(nodes.select(F.expr("xxhash64(family, pmod(xxhash64(node), packs)) AS pack"), "node", "text"))
 
     placed = lookup(leaves, packed.drop("text"), "node", how="inner").groupBy("root", "pack")
-    present = placed.agg(F.expr("bool_or(component != largest) AS has_outsider"))
+    present = materialize(placed.agg(F.expr("bool_or(component != largest) AS has_outsider")))
     outsiders = present.where("has_outsider").selectExpr("root", "pack AS visitor")
     meetings = lookup(present, outsiders, "root", how="inner").selectExpr("sort_array(array(pack, visitor)) AS meeting")
     seats = meetings.distinct().withColumn("pack", F.explode(F.array_distinct("meeting")))

@@ -61,7 +61,7 @@ class Forest:
         return planted.drop("signature", "tree")
 
     def neighbours(self, nodes: DataFrame) -> DataFrame:
-        """Nodes ``a <= b`` that are adjacent within a root region, with their common prefixes' summed ``weight``.
+        """Each node ``a`` and its neighbours ``b`` in root regions, with their common prefixes' summed ``weight``.
 
         The trees are sorted by ranges, which also cuts up a crowded region. A node at the edge of a batch has a
         neighbour that is not seen; it is paired with itself, so every node that shares a region is in the result.
@@ -71,8 +71,8 @@ class Forest:
             digits, ids = Texts.of(labels).data.view(np.uint16).reshape(len(labels), -1), ids.to_numpy()
             depths = np.logical_and.accumulate(digits[1:] == digits[:-1], axis=1).sum(axis=1) - 1
             close, edges = np.flatnonzero(depths >= self.min_depth), [0, -1]
-            ends = np.sort([ids[np.append(close, edges)], ids[np.append(close + 1, edges)]], axis=0)
-            return [*ends, np.append(depths[close], [0, 0])]
+            a, b = np.concatenate([close, close + 1, edges]), np.concatenate([close + 1, close, edges])
+            return [ids[a], ids[b], np.concatenate([depths[close], depths[close], [0, 0]])]
 
         # Equal labels are shuffled differently in each tree, so that each tree offers other neighbours.
         order = ["label", F.xxhash64("label", "node")]

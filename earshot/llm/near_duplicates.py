@@ -78,21 +78,20 @@ class _Search:
     def _link(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
         neighbours = materialize(self.forest.neighbours(nodes))
-        involved = neighbours.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        involved = neighbours.select(F.col("a").alias("node")).distinct()
         nodes = materialize(lookup(nodes, broadcast_if_small(materialize(involved)), "node", how="semi"))
         texts = lookup(texts, broadcast_if_small(nodes.select("key", "node")), "key", how="inner")
         texts = materialize(texts.groupBy("node").agg(F.first("text").alias("text")))
 
-        neighbours = neighbours.where("a < b")
-        offers = neighbours.withColumn("node", F.explode(F.array("a", "b")))
-        closest = top_k(offers, _CLOSEST_NEIGHBOURS, [F.desc("weight"), F.xxhash64("a", "b")], per=["node"])
+        by_weight = [F.desc("weight"), F.xxhash64("a", "b")]
+        closest = top_k(neighbours.where("a != b"), _CLOSEST_NEIGHBOURS, by_weight, per=["a"])
         groups = components(self._confirmed(closest, texts)).toDF("node", "component")
 
         roots = _in_mixed_roots(self.forest.leaves(nodes.drop("key")), groups)
         leaves = materialize(self.forest.descend(roots, _PAIRS_PER_LEAF))
         is_sparse = F.col("pairs_per_leaf") <= _PAIRS_PER_LEAF
         pairs = self.forest.crossing_pairs(mixed_regions(leaves, "region").where(is_sparse), self.min_percent)
-        links = self._confirmed(pairs.union(_across_components(neighbours, groups)), texts)
+        links = self._confirmed(pairs.union(_across_components(neighbours.where("a < b"), groups)), texts)
         groups = components(groups.union(links)).toDF("node", "component")
 
         crowded = materialize(_in_mixed_roots(leaves.where(~is_sparse).select("root", "node", "n_shingles"), groups))
@@ -102,7 +101,7 @@ class _Search:
         return components(groups.union(links)).toDF("node", "component")
 
     def _confirmed(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-        pairs = candidates.select("a", "b").distinct()
+        pairs = candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         for end in "ab":
             pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), end, how="inner")
         confirm = partial(_confirm, self.shingle_words, self.min_percent)
