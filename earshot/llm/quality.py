@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ BUCKETS = 1 << 16
 
 # Votes that each labeller is assumed to have cast before any are seen: right and wrong ones, on either class.
 _PRIOR_RIGHT, _PRIOR_WRONG = 4, 1
-_STEPS, _PENALTY = 120, 1e-5
+_STEPS, _BATCH_TEXTS, _PENALTY = 300, 256, 1e-5
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,14 @@ def _features(tokens: Tokens) -> list[np.ndarray]:
     return [hashes.view(np.int64) & (BUCKETS - 1) for hashes in (tokens.hashes, scramble(shape), scramble(pair))]
 
 
+def _frequencies(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, buckets and values of a batch's sparse matrix of features per token, in narrow types."""
+    owners = owners_of(tokens.words.bounds)
+    cells, counts = np.unique([owners * BUCKETS + buckets for buckets in _features(tokens)], return_counts=True)
+    rows, buckets = np.divmod(cells, BUCKETS)
+    return rows.astype(np.uint16), buckets.astype(np.uint16), (counts / tokens.words.counts[rows]).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Logistic regression on the relative frequencies of hashed features, and the label model that taught it."""
@@ -74,15 +83,16 @@ class QualityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, labels: LabelModel, tokens: Tokens, labellers: Sequence[Labeller]) -> QualityModel:
-        targets, owners = labels.posterior(cast_votes(tokens, labellers)), owners_of(tokens.words.bounds)
-        cells, counts = np.unique([owners * BUCKETS + buckets for buckets in _features(tokens)], return_counts=True)
-        texts, buckets = np.divmod(cells, BUCKETS)
-        frequencies, weights = counts / tokens.words.counts[texts], np.zeros(BUCKETS)
+    def fit(cls, labels: LabelModel, texts: pa.ChunkedArray, labellers: Sequence[Labeller]) -> QualityModel:
+        """Descend on the cross-entropy with the posterior labels, a few texts at a time and in their order."""
+        batches, weights = [], np.zeros(BUCKETS)
+        for start in range(0, len(texts), _BATCH_TEXTS):
+            tokens = Tokens(Texts.of(texts[start : start + _BATCH_TEXTS]))
+            batches.append((labels.posterior(cast_votes(tokens, labellers)), *_frequencies(tokens)))
         optimiser = Adam([weights], 0.5, _STEPS)
-        for _ in range(_STEPS if len(cells) else 0):
-            errors = sigmoid(np.bincount(texts, weights[buckets] * frequencies, len(targets))) - targets
-            gradient = np.bincount(buckets, errors[texts] * frequencies, BUCKETS) / len(targets)
+        for targets, rows, buckets, frequencies in islice(cycle(batches), _STEPS):
+            errors = sigmoid(np.bincount(rows, weights[buckets] * frequencies, len(targets))) - targets
+            gradient = np.bincount(buckets, errors[rows] * frequencies, BUCKETS) / min(len(texts), _BATCH_TEXTS)
             optimiser.step([gradient + _PENALTY * weights])
         return cls(labels, weights)
 
@@ -112,7 +122,7 @@ def train_quality_model(
     votes = np.array([row[0] for row in tallies]).reshape(-1, len(labellers))
     labels = LabelModel.fit(votes, np.array([row[1] for row in tallies]))
     sample = training_sample(texts, max_documents, max_bytes)
-    return QualityModel.fit(labels, Tokens(Texts.of(sample["text"])), labellers)
+    return QualityModel.fit(labels, sample["text"], labellers)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
