@@ -20,6 +20,8 @@ from earshot.runtime import materialize, unique_token
 BATCH_BYTES = 1 << 20
 BROADCAST_BYTES = 32 << 20
 
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
+
 BatchFunction = Callable[..., Sequence]
 """Takes one Arrow array per input column and gives one array or list per output column."""
 
@@ -52,12 +54,24 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(text_column()).alias("text_hash"))
 
 
+def _keep_transfers_small(rows: DataFrame) -> None:
+    """Set the size of Arrow batches for the session, unless the application has chosen one.
+
+    Spark's default suits short rows. With whole documents every task fills several buffers of 64 MB, outside the
+    heap and again in Python. The setting has to stay, because the operators' results run later.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def _batches(columns: Sequence[pa.Array], batch_bytes: int) -> Iterator[list[pa.Array]]:
     """Runs of whole rows with about ``batch_bytes`` in the first column."""
     sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy()
     cuts = [*np.flatnonzero(opens_run(bounds_of(sizes)[:-1] // batch_bytes)), len(sizes)]
     for start, end in zip(cuts, cuts[1:]):
         yield [column[start:end] for column in columns]
+    # A worker outlives its task, and would otherwise keep the most that any operator before it has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def _unpack(rows: DataFrame, name: str) -> DataFrame:
@@ -72,6 +86,7 @@ def annotate(
 
     Nothing is shuffled, and the other columns stay in the JVM.
     """
+    _keep_transfers_small(rows)
     layout = Layout(ddl)
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -85,6 +100,7 @@ def annotate(
 
 def scan(rows: DataFrame, compute: BatchFunction, ddl: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows, any number of them, that ``compute`` derives from each batch. The first column is the text."""
+    _keep_transfers_small(rows)
     layout = Layout(ddl)
 
     def run(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from earshot.llm.prefix_free import Parser
 from earshot.llm.repeats import remove_repeats
 from earshot.llm.texts import Texts
 from tests.llm.corpus import documents, prose, table_rows, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 def brute_force(rows, length=50):
@@ -81,7 +81,9 @@ def test_no_phrase_suffix_is_a_prefix_of_another():
 )
 def test_removal_matches_brute_force_however_the_work_is_cut(spark, length, options):
     rows = list(zip(random.Random(0).sample(range(-500, 500), 150), patchwork(length, 150)))
-    assert results(remove_repeats(documents(spark, rows), length, **options)) == Counter(brute_force(rows, length))
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1000"}):
+        found = results(remove_repeats(documents(spark, rows), length, **options))
+    assert found == Counter(brute_force(rows, length))
 
 
 def test_fifty_shared_bytes_are_cut_and_forty_nine_are_not(spark):
