@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import bounds_of, distinct_each, ranges
-from earshot.llm.frames import annotate, attach, broadcast_if_small, row_key, scan, text_column
+from earshot.llm.frames import annotate, attach, row_key, scan, text_column
 from earshot.llm.identifiers import DETECTORS, Detector, Mention, find_mentions
 from earshot.llm.texts import ALPHANUMERIC, Texts, Words
 from earshot.operators.joins import lookup
@@ -93,8 +93,7 @@ def _revealing_terms(documents: DataFrame, policy: Policy) -> DataFrame:
 
     of_entities = together.where(F.col("term") == _PRESENCE).selectExpr("entity", "with_both AS with_entity")
     tallies = scan(texts.select("text"), _document_frequencies, "term bigint, documents bigint", 4 << 20)
-    needed = lookup(tallies, broadcast_if_small(materialize(together.select("term").distinct())), "term", how="semi")
-    of_terms = needed.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    of_terms = tallies.groupBy("term").agg(F.sum("documents").alias("with_term"))
     counts = lookup(lookup(together, of_terms, "term", how="inner"), of_entities, "entity")
 
     content = F.log(F.lit(documents.count()) / F.col("with_entity"))
