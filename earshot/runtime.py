@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -20,6 +21,8 @@ from earshot.sources.folders import Folder, WorkFolder
 T = TypeVar("T")
 
 _stored_in: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
+# The folders that the innermost `intermediate_results` block has to remove.
+_intermediate: ContextVar[set[WorkFolder]] = ContextVar("intermediate")
 
 # The session and setting of each block that is inside `_by_default`. The last of them to leave unsets it.
 _defaults_in_use: list[tuple[SparkSession, str]] = []
@@ -59,6 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     shared, _, name = scratch_folder(spark, "rows").rpartition("/")
     folder = WorkFolder(Folder(spark, shared), name)
+    _intermediate.get(set()).add(folder)
     rows.write.parquet(folder.path, mode="append")
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _stored_in[stored] = folder
@@ -71,6 +75,28 @@ def release(*stored: DataFrame) -> None:
         _stored_in.pop(rows).remove()
 
 
+@contextmanager
+def intermediate_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """When the block ends or fails, remove what this thread has stored in it with `materialize`.
+
+    Gives a function that spares one such result and returns it. An enclosing block then takes it over.
+    """
+    outer, own = _intermediate.get(set()), set()
+
+    def keep(stored: DataFrame) -> DataFrame:
+        own.remove(_stored_in[stored])
+        outer.add(_stored_in[stored])
+        return stored
+
+    token = _intermediate.set(own)
+    try:
+        yield keep
+    finally:
+        _intermediate.reset(token)
+        for folder in own:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions, in no more partitions than their size needs. Lost blocks are recomputed."""
