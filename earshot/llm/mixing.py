@@ -99,8 +99,9 @@ def mix_sources(
     agree. A few long documents can throw a small source far off, so each source tries ``draws`` such hashes and uses
     the one that comes nearest to its target; with 1, all documents are drawn independently.
 
-    Adds the document's ``size`` in words, its source's ``source_size``, ``target``, ``rate`` and ``draw``, and
-    ``copy_no`` from 1. With ``keep_unused``, a document that is not taken stays once, with a null ``copy_no``.
+    Adds the document's ``size`` in words, its source's ``source_size``, ``target``, ``rate`` and ``draw``, its number
+    of ``copies``, and ``copy_no`` from 1. With ``keep_unused``, a document that is not taken stays once, with a null
+    ``copy_no``.
 
     Null is a source of its own, and a source without words has rate 0. A null or empty text has size 0 and is
     drawn like any other. Repeated rows all count and share a draw; a row without an id draws by its text. An empty
@@ -117,7 +118,6 @@ def mix_sources(
     rated = attach(documents, key, plans, F.col("source"), {name: F.col(name) for name in (*_FIGURES, "draw")})
     release(sizes, targets)
 
-    copies = _copies(_lot(), seed, F.col("draw"))
-    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-    sized = rated.withColumn("size", word_count(text_column()))
+    sized = rated.withColumns({"size": word_count(text_column()), "copies": _copies(_lot(), seed, F.col("draw"))})
+    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
     return sized.withColumn("copy_no", F.explode_outer(numbers) if keep_unused else F.explode(numbers))

@@ -88,11 +88,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the standard mix takes from each document, beside its source's size and target."""
+    """How many words the standard mix takes from each row, repeated or not, beside its source's size and target."""
     documents = read_table(spark, sf_dir, "documents")
     mixed = mix_sources(documents, cyclic_weights(MIX_WEIGHTS), MIX_VOLUME, keep_unused=True)
-    copies = mixed.groupBy("doc_id", "size", "source_size", "target").agg(F.count("copy_no").alias("copies"))
-    return copies.select(*copies.columns[:-1], (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.where("copy_no = 1 OR copies = 0").select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:

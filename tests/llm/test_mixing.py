@@ -68,3 +68,10 @@ def test_the_report_covers_every_document_and_spends_the_budget(spark, data):
     budget = 1.5 * sum(row.size for row in report)
     assert sum(row.target * row.size / row.source_size for row in report) == pytest.approx(budget)
     assert sum(row.taken for row in report) == pytest.approx(budget, rel=0.05)
+
+
+def test_the_report_keeps_repeated_rows_and_rows_without_an_id_apart(spark, tmp_path):
+    rows = [(1, "a b", "en", "a")] * 2 + [(None, "c d", "en", "a"), (None, "e f", "en", "a"), (2, None, "en", "c")]
+    documents(spark, [*rows, (3, "w " * 8, "en", "b")]).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.source_mix(spark, tmp_path).select("doc_id", "size", "taken")
+    assert_rows(report, [(1, 2, 4), (1, 2, 4), (None, 2, 4), (None, 2, 4), (2, 0, 0), (3, 8, 8)])
