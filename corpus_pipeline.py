@@ -15,7 +15,7 @@ from earshot.llm.near_duplicates import drop_near_duplicates
 from earshot.llm.privacy import sanitise
 from earshot.llm.quality import filter_quality, train_quality_model
 from earshot.llm.queries import MIX_VOLUME, MIX_WEIGHTS, read_table
-from earshot.runtime import materialize, release
+from earshot.runtime import intermediate_results, materialize, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +56,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table.
 
     Each result is written as Parquet to shared storage and reread, and is removed once the next has been stored.
+    So is whatever a stage stores on its way: of a finished run only the mix remains, and no unmasked text.
     """
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        former, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with intermediate_results() as keep:
+            former, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
         if number:
             release(former)
     return docs

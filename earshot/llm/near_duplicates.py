@@ -22,7 +22,7 @@ from earshot.llm.frames import annotate, broadcast_if_small, row_key, scan, text
 from earshot.llm.minhash import ShingleSets, are_alike
 from earshot.operators.joins import lookup
 from earshot.operators.ranking import top_k
-from earshot.runtime import materialize
+from earshot.runtime import intermediate_results, materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -68,8 +68,9 @@ class _Search:
         sets = rows.where("n_shingles > 0").groupBy("digest").agg(first.alias("key"), *alike)
         nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
-        linked = self._link(nodes.drop("digest"), texts)
-        members = materialize(lookup(nodes.select("node", "digest", "key"), linked, "node", how="inner"))
+        with intermediate_results() as keep:
+            linked = self._link(nodes.drop("digest"), texts)
+            members = keep(materialize(lookup(nodes.select("node", "digest", "key"), linked, "node", how="inner")))
         firsts = lookup(members, members.groupBy("component").agg(first.alias("first")), "component")
         of_sets = lookup(nodes.select("digest", "key"), firsts.select("digest", "first"), "digest")
         of_rows = lookup(rows, of_sets.select("digest", F.coalesce("first", "key").alias("first")), "digest")
@@ -148,9 +149,10 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text, the one whose other columns sort first as JSON stays.
     """
-    classified = _Search(shingle_words, min_percent).classify(documents)
-    counted = classified.groupBy("key").agg(F.count("*").alias("rows"), F.expr("bool_and(key = first) AS is_first"))
-    surplus = materialize(counted.where("rows > 1 OR NOT is_first"))
+    with intermediate_results() as keep:
+        by_key = _Search(shingle_words, min_percent).classify(documents).groupBy("key")
+        counted = by_key.agg(F.count("*").alias("rows"), F.expr("bool_and(key = first) AS is_first"))
+        surplus = keep(materialize(counted.where("rows > 1 OR NOT is_first")))
     rows = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
     kept = lookup(rows, broadcast_if_small(surplus.select("key")), "key", how="anti")
     if not (repeated := surplus.where("is_first").select("key")).isEmpty():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import corpus_pipeline
 from earshot.runtime import materialize
 from tests.llm.corpus import documents, prose, with_clashes, words
@@ -34,5 +36,14 @@ def test_each_stage_takes_effect_on_what_its_predecessor_kept(spark, tmp_path):
     assert letters[0].text.endswith("Write to [email] today.") and letters[0].n_chars == len(letters[0].text)
 
 
+def test_a_run_leaves_only_the_mix_in_shared_storage(spark, tmp_path):
+    rows = [*((n, prose(n, 200)) for n in range(20)), (20, prose(1, 200) + " More.")]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("earshot-*"))
+    mix = corpus_pipeline.run(spark, store_tables(spark, tmp_path, documents(spark, rows)))
+    assert len(set(shared.glob("earshot-*")) - before) == 1
+    assert {row.doc_id for row in mix.collect()} == set(range(20))
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, store_tables(spark, tmp_path, documents(spark, []))).collect() == []
