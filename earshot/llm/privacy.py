@@ -4,8 +4,8 @@ Masking an email address protects nobody if the owner's unusual name stands besi
 protected entity c is IC(c) = -log p(c), and a term t gives away PMI(c; t) = log p(c, t) / (p(c) p(t)) of it. These
 probabilities are shares of all documents. A term's *disclosure* is PMI / IC: at 1 it identifies the entity outright.
 
-Terms are words with A to Z in lower case. One occurs with an entity if it stands within a window of words around a
-mention, which keeps the pairs linear in the text even for a document that lists thousands of addresses.
+Terms are words with A to Z in lower case. One occurs with an entity if a document holds both, however far apart.
+Only pairs that cannot reach a threshold go uncounted, and entities that share all their documents are judged once.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.arrays import bounds_of, distinct_each, ranges
-from earshot.llm.frames import annotate, attach, row_key, scan, text_column
+from earshot.llm.arrays import bounds_of, distinct_each, owners_of
+from earshot.llm.frames import annotate, attach, broadcast_if_small, row_key, scan, text_column
 from earshot.llm.identifiers import DETECTORS, Detector, Mention, find_mentions
 from earshot.llm.texts import ALPHANUMERIC, Texts, Words
 from earshot.operators.joins import lookup
@@ -29,8 +29,8 @@ from earshot.runtime import materialize, unique_token
 
 GENERALISED, REMOVED = "generalised", "removed"
 
-# The term that is recorded with every mention, so that an entity's documents are counted even if it stands alone.
-_PRESENCE = 0
+# A document's entities meet its terms in blocks of this many, so that tasks share a long list of addresses.
+_BLOCK_ENTITIES = 64
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,6 @@ class Policy:
     generalise_at: float = 0.9
     remove_at: float = 0.99
     min_documents: int = 2
-    window_words: int = 25
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -61,45 +60,90 @@ def _terms_outside(text: bytes, mentions: Sequence[Mention]) -> Words:
     return Texts(data, np.array([0, len(data)])).words(ALPHANUMERIC)
 
 
-def _pairs(policy: Policy, column: pa.Array, keys: pa.Array) -> list:
-    """Each document's distinct pairs of entity and nearby term, as hashes."""
-    found = [np.zeros((3, 0), np.int64)]
+def _entities(policy: Policy, column: pa.Array, keys: pa.Array) -> list:
+    """Each document's distinct entities, as hashes."""
+    rows, hashes = [], []
     for row, text in enumerate(_byte_strings(column)):
-        if mentions := find_mentions(text, policy.detectors):
-            names = b"".join(blake2b(text[start:end].lower(), digest_size=8).digest() for start, end, _ in mentions)
-            terms = _terms_outside(text, mentions)
-            middles = np.searchsorted(terms.starts, [mention.start for mention in mentions])
-            firsts = np.maximum(middles - policy.window_words, 0)
-            counts = np.minimum(middles + policy.window_words, len(terms.starts)) - firsts
-            nearby = np.insert(terms.hashes().view(np.int64)[ranges(firsts, counts)], bounds_of(counts)[1:], _PRESENCE)
-            entities = np.repeat(np.frombuffer(names, np.int64), counts + 1)
-            found.append(np.unique([np.full(len(nearby), row), entities, nearby], axis=1))
-    rows, entities, nearby = np.concatenate(found, axis=1)
-    return [keys.take(rows), entities, nearby]
+        for name in {text[start:end].lower() for start, end, _ in find_mentions(text, policy.detectors)}:
+            rows.append(row)
+            hashes.append(blake2b(name, digest_size=8).digest())
+    return [keys.take(np.array(rows, np.int64)), np.frombuffer(b"".join(hashes), np.int64)]
 
 
-def _document_frequencies(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Texts.of(column).lowered().words(ALPHANUMERIC)
-    return np.unique(distinct_each(words.hashes().view(np.int64), words.bounds)[0], return_counts=True)
+def _distinct_terms(policy: Policy, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each whole text's distinct terms, as hashes, and their bounds. The edge of a mention also ends a word."""
+    texts = Texts.of(column).lowered()
+    edges = texts.bounds.tolist()
+    for offset, text in zip(texts.bounds.tolist(), _byte_strings(column)):
+        edges += [offset + edge for start, end, _ in find_mentions(text, policy.detectors) for edge in (start, end)]
+    words = Texts(texts.data, np.unique(edges)).words(ALPHANUMERIC)
+    return distinct_each(words.hashes().view(np.int64), np.searchsorted(words.starts, texts.bounds))
+
+
+def _document_terms(policy: Policy, column: pa.Array, keys: pa.Array) -> list:
+    terms, bounds = _distinct_terms(policy, column)
+    return [keys.take(owners_of(bounds)), terms]
+
+
+def _document_frequencies(policy: Policy, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(_distinct_terms(policy, column)[0], return_counts=True)
+
+
+def _recurring_entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` of enough documents, their number ``with_entity``, and each one's ``key`` and ``copies``.
+
+    Every term discloses the same of entities that are in exactly the same documents, so one stands for them all.
+    """
+    found = scan(texts, partial(_entities, policy), f"key {dict(texts.dtypes)['key']}, entity bigint")
+    held = materialize(found.groupBy("key", "entity").agg(F.count("*").alias("copies")))
+    digest = F.sum(F.xxhash64("key").cast("decimal(28)")).alias("digest")
+    counted = held.groupBy("entity").agg(F.sum("copies").alias("with_entity"), digest)
+    recurring = counted.where(F.col("with_entity") >= policy.min_documents)
+    judged = recurring.groupBy("with_entity", "digest").agg(F.min("entity").alias("entity"))
+    return lookup(held, judged.drop("digest"), "entity", how="inner")
+
+
+def _pairs(texts: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    """Each row of ``entities`` with every recurring ``term`` of its document whose ``with_term`` is up to ``most``."""
+    tallies = scan(texts.select("text"), partial(_document_frequencies, policy), "term bigint, count bigint", 4 << 20)
+    of_terms = tallies.groupBy("term").agg(F.sum("count").alias("with_term"))
+    holders = materialize(entities.groupBy("key").agg(F.max("most").alias("most")))
+    most = holders.agg(F.max("most")).first()[0] or 0
+    of_terms = materialize(of_terms.where(F.col("with_term").between(policy.min_documents, most)))
+
+    holders = broadcast_if_small(holders)
+    layout = f"key {dict(texts.dtypes)['key']}, term bigint"
+    own_texts = lookup(texts, holders, "key", how="semi").select("text", "key")
+    terms = scan(own_texts, partial(_document_terms, policy), layout)
+    terms = lookup(lookup(terms, broadcast_if_small(of_terms), "term", how="inner"), holders, "key", how="inner")
+    is_rare_enough = F.col("with_term") <= F.col("most")
+    lists = terms.where(is_rare_enough).groupBy("key").agg(F.collect_set(F.struct("term", "with_term")).alias("terms"))
+
+    place = F.row_number().over(Window.partitionBy("key").orderBy("entity")) - 1
+    numbered = entities.withColumn("block", F.floor(place / _BLOCK_ENTITIES))
+    members = F.collect_list(F.struct(*entities.drop("key").columns)).alias("entities")
+    blocks = lookup(numbered.groupBy("key", "block").agg(members), lists, "key", how="inner")
+    # With a fixed number of partitions, adaptive execution does not merge blocks that are small only until unfolded.
+    blocks = blocks.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "block")
+    by_term = blocks.select("key", "entities", F.inline("terms"))
+    return by_term.select("key", "term", "with_term", F.inline("entities")).where(is_rare_enough)
 
 
 def _revealing_terms(documents: DataFrame, policy: Policy) -> DataFrame:
     """For each document (``key``) that has any, the ``terms`` that disclose too much of one of its entities."""
     texts = documents.select(text_column().alias("text"), row_key().alias("key"))
-    layout = f"key {dict(texts.dtypes)['key']}, entity bigint, term bigint"
-    pairs = materialize(scan(texts, partial(_pairs, policy), layout))
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    together = materialize(together.where(F.col("with_both") >= policy.min_documents))
-
-    of_entities = together.where(F.col("term") == _PRESENCE).selectExpr("entity", "with_both AS with_entity")
-    tallies = scan(texts.select("text"), _document_frequencies, "term bigint, documents bigint", 4 << 20)
-    of_terms = tallies.groupBy("term").agg(F.sum("documents").alias("with_term"))
-    counts = lookup(lookup(together, of_terms, "term", how="inner"), of_entities, "entity")
-
+    threshold = min(policy.generalise_at, policy.remove_at)
     content = F.log(F.lit(documents.count()) / F.col("with_entity"))
+    # A term of more documents misses the threshold even if it is in all of the entity's. The 1 allows for rounding.
+    most = F.col("with_entity") * F.exp((1 - threshold) * content) + 1
+    pairs = _pairs(texts, materialize(_recurring_entities(texts, policy).withColumn("most", most)), policy)
+    pairs = materialize(pairs.drop("most"))
+
+    together = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.sum("copies").alias("with_both"))
+    counts = together.where(F.col("with_both") >= policy.min_documents)
     mutual = content + F.log(F.col("with_both") / F.col("with_term"))
     scored = counts.select("entity", "term", F.try_divide(mutual, content).alias("disclosure"))
-    risky = scored.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+    risky = scored.where(F.col("disclosure") >= threshold)
     worst = lookup(pairs, risky, "entity", "term", how="inner").groupBy("key", "term").agg(F.max("disclosure"))
     entry = F.struct("term", "disclosure")
     return worst.toDF("key", "term", "disclosure").groupBy("key").agg(F.collect_list(entry).alias("terms"))

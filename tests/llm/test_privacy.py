@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import time
+from collections import Counter
+from itertools import product
 
 import pytest
 
-from earshot.llm import frames, queries
+from earshot.llm import frames, privacy, queries
 from earshot.llm.identifiers import find_mentions, listed_entities
 from earshot.llm.privacy import Policy, find_personal_data, sanitise
 from tests.llm.corpus import documents, table_rows, with_clashes
@@ -69,6 +72,62 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, monkeypat
     assert_rows(sanitise(documents(spark, enumerate(texts)), policy).select("doc_id", "text"), enumerate(expected))
 
 
+def test_a_term_counts_however_far_it_stands_from_the_entity(spark):
+    # "Zelda" is always far from the address, and "Quillby" is in two of the four letters.
+    body = " the" * 5000
+    texts = [f"Zelda Quillby{body} z@example.org", f"Zelda{body} Quillby z@example.org"] * 2 + ["the"] * 396
+    expected = [f" {body} [email]", f"{body}  [email]"] * 2 + texts[4:]
+    assert_rows(sanitise(documents(spark, enumerate(texts))).select("doc_id", "text"), enumerate(expected))
+
+
+def test_a_term_counts_inside_a_mention_and_joined_to_one(spark):
+    texts = ["Zelda zelda@example.org", "zelda@example.org", "Quillby10.0.0.1"] * 2 + ["the"] * 394
+    expected = [" [email]", "[email]", "[ip]"] * 2 + texts[6:]
+    assert_rows(sanitise(documents(spark, enumerate(texts))).select("doc_id", "text"), enumerate(expected))
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(generalise_at=0.6, remove_at=0.85, min_documents=1)])
+def test_the_spans_match_a_count_of_all_pairs(spark, policy):
+    rng, texts = random.Random(0), []
+    for size in [150] * 3 + [0, 1, 2, 3] * 60:
+        people = rng.sample(range(200), size)
+        names = [f"name{person}" for person in [*people, rng.randrange(200)] if rng.random() < 0.9]
+        filler = [f"word{int(rng.paretovariate(0.5))}" for _ in range(60)]
+        texts.append(" ".join([*names, *filler, *(f"p{person}@example.org" for person in people)]))
+    rows = [*enumerate(texts), *enumerate(texts[:20])]
+    held = Counter(token for _, text in rows for token in set(text.split()))
+    addresses = {text: {token for token in text.split() if "@" in token} for text in texts}
+    both = Counter(pair for _, text in rows for pair in product(addresses[text], set(text.split())))
+
+    def kind(text, term):
+        shares = [(both[entity, term], held[entity]) for entity in addresses[text]]
+        known = [(together, alone) for together, alone in shares if together >= policy.min_documents]
+        worst = max((1 + math.log(together / held[term], len(rows) / alone) for together, alone in known), default=0)
+        return "removed" if worst >= policy.remove_at else "generalised" if worst >= policy.generalise_at else None
+
+    found = find_personal_data(documents(spark, rows), policy).collect()
+    assert len(found) == len(rows)
+    assert {span.kind for row in found for span in row.spans} == {"email", "generalised", "removed"}
+    for row in found:
+        tokens = re.finditer(r"\S+", row.text)
+        expected = [("email" if "@" in token[0] else kind(row.text, token[0]), *token.span()) for token in tokens]
+        assert [tuple(span) for span in row.spans] == [span for span in expected if span[0]]
+
+
+def test_a_repeated_address_list_is_judged_whole_with_few_pairs(spark, monkeypatch):
+    counts, pair_up = [], privacy._pairs
+
+    def counting(*arguments):
+        counts.append((pairs := pair_up(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(privacy, "_pairs", counting)
+    listing = " ".join([*(f"name{n}" for n in range(3000)), *(f"p{n}@example.org" for n in range(3000))])
+    masked = sanitise(documents(spark, enumerate([listing] * 2 + ["the"] * 98)))
+    assert_rows(masked.select("text"), [(" " * 2999 + " [email]" * 3000,)] * 2 + [("the",)] * 98)
+    assert sum(counts) < 5 * 3000
+
+
 def test_listed_entities_are_whole_words_in_any_case():
     detectors = [listed_entities("illness", ["flu", "flu B"])]
     assert find_mentions(b"FLU b, fluent, Flu", detectors) == [(0, 5, "illness"), (15, 18, "illness")]
