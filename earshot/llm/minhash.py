@@ -51,13 +51,14 @@ class ShingleSets(NamedTuple):
         return [blake2b(members, digest_size=16).digest() for members in self.each()]
 
     def signatures(self, length: int) -> np.ndarray:
-        """For each set, 16 bits of its least member under each of ``length`` permutations; zeros if it is empty."""
+        """A 16-bit hash of each set's least member under each of ``length`` permutations; zeros if it is empty."""
         members, filled = self.hashes.astype(np.uint32), np.flatnonzero(self.sizes)
         starts, permuted = self.bounds[filled], np.empty_like(members)
         least = np.zeros((length, len(self.sizes)), np.uint32)
         for row, factor in zip(least, scramble(np.arange(1, length + 1)).astype(np.uint32) | np.uint32(1)):
             row[filled] = np.minimum.reduceat(np.multiply(members, factor, out=permuted), starts)
-        return least.T.astype(np.uint16)
+        # An odd factor keeps a member's lowest bit, so without scrambling it would be the same in every permutation.
+        return scramble(least).T.astype(np.uint16)
 
     def overlaps(self, others: ShingleSets) -> np.ndarray:
         """The size of each set's intersection with its counterpart."""

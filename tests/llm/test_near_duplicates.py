@@ -62,6 +62,15 @@ def test_signatures_agree_as_often_as_the_sets_do_and_independently():
     assert Forest.for_similarity(0.8) == Forest()
 
 
+def test_short_texts_at_the_threshold_reach_the_exact_check(spark):
+    texts = [" ".join(f"{pair}w{n}" for n in range(size)) for pair in range(10_000) for size in (4, 5)]
+    parities = Forest().sign(ShingleSets.of(pa.array(texts), 1))[1]
+    nodes = spark.createDataFrame(pa.table({"node": np.arange(len(texts)), "parities": parities}))
+    places = ["node div 2 AS region", "node AS component", "node | 1 AS largest", "array(node) AS earlier"]
+    regions = nodes.selectExpr("*", "4 + node % 2 AS n_shingles", *places)
+    assert Forest().crossing_pairs(regions, 80).count() == 10_000
+
+
 def test_pairs_at_the_threshold_chains_and_a_hub_with_loose_spokes(spark, monkeypatch):
     monkeypatch.setattr(crowds, "PACK_TEXTS", 100)
     texts = []
