@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.reshape import stack
@@ -59,6 +59,7 @@ class LoadLedger:
     """The list of landed files. Only file names are collected, which Spark's own file listing holds anyway.
 
     A file whose size and time are as recorded is not opened. Any other is loaded unless its lines are as recorded.
+    Parts of one file that are delivered together are loaded together, unless all of them are as recorded.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -98,7 +99,9 @@ class LoadLedger:
         if files := _by_feed(touched):
             entries = self._entries(Load(source_folder, files), touched, finished=False)
             same = stored.select("uri", "length", "digest", F.col("_ingest_ts").alias("earlier"))
-            state = {"_ingest_ts": F.coalesce("earlier", "_ingest_ts"), "finished": F.isnotnull("earlier")}
+            whole_file = Window.partitionBy(F.regexp_replace("uri", "(/file_name=[^/]*)/part[=-].*", "$1"))
+            earlier = F.when(F.bool_and(F.isnotnull("earlier")).over(whole_file), F.col("earlier"))
+            state = {"_ingest_ts": F.coalesce(earlier, "_ingest_ts"), "finished": F.isnotnull(earlier)}
             self._record(entries.join(same, ["uri", "length", "digest"], "left").withColumns(state).drop("earlier"))
             if load := self._unfinished():
                 yield load
