@@ -52,13 +52,12 @@ def remember(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def winning_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaces: Precedence) -> DataFrame:
     """The incoming rows that are new or replace a stored row, whose values they then carry in ``_previous``.
 
-    The stored side is first cut down by a semi-join, so it is not shuffled if the incoming one is small.
+    Stored rows whose key does not come in play no part, so a caller can leave them out to spare their shuffle.
     """
-    matched = stored.join(incoming, [*keys], "semi")
     if not _values(stored, keys):
-        return incoming.join(matched, [*keys], "anti")
+        return incoming.join(stored, [*keys], "anti")
     previous = F.col(PREVIOUS)
-    paired = incoming.join(remember(matched, keys).select(*keys, PREVIOUS), [*keys], "left")
+    paired = incoming.join(remember(stored, keys).select(*keys, PREVIOUS), [*keys], "left")
     return paired.where(previous.isNull() | replaces(F.struct(*_values(incoming, keys)), previous))
 
 

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import is_among
 from earshot.operators.reshape import stack
+from earshot.operators.sieve import sift
+from earshot.operators.slices import SLICE, Slices
 from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS, is_updated
-from earshot.runtime import concurrently, unique_token
+from earshot.runtime import concurrently, small_scans, spread_small_writes, unique_token
 from earshot.schemas import DATED_EVENT_KEY, TableSpec
 from earshot.sources.folders import Folder, WorkFolder
 from earshot.sources.tables import Table
@@ -121,26 +123,36 @@ class Journal:
         """The current rows, or only those of ``dates``."""
         return self.table.read(dates)
 
-    def apply(self, changed: DataFrame) -> None:
+    def read_some(self, dates: Iterable[date], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Those current rows of ``dates`` that ``choose`` keeps. It must judge a row by its key alone."""
+        return choose(self.read(dates))
+
+    def apply(self, changed: DataFrame, gathered: bool = False) -> None:
         """Store inserted and updated events, as `changes_among` labels them, and update the derived tables.
 
         Only the dates with an updated event are rewritten. All others that gain events just get another file.
+        The events that stay as they are need no shuffle, and nor do the changed ones if they are ``gathered`` by date.
         """
         with self._work_folder() as work:
-            changed = self._stage(changed, work.child(_CHANGED))
+            changed = self._stage(changed if gathered else changed.hint("rebalance", "event_date"), work.child(_CHANGED))
             has_update = dict(changed.groupBy("event_date").agg(F.bool_or(is_updated())).collect())
             rewritten = sorted(day for day in has_update if has_update[day] and self._rewrites_updates)
             kept = None
             if rewritten:
-                others = self.read(rewritten).join(changed.where(is_updated()), [*DATED_EVENT_KEY], "anti")
-                kept = self._stage(others, work.child(_KEPT))
+                updated = changed.where(is_updated())
+                # A user's events of one episode tend to change together, and their pairs are fewer to sift by.
+                candidates, others = sift(self.read(rewritten), updated.select("user_id", "episode_id"))
+                spared = Slices(candidates).without(updated.select(*DATED_EVENT_KEY)).drop(SLICE)
+                kept = self._stage(others.unionByName(spared), work.child(_KEPT))
             if has_update:
                 entry = _Entry(self.table.revision(), unique_token(), rewritten, sorted(has_update.keys() - rewritten))
                 entry.save(work)
-                self._write(entry, kept, changed)
+                self._write(entry, kept, changed, gathered=True)
                 self._pass_on(entry, changed)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date], revision: str | None = None) -> None:
+    def replace_dates(
+        self, rows: DataFrame, dates: Iterable[date], revision: str | None = None, gathered: bool = False
+    ) -> None:
         """Make ``rows`` the whole contents of ``dates``. Derived tables are rebuilt, since rows may have vanished."""
         with self._work_folder() as work:
             kept = self._stage(rows, work.child(_KEPT))
@@ -148,7 +160,7 @@ class Journal:
             emptied = sorted(set(dates).difference(filled))
             entry = _Entry(self.table.revision(), revision or unique_token(), filled, emptied=emptied)
             entry.save(work)
-            self._write(entry, kept, None)
+            self._write(entry, kept, None, gathered)
         self._rebuild_stale()
 
     def work_folders(self) -> list[str]:
@@ -170,10 +182,18 @@ class Journal:
         work.remove()
 
     def _stage(self, rows: DataFrame, folder: Folder) -> DataFrame:
-        rows.write.parquet(folder.path)
+        with small_scans(rows.sparkSession), spread_small_writes(rows.sparkSession):
+            rows.write.parquet(folder.path)
         return self.table.spark.read.schema(rows.schema).parquet(folder.path)
 
-    def _write(self, entry: _Entry, kept: DataFrame | None, changed: DataFrame | None, is_retry: bool = False) -> None:
+    def _write(
+        self,
+        entry: _Entry,
+        kept: DataFrame | None,
+        changed: DataFrame | None,
+        gathered: bool = False,
+        is_retry: bool = False,
+    ) -> None:
         """Carry out an entry. The table keeps its revision until all of it is written."""
         table = self.table
 
@@ -183,13 +203,14 @@ class Journal:
 
         if entry.emptied:
             table.empty_partitions(entry.emptied)
-        if entry.rewritten:
-            table.overwrite_partitions(rows_on(entry.rewritten, kept, changed), entry.base)
-        if entry.appended:
-            added = rows_on(entry.appended, changed)
-            if is_retry:
-                added = added.exceptAll(table.read(entry.appended).select(added.columns))
-            table.append(added, entry.base)
+        with small_scans(table.spark):
+            if entry.rewritten:
+                table.overwrite_partitions(rows_on(entry.rewritten, kept, changed), entry.base, gathered)
+            if entry.appended:
+                added = rows_on(entry.appended, changed)
+                if is_retry:
+                    added = added.exceptAll(table.read(entry.appended).select(added.columns))
+                table.append(added, entry.base, gathered)
         table.set_revision(entry.revision)
 
     def _pass_on(self, entry: _Entry, changed: DataFrame) -> None:

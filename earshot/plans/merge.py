@@ -11,14 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import lookup
-from earshot.operators.upsert import PREVIOUS, Precedence, changes_among, is_updated, remember, winning_rows
-from earshot.plans.journal import Journal, dates_of
+from earshot.operators.sieve import sift, sift_by_date
+from earshot.operators.slices import SLICE, Slices, rows_per_date
+from earshot.operators.upsert import PREVIOUS, Precedence, changes_among, remember, winning_rows
+from earshot.plans.journal import Journal
 from earshot.runtime import cached
 from earshot.schemas import DATED_EVENT_KEY
 from earshot.transforms.dimensions import Dimensions, enrich
 from earshot.transforms.events import copy_rank
 
+_SLICED_KEY = (*DATED_EVENT_KEY, SLICE)
+
 
 def lasts_longer(incoming: Column, stored: Column) -> Column:
     """A copy replaces the stored event only if it brings a greater duration, or the first one."""
@@ -43,11 +46,18 @@ def merge_events(
     The same write restates the stored events of any ``changed_ids``, as `restate_events` does.
     """
     with cached(_stored_columns(incoming, journal)) as incoming:
-        winners = winning_rows(journal.read(dates_of(incoming)), incoming, DATED_EVENT_KEY, replaces)
-        changed = changes_among(_stored_columns(enrich(winners, dimensions), journal))
-        if (restated := _restated(journal, dimensions, changed_ids)) is not None:
-            changed = changed.unionByName(restated.join(changed.where(is_updated()), [*DATED_EVENT_KEY], "anti"))
-        journal.apply(changed)
+        counts = rows_per_date(incoming)
+        slices = Slices(incoming, counts)
+
+        def rivals(stored: DataFrame) -> DataFrame:
+            return slices.alike(sift_by_date(stored, incoming.select(*DATED_EVENT_KEY), key_counts=counts).candidates)
+
+        winners = winning_rows(journal.read_some(sorted(counts), rivals), slices.rows, _SLICED_KEY, replaces)
+        changed = changes_among(_stored_columns(enrich(winners, dimensions, slices.lookup), journal))
+        replaced = winners.where(F.isnotnull(PREVIOUS)) if PREVIOUS in winners.columns else None
+        if (restated := _restated(journal, dimensions, changed_ids, replaced)) is not None:
+            changed = changed.unionByName(restated)
+        journal.apply(changed, gathered=True)
 
 
 def restate_events(journal: Journal, dimensions: Dimensions, changed_ids: Sequence[DataFrame]) -> None:
@@ -57,18 +67,21 @@ def restate_events(journal: Journal, dimensions: Dimensions, changed_ids: Sequen
     Otherwise only their events are joined to the dimensions, and only the dates with a change are rewritten.
     """
     if (restated := _restated(journal, dimensions, changed_ids)) is not None:
-        journal.apply(restated)
+        journal.apply(restated, gathered=True)
 
 
-def _restated(journal: Journal, dimensions: Dimensions, changed_ids: Sequence[DataFrame]) -> DataFrame | None:
+def _restated(
+    journal: Journal, dimensions: Dimensions, changed_ids: Sequence[DataFrame], replaced: DataFrame | None = None
+) -> DataFrame | None:
     marked = {f"_changed_{ids.columns[0]}": ids for ids in changed_ids if not ids.isEmpty()}
     if not marked:
         return None
-    events = journal.read()
+    slices = Slices(sift(journal.read(), *marked.values()).candidates)
+    events = slices.rows if replaced is None else slices.without(replaced.select(*DATED_EVENT_KEY))
     for mark, ids in marked.items():
-        events = lookup(events, ids.withColumn(mark, F.lit(True)), *ids.columns)
-    affected = events.where(F.coalesce(*marked)).drop(*marked)
-    return changes_among(_stored_columns(enrich(remember(affected, DATED_EVENT_KEY), dimensions), journal))
+        events = slices.lookup(events, ids.withColumn(mark, F.lit(True)), *ids.columns)
+    affected = remember(events.where(F.coalesce(*marked)).drop(*marked), _SLICED_KEY)
+    return changes_among(_stored_columns(enrich(affected, dimensions, slices.lookup), journal))
 
 
 def _stored_columns(events: DataFrame, journal: Journal) -> DataFrame:

@@ -28,7 +28,7 @@ from earshot.sources.landing import Lineage, as_raw_rows, list_files, read_csv,
 from earshot.sources.tables import Table
 from earshot.sources.warehouse import Bronze, Warehouse
 from earshot.transforms.dimensions import conform
-from earshot.transforms.events import STANDARD, Cleaning, quarantined_events, wide_events
+from earshot.transforms.events import STANDARD, Cleaning, quarantined_events, wide_events_by_date
 from earshot.transforms.marts import country_listen_through, episode_daily, user_engagement
 
 
@@ -111,7 +111,7 @@ def build_quarantine(warehouse: Warehouse, raw_events: DataFrame, cleaning: Clea
 
 def build_wide_events(warehouse: Warehouse, bronze: Bronze, cleaning: Cleaning = STANDARD) -> None:
     dimensions = conform(bronze.users, bronze.episodes, cleaning.strict)
-    warehouse.table(SILVER_EVENTS).replace(wide_events(bronze.events, dimensions, cleaning))
+    warehouse.table(SILVER_EVENTS).replace(wide_events_by_date(bronze.events, dimensions, cleaning), gathered=True)
 
 
 def build_silver(warehouse: Warehouse, bronze: Bronze | None = None, cleaning: Cleaning = STANDARD) -> None:

@@ -116,6 +116,11 @@ def spread_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return _by_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give each task of a scan no more rows than it can sort in memory, as a write by date does."""
+    return _by_default(spark, "spark.sql.files.maxPartitionBytes", "16m")
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, wait for all of them, and raise the first failure."""
     actions = list(actions)

@@ -74,6 +74,8 @@ class Table:
 
     Every write leaves a *revision*, a token for the table's contents. A table derived from another adopts its
     source's revision, which tells later jobs whether it is current.
+
+    A write shuffles its rows by date, unless the caller says that each date's are ``gathered`` in few tasks already.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, database: str, folder: str, file_format: str = "parquet"):
@@ -163,22 +165,22 @@ class Table:
         with self._next_version(self.spec.ddl, _EMPTY_REVISION) as version:
             version.write_text(_COMPLETE)
 
-    def replace(self, rows: DataFrame, revision: str | None = None) -> None:
+    def replace(self, rows: DataFrame, revision: str | None = None, gathered: bool = False) -> None:
         """Replace all rows, partitions and columns. ``rows`` may read this table; a failure leaves it as it was."""
         columns = _ddl(rows, rows.columns)
-        with self._next_version(columns, revision or unique_token()) as version, self._writer(rows) as writer:
+        with self._next_version(columns, revision or unique_token()) as version, self._writer(rows, gathered) as writer:
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.save(version.path, self.file_format, "append", self.spec.partition_by)
 
-    def append(self, rows: DataFrame, revision: str | None = None) -> None:
+    def append(self, rows: DataFrame, revision: str | None = None, gathered: bool = False) -> None:
         """Add rows. Columns that are new to the table are added to it; those that ``rows`` lack are null."""
-        self._insert(rows, revision, overwrite=False)
+        self._insert(rows, revision, gathered, overwrite=False)
 
-    def overwrite_partitions(self, rows: DataFrame, revision: str | None = None) -> None:
+    def overwrite_partitions(self, rows: DataFrame, revision: str | None = None, gathered: bool = False) -> None:
         """Replace the dates that occur in ``rows`` and leave all others untouched."""
         if self.spec.partition_by is None:
             raise ValueError(f"{self.name} has no partitions")
-        self._insert(rows, revision, overwrite=True)
+        self._insert(rows, revision, gathered, overwrite=True)
 
     def empty_partitions(self, dates: Iterable[date]) -> None:
         """Replace the given dates with no rows."""
@@ -228,7 +230,7 @@ class Table:
         absent = {name.lower(): F.lit(None).cast(data_type) for name, data_type in stored if name.lower() not in given}
         return rows.select([(given | absent)[name.lower()].alias(name) for name, _ in stored])
 
-    def _insert(self, rows: DataFrame, revision: str | None, overwrite: bool) -> None:
+    def _insert(self, rows: DataFrame, revision: str | None, gathered: bool, overwrite: bool) -> None:
         """Write in place. An adopted revision is recorded only on success; otherwise the old one ends up front."""
         if self.is_fed_by_stream():
             raise ValueError(f"{self.name} is fed by a stream, whose commit log would hide rows of batch jobs")
@@ -240,7 +242,7 @@ class Table:
         # A micro-batch belongs to a session of its own, with its own cache of table locations and files.
         rows.sparkSession.catalog.refreshTable(self.name)
         try:
-            with self._writer(rows) as writer:
+            with self._writer(rows, gathered) as writer:
                 writer.insertInto(self.name, overwrite=overwrite)
         finally:
             self.spark.catalog.refreshTable(self.name)
@@ -248,9 +250,9 @@ class Table:
             self.set_revision(revision)
 
     @contextmanager
-    def _writer(self, rows: DataFrame) -> Iterator[DataFrameWriter]:
+    def _writer(self, rows: DataFrame, gathered: bool) -> Iterator[DataFrameWriter]:
         """A writer that gathers each date's rows into few files, while a large date is still split across tasks."""
-        if self.spec.partition_by is None:
+        if self.spec.partition_by is None or gathered:
             yield rows.write
         else:
             with spread_small_writes(rows.sparkSession):

@@ -120,7 +120,8 @@ def keep_top_episodes(
 
         touched = current.intersection(offered)
         arrived = batch.where(is_among("event_date", touched)).distinct()
-        window.append(winning_rows(window.read(touched), arrived, DATED_EVENT_KEY, lasts_longer))
+        known = window.read(touched).join(arrived, [*DATED_EVENT_KEY], "semi")
+        window.append(winning_rows(known, arrived, DATED_EVENT_KEY, lasts_longer))
         counts.overwrite_partitions(window.read(touched).groupBy("episode_id", "event_date").agg(*chart_totals()))
         sums = [F.sum(figure).alias(figure) for figure in ("total_completions", "total_plays")]
         leaders = top_k(counts.read(current).groupBy("episode_id").agg(*sums), k, chart_order())

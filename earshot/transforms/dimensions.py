@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,10 +46,12 @@ def conform(raw_users: DataFrame, raw_episodes: DataFrame, strict: bool = False)
     return Dimensions(conform_users(raw_users, strict), conform_episodes(raw_episodes, strict))
 
 
-def enrich(events: DataFrame, dimensions: Dimensions) -> DataFrame:
+def enrich(
+    events: DataFrame, dimensions: Dimensions, join: Callable[[DataFrame, DataFrame, str], DataFrame] = lookup
+) -> DataFrame:
     """Set each event's user and episode attributes. Events of unknown ids stay, with null attributes."""
     if dimensions.users is not None:
-        events = lookup(events.drop(*USER_ATTRIBUTES), dimensions.users, "user_id")
+        events = join(events.drop(*USER_ATTRIBUTES), dimensions.users, "user_id")
     if dimensions.episodes is not None:
-        events = lookup(events.drop(*EPISODE_ATTRIBUTES), dimensions.episodes, "episode_id")
+        events = join(events.drop(*EPISODE_ATTRIBUTES), dimensions.episodes, "episode_id")
     return events

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from earshot.functions.casts import parse_int, parse_time
 from earshot.functions.times import utc_date
 from earshot.operators.reshape import with_costly_column
+from earshot.operators.slices import SLICE, Slices
 from earshot.operators.validation import OnUnknown, Rules, accepted, rejected
 from earshot.schemas import (
     DATED_EVENT_KEY,
@@ -94,14 +95,15 @@ def without_repeats(copies: DataFrame, *figures: Column) -> DataFrame:
     """One row per user, episode, type and time: the best copy by `copy_rank`, with any ``figures`` over all copies.
 
     The duration has an aggregate of its own. When nothing downstream reads the lineage, Catalyst drops the
-    ranking and a plain hash aggregate remains.
+    ranking and a plain hash aggregate remains. Copies that are in `Slices` stay in them.
     """
-    events = copies.groupBy(*DATED_EVENT_KEY).agg(
+    layout = [SLICE] if SLICE in copies.columns else []
+    events = copies.groupBy(*DATED_EVENT_KEY, *layout).agg(
         F.max("duration").alias("duration"), F.min(copy_rank(F.struct("duration", *LINEAGE))).alias("best"), *figures
     )
     lineage = [f"best.{column}" for column in LINEAGE]
     figure_names = events.columns[events.columns.index("best") + 1 :]
-    return events.select(*EVENT_KEY, "event_date", "duration", *lineage, *figure_names)
+    return events.select(*EVENT_KEY, "event_date", "duration", *lineage, *figure_names, *layout)
 
 
 def clean_events(raw: DataFrame, cleaning: Cleaning = STANDARD) -> DataFrame:
@@ -111,7 +113,16 @@ def clean_events(raw: DataFrame, cleaning: Cleaning = STANDARD) -> DataFrame:
 
 def wide_events(raw: DataFrame, dimensions: Dimensions, cleaning: Cleaning = STANDARD) -> DataFrame:
     """The rows of the silver table: clean events with their attributes, in the declared column order."""
-    enriched = enrich(clean_events(raw, cleaning), dimensions)
+    return _as_declared(enrich(clean_events(raw, cleaning), dimensions))
+
+
+def wide_events_by_date(raw: DataFrame, dimensions: Dimensions, cleaning: Cleaning = STANDARD) -> DataFrame:
+    """The `wide_events`, gathered by date for a write. They are shuffled once, before they gain their attributes."""
+    slices = Slices(typed_events(raw, cleaning))
+    return _as_declared(enrich(without_repeats(slices.rows), dimensions, slices.lookup))
+
+
+def _as_declared(enriched: DataFrame) -> DataFrame:
     return enriched.select([column for column in SILVER_EVENTS.columns if column in enriched.columns])
 
 
