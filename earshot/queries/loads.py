@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.reshape import stack
+from earshot.operators.sieve import sift_by_date
 from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS
 from earshot.plans import erasure, incremental, refresh
 from earshot.plans.incremental import DIMENSIONS, EPISODE_DIMENSION, USER_DIMENSION, StoredDimension
@@ -31,7 +33,7 @@ from earshot.queries.silver import (
     wide_events_sql,
 )
 from earshot.runtime import concurrently
-from earshot.schemas import CLEAN_EVENTS, EVENT_KEY, LINEAGE, SILVER_EVENTS
+from earshot.schemas import CLEAN_EVENTS, DATED_EVENT_KEY, LINEAGE, SILVER_EVENTS
 from earshot.sources.feeds import EPISODES, EVENT_LOGS, FEEDS, USERS, Feed
 from earshot.sources.snapshot import Snapshot
 from earshot.sources.warehouse import Warehouse
@@ -189,7 +191,9 @@ def silver_merge_delivery(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, source = _before_delivery(Snapshot(spark, folder), [EVENT_LOGS])
     incremental.load_new_files(source, warehouse, [LastChange(warehouse)], [EVENT_LOGS])
     merged = warehouse.read(SILVER_EVENTS).drop(*LINEAGE)
-    labelled = merged.join(warehouse.read(LastChange.spec).select(*EVENT_KEY, CHANGE_TYPE), list(EVENT_KEY), "left")
+    labels = warehouse.read(LastChange.spec).select(*DATED_EVENT_KEY, CHANGE_TYPE)
+    candidates, others = sift_by_date(merged, labels.drop(CHANGE_TYPE))
+    labelled = stack([candidates.join(labels, [*DATED_EVENT_KEY], "left"), others])
     return labelled.select(*merged.columns, F.coalesce(CHANGE_TYPE, F.lit("unchanged")).alias(CHANGE_TYPE))
 
 

@@ -85,3 +85,7 @@ def shuffles_per_event(spark, snapshot, shuffled):
 
 def test_a_build_and_a_load_shuffle_the_history_once(shuffles_per_event):
     assert 1 <= shuffles_per_event(loads.incremental_load, loads.INCREMENTAL_LOAD_REPORT_SQL) < 1.2
+
+
+def test_labelling_a_merge_does_not_shuffle_the_unchanged_events(shuffles_per_event):
+    assert 1 <= shuffles_per_event(loads.silver_merge_delivery, loads.MERGED_EVENTS_SQL) < 1.2
