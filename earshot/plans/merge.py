@@ -16,9 +16,9 @@ from earshot.operators.slices import SLICE, Slices, rows_per_date
 from earshot.operators.upsert import PREVIOUS, Precedence, changes_among, remember, winning_rows
 from earshot.plans.journal import Journal
 from earshot.runtime import cached
-from earshot.schemas import DATED_EVENT_KEY
+from earshot.schemas import DATED_EVENT_KEY, LINEAGE
 from earshot.transforms.dimensions import Dimensions, enrich
-from earshot.transforms.events import copy_rank
+from earshot.transforms.events import copy_rank, without_repeats
 
 _SLICED_KEY = (*DATED_EVENT_KEY, SLICE)
 
@@ -40,10 +40,12 @@ def merge_events(
     dimensions: Dimensions,
     replaces: Precedence = lasts_longer,
     changed_ids: Sequence[DataFrame] = (),
+    has_repeats: bool = False,
 ) -> None:
     """Upsert clean events, enriching those that are new or replace a stored one. Nothing is deleted.
 
-    The same write restates the stored events of any ``changed_ids``, as `restate_events` does.
+    The same write restates the stored events of any ``changed_ids``, as `restate_events` does. With
+    ``has_repeats``, ``incoming`` are typed events, whose repeats are removed in the merge's own shuffle.
     """
     with cached(_stored_columns(incoming, journal)) as incoming:
         counts = rows_per_date(incoming)
@@ -52,7 +54,8 @@ def merge_events(
         def rivals(stored: DataFrame) -> DataFrame:
             return slices.alike(sift_by_date(stored, incoming.select(*DATED_EVENT_KEY), key_counts=counts).candidates)
 
-        winners = winning_rows(journal.read_some(sorted(counts), rivals), slices.rows, _SLICED_KEY, replaces)
+        offered = _best_copies(slices.rows) if has_repeats else slices.rows
+        winners = winning_rows(journal.read_some(sorted(counts), rivals), offered, _SLICED_KEY, replaces)
         changed = changes_among(_stored_columns(enrich(winners, dimensions, slices.lookup), journal))
         replaced = winners.where(F.isnotnull(PREVIOUS)) if PREVIOUS in winners.columns else None
         if (restated := _restated(journal, dimensions, changed_ids, replaced)) is not None:
@@ -84,5 +87,11 @@ def _restated(
     return changes_among(_stored_columns(enrich(affected, dimensions, slices.lookup), journal))
 
 
+def _best_copies(copies: DataFrame) -> DataFrame:
+    """As `without_repeats`, for a table that may not keep the duration or the lineage."""
+    absent = {column: F.lit(0) for column in ("duration", *LINEAGE) if column not in copies.columns}
+    return without_repeats(copies.withColumns(absent)).select(copies.columns)
+
+
 def _stored_columns(events: DataFrame, journal: Journal) -> DataFrame:
     return events.select([column for column in (*journal.table.spec.columns, PREVIOUS) if column in events.columns])

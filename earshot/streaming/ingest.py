@@ -20,7 +20,7 @@ from earshot.sources.landing import Lineage, parse_json_lines
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.job import finish, start, start_per_batch
 from earshot.transforms.dimensions import Dimensions
-from earshot.transforms.events import STANDARD, Cleaning, quarantined_events, typed_events, without_repeats
+from earshot.transforms.events import STANDARD, Cleaning, quarantined_events, typed_events
 
 # By default Spark skips a file that is a week older than the newest one that it has seen.
 _ANY_AGE = "36500d"
@@ -89,6 +89,6 @@ def keep_silver_events(
     journal = Journal(warehouse.table(SILVER_EVENTS), derived)
 
     def merge(batch: DataFrame) -> None:
-        merge_events(journal, without_repeats(batch), dimensions, ranks_first)
+        merge_events(journal, batch, dimensions, ranks_first, has_repeats=True)
 
     return start_per_batch(typed_events(raw, cleaning), merge, warehouse, SILVER_EVENTS.name, every)

@@ -10,7 +10,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from earshot.queries import loads
+from earshot.queries import loads, silver, streams
 from tests.delivery import log
 from tests.support import assert_matches_sql, frame, raw_episodes, raw_events, raw_users, settings
 
@@ -89,3 +89,7 @@ def test_a_build_and_a_load_shuffle_the_history_once(shuffles_per_event):
 
 def test_labelling_a_merge_does_not_shuffle_the_unchanged_events(shuffles_per_event):
     assert 1 <= shuffles_per_event(loads.silver_merge_delivery, loads.MERGED_EVENTS_SQL) < 1.2
+
+
+def test_the_stream_of_wide_events_shuffles_a_batch_once(shuffles_per_event):
+    assert 1 <= shuffles_per_event(streams.stream_silver_events, silver.WIDE_EVENTS_SQL) < 1.2
