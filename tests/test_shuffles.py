@@ -93,3 +93,7 @@ def test_labelling_a_merge_does_not_shuffle_the_unchanged_events(shuffles_per_ev
 
 def test_the_stream_of_wide_events_shuffles_a_batch_once(shuffles_per_event):
     assert 1 <= shuffles_per_event(streams.stream_silver_events, silver.WIDE_EVENTS_SQL) < 1.2
+
+
+def test_restating_shuffles_only_the_events_of_changed_ids(shuffles_per_event):
+    assert 1 <= shuffles_per_event(loads.silver_reenrich, loads.RESTATED_EVENTS_SQL) < 1.2
