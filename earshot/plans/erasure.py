@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from earshot.operators.joins import lookup
 from earshot.operators.reshape import stack
+from earshot.operators.sieve import sift
 from earshot.plans.answers import control_totals
 from earshot.plans.journal import Journal, dates_of
 from earshot.plans.refresh import build_gold
@@ -69,16 +70,23 @@ def _personal_tables(warehouse: Warehouse) -> list[Table]:
 
 
 def _erase_from(table: Table, ids: DataFrame) -> None:
-    def matched(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, ids, "user_id", how=how).to(rows.schema)
+    day = table.spec.partition_by
 
-    if table.spec.partition_by is None:
-        if not matched(table.read(), "semi").isEmpty():
-            table.replace(matched(table.read(), "anti"))
+    def erased(rows: DataFrame) -> DataFrame:
+        return lookup(sift(rows, ids).candidates, ids, "user_id", how="semi")
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        candidates, others = sift(rows, ids)
+        spared = lookup(candidates, ids, "user_id", how="anti")
+        return others.unionByName(spared if day is None else spared.hint("rebalance", day)).to(rows.schema)
+
+    if day is None:
+        if not erased(table.read()).isEmpty():
+            table.replace(remaining(table.read()))
     else:
         journal = Journal(table)
-        if dates := dates_of(matched(journal.read(), "semi"), table.spec.partition_by):
-            journal.replace_dates(matched(journal.read(dates), "anti"), dates)
+        if dates := dates_of(erased(journal.read()), day):
+            journal.replace_dates(remaining(journal.read(dates)), dates, gathered=True)
     table.remove_own_outdated_versions()
 
 

@@ -97,3 +97,7 @@ def test_the_stream_of_wide_events_shuffles_a_batch_once(shuffles_per_event):
 
 def test_restating_shuffles_only_the_events_of_changed_ids(shuffles_per_event):
     assert 1 <= shuffles_per_event(loads.silver_reenrich, loads.RESTATED_EVENTS_SQL) < 1.2
+
+
+def test_an_erasure_does_not_shuffle_the_events_of_other_users(shuffles_per_event):
+    assert 1 <= shuffles_per_event(loads.erase_users, loads.ERASURE_FIGURES_SQL) < 1.2
