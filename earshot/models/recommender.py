@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.models.evaluation import Backtest, cut_off
 from earshot.operators.joins import lookup
+from earshot.operators.products import greatest_products
 from earshot.operators.ranking import top_k, with_position
 from earshot.operators.reshape import stack
 from earshot.runtime import materialize
@@ -56,11 +57,9 @@ def _factorised(ratings: DataFrame, users: DataFrame, factors: int) -> DataFrame
     als = ALS(rank=factors, implicitPrefs=True, alpha=10, regParam=1.0, userCol="user_no", itemCol="position", seed=0)
     model = als.setNumBlocks(blocks).fit(examples)
 
-    # Lists come in a few lengths, so that an account that has heard everything does not lengthen everyone's.
-    length = F.pow(4, F.ceil(F.log2("needed") / 2)).cast("int")
-    lengths = [row[0] for row in users.select(length).distinct().collect()]
-    lists = stack(model.recommendForUserSubset(users.where(length == size), size) for size in lengths)
-    return lookup(lists, users, "user_no").select("user_id", F.inline("recommendations").alias("position", "score"))
+    tastes = model.userFactors.toDF("query", "features").join(users.selectExpr("user_no AS query", "needed"), "query")
+    best = greatest_products(tastes, model.itemFactors.toDF("item", "features")).toDF("user_no", "position", "score")
+    return lookup(best, users, "user_no").select("user_id", "position", "score")
 
 
 def _hit_rates(tried: DataFrame, by_model: DataFrame, by_baseline: DataFrame) -> tuple[float | None, float | None]:
