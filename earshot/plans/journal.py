@@ -34,6 +34,7 @@ _ENTRY = "entry.json"
 _FINISHED = "finished"
 _CHANGED = "changed"
 _KEPT = "kept"
+_SUPERSEDES = "_supersedes"
 
 
 def dates_of(rows: DataFrame, column: str = "event_date") -> list[date]:
@@ -209,7 +210,7 @@ class Journal:
             if entry.appended:
                 added = rows_on(entry.appended, changed)
                 if is_retry:
-                    added = added.exceptAll(table.read(entry.appended).select(added.columns))
+                    added = table.align(added).exceptAll(table.align(table.read(entry.appended)))
                 table.append(added, entry.base, gathered)
         table.set_revision(entry.revision)
 
@@ -243,15 +244,33 @@ class Journal:
 class AppendOnlyJournal(Journal):
     """The writer of an event table that only its derived tables read. It writes no more than the changed events.
 
-    An event whose duration grew is stored again, beside its earlier row, and reading keeps the longest.
+    An event whose duration grew is stored again, beside its earlier row, and reading keeps the longest. The new row
+    is marked, so that reading has to shuffle only such events.
     """
 
     _rewrites_updates = False
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         rows = self.table.read(dates)
+        if _SUPERSEDES not in rows.columns:
+            return self._longest(rows)
+        # A row that was stored without the mark may supersede another as well.
+        repeated = rows.where(F.coalesce(_SUPERSEDES, F.lit(True))).select(*DATED_EVENT_KEY)
+        candidates, others = sift(rows.drop(_SUPERSEDES), repeated)
+        return self._longest(candidates).unionByName(others)
+
+    def read_some(self, dates: Iterable[date], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._longest(choose(self.table.read(dates).drop(_SUPERSEDES)))
+
+    def apply(self, changed: DataFrame, gathered: bool = False) -> None:
+        marked = changed.withColumn(_SUPERSEDES, is_updated()) if "duration" in changed.columns else changed
+        super().apply(marked, gathered)
+
+    @staticmethod
+    def _longest(rows: DataFrame) -> DataFrame:
         if "duration" not in rows.columns:
             return rows
-        attributes = [column for column in rows.columns if column not in (*DATED_EVENT_KEY, "duration")]
-        longest = rows.groupBy(*DATED_EVENT_KEY).agg(F.max(F.struct("duration", *attributes)).alias("longest"))
-        return longest.select(*DATED_EVENT_KEY, "longest.*")
+        keys = [column for column in (*DATED_EVENT_KEY, SLICE) if column in rows.columns]
+        attributes = [column for column in rows.columns if column not in (*keys, "duration")]
+        longest = rows.groupBy(*keys).agg(F.max(F.struct("duration", *attributes)).alias("longest"))
+        return longest.select(*keys, "longest.*")

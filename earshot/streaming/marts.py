@@ -22,7 +22,7 @@ from earshot.schemas import DATED_EVENT_KEY, TableSpec, narrow_events
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming.job import start, start_per_batch
 from earshot.transforms.dimensions import Dimensions, enrich
-from earshot.transforms.events import STANDARD, Cleaning, typed_events, without_repeats
+from earshot.transforms.events import STANDARD, Cleaning, typed_events
 from earshot.transforms.reports import chart_order, chart_totals
 
 CHART_WINDOW = narrow_events("silver_chart_window", "The events inside the window of the live chart")
@@ -81,7 +81,7 @@ def keep_derived_table(
     journal = AppendOnlyJournal(warehouse.table(seen), [derived])
 
     def update(batch: DataFrame) -> None:
-        merge_events(journal, without_repeats(batch), dimensions or Dimensions())
+        merge_events(journal, batch, dimensions or Dimensions(), has_repeats=True)
 
     events = typed_events(raw, cleaning)
     if derived.event_types is not None:

@@ -10,7 +10,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from earshot.queries import loads, silver, streams
+from earshot.queries import gold, loads, silver, streams
 from tests.delivery import log
 from tests.support import assert_matches_sql, frame, raw_episodes, raw_events, raw_users, settings
 
@@ -101,3 +101,7 @@ def test_restating_shuffles_only_the_events_of_changed_ids(shuffles_per_event):
 
 def test_an_erasure_does_not_shuffle_the_events_of_other_users(shuffles_per_event):
     assert 1 <= shuffles_per_event(loads.erase_users, loads.ERASURE_FIGURES_SQL) < 1.2
+
+
+def test_a_streamed_mart_reads_its_stored_events_without_a_shuffle(shuffles_per_event):
+    assert 1 <= shuffles_per_event(streams.stream_episode_daily, gold.EPISODE_DAILY_SQL) < 1.2
