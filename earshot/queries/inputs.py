@@ -18,7 +18,7 @@ from earshot.transforms.dimensions import (
     conform_users,
     enrich,
 )
-from earshot.transforms.events import clean_events, typed_events
+from earshot.transforms.events import clean_events, typed_events, wide_events_by_date
 
 
 def users_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +54,6 @@ def store_events(warehouse: Warehouse, folder: str, columns: Collection[str]) ->
     """Store the silver events by date, with their key and only the given other ``columns``."""
     spark = warehouse.spark
     table = warehouse.table(narrow_events(SILVER_EVENTS.name, "One row per valid event, typed", *columns))
-    events = enrich(events_of(spark, folder), dimensions_with(spark, folder, columns))
-    table.replace(events.select(table.spec.columns))
+    events = wide_events_by_date(Snapshot(spark, folder).raw_events, dimensions_with(spark, folder, columns))
+    table.replace(events.select(table.spec.columns), gathered=True)
     return table

@@ -105,3 +105,7 @@ def test_an_erasure_does_not_shuffle_the_events_of_other_users(shuffles_per_even
 
 def test_a_streamed_mart_reads_its_stored_events_without_a_shuffle(shuffles_per_event):
     assert 1 <= shuffles_per_event(streams.stream_episode_daily, gold.EPISODE_DAILY_SQL) < 1.2
+
+
+def test_a_merged_mart_shuffles_the_history_once(shuffles_per_event):
+    assert 1 <= shuffles_per_event(loads.episode_daily_merge, loads.MERGED_EPISODE_DAILY_SQL) < 1.2
