@@ -109,3 +109,7 @@ def test_a_streamed_mart_reads_its_stored_events_without_a_shuffle(shuffles_per_
 
 def test_a_merged_mart_shuffles_the_history_once(shuffles_per_event):
     assert 1 <= shuffles_per_event(loads.episode_daily_merge, loads.MERGED_EPISODE_DAILY_SQL) < 1.2
+
+
+def test_the_wide_table_is_built_with_one_shuffle(shuffles_per_event):
+    assert 1 <= shuffles_per_event(silver.silver_events_build, silver.WIDE_EVENTS_SQL) < 1.2
