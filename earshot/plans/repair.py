@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import lookup
 from earshot.operators.reshape import stack
+from earshot.operators.sieve import sift
 from earshot.operators.upsert import as_inserted
 from earshot.operators.validation import accepted, rejected
 from earshot.plans.incremental import stored_dimensions
@@ -90,8 +91,8 @@ def reprocess_quarantine(
 
     copies = F.count("*").alias("rejected_rows")
     with cached(without_repeats(typed_events(with_format_repaired(originals), cleaning), copies)) as rescued:
-        stored = journal.read(dates_of(rescued)).select(*EVENT_KEY)
-        # The semi-join lets the few rescued events filter the many stored ones, instead of shuffling those.
+        # The few rescued events filter the many stored ones, so that those are not shuffled.
+        stored = sift(journal.read(dates_of(rescued)).select(*EVENT_KEY), rescued.select(*EVENT_KEY)).candidates
         known = stored.join(rescued, list(EVENT_KEY), "semi").withColumn("is_new", F.lit(False))
         outcome = materialize(rescued.join(known, list(EVENT_KEY), "left").fillna({"is_new": True}))
 

@@ -113,3 +113,7 @@ def test_a_merged_mart_shuffles_the_history_once(shuffles_per_event):
 
 def test_the_wide_table_is_built_with_one_shuffle(shuffles_per_event):
     assert 1 <= shuffles_per_event(silver.silver_events_build, silver.WIDE_EVENTS_SQL) < 1.2
+
+
+def test_reprocessing_does_not_shuffle_the_stored_events(shuffles_per_event):
+    assert 1 <= shuffles_per_event(loads.quarantine_reprocess, loads.RESCUED_EVENTS_SQL) < 1.2
