@@ -23,7 +23,7 @@ from earshot.schemas import SILVER_EPISODES, SILVER_EVENTS, SILVER_REJECTED, SIL
 from earshot.sources.feeds import EPISODES, EVENT_LOGS, FEEDS, USERS, Feed
 from earshot.sources.warehouse import Warehouse
 from earshot.transforms.dimensions import Dimensions, conform_episodes, conform_users
-from earshot.transforms.events import STANDARD, Cleaning, clean_events, quarantined_events
+from earshot.transforms.events import STANDARD, Cleaning, quarantined_events, typed_events
 
 _CHANGED_AT = "_changed_at"
 
@@ -156,9 +156,9 @@ class Loader:
                 _, *changed_ids = concurrently(spark, [partial(append, EVENT_LOGS.table, raw), *landings])
             with stage("silver and gold"):
                 dimensions = Dimensions(*(dimension.read(warehouse) for dimension in DIMENSIONS))
-                events = clean_events(raw, cleaning)
+                merge = partial(merge_events, self._journal, typed_events(raw, cleaning), has_repeats=True)
                 updates = [
                     partial(append, SILVER_REJECTED, quarantined_events(raw, cleaning).hint("rebalance")),
-                    partial(merge_events, self._journal, events, dimensions, self._replaces, changed_ids),
+                    partial(merge, dimensions, self._replaces, changed_ids),
                 ]
                 concurrently(spark, updates)

@@ -10,9 +10,21 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from earshot.plans.incremental import load_new_files
 from earshot.queries import gold, loads, silver, streams
+from earshot.schemas import SILVER_EVENTS
+from earshot.sources.feeds import EVENT_LOGS
 from tests.delivery import log
-from tests.support import assert_matches_sql, frame, raw_episodes, raw_events, raw_users, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    raw_episodes,
+    raw_events,
+    raw_users,
+    settings,
+    write_files,
+)
 
 EVENTS = 3_000
 # Made-up plays of 100 users and 50 episodes on three dates.
@@ -117,3 +129,10 @@ def test_the_wide_table_is_built_with_one_shuffle(shuffles_per_event):
 
 def test_reprocessing_does_not_shuffle_the_stored_events(shuffles_per_event):
     assert 1 <= shuffles_per_event(loads.quarantine_reprocess, loads.RESCUED_EVENTS_SQL) < 1.2
+
+
+def test_a_load_shuffles_its_delivery_once(warehouse, tmp_path, shuffled):
+    lines = log(*[("play", f"u{n % 200}", "e1", "01T10:00:00", n) for n in range(300)])
+    load_new_files(write_files(tmp_path, {"event_logs/1.json": lines}), warehouse, [], [EVENT_LOGS])
+    assert shuffled("event_ts") == 300
+    assert_rows(warehouse.read(SILVER_EVENTS).select("duration"), [(n,) for n in range(100, 300)])
