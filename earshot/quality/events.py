@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earshot.functions.times import HOUR, utc_date
 from earshot.operators.joins import lookup
 from earshot.operators.reshape import stack
+from earshot.operators.sieve import sift
 from earshot.operators.validation import breaks, fault_counts, fault_names, meets_all
 from earshot.runtime import materialize
 from earshot.schemas import EVENT_KEY
@@ -20,6 +21,7 @@ from earshot.transforms.events import (
     typed_events,
     with_event_time,
     with_format_repaired,
+    without_repeats,
 )
 
 
@@ -185,6 +187,16 @@ def orphan_references(events: DataFrame, users: DataFrame, episodes: DataFrame)
     return mentioned.join(_listed_ids(users, episodes).toDF("id_kind", "missing_id"), ["id_kind", "missing_id"], "anti")
 
 
+def possible_orphans(copies: DataFrame, users: DataFrame, episodes: DataFrame) -> DataFrame:
+    """From typed copies, once each: all events that mention an id which its dimension lacks, and a few others.
+
+    Reports on missing ids need no more than these, and so need not remove the repeats of the whole history.
+    """
+    listed = {"user_id": users, "episode_id": episodes}
+    missing = [copies.select(key).distinct().join(rows, key, "anti") for key, rows in listed.items()]
+    return without_repeats(sift(copies, *missing).candidates)
+
+
 def orphan_id_matches(events: DataFrame, users: DataFrame, episodes: DataFrame) -> DataFrame:
     """The missing ids that differ from a listed one only in case or surrounding spaces, which their source can fix.
 

@@ -11,7 +11,7 @@ from earshot.quality import events as event_reports
 from earshot.quality import profile
 from earshot.queries.bronze import LOG_OBJECTS_SQL
 from earshot.queries.gold import EPISODE_DAILY_OF_EVENTS_SQL
-from earshot.queries.inputs import episodes_of, events_of, store_events
+from earshot.queries.inputs import copies_of, episodes_of, events_of, store_events
 from earshot.queries.silver import (
     IS_VALID_SQL,
     QUARANTINE_SQL,
@@ -165,10 +165,15 @@ SELECT user_id, episode_id, event_type, event_ts, reason FROM (
 """
 
 
+def _orphans_and_dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    snapshot = Snapshot(spark, folder)
+    users, episodes = snapshot.raw_users, snapshot.raw_episodes
+    return event_reports.possible_orphans(copies_of(spark, folder), users, episodes), users, episodes
+
+
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """The user and episode ids that events mention but the dimensions lack."""
-    snapshot = Snapshot(spark, folder)
-    return event_reports.orphan_references(events_of(spark, folder), snapshot.raw_users, snapshot.raw_episodes)
+    return event_reports.orphan_references(*_orphans_and_dimensions(spark, folder))
 
 
 ORPHAN_IDS_SQL = f"""{WITH_EVENTS_SQL}
@@ -181,8 +186,7 @@ GROUP BY ALL
 
 def orphan_id_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The missing ids that are only a padded or differently cased spelling of a listed one."""
-    snapshot = Snapshot(spark, folder)
-    return event_reports.orphan_id_matches(events_of(spark, folder), snapshot.raw_users, snapshot.raw_episodes)
+    return event_reports.orphan_id_matches(*_orphans_and_dimensions(spark, folder))
 
 
 MISSPELT_IDS_SQL = f"""

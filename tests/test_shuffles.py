@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from earshot.plans.incremental import load_new_files
-from earshot.queries import gold, loads, silver, streams
+from earshot.queries import gold, loads, quality, silver, streams
 from earshot.schemas import SILVER_EVENTS
 from earshot.sources.feeds import EVENT_LOGS
 from tests.delivery import log
@@ -136,3 +136,7 @@ def test_a_load_shuffles_its_delivery_once(warehouse, tmp_path, shuffled):
     load_new_files(write_files(tmp_path, {"event_logs/1.json": lines}), warehouse, [], [EVENT_LOGS])
     assert shuffled("event_ts") == 300
     assert_rows(warehouse.read(SILVER_EVENTS).select("duration"), [(n,) for n in range(100, 300)])
+
+
+def test_matching_missing_ids_groups_only_their_events(shuffles_per_event):
+    assert 0 < shuffles_per_event(quality.orphan_id_matches, quality.MISSPELT_IDS_SQL) < 0.01
