@@ -17,6 +17,7 @@ from earshot.analytics.sessions import (
 )
 from earshot.functions.times import DAY, is_among, utc_date, with_neighbours
 from earshot.operators.joins import lookup
+from earshot.operators.sieve import sift_by_date
 from earshot.operators.upsert import is_inserted
 from earshot.plans.journal import Change, DerivedTable, Journal
 from earshot.schemas import LISTEN_TYPES, TableSpec
@@ -78,9 +79,14 @@ class ListeningSessions(DerivedTable):
 
     def update(self, change: Change) -> None:
         nearby = with_neighbours(change.dates, before=1, after=1) | {date.max}
-        pieces = session_pieces(change.changed.where(is_inserted()))
-        sessions = join_pieces(pieces.unionByName(self.table.read(nearby).select(pieces.columns)))
-        Journal(self.table).replace_dates(self._filed(sessions), nearby, change.revision)
+        arrived = change.changed.where(is_inserted())
+        days = F.array(*[F.date_add("event_date", shift) for shift in (-1, 0, 1)], F.lit(str(date.max)).cast("date"))
+        in_reach = arrived.select("user_id", F.explode(days).alias("filed_under"))
+        stored, pieces = self.table.read(nearby), session_pieces(arrived)
+        candidates, others = sift_by_date(stored, in_reach.where(is_among("filed_under", nearby)), "filed_under")
+        joined = self._filed(join_pieces(pieces.unionByName(candidates.select(pieces.columns))))
+        sessions = joined.hint("rebalance", "filed_under").unionByName(others.select(joined.columns))
+        Journal(self.table).replace_dates(sessions, nearby, change.revision, gathered=True)
 
     @staticmethod
     def _filed(sessions: DataFrame) -> DataFrame:

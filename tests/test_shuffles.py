@@ -6,18 +6,24 @@ import io
 import re
 import threading
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from earshot.analytics.sessions import listening_sessions
+from earshot.operators.upsert import as_inserted
 from earshot.plans.incremental import load_new_files
+from earshot.plans.journal import Change
 from earshot.queries import gold, loads, quality, silver, streams
-from earshot.schemas import SILVER_EVENTS
+from earshot.schemas import DATED_EVENT_KEY, SILVER_EVENTS
 from earshot.sources.feeds import EVENT_LOGS
+from earshot.streaming.behaviour import ListeningSessions
 from tests.delivery import log
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    events,
     frame,
     raw_episodes,
     raw_events,
@@ -140,3 +146,12 @@ def test_a_load_shuffles_its_delivery_once(warehouse, tmp_path, shuffled):
 
 def test_matching_missing_ids_groups_only_their_events(shuffles_per_event):
     assert 0 < shuffles_per_event(quality.orphan_id_matches, quality.MISSPELT_IDS_SQL) < 0.01
+
+
+def test_a_late_event_shuffles_only_the_sessions_of_its_user(spark, warehouse, shuffled):
+    sessions, late = ListeningSessions(warehouse), ("play", "u1", "e1", "2025-03-01T23:50:00", "5")
+    sessions.rebuild(events(spark, *PLAYS), "first")
+    before, arrived = shuffled("session_end"), as_inserted(events(spark, late), DATED_EVENT_KEY)
+    sessions.update(Change("next", [date(2025, 3, 1)], arrived, lambda _: arrived))
+    assert 0 < shuffled("session_end") - before < EVENTS / 10
+    assert_rows(sessions.table.read().drop("filed_under"), listening_sessions(events(spark, *PLAYS, late)))
