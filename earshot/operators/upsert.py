@@ -25,6 +25,10 @@ def is_updated() -> Column:
     return F.col(CHANGE_TYPE) == "updated"
 
 
+def is_unchanged() -> Column:
+    return F.col(CHANGE_TYPE) == "unchanged"
+
+
 def _values(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [column for column in rows.columns if column not in keys]
 
@@ -45,7 +49,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def remember(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Copy each row's values into the struct ``_previous``, so that `changes_among` can tell later edits."""
+    """Copy each row's values into the struct ``_previous``, so that `with_change_type` can tell later edits."""
     return stored.withColumn(PREVIOUS, F.struct(*_values(stored, keys)))
 
 
@@ -61,16 +65,16 @@ def winning_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], re
     return paired.where(previous.isNull() | replaces(F.struct(*_values(incoming, keys)), previous))
 
 
-def changes_among(rows: DataFrame) -> DataFrame:
-    """The rows that differ from their ``_previous`` values, with ``change_type``: inserted if they have none."""
+def with_change_type(rows: DataFrame) -> DataFrame:
+    """Add ``change_type``: updated or unchanged against a row's ``_previous`` values, and inserted if it has none."""
     if PREVIOUS not in rows.columns:
         return rows.withColumn(CHANGE_TYPE, F.lit("inserted"))
     previous, current = F.col(PREVIOUS), F.struct(*rows.schema[PREVIOUS].dataType.fieldNames())
-    label = F.when(previous.isNull(), "inserted").otherwise("updated")
-    return rows.where(~previous.eqNullSafe(current)).withColumn(CHANGE_TYPE, label)
+    label = F.when(previous.isNull(), "inserted").when(previous == current, "unchanged")
+    return rows.withColumn(CHANGE_TYPE, label.otherwise("updated"))
 
 
 def as_inserted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Label rows that are known to be new as `changes_among` would."""
+    """Label rows that are known to be new as `with_change_type` would."""
     no_values = F.when(F.lit(False), F.struct(*_values(rows, keys)))
     return rows.withColumns({PREVIOUS: no_values, CHANGE_TYPE: F.lit("inserted")})

@@ -23,7 +23,7 @@ from earshot.functions.times import is_among
 from earshot.operators.reshape import stack
 from earshot.operators.sieve import sift
 from earshot.operators.slices import SLICE, Slices
-from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS, is_updated
+from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS, is_inserted, is_unchanged, is_updated
 from earshot.runtime import concurrently, small_scans, spread_small_writes, unique_token
 from earshot.schemas import DATED_EVENT_KEY, TableSpec
 from earshot.sources.folders import Folder, WorkFolder
@@ -36,12 +36,24 @@ _CHANGED = "changed"
 _KEPT = "kept"
 _SUPERSEDES = "_supersedes"
 
+Choice = Callable[[DataFrame], DataFrame]
+"""Keeps some of the given events. It judges each by its key alone, and in the same way every time."""
+
 
 def dates_of(rows: DataFrame, column: str = "event_date") -> list[date]:
     """The distinct values of a date column. The calendar bounds how many there can be."""
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
+def _without(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """The events that have none of the ``keys``. Only those that may have one are shuffled."""
+    if keys.isEmpty():
+        return events
+    # A user's events of one episode tend to change together, and their pairs are fewer to sift by.
+    candidates, others = sift(events, keys.select("user_id", "episode_id"))
+    return others.unionByName(Slices(candidates).without(keys).drop(SLICE))
+
+
 @dataclass(frozen=True)
 class Change:
     """A change that an event table has just received, as its derived tables see it.
@@ -124,27 +136,27 @@ class Journal:
         """The current rows, or only those of ``dates``."""
         return self.table.read(dates)
 
-    def read_some(self, dates: Iterable[date], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Those current rows of ``dates`` that ``choose`` keeps. It must judge a row by its key alone."""
+    def read_some(self, dates: Iterable[date], choose: Choice) -> DataFrame:
+        """Those current rows of ``dates`` that ``choose`` keeps."""
         return choose(self.read(dates))
 
-    def apply(self, changed: DataFrame, gathered: bool = False) -> None:
-        """Store inserted and updated events, as `changes_among` labels them, and update the derived tables.
+    def apply(self, changed: DataFrame, gathered: bool = False, rest: Choice = lambda events: events) -> None:
+        """Store inserted and updated events, as `with_change_type` labels them, and update the derived tables.
 
         Only the dates with an updated event are rewritten. All others that gain events just get another file.
         The events that stay as they are need no shuffle, and nor do the changed ones if they are ``gathered`` by date.
+
+        A caller that has gone through a part of the table lists all its events, the unchanged ones too, and passes
+        the choice of the ``rest``. That part is then not searched again for events that stay.
         """
         with self._work_folder() as work:
             changed = self._stage(changed if gathered else changed.hint("rebalance", "event_date"), work.child(_CHANGED))
-            has_update = dict(changed.groupBy("event_date").agg(F.bool_or(is_updated())).collect())
+            has_update = dict(changed.where(~is_unchanged()).groupBy("event_date").agg(F.bool_or(is_updated())).collect())
             rewritten = sorted(day for day in has_update if has_update[day] and self._rewrites_updates)
             kept = None
             if rewritten:
-                updated = changed.where(is_updated())
-                # A user's events of one episode tend to change together, and their pairs are fewer to sift by.
-                candidates, others = sift(self.read(rewritten), updated.select("user_id", "episode_id"))
-                spared = Slices(candidates).without(updated.select(*DATED_EVENT_KEY)).drop(SLICE)
-                kept = self._stage(others.unionByName(spared), work.child(_KEPT))
+                listed = changed.where(~is_inserted()).select(*DATED_EVENT_KEY)
+                kept = self._stage(_without(rest(self.read(rewritten)), rest(listed)), work.child(_KEPT))
             if has_update:
                 entry = _Entry(self.table.revision(), unique_token(), rewritten, sorted(has_update.keys() - rewritten))
                 entry.save(work)
@@ -208,14 +220,15 @@ class Journal:
             if entry.rewritten:
                 table.overwrite_partitions(rows_on(entry.rewritten, kept, changed), entry.base, gathered)
             if entry.appended:
-                added = rows_on(entry.appended, changed)
+                added = rows_on(entry.appended, changed.where(~is_unchanged()))
                 if is_retry:
                     added = table.align(added).exceptAll(table.align(table.read(entry.appended)))
                 table.append(added, entry.base, gathered)
         table.set_revision(entry.revision)
 
     def _pass_on(self, entry: _Entry, changed: DataFrame) -> None:
-        change = Change(entry.revision, sorted([*entry.rewritten, *entry.appended]), changed, self.read)
+        dates = sorted([*entry.rewritten, *entry.appended])
+        change = Change(entry.revision, dates, changed.where(~is_unchanged()), self.read)
         waiting = [follower for follower in self._derived if follower.table.revision() == entry.base]
         concurrently(self.table.spark, [partial(follower.update, change) for follower in waiting])
 
@@ -259,12 +272,12 @@ class AppendOnlyJournal(Journal):
         candidates, others = sift(rows.drop(_SUPERSEDES), repeated)
         return self._longest(candidates).unionByName(others)
 
-    def read_some(self, dates: Iterable[date], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def read_some(self, dates: Iterable[date], choose: Choice) -> DataFrame:
         return self._longest(choose(self.table.read(dates).drop(_SUPERSEDES)))
 
-    def apply(self, changed: DataFrame, gathered: bool = False) -> None:
+    def apply(self, changed: DataFrame, gathered: bool = False, rest: Choice = lambda events: events) -> None:
         marked = changed.withColumn(_SUPERSEDES, is_updated()) if "duration" in changed.columns else changed
-        super().apply(marked, gathered)
+        super().apply(marked, gathered, rest)
 
     @staticmethod
     def _longest(rows: DataFrame) -> DataFrame:

@@ -6,16 +6,17 @@ the incoming events fall on, and recognises a copy however late it comes. Repeat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.sieve import sift, sift_by_date
 from earshot.operators.slices import SLICE, Slices, rows_per_date
-from earshot.operators.upsert import PREVIOUS, Precedence, changes_among, remember, winning_rows
+from earshot.operators.upsert import PREVIOUS, Precedence, remember, winning_rows, with_change_type
 from earshot.plans.journal import Journal
-from earshot.runtime import cached
+from earshot.runtime import cached, materialize, release
 from earshot.schemas import DATED_EVENT_KEY, LINEAGE
 from earshot.transforms.dimensions import Dimensions, enrich
 from earshot.transforms.events import copy_rank, without_repeats
@@ -47,7 +48,7 @@ def merge_events(
     The same write restates the stored events of any ``changed_ids``, as `restate_events` does. With
     ``has_repeats``, ``incoming`` are typed events, whose repeats are removed in the merge's own shuffle.
     """
-    with cached(_stored_columns(incoming, journal)) as incoming:
+    with cached(_stored_columns(incoming, journal)) as incoming, _pinned(changed_ids) as changed_ids:
         counts = rows_per_date(incoming)
         slices = Slices(incoming, counts)
 
@@ -56,11 +57,11 @@ def merge_events(
 
         offered = _best_copies(slices.rows) if has_repeats else slices.rows
         winners = winning_rows(journal.read_some(sorted(counts), rivals), offered, _SLICED_KEY, replaces)
-        changed = changes_among(_stored_columns(enrich(winners, dimensions, slices.lookup), journal))
+        changed = with_change_type(_stored_columns(enrich(winners, dimensions, slices.lookup), journal))
         replaced = winners.where(F.isnotnull(PREVIOUS)) if PREVIOUS in winners.columns else None
-        if (restated := _restated(journal, dimensions, changed_ids, replaced)) is not None:
-            changed = changed.unionByName(restated)
-        journal.apply(changed, gathered=True)
+        if changed_ids:
+            changed = changed.unionByName(_restated(journal, dimensions, changed_ids, replaced))
+        journal.apply(changed, gathered=True, rest=lambda events: sift(events, *changed_ids).others)
 
 
 def restate_events(journal: Journal, dimensions: Dimensions, changed_ids: Sequence[DataFrame]) -> None:
@@ -69,22 +70,37 @@ def restate_events(journal: Journal, dimensions: Dimensions, changed_ids: Sequen
     Each of ``changed_ids`` is one column of distinct ids, named as in the events. Without any id nothing is read.
     Otherwise only their events are joined to the dimensions, and only the dates with a change are rewritten.
     """
-    if (restated := _restated(journal, dimensions, changed_ids)) is not None:
-        journal.apply(restated, gathered=True)
+    with _pinned(changed_ids) as changed_ids:
+        if changed_ids:
+            restated = _restated(journal, dimensions, changed_ids)
+            journal.apply(restated, gathered=True, rest=lambda events: sift(events, *changed_ids).others)
+
+
+@contextmanager
+def _pinned(changed_ids: Sequence[DataFrame]) -> Iterator[list[DataFrame]]:
+    """The lists that have any ids, stored, so that each scan of the table is split by the very same ones."""
+    stored = [materialize(ids) for ids in changed_ids if not ids.isEmpty()]
+    try:
+        yield stored
+    finally:
+        release(*stored)
 
 
 def _restated(
     journal: Journal, dimensions: Dimensions, changed_ids: Sequence[DataFrame], replaced: DataFrame | None = None
-) -> DataFrame | None:
-    marked = {f"_changed_{ids.columns[0]}": ids for ids in changed_ids if not ids.isEmpty()}
-    if not marked:
-        return None
-    slices = Slices(sift(journal.read(), *marked.values()).candidates)
+) -> DataFrame:
+    """All stored events that `sift` takes for candidates, but for the ``replaced``, each as updated or unchanged."""
+    marked = {f"_changed_{number}": ids for number, ids in enumerate(changed_ids)}
+    slices = Slices(sift(journal.read(), *changed_ids).candidates)
     events = slices.rows if replaced is None else slices.without(replaced.select(*DATED_EVENT_KEY))
+    events = remember(events, _SLICED_KEY)
     for mark, ids in marked.items():
-        events = slices.lookup(events, ids.withColumn(mark, F.lit(True)), *ids.columns)
-    affected = remember(events.where(F.coalesce(*marked)).drop(*marked), _SLICED_KEY)
-    return changes_among(_stored_columns(enrich(affected, dimensions, slices.lookup), journal))
+        events = slices.lookup(events, ids.distinct().withColumn(mark, F.lit(True)), *ids.columns)
+    values = {
+        column: F.when(F.coalesce(*marked), F.col(column)).otherwise(F.col(PREVIOUS)[column])
+        for column in events.schema[PREVIOUS].dataType.fieldNames()
+    }
+    return with_change_type(_stored_columns(enrich(events, dimensions, slices.lookup).withColumns(values), journal))
 
 
 def _best_copies(copies: DataFrame) -> DataFrame:

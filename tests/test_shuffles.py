@@ -14,11 +14,14 @@ from pyspark.sql import DataFrameWriter
 from earshot.analytics.sessions import listening_sessions
 from earshot.operators.upsert import as_inserted
 from earshot.plans.incremental import load_new_files
-from earshot.plans.journal import Change
+from earshot.plans.journal import Change, Journal
+from earshot.plans.merge import restate_events
 from earshot.queries import gold, loads, quality, silver, streams
+from earshot.queries.inputs import store_events
 from earshot.schemas import DATED_EVENT_KEY, SILVER_EVENTS
 from earshot.sources.feeds import EVENT_LOGS
 from earshot.streaming.behaviour import ListeningSessions
+from earshot.transforms.dimensions import Dimensions, conform_users
 from tests.delivery import log
 from tests.support import (
     assert_matches_sql,
@@ -117,6 +120,15 @@ def test_restating_shuffles_only_the_events_of_changed_ids(shuffles_per_event):
     assert 1 <= shuffles_per_event(loads.silver_reenrich, loads.RESTATED_EVENTS_SQL) < 1.2
 
 
+def test_restating_shuffles_the_events_of_changed_ids_once(spark, warehouse, snapshot, shuffled):
+    table = store_events(warehouse, snapshot, ["country"])
+    moved = conform_users(raw_users(spark, *[(f"u{n}", "2025-01-01", "FR") for n in range(50)]))
+    before = shuffled("event_ts")
+    restate_events(Journal(table), Dimensions(users=moved), [moved.select("user_id")])
+    assert shuffled("event_ts") - before == EVENTS / 2
+    assert_rows(table.read().groupBy("country").count(), [("DE", EVENTS // 2), ("FR", EVENTS // 2), (None, 1)])
+
+
 def test_an_erasure_does_not_shuffle_the_events_of_other_users(shuffles_per_event):
     assert 1 <= shuffles_per_event(loads.erase_users, loads.ERASURE_FIGURES_SQL) < 1.2
 
