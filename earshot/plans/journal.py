@@ -24,7 +24,7 @@ from earshot.operators.reshape import stack
 from earshot.operators.sieve import sift
 from earshot.operators.slices import SLICE, Slices
 from earshot.operators.upsert import CHANGE_TYPE, PREVIOUS, is_inserted, is_unchanged, is_updated
-from earshot.runtime import concurrently, small_scans, spread_small_writes, unique_token
+from earshot.runtime import concurrently, file_compression, small_scans, spread_small_writes, unique_token
 from earshot.schemas import DATED_EVENT_KEY, TableSpec
 from earshot.sources.folders import Folder, WorkFolder
 from earshot.sources.tables import Table
@@ -196,7 +196,7 @@ class Journal:
 
     def _stage(self, rows: DataFrame, folder: Folder) -> DataFrame:
         with small_scans(rows.sparkSession), spread_small_writes(rows.sparkSession):
-            rows.write.parquet(folder.path)
+            rows.write.parquet(folder.path, compression=file_compression(rows.sparkSession))
         return self.table.spark.read.schema(rows.schema).parquet(folder.path)
 
     def _write(

@@ -121,6 +121,11 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return _by_default(spark, "spark.sql.files.maxPartitionBytes", "16m")
 
 
+def file_compression(spark: SparkSession, file_format: str = "parquet") -> str:
+    """The codec for the files of tables: Zstandard, unless the application has chosen one."""
+    return spark.conf.get(f"spark.sql.{file_format}.compression.codec", None) or "zstd"
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, wait for all of them, and raise the first failure."""
     actions = list(actions)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from earshot.functions.times import is_among
-from earshot.runtime import spread_small_writes, unique_token
+from earshot.runtime import file_compression, spread_small_writes, unique_token
 from earshot.schemas import TableSpec
 from earshot.sources.folders import Folder, WorkFolder, literal_glob
 
@@ -170,6 +170,7 @@ class Table:
         columns = _ddl(rows, rows.columns)
         with self._next_version(columns, revision or unique_token()) as version, self._writer(rows, gathered) as writer:
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.option("compression", file_compression(self.spark, self.file_format))
             writer.save(version.path, self.file_format, "append", self.spec.partition_by)
 
     def append(self, rows: DataFrame, revision: str | None = None, gathered: bool = False) -> None:
@@ -309,9 +310,10 @@ class Table:
             # The entry is prepared aside, so it never lacks its partitions.
             prepared = f"{self.name}_{unique_token()}"
             partitioning = f"PARTITIONED BY ({self.spec.partition_by})" if self.spec.partition_by else ""
+            compression = quote_text(file_compression(self.spark, self.file_format))
             self.spark.sql(
                 f"CREATE TABLE {prepared} ({columns}) USING {self.file_format} "
-                f"OPTIONS (partitionOverwriteMode 'dynamic', {attempt}) {partitioning} "
+                f"OPTIONS (partitionOverwriteMode 'dynamic', compression {compression}, {attempt}) {partitioning} "
                 f"COMMENT {quote_text(self.spec.comment)} LOCATION {quote_text(location)} "
                 f"TBLPROPERTIES ({marker}, '{_SHAPE}' = '{self._shape(columns)}')"
             )

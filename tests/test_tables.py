@@ -18,7 +18,7 @@ from earshot import Warehouse
 from earshot.queries.bronze import declared_tables
 from earshot.runtime import scratch_folder, spread_small_writes
 from earshot.schemas import TableSpec
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 SPEC = TableSpec("gold", "numbers", "It's a comment", {"event_date": "date", "n": "int"}, partition_by="event_date")
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -201,3 +201,14 @@ def test_overlapping_writes_leave_the_sessions_settings_as_they_were(spark):
         first.close()
         assert spark.conf.getAll != before
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("file_format, chosen", [("parquet", None), ("orc", None), ("parquet", "snappy")])
+def test_every_write_uses_zstandard_unless_the_session_names_a_codec(spark, warehouse, file_format, chosen):
+    table = Warehouse(spark, warehouse.root, warehouse.layers, file_format).table(SPEC)
+    with settings(spark, {"spark.sql.parquet.compression.codec": chosen} if chosen else {}):
+        table.replace(numbers(spark, (MONDAY, 1)))
+        table.append(numbers(spark, (MONDAY, 2)))
+        table.overwrite_partitions(numbers(spark, (TUESDAY, 3)))
+    assert [name.split(".")[-2] for name in table.read().inputFiles()] == [chosen or "zstd"] * 3
+    assert_rows(table.read(), [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 3)])
