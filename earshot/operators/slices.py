@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
+# For a task that sorts its events only once. Every slice is sent its own copy of the attributes, so few are best.
+LARGE_SLICE_ROWS = 1_500_000
+
 
 def rows_per_date(rows: DataFrame, column: str = "event_date") -> dict[date, int]:
     """The number of rows for each value of a date column. The calendar bounds how many there can be."""
@@ -56,10 +59,11 @@ class Slices:
     def lookup(self, facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
         """Left-join ``facts``, which are any of the sliced events, to a dimension of any size, without moving them.
 
-        Only each slice's distinct keys travel to the dimension, and return with its columns.
+        Only each slice's distinct keys travel to the dimension, and return with its columns. They are no more than
+        the slice's events and go into a hash table, so the facts keep their order and are not held in memory.
         """
         wanted = self._numbered.select(key, SLICE).distinct()
-        return facts.join(self._deal(wanted.join(dimension, key)), [key, SLICE], "left")
+        return facts.join(self._deal(wanted.join(dimension, key)).hint("shuffle_hash"), [key, SLICE], "left")
 
     def _number(self, events: DataFrame) -> DataFrame:
         number = F.zeroifnull(F.col("_first_slice") + F.pmod(F.hash("user_id", "episode_id"), "_slices"))

@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.sieve import sift, sift_by_date
-from earshot.operators.slices import SLICE, Slices, rows_per_date
+from earshot.operators.slices import LARGE_SLICE_ROWS, SLICE, Slices, rows_per_date
 from earshot.operators.upsert import PREVIOUS, Precedence, remember, winning_rows, with_change_type
 from earshot.plans.journal import Journal
 from earshot.runtime import cached, materialize, release
-from earshot.schemas import DATED_EVENT_KEY, LINEAGE
+from earshot.schemas import DATED_EVENT_KEY, LINEAGE, STORED_EVENT_KEY
 from earshot.transforms.dimensions import Dimensions, enrich
 from earshot.transforms.events import copy_rank, without_repeats
 
-_SLICED_KEY = (*DATED_EVENT_KEY, SLICE)
+_SLICED_KEY = (*STORED_EVENT_KEY, SLICE)
 
 
 def lasts_longer(incoming: Column, stored: Column) -> Column:
@@ -57,7 +57,8 @@ def merge_events(
 
         offered = _best_copies(slices.rows) if has_repeats else slices.rows
         winners = winning_rows(journal.read_some(sorted(counts), rivals), offered, _SLICED_KEY, replaces)
-        changed = with_change_type(_stored_columns(enrich(winners, dimensions, slices.lookup), journal))
+        enriched = enrich(winners, dimensions, slices.lookup).sortWithinPartitions(*STORED_EVENT_KEY)
+        changed = with_change_type(_stored_columns(enriched, journal))
         replaced = winners.where(F.isnotnull(PREVIOUS)) if PREVIOUS in winners.columns else None
         if changed_ids:
             changed = changed.unionByName(_restated(journal, dimensions, changed_ids, replaced))
@@ -91,8 +92,8 @@ def _restated(
 ) -> DataFrame:
     """All stored events that `sift` takes for candidates, but for the ``replaced``, each as updated or unchanged."""
     marked = {f"_changed_{number}": ids for number, ids in enumerate(changed_ids)}
-    slices = Slices(sift(journal.read(), *changed_ids).candidates)
-    events = slices.rows if replaced is None else slices.without(replaced.select(*DATED_EVENT_KEY))
+    slices = Slices(sift(journal.read(), *changed_ids).candidates, most_rows=LARGE_SLICE_ROWS)
+    events = slices.rows if replaced is None else slices.without(replaced.select(*STORED_EVENT_KEY))
     events = remember(events, _SLICED_KEY)
     for mark, ids in marked.items():
         events = slices.lookup(events, ids.distinct().withColumn(mark, F.lit(True)), *ids.columns)

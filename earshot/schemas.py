@@ -11,6 +11,8 @@ LISTEN_TYPES = ("play", "complete")
 EVENT_KEY = ("user_id", "episode_id", "event_type", "event_ts")
 # For joins and groupings of stored events. The time leads because it decides most comparisons of a sort.
 DATED_EVENT_KEY = ("event_ts", "user_id", "episode_id", "event_type", "event_date")
+# The same key in the order of the stored rows. Runs of one episode or user repeat its attributes and compress well.
+STORED_EVENT_KEY = ("event_date", "episode_id", "user_id", "event_ts", "event_type")
 LINEAGE = ("_source_file", "_ingest_ts")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earshot.functions.casts import parse_int, parse_time
 from earshot.functions.times import utc_date
 from earshot.operators.reshape import with_costly_column
-from earshot.operators.slices import SLICE, Slices
+from earshot.operators.slices import LARGE_SLICE_ROWS, SLICE, Slices
 from earshot.operators.validation import OnUnknown, Rules, accepted, rejected
 from earshot.schemas import (
     DATED_EVENT_KEY,
@@ -21,6 +21,7 @@ from earshot.schemas import (
     LISTEN_TYPES,
     SILVER_EVENTS,
     SILVER_REJECTED,
+    STORED_EVENT_KEY,
 )
 from earshot.transforms.dimensions import Dimensions, enrich
 
@@ -95,10 +96,11 @@ def without_repeats(copies: DataFrame, *figures: Column) -> DataFrame:
     """One row per user, episode, type and time: the best copy by `copy_rank`, with any ``figures`` over all copies.
 
     The duration has an aggregate of its own. When nothing downstream reads the lineage, Catalyst drops the
-    ranking and a plain hash aggregate remains. Copies that are in `Slices` stay in them.
+    ranking and a plain hash aggregate remains. Copies that are in `Slices` stay in them, and are grouped in the
+    order in which they will be stored, so that one sort serves both.
     """
-    layout = [SLICE] if SLICE in copies.columns else []
-    events = copies.groupBy(*DATED_EVENT_KEY, *layout).agg(
+    key, layout = (STORED_EVENT_KEY, [SLICE]) if SLICE in copies.columns else (DATED_EVENT_KEY, [])
+    events = copies.groupBy(*key, *layout).agg(
         F.max("duration").alias("duration"), F.min(copy_rank(F.struct("duration", *LINEAGE))).alias("best"), *figures
     )
     lineage = [f"best.{column}" for column in LINEAGE]
@@ -117,9 +119,10 @@ def wide_events(raw: DataFrame, dimensions: Dimensions, cleaning: Cleaning = STA
 
 
 def wide_events_by_date(raw: DataFrame, dimensions: Dimensions, cleaning: Cleaning = STANDARD) -> DataFrame:
-    """The `wide_events`, gathered by date for a write. They are shuffled once, before they gain their attributes."""
-    slices = Slices(typed_events(raw, cleaning))
-    return _as_declared(enrich(without_repeats(slices.rows), dimensions, slices.lookup))
+    """The `wide_events`, gathered by date for a write. They are shuffled and sorted once, still without attributes."""
+    slices = Slices(typed_events(raw, cleaning), most_rows=LARGE_SLICE_ROWS)
+    enriched = enrich(without_repeats(slices.rows), dimensions, slices.lookup)
+    return _as_declared(enriched).sortWithinPartitions(*STORED_EVENT_KEY)
 
 
 def _as_declared(enriched: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from earshot.plans import answers
 from earshot.plans.journal import Change
 from earshot.plans.upkeep import UserEngagementMart
 from earshot.queries import gold, quality
+from earshot.runtime import materialize
 from earshot.schemas import CLEAN_EVENTS, DATED_EVENT_KEY, GOLD_EPISODE_DAILY
 from earshot.streaming.behaviour import HeavyListeningAlerts
 from earshot.transforms.dimensions import Dimensions, conform
-from earshot.transforms.events import clean_events, wide_events
+from earshot.transforms.events import clean_events, wide_events, wide_events_by_date
 from tests.support import events, frame, raw_users, settings
 
 # Spark's size limits, shrunk so that some thousand rows behave as billions would.
@@ -73,6 +74,15 @@ def test_the_joins_of_the_wide_table_split_a_hot_user_and_a_hot_episode(spark, s
     assert plan.count("SortMergeJoin(skew=true)") == 2
 
 
+def test_one_sort_serves_the_repeats_the_joins_and_the_write_of_the_wide_table(spark, skewed, dimensions, final_plan):
+    with settings(spark, AS_IF_LARGE):
+        wide = wide_events_by_date(materialize(skewed), dimensions)
+        last_stage = final_plan(wide).partition("ShuffleQueryStage")[0]
+        keys = wide.select(F.spark_partition_id(), "event_date", "episode_id", "user_id", "_source_file").collect()
+    assert last_stage.count("Sort [") == 1
+    assert len(keys) == ROWS and keys == sorted(keys)
+
+
 def test_a_hot_key_is_also_split_ahead_of_an_aggregate(spark, skewed, dimensions, final_plan):
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(podcast_loyalty(wide_events(skewed, dimensions._replace(users=None))))
